@@ -101,3 +101,18 @@ def align(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     if not frames:
         raise ValueError("nothing to align")
     return reduce(lambda a, b: a.join(b, on=list(keys), how="full"), frames)
+
+
+# Reference SQL (DuckDB dialect).
+
+# Header rows without any detail row.
+CHILDLESS_FORMS_SQL = """
+SELECT h.* FROM form_header h
+WHERE NOT EXISTS (SELECT 1 FROM form_detail d WHERE d.QID1X0 = h.Q001X0)
+"""
+
+# Detail rows that belong to no header.
+ORPHAN_DETAIL_ROWS_SQL = """
+SELECT d.* FROM form_detail d
+WHERE d.QID1X0 IS NULL OR NOT EXISTS (SELECT 1 FROM form_header h WHERE h.Q001X0 = d.QID1X0)
+"""

@@ -78,3 +78,23 @@ def detail_duplicates(detail: DataFrame, columns: list[str] | None = None) -> Da
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
     )
+
+
+# Reference SQL (DuckDB dialect).
+
+# Undecodable codes per code column and raw value.
+UNKNOWN_CODE_COUNTS_SQL = """
+SELECT 'Q001A2' AS code_column, Q001A2 AS raw_code, count(*) AS n_rows
+FROM form_detail WHERE Q001A2 IS NOT NULL AND Q001A2 NOT IN (SELECT code FROM dose_status_book)
+GROUP BY Q001A2
+UNION ALL
+SELECT 'rx_modification_reason', rx_modification_reason, count(*)
+FROM form_detail WHERE rx_modification_reason IS NOT NULL
+  AND rx_modification_reason NOT IN (SELECT code FROM reason_book)
+GROUP BY rx_modification_reason
+"""
+
+# Detail rows that occur more than once, with their copies.
+DETAIL_DUPLICATES_SQL = """
+SELECT *, count(*) AS copies FROM form_detail GROUP BY ALL HAVING count(*) > 1
+"""

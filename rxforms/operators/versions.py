@@ -23,3 +23,10 @@ def latest_versions(header: DataFrame, spec: FormSpec = FormSpec()) -> DataFrame
     return latest.select(
         *[F.col(spec.header_key) if c == spec.header_key else F.col(f"_latest.{c}").alias(c) for c in header.columns]
     )
+
+
+# Reference SQL (DuckDB dialect): the latest saved version of each form.
+LATEST_VERSIONS_SQL = """
+SELECT * FROM form_header
+QUALIFY row_number() OVER (PARTITION BY Q001X0 ORDER BY modified DESC) = 1
+"""

@@ -52,3 +52,17 @@ def form_join_query(
     """Header joined to detail rows as the result of one statement run at the source."""
     sql = FORM_JOIN_SQL.format(header=header_table, detail=detail_table)
     return read_query(spark, source, sql, tables=(header_table, detail_table))
+
+
+# Reference SQL (DuckDB dialect).
+
+# The dictionary in display order.
+ORDERED_DICTIONARY_SQL = """
+SELECT * FROM form_dictionary ORDER BY DICTTYPE NULLS FIRST, SHOWORDER NULLS FIRST
+"""
+
+# The whole medication table.
+MEDICATIONS_SQL = "SELECT * FROM medications"
+
+# The form join, as the source database would run it.
+FORM_JOIN_REFERENCE_SQL = FORM_JOIN_SQL.format(header="form_header", detail="form_detail")

@@ -104,3 +104,73 @@ def unbucketed_changes(
 
 def hot_detail_keys(detail: DataFrame, spec: FormSpec, policy: SkewPolicy) -> list[tuple[Any, int]]:
     return hot_keys(detail, spec.detail_key, policy)
+
+
+# Reference SQL (DuckDB dialect) over tables registered under their own names.
+# Tests compare the jobs above with these statements.
+
+# Each header with its detail rows and both labels.
+DECODED_FORM_SQL = """
+SELECT h.*, d.*, s.code AS code_x, s.status, r.code AS code_y, r.reason
+FROM form_header h
+LEFT JOIN form_detail d ON d.QID1X0 = h.Q001X0
+LEFT JOIN dose_status_book s ON s.code = d.Q001A2
+LEFT JOIN reason_book r ON r.code = d.rx_modification_reason
+"""
+
+# Each header with its detail rows, no decoding.
+JOIN_DETAILS_SQL = """
+SELECT h.*, d.*
+FROM form_header h
+LEFT JOIN form_detail d ON d.QID1X0 = h.Q001X0
+"""
+
+# Detail rows with their dose-status label.
+DECODE_STATUS_SQL = """
+SELECT d.*, s.code AS code_x, s.status
+FROM form_detail d
+LEFT JOIN dose_status_book s ON s.code = d.Q001A2
+"""
+
+# Detail rows with their reason label.
+DECODE_REASON_SQL = """
+SELECT d.*, r.code AS code_y, r.reason
+FROM form_detail d
+LEFT JOIN reason_book r ON r.code = d.rx_modification_reason
+"""
+
+# Participant, visit, drug and date of every decoded row.
+PROJECT_CHANGES_SQL = f"""
+SELECT PID, VisitID, rx_code, rx_modification_date FROM ({DECODED_FORM_SQL}) f
+"""
+
+
+def _changes_sql(condition: str) -> str:
+    return f"""
+SELECT PID, VisitID, rx_code, rx_modification_date FROM ({DECODED_FORM_SQL}) f
+WHERE Q002X0 = 1 AND {condition}
+"""
+
+
+_STARTED = "(SELECT status FROM dose_status_book WHERE code = '1')"
+_HELD = "(SELECT status FROM dose_status_book WHERE code = '3')"
+_STOPPED = "(SELECT status FROM dose_status_book WHERE code = '5')"
+_COMPLETED = "(SELECT reason FROM reason_book WHERE code = '12')"
+
+# First doses on counted forms.
+STARTED_CHANGES_SQL = _changes_sql(f"status = {_STARTED}")
+# Holds on counted forms.
+HELD_CHANGES_SQL = _changes_sql(f"status = {_HELD}")
+# Resumptions on counted forms.
+RESUMED_CHANGES_SQL = _changes_sql("strpos(status, 'Resumed') > 0")
+# Stops on counted forms for any reason but completed follow-up.
+DISCONTINUED_CHANGES_SQL = _changes_sql(f"status = {_STOPPED} AND reason IS DISTINCT FROM {_COMPLETED}")
+# Stops on counted forms because follow-up was completed.
+COMPLETED_CHANGES_SQL = _changes_sql(f"status = {_STOPPED} AND reason = {_COMPLETED}")
+
+# Changes on counted forms that reach no summary bucket.
+UNBUCKETED_CHANGES_SQL = f"""
+SELECT PID, VisitID, rx_code, rx_modification_date, Q001A2, status FROM ({DECODED_FORM_SQL}) f
+WHERE Q002X0 = 1 AND PID IS NOT NULL AND rx_modification_date IS NOT NULL
+  AND NOT coalesce(status IN ({_STARTED}, {_HELD}, {_STOPPED}) OR strpos(status, 'Resumed') > 0, false)
+"""

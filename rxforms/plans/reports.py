@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rxforms.functions.predicates import BucketLabels, gate_open
 from rxforms.operators.decode import decode_detail
-from rxforms.plans.summary import BUCKET_NAMES
+from rxforms.plans.summary import BUCKET_NAMES, TREATMENT_CHANGE_EVENTS_SQL, TREATMENT_SUMMARY_SQL
 from rxforms.sources.codebooks import Codebook
 from rxforms.spec import FormSpec
 
@@ -177,3 +177,50 @@ def treatment_episodes(events: DataFrame, spec: FormSpec = FormSpec()) -> DataFr
             F.col("_end.k").alias("end_kinds"),
         )
     )
+
+
+# Reference SQL (DuckDB dialect) for the exact reports.
+
+# Participants and participant-dates per drug and bucket.
+DRUG_BUCKET_PARTICIPANTS_SQL = f"""
+WITH e AS ({TREATMENT_CHANGE_EVENTS_SQL}),
+k AS (SELECT DISTINCT rx_code, bucket, PID, rx_modification_date FROM e)
+SELECT rx_code, bucket, count(DISTINCT PID) AS n_participants, count(*) AS n_dates
+FROM k GROUP BY rx_code, bucket
+"""
+
+# Summary rows and listed drugs per month and bucket.
+MONTHLY_CHANGE_COUNTS_SQL = f"""
+WITH s AS ({TREATMENT_SUMMARY_SQL}),
+u AS ({" UNION ALL ".join(f"SELECT rx_modification_date, '{n}' AS bucket, {n} AS drugs FROM s" for n in BUCKET_NAMES)})
+SELECT CAST(date_trunc('month', rx_modification_date) AS DATE) AS month, bucket,
+       count(*) AS n_rows, CAST(sum(len(drugs)) AS BIGINT) AS n_drugs
+FROM u WHERE drugs IS NOT NULL
+GROUP BY 1, 2
+"""
+
+# Stops per drug and reason label.
+STOP_REASONS_BY_DRUG_SQL = """
+WITH f AS (
+  SELECT h.PID, d.rx_modification_date, d.rx_code, r.reason
+  FROM form_header h
+  JOIN form_detail d ON d.QID1X0 = h.Q001X0
+  LEFT JOIN dose_status_book s ON s.code = d.Q001A2
+  LEFT JOIN reason_book r ON r.code = d.rx_modification_reason
+  WHERE h.Q002X0 = 1 AND h.PID IS NOT NULL AND d.rx_modification_date IS NOT NULL
+    AND s.status = (SELECT status FROM dose_status_book WHERE code = '5')
+),
+k AS (SELECT DISTINCT rx_code, reason, PID, rx_modification_date FROM f)
+SELECT rx_code, reason, count(*) AS n_changes, count(DISTINCT PID) AS n_participants
+FROM k GROUP BY rx_code, reason
+"""
+
+# Latest change date per participant and drug, with the buckets on it.
+LAST_CHANGE_PER_DRUG_SQL = f"""
+WITH e AS ({TREATMENT_CHANGE_EVENTS_SQL}),
+m AS (SELECT PID, rx_code, max(rx_modification_date) AS last_date FROM e
+      WHERE rx_code IS NOT NULL GROUP BY PID, rx_code)
+SELECT m.PID, m.rx_code, m.last_date, list_sort(list_distinct(list(e.bucket))) AS last_buckets
+FROM m JOIN e ON e.PID = m.PID AND e.rx_code = m.rx_code AND e.rx_modification_date = m.last_date
+GROUP BY m.PID, m.rx_code, m.last_date
+"""

@@ -182,3 +182,100 @@ def treatment_change_events(
         .select(*keys, F.col("_b.bucket").alias("bucket"), F.posexplode("_b.drugs").alias("_pos", spec.drug))
         .select(*keys, "bucket", (F.col("_pos") + 1).cast("int").alias("position"), spec.drug)
     )
+
+
+# Reference SQL (DuckDB dialect): each bucket built on its own, then pivoted.
+
+_LATEST_HEADER_SQL = """
+SELECT * FROM form_header
+QUALIFY row_number() OVER (PARTITION BY Q001X0 ORDER BY modified DESC) = 1
+"""
+
+
+def _decoded_sql(header: str) -> str:
+    return f"""
+SELECT h.*, d.*, s.code AS code_x, s.status, r.code AS code_y, r.reason
+FROM {header} h
+JOIN form_detail d ON d.QID1X0 = h.Q001X0
+LEFT JOIN dose_status_book s ON s.code = d.Q001A2
+LEFT JOIN reason_book r ON r.code = d.rx_modification_reason
+"""
+
+
+_LABELS = """
+SELECT (SELECT status FROM dose_status_book WHERE code = '1') AS l_on,
+       (SELECT status FROM dose_status_book WHERE code = '3') AS l_held,
+       (SELECT status FROM dose_status_book WHERE code = '5') AS l_stop,
+       (SELECT reason FROM reason_book WHERE code = '12') AS l_done
+"""
+
+_BUCKET_TESTS = {
+    "rx_on": "Q002X0 = 1 AND status = l_on",
+    "rx_held": "Q002X0 = 1 AND status = l_held",
+    "rx_discontinued": "Q002X0 = 1 AND status = l_stop AND reason IS DISTINCT FROM l_done",
+    "rx_resumed": "Q002X0 = 1 AND strpos(status, 'Resumed') > 0",
+    "rx_off": "Q002X0 = 1 AND status = l_stop AND reason = l_done",
+}
+
+
+def _lists_sql(tests: dict[str, str], header: str = "form_header") -> str:
+    parts = "\n  UNION ALL ".join(
+        f"SELECT '{name}' AS bucket, PID, rx_modification_date, rx_code, line_no FROM f, lbl WHERE {test}"
+        for name, test in tests.items()
+    )
+    columns = ",\n  ".join(f"first(drugs) FILTER (WHERE bucket = '{n}') AS {n}" for n in tests)
+    return f"""
+WITH f AS ({_decoded_sql(header)}),
+lbl AS ({_LABELS}),
+t AS (
+  {parts}
+),
+firsts AS (
+  SELECT bucket, PID, rx_modification_date, rx_code, min(line_no) AS first_line
+  FROM t WHERE PID IS NOT NULL AND rx_modification_date IS NOT NULL
+  GROUP BY bucket, PID, rx_modification_date, rx_code
+),
+lists AS (
+  SELECT bucket, PID, rx_modification_date,
+         list(rx_code ORDER BY first_line, rx_code NULLS FIRST) AS drugs
+  FROM firsts GROUP BY bucket, PID, rx_modification_date
+)
+SELECT PID, rx_modification_date,
+  {columns}
+FROM lists GROUP BY PID, rx_modification_date
+"""
+
+
+# The five drug lists per participant and change date.
+TREATMENT_SUMMARY_SQL = _lists_sql(_BUCKET_TESTS)
+
+# The same with the original resumed test, which also admits gate-0 non-resumptions.
+TREATMENT_SUMMARY_AS_WRITTEN_SQL = _lists_sql(
+    {
+        **_BUCKET_TESTS,
+        "rx_resumed": "((Q002X0 = 1 AND strpos(status, 'Resumed') > 0)"
+        " OR (Q002X0 = 0 AND NOT coalesce(strpos(status, 'Resumed') > 0, false)))",
+    }
+)
+
+# The summary over the latest version of each form.
+TREATMENT_SUMMARY_CURRENT_SQL = _lists_sql(_BUCKET_TESTS, header=f"({_LATEST_HEADER_SQL})")
+
+# Held drugs per participant and date, as one bucket.
+HELD_DRUGS_SQL = _lists_sql({"rx_held": _BUCKET_TESTS["rx_held"]})
+
+# Distinct drugs on any change row per participant and date.
+DRUGS_PER_DATE_SQL = _lists_sql({"rx_codes": "true"})
+
+_UNPIVOT = " UNION ALL ".join(
+    f"SELECT PID, rx_modification_date, '{n}' AS bucket, {n} AS drugs FROM s" for n in BUCKET_NAMES
+)
+
+# One row per element of each non-null bucket list.
+TREATMENT_CHANGE_EVENTS_SQL = f"""
+WITH s AS ({TREATMENT_SUMMARY_SQL}),
+u AS ({_UNPIVOT})
+SELECT PID, rx_modification_date, bucket, CAST(r.i AS INTEGER) AS position, drugs[r.i] AS rx_code
+FROM u, range(1, len(u.drugs) + 1) AS r(i)
+WHERE drugs IS NOT NULL
+"""

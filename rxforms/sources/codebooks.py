@@ -87,3 +87,17 @@ def codebook(
 def sorted_codebook(book: Codebook) -> DataFrame:
     """The book ordered by code as text (binary, i.e. Unicode code point order)."""
     return book.frame.orderBy(F.col("code").asc_nulls_first())
+
+
+# Reference SQL (DuckDB dialect).
+
+# The dose-status book as stored.
+STATUS_BOOK_SQL = "SELECT code, status FROM dose_status_book"
+# The reason book as stored.
+REASON_BOOK_SQL = "SELECT code, reason FROM reason_book"
+# The dose-status book ordered by code.
+SORTED_STATUS_BOOK_SQL = "SELECT code, status FROM dose_status_book ORDER BY code"
+# Which dose-status labels mark a resumption.
+RESUMPTION_LABELS_SQL = (
+    "SELECT code, status, strpos(status, 'Resumed') > 0 AS has_resumed FROM dose_status_book"
+)
