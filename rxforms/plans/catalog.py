@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxforms import schemas
 from rxforms.functions.predicates import (
     Bucket,
     BucketLabels,
@@ -25,6 +26,7 @@ from rxforms.operators.decode import decode_reason, decode_status
 from rxforms.operators.joins import childless_forms, join_details, orphan_detail_rows
 from rxforms.operators.versions import latest_versions
 from rxforms.plans import extracts, forms, reports, summary
+from rxforms.plans.upserts import KeyedTable, upsert_latest
 from rxforms.plans.workspace import new_location
 from rxforms.sources.codebooks import Codebook, codebook, sorted_codebook
 from rxforms.sources.tables import FileSource, RangeSplit, read_table
@@ -254,3 +256,10 @@ def medication_extract(spark: SparkSession, location: str) -> DataFrame:
     target = new_location(spark, "medications")
     split = RangeSplit("record_id", num_partitions=max(1, spark.sparkContext.defaultParallelism))
     return extracts.land_medications(spark, FileSource(location), target, split)
+
+
+def current_forms(spark: SparkSession, location: str) -> DataFrame:
+    """Upsert the header extract into a fresh current-forms table and return the table."""
+    table = KeyedTable(new_location(spark, "current_forms"), (SPEC.header_key,), schemas.FORM_HEADER, 16)
+    upsert_latest(spark, table, read_table(spark, FileSource(location), "form_header"), SPEC)
+    return table.table(spark)

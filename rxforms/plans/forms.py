@@ -13,6 +13,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rxforms.functions.predicates import Bucket, BucketLabels, bucket_condition, gate_open, label_contains
 from rxforms.operators.decode import decode_detail
@@ -174,3 +175,12 @@ SELECT PID, VisitID, rx_code, rx_modification_date, Q001A2, status FROM ({DECODE
 WHERE Q002X0 = 1 AND PID IS NOT NULL AND rx_modification_date IS NOT NULL
   AND NOT coalesce(status IN ({_STARTED}, {_HELD}, {_STOPPED}) OR strpos(status, 'Resumed') > 0, false)
 """
+
+
+def decoded_schema(header_schema, detail_schema, spec: FormSpec = FormSpec()):
+    """Schema of the decoded form for the given header and detail schemas."""
+    text = T.StringType()
+    extra = [spec.status_code_as, spec.status, spec.reason_code_as, spec.reason]
+    return T.StructType(
+        [*header_schema.fields, *detail_schema.fields, *[T.StructField(n, text) for n in extra]]
+    )

@@ -41,7 +41,7 @@ def _any(conds: list[Column]) -> Column:
     return reduce(Column.__or__, conds) if conds else F.lit(False)
 
 
-def drug_lists(
+def first_lines(
     header: DataFrame,
     detail: DataFrame,
     buckets: list[Bucket],
@@ -49,9 +49,11 @@ def drug_lists(
     status_book: Codebook | None = None,
     reason_book: Codebook | None = None,
 ) -> DataFrame:
-    """One row per (participant, change date) with one drug list per bucket.
+    """Steps 1-5: one row per (participant, date, drug) in some bucket, not yet unique.
 
-    Books are needed when a bucket's row condition reads the decoded labels.
+    Each bucket column is ``struct<o>`` holding the first line number at which
+    the drug meets the bucket on that date, or null. The same (participant,
+    date, drug) can occur once per form; ``drug_lists_from`` merges them.
     """
     keys = [spec.participant, spec.change_date]
     row_conds: dict[str, tuple[int, Column]] = {}
@@ -75,7 +77,7 @@ def drug_lists(
     rows = rows.where(
         F.col(spec.detail_key).isNotNull() & F.col(spec.change_date).isNotNull() & _any(rconds)
     )
-    first_lines = rows.groupBy(spec.detail_key, spec.change_date, spec.drug).agg(
+    per_form = rows.groupBy(spec.detail_key, spec.change_date, spec.drug).agg(
         *[
             F.min(F.when(c, F.struct(F.col(spec.order).alias("o")))).alias(f"_r{i}")
             for i, c in enumerate(rconds)
@@ -90,19 +92,30 @@ def drug_lists(
         )
         .distinct()
     )
-    joined = first_lines.join(forms, F.col(spec.detail_key) == F.col("_form"))
+    joined = per_form.join(forms, F.col(spec.detail_key) == F.col("_form"))
 
     def first_line(terms: list[tuple[int, int]]) -> Column:
         options = [F.when(F.col(f"_f{j}"), F.col(f"_r{i}")) for j, i in terms]
         return options[0] if len(options) == 1 else F.least(*options)
 
     names = [name for name, _ in plan]
-    per_drug = joined.select(
-        *keys, spec.drug, *[first_line(terms).alias(name) for name, terms in plan]
-    ).where(_any([F.col(n).isNotNull() for n in names]))
-    # One shuffle by (participant, date) serves both aggregations below.
-    per_drug = per_drug.repartition(*keys).groupBy(*keys, spec.drug).agg(
-        *[F.min(n).alias(n) for n in names]
+    return joined.select(*keys, spec.drug, *[first_line(terms).alias(name) for name, terms in plan]).where(
+        _any([F.col(n).isNotNull() for n in names])
+    )
+
+
+def drug_lists_from(
+    lines: DataFrame, names: list[str], spec: FormSpec = FormSpec(), extra_keys: tuple[str, ...] = ()
+) -> DataFrame:
+    """Step 6: merge first lines per (participant, date, drug) and build the ordered lists.
+
+    One shuffle by (participant, date) serves both aggregations.
+    """
+    keys = [*extra_keys, spec.participant, spec.change_date]
+    per_drug = (
+        lines.repartition(spec.participant, spec.change_date)
+        .groupBy(*keys, spec.drug)
+        .agg(*[F.min(n).alias(n) for n in names])
     )
     return per_drug.groupBy(*keys).agg(
         *[
@@ -119,6 +132,22 @@ def drug_lists(
     )
 
 
+def drug_lists(
+    header: DataFrame,
+    detail: DataFrame,
+    buckets: list[Bucket],
+    spec: FormSpec = FormSpec(),
+    status_book: Codebook | None = None,
+    reason_book: Codebook | None = None,
+) -> DataFrame:
+    """One row per (participant, change date) with one drug list per bucket.
+
+    Books are needed when a bucket's row condition reads the decoded labels.
+    """
+    lines = first_lines(header, detail, buckets, spec, status_book, reason_book)
+    return drug_lists_from(lines, [b.name for b in buckets], spec)
+
+
 def treatment_summary(
     header: DataFrame,
     detail: DataFrame,
