@@ -18,9 +18,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Stands for a null order value: smaller than any real one, as a null sorts
+# first. Keeping the order value a plain long (not a struct) lets Spark use
+# hash aggregation for the minimum.
+NULL_ORDER = -(2**63)
+
+
+def order_value(column: str | Column) -> Column:
+    """The order value as a non-null long, nulls mapped to ``NULL_ORDER``."""
+    col = F.col(column) if isinstance(column, str) else column
+    return F.coalesce(col.cast("long"), F.lit(NULL_ORDER))
+
 
 def ordered_values(entries: Column, value_field: str = "v") -> Column:
-    """Sort an array of ``struct(o, v)`` entries and keep the ``v`` fields; [] becomes null."""
+    """Sort an array of ``struct(o, v)`` entries and keep the ``v`` fields; [] becomes null.
+
+    Entries sort by ``o``, then by ``v`` with nulls first.
+    """
     values = F.transform(F.array_sort(entries), lambda e: e[value_field])
     return F.when(F.size(values) > 0, values)
 
@@ -38,8 +52,8 @@ def collect_distinct(
     for k in keys:
         rows = rows.where(F.col(k).isNotNull())
     if order_by is not None:
-        first = rows.groupBy(*keys, value).agg(F.min(F.struct(F.col(order_by).alias("o"))).alias("_first"))
-        entry = F.struct(F.col("_first.o").alias("o"), F.col(value).alias("v"))
+        first = rows.groupBy(*keys, value).agg(F.min(order_value(order_by)).alias("_first"))
+        entry = F.struct(F.col("_first").alias("o"), F.col(value).alias("v"))
     else:
         first = rows.select(*keys, value).distinct()
         entry = F.struct(F.col(value).alias("v"))

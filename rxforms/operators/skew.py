@@ -52,7 +52,7 @@ def hot_keys(df: DataFrame, key: str, policy: SkewPolicy = DEFAULT_POLICY) -> li
         .collect()
     )
     return [
-        (r["k"], min(policy.max_salts, math.ceil(r["count"] / policy.rows_per_task))) for r in counts
+        (r["k"], min(policy.max_salts, math.ceil(r["count"] / max(1, policy.rows_per_task)))) for r in counts
     ]
 
 

@@ -46,8 +46,9 @@ class Study:
 
 def open_study(spark: SparkSession, location: str, spec: FormSpec = SPEC) -> Study:
     source = FileSource(location)
-    status_book = codebook(spark, read_table(spark, source, "dose_status_book"), "status")
-    reason_book = codebook(spark, read_table(spark, source, "reason_book"), "reason")
+    status_codes = (spec.started_code, spec.held_code, spec.stopped_code)
+    status_book = codebook(spark, read_table(spark, source, "dose_status_book"), "status", lookup=status_codes)
+    reason_book = codebook(spark, read_table(spark, source, "reason_book"), "reason", lookup=(spec.completed_code,))
     return Study(
         header=read_table(spark, source, "form_header"),
         detail=read_table(spark, source, "form_detail"),

@@ -56,9 +56,10 @@ def changes_in(
     join, so only candidate forms and candidate rows are shuffled. With
     ``require_keys`` rows also need a participant and a change date.
     """
-    forms = header.where(reduce(Column.__or__, [F.coalesce(f, F.lit(False)) for f, _ in bucket.terms]))
+    # Filters drop null conditions like false ones, and plain comparisons reach the scan.
+    forms = header.where(reduce(Column.__or__, [f for f, _ in bucket.terms]))
     rows = decode_detail(detail, status_book, reason_book, spec).where(
-        reduce(Column.__or__, [F.coalesce(r, F.lit(False)) for _, r in bucket.terms])
+        reduce(Column.__or__, [r for _, r in bucket.terms])
     )
     if require_keys:
         forms = forms.where(F.col(spec.participant).isNotNull())

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxforms.functions.predicates import Bucket, BucketLabels, as_written_buckets, treatment_buckets
-from rxforms.operators.aggregates import ordered_values
+from rxforms.operators.aggregates import order_value, ordered_values
 from rxforms.operators.decode import decode_reason, decode_status
 from rxforms.operators.joins import align
 from rxforms.operators.versions import latest_versions
@@ -51,8 +51,8 @@ def first_lines(
 ) -> DataFrame:
     """Steps 1-5: one row per (participant, date, drug) in some bucket, not yet unique.
 
-    Each bucket column is ``struct<o>`` holding the first line number at which
-    the drug meets the bucket on that date, or null. The same (participant,
+    Each bucket column holds the first line number at which the drug meets the
+    bucket on that date (as a long; see ``order_value``), or null. The same (participant,
     date, drug) can occur once per form; ``drug_lists_from`` merges them.
     """
     keys = [spec.participant, spec.change_date]
@@ -62,7 +62,7 @@ def first_lines(
     def index(store: dict[str, tuple[int, Column]], cond: Column) -> int:
         text = str(cond)
         if text not in store:
-            store[text] = (len(store), F.coalesce(cond, F.lit(False)))
+            store[text] = (len(store), cond)
         return store[text][0]
 
     plan = [(b.name, [(index(form_conds, f), index(row_conds, r)) for f, r in b.terms]) for b in buckets]
@@ -79,7 +79,7 @@ def first_lines(
     )
     per_form = rows.groupBy(spec.detail_key, spec.change_date, spec.drug).agg(
         *[
-            F.min(F.when(c, F.struct(F.col(spec.order).alias("o")))).alias(f"_r{i}")
+            F.min(F.when(c, order_value(spec.order))).alias(f"_r{i}")
             for i, c in enumerate(rconds)
         ]
     )
@@ -88,7 +88,7 @@ def first_lines(
         .select(
             F.col(spec.header_key).alias("_form"),
             F.col(spec.participant),
-            *[c.alias(f"_f{j}") for j, c in enumerate(fconds)],
+            *[F.coalesce(c, F.lit(False)).alias(f"_f{j}") for j, c in enumerate(fconds)],
         )
         .distinct()
     )
@@ -123,7 +123,7 @@ def drug_lists_from(
                 F.collect_list(
                     F.when(
                         F.col(n).isNotNull(),
-                        F.struct(F.col(f"{n}.o").alias("o"), F.col(spec.drug).alias("v")),
+                        F.struct(F.col(n).alias("o"), F.col(spec.drug).alias("v")),
                     )
                 )
             ).alias(n)

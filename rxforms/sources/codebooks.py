@@ -9,7 +9,7 @@ because a repeated code would multiply every row it decodes.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,13 +27,17 @@ class Codebook:
     frame: DataFrame
     label: str
     size: int
+    known: Mapping[str, str | None] = field(default_factory=dict)
 
     def labels_for(self, codes: Iterable[str]) -> dict[str, str | None]:
         """Labels of a few given codes; a code missing from the book maps to None.
 
-        Codes are unique in a validated book, so this fetches at most one row per code.
+        Codes looked up during validation are answered without a query; others
+        fetch at most one row per code, as codes in a validated book are unique.
         """
         wanted = sorted(set(codes))
+        if all(c in self.known for c in wanted):
+            return {c: self.known[c] for c in wanted}
         rows = self.frame.where(F.col("code").isin(wanted)).select("code", self.label).collect()
         found = {r["code"]: r[self.label] for r in rows}
         return {c: found.get(c) for c in wanted}
@@ -53,13 +57,16 @@ def codebook(
     entries: Mapping[str, str] | DataFrame,
     label: str,
     code: str = "code",
+    lookup: Iterable[str] = (),
 ) -> Codebook:
     """Validate a book and return it as a ``(code, label)`` relation.
 
     ``entries`` is either a mapping from code to label or a DataFrame holding
     columns ``code`` (name configurable) and ``label``. Raises ``CodebookError``
-    if any code is null or appears twice.
+    if any code is null or appears twice. Labels of the codes in ``lookup`` are
+    fetched by the same validation query.
     """
+    lookup = sorted(set(lookup))
     if isinstance(entries, Mapping):
         if any(k is None for k in entries):
             raise CodebookError(f"{label} book has a null code")
@@ -74,6 +81,7 @@ def codebook(
         F.count(F.lit(1)).alias("n"),
         F.count("code").alias("n_codes"),
         F.countDistinct("code").alias("n_distinct"),
+        *[F.max(F.when(F.col("code") == F.lit(c), F.col(label))).alias(f"_l{i}") for i, c in enumerate(lookup)],
     ).first()
     if stats["n_codes"] != stats["n"]:
         raise CodebookError(f"{label} book has {stats['n'] - stats['n_codes']} null code(s)")
@@ -81,7 +89,8 @@ def codebook(
         raise CodebookError(
             f"{label} book repeats codes: {stats['n_codes']} codes but {stats['n_distinct']} distinct"
         )
-    return Codebook(frame=frame, label=label, size=int(stats["n"]))
+    known = {c: stats[f"_l{i}"] for i, c in enumerate(lookup)}
+    return Codebook(frame=frame, label=label, size=int(stats["n"]), known=known)
 
 
 def sorted_codebook(book: Codebook) -> DataFrame:

@@ -116,14 +116,13 @@ class SummaryTables:
 
 def summary_tables(root: str, buckets: list[Bucket], spec: FormSpec = FormSpec(), num_buckets: int = 64):
     keys = (spec.participant, spec.change_date)
-    first_struct = T.StructType([T.StructField("o", T.IntegerType())])
     base = [
         T.StructField(spec.participant, T.StringType()),
         T.StructField(spec.change_date, T.DateType()),
     ]
     names = tuple(b.name for b in buckets)
     lines_schema = T.StructType(
-        [*base, T.StructField(spec.drug, T.StringType()), *[T.StructField(n, first_struct) for n in names]]
+        [*base, T.StructField(spec.drug, T.StringType()), *[T.StructField(n, T.LongType()) for n in names]]
     )
     summary_schema = T.StructType([*base, *[T.StructField(n, T.ArrayType(T.StringType())) for n in names]])
     return SummaryTables(
