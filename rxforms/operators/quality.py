@@ -98,3 +98,59 @@ GROUP BY rx_modification_reason
 DETAIL_DUPLICATES_SQL = """
 SELECT *, count(*) AS copies FROM form_detail GROUP BY ALL HAVING count(*) > 1
 """
+
+
+def participant_key(column: str = "PID"):
+    """A participant id with case, surrounding spaces and hyphens ignored."""
+    return F.upper(F.regexp_replace(F.trim(F.col(column)), "-", ""))
+
+
+def participant_spelling_variants(header: DataFrame, spec: FormSpec = FormSpec()) -> DataFrame:
+    """Participant ids typed in more than one way, with each spelling and its row count.
+
+    One row per normalized id that has several spellings: ``usual_pid`` is the
+    most frequent spelling (ties to the smallest), ``spellings`` lists all of
+    them in code-point order, ``n_rows`` counts the header rows. Counts are
+    taken per spelling first, so a participant with very many forms costs one
+    row per spelling in the final grouping.
+    """
+    per_spelling = (
+        header.where(F.col(spec.participant).isNotNull())
+        .groupBy(participant_key(spec.participant).alias("pid_key"), F.col(spec.participant).alias("spelling"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return (
+        per_spelling.groupBy("pid_key")
+        .agg(
+            F.min(F.struct(F.negative(F.col("n")).alias("neg"), F.col("spelling"))).alias("_usual"),
+            F.array_sort(F.collect_list("spelling")).alias("spellings"),
+            F.sum("n").alias("n_rows"),
+        )
+        .where(F.size("spellings") > 1)
+        .select("pid_key", F.col("_usual.spelling").alias("usual_pid"), "spellings", "n_rows")
+    )
+
+
+# Participant ids typed in several ways.
+PARTICIPANT_SPELLING_VARIANTS_SQL = """
+WITH s AS (
+  SELECT upper(replace(trim(PID), '-', '')) AS pid_key, PID AS spelling, count(*) AS n
+  FROM form_header WHERE PID IS NOT NULL GROUP BY 1, 2
+)
+SELECT pid_key, arg_min(spelling, (-n, spelling)) AS usual_pid,
+       list_sort(list(spelling)) AS spellings, sum(n) AS n_rows
+FROM s GROUP BY pid_key HAVING count(*) > 1
+"""
+
+# Detail rows with a status or reason code their book cannot decode.
+UNDECODABLE_DETAIL_ROWS_SQL = """
+SELECT d.*, list_filter([
+    CASE WHEN d.Q001A2 IS NOT NULL AND s.code IS NULL THEN 'Q001A2' END,
+    CASE WHEN d.rx_modification_reason IS NOT NULL AND r.code IS NULL THEN 'rx_modification_reason' END
+  ], lambda x: x IS NOT NULL) AS unknown_in
+FROM form_detail d
+LEFT JOIN dose_status_book s ON s.code = d.Q001A2
+LEFT JOIN reason_book r ON r.code = d.rx_modification_reason
+WHERE (d.Q001A2 IS NOT NULL AND s.code IS NULL)
+   OR (d.rx_modification_reason IS NOT NULL AND r.code IS NULL)
+"""

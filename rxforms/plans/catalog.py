@@ -237,6 +237,16 @@ def unknown_codes(spark: SparkSession, location: str) -> DataFrame:
     return quality.unknown_code_counts(s.detail, s.status_book, s.reason_book, SPEC)
 
 
+def undecodable_rows(spark: SparkSession, location: str) -> DataFrame:
+    """Drug-change rows to quarantine because a code cannot be decoded."""
+    s = open_study(spark, location)
+    return quality.unknown_code_rows(s.detail, s.status_book, s.reason_book, SPEC)
+
+
+def participant_spellings(spark: SparkSession, location: str) -> DataFrame:
+    return quality.participant_spelling_variants(read_table(spark, FileSource(location), "form_header"), SPEC)
+
+
 def repeated_detail_rows(spark: SparkSession, location: str) -> DataFrame:
     return quality.detail_duplicates(read_table(spark, FileSource(location), "form_detail"))
 

@@ -42,6 +42,8 @@ CASES = {
     "childless_forms": (catalog.forms_without_details, joins.CHILDLESS_FORMS_SQL),
     "unknown_code_counts": (catalog.unknown_codes, quality.UNKNOWN_CODE_COUNTS_SQL),
     "detail_duplicates": (catalog.repeated_detail_rows, quality.DETAIL_DUPLICATES_SQL),
+    "undecodable_detail_rows": (catalog.undecodable_rows, quality.UNDECODABLE_DETAIL_ROWS_SQL),
+    "participant_spelling_variants": (catalog.participant_spellings, quality.PARTICIPANT_SPELLING_VARIANTS_SQL),
     "latest_form_versions": (catalog.latest_forms, versions.LATEST_VERSIONS_SQL),
     "ordered_dictionary": (catalog.dictionary_in_display_order, extracts.ORDERED_DICTIONARY_SQL),
     "medication_extract": (catalog.medication_extract, extracts.MEDICATIONS_SQL),
