@@ -1,6 +1,6 @@
 """DataFrame operators: skew-aware joins, decoding, distinct lists, data-quality checks."""
 
-from rxforms.operators.aggregates import collect_distinct, ordered_values
+from rxforms.operators.aggregates import collect_distinct, named_bucket, ordered_values
 from rxforms.operators.decode import decode, decode_detail, decode_reason, decode_status
 from rxforms.operators.joins import (
     align,
@@ -27,6 +27,7 @@ __all__ = [
     "join_details",
     "latest_versions",
     "matched_details",
+    "named_bucket",
     "ordered_values",
     "orphan_detail_rows",
     "salted_join",

@@ -58,3 +58,15 @@ def collect_distinct(
         first = rows.select(*keys, value).distinct()
         entry = F.struct(F.col(value).alias("v"))
     return first.groupBy(*keys).agg(ordered_values(F.collect_list(entry)).alias(name))
+
+
+def named_bucket(
+    df: DataFrame,
+    name: str,
+    predicate: Column,
+    keys: Sequence[str],
+    value: str,
+    order_by: str | None = None,
+) -> DataFrame:
+    """One bucket of a decoded frame: rows meeting ``predicate``, as a distinct list ``name`` per key."""
+    return collect_distinct(df.where(predicate), keys, value, order_by, name)

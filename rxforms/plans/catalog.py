@@ -29,7 +29,7 @@ from rxforms.plans import extracts, forms, reports, summary
 from rxforms.plans.upserts import KeyedTable, upsert_latest
 from rxforms.plans.workspace import new_location
 from rxforms.sources.codebooks import Codebook, codebook, sorted_codebook
-from rxforms.sources.tables import FileSource, RangeSplit, read_table
+from rxforms.sources.tables import FileSource, read_table
 from rxforms.spec import FormSpec
 
 SPEC = FormSpec()
@@ -262,11 +262,19 @@ def dictionary_in_display_order(spark: SparkSession, location: str) -> DataFrame
     return extracts.ordered_dictionary(read_table(spark, FileSource(location), "form_dictionary"))
 
 
+def medication_table(spark: SparkSession, location: str) -> DataFrame:
+    """The whole medication table, read with its declared schema."""
+    return read_table(spark, FileSource(location), "medications")
+
+
 def medication_extract(spark: SparkSession, location: str) -> DataFrame:
-    """Land the medication table under the session's checkpoint folder, read in record-key ranges."""
+    """Land the medication table under the session's checkpoint folder.
+
+    Files are split by Spark's file scan already; a record-key range split
+    (``RangeSplit``) is for database sources, where it opens parallel reads.
+    """
     target = new_location(spark, "medications")
-    split = RangeSplit("record_id", num_partitions=max(1, spark.sparkContext.defaultParallelism))
-    return extracts.land_medications(spark, FileSource(location), target, split)
+    return extracts.land_medications(spark, FileSource(location), target)
 
 
 def current_forms(spark: SparkSession, location: str) -> DataFrame:

@@ -7,10 +7,11 @@ statement where the tables are stored and loads its result.
 
 Both readers accept a ``RangeSplit`` that cuts the read into ranges of a numeric
 column. On JDBC each range becomes one partition with its own ``WHERE`` clause,
-so a large table is fetched over many connections in parallel; on files the same
-ranges become filters that Parquet can answer from row-group statistics. The
-ranges are half-open and the first one also takes nulls, so together they return
-every row exactly once.
+so a large table is fetched over many connections in parallel. On files the
+same ranges become one filtered scan each; that only pays off for a copy sorted
+by the column, where Parquet skips row groups by their statistics, since Spark
+already splits a file scan by itself. The ranges are half-open and the first one
+also takes nulls, so together they return every row exactly once.
 """
 
 from __future__ import annotations

@@ -47,6 +47,7 @@ CASES = {
     "latest_form_versions": (catalog.latest_forms, versions.LATEST_VERSIONS_SQL),
     "ordered_dictionary": (catalog.dictionary_in_display_order, extracts.ORDERED_DICTIONARY_SQL),
     "medication_extract": (catalog.medication_extract, extracts.MEDICATIONS_SQL),
+    "table_scan": (catalog.medication_table, extracts.MEDICATIONS_SQL),
 }
 
 ORDERED = {"sorted_codebook": (0,), "ordered_dictionary": (1, 2)}
