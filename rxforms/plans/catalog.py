@@ -28,7 +28,7 @@ from rxforms.operators.versions import latest_versions
 from rxforms.plans import extracts, forms, reports, summary
 from rxforms.plans.upserts import KeyedTable, upsert_latest
 from rxforms.plans.workspace import new_location
-from rxforms.sources.codebooks import Codebook, codebook, sorted_codebook
+from rxforms.sources.codebooks import Codebook, codebook, codebooks, sorted_codebook
 from rxforms.sources.tables import FileSource, read_table
 from rxforms.spec import FormSpec
 
@@ -46,9 +46,14 @@ class Study:
 
 def open_study(spark: SparkSession, location: str, spec: FormSpec = SPEC) -> Study:
     source = FileSource(location)
-    status_codes = (spec.started_code, spec.held_code, spec.stopped_code)
-    status_book = codebook(spark, read_table(spark, source, "dose_status_book"), "status", lookup=status_codes)
-    reason_book = codebook(spark, read_table(spark, source, "reason_book"), "reason", lookup=(spec.completed_code,))
+    books = codebooks(
+        spark,
+        {
+            "status": (read_table(spark, source, "dose_status_book"), (spec.started_code, spec.held_code, spec.stopped_code)),
+            "reason": (read_table(spark, source, "reason_book"), (spec.completed_code,)),
+        },
+    )
+    status_book, reason_book = books["status"], books["reason"]
     return Study(
         header=read_table(spark, source, "form_header"),
         detail=read_table(spark, source, "form_detail"),
@@ -188,12 +193,20 @@ def treatment_change_events(spark: SparkSession, location: str) -> DataFrame:
     return summary.treatment_change_events(treatment_summary(spark, location), SPEC)
 
 
+def summary_members(spark: SparkSession, location: str) -> DataFrame:
+    """(participant, date, bucket, drug) for every drug in the summary's lists."""
+    s = open_study(spark, location)
+    buckets = treatment_buckets(SPEC, s.labels)
+    lines = summary.first_lines(s.header, s.detail, buckets, SPEC, s.status_book, s.reason_book)
+    return summary.bucket_members(lines, [b.name for b in buckets], SPEC)
+
+
 def drug_bucket_participants(spark: SparkSession, location: str) -> DataFrame:
-    return reports.drug_bucket_participants(treatment_change_events(spark, location), SPEC)
+    return reports.drug_bucket_participants(summary_members(spark, location), SPEC)
 
 
 def approx_participants_per_drug(spark: SparkSession, location: str) -> DataFrame:
-    return reports.approx_participants_per_drug(treatment_change_events(spark, location), SPEC)
+    return reports.approx_participants_per_drug(summary_members(spark, location), SPEC)
 
 
 def monthly_change_counts(spark: SparkSession, location: str) -> DataFrame:
@@ -206,7 +219,7 @@ def stop_reasons_by_drug(spark: SparkSession, location: str) -> DataFrame:
 
 
 def last_change_per_drug(spark: SparkSession, location: str) -> DataFrame:
-    return reports.last_change_per_drug(treatment_change_events(spark, location), SPEC)
+    return reports.last_change_per_drug(summary_members(spark, location), SPEC)
 
 
 def entry_lag_quantiles(spark: SparkSession, location: str) -> DataFrame:
@@ -214,7 +227,7 @@ def entry_lag_quantiles(spark: SparkSession, location: str) -> DataFrame:
 
 
 def treatment_episodes(spark: SparkSession, location: str) -> DataFrame:
-    return reports.treatment_episodes(treatment_change_events(spark, location), SPEC)
+    return reports.treatment_episodes(summary_members(spark, location), SPEC)
 
 
 # --- data quality ----------------------------------------------------------------------------

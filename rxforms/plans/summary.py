@@ -200,6 +200,22 @@ def align_buckets(
     return align(frames, [spec.participant, spec.change_date])
 
 
+def bucket_members(lines: DataFrame, names: list[str], spec: FormSpec = FormSpec()) -> DataFrame:
+    """One row per (participant, date, bucket, drug) present in the summary, without positions.
+
+    The same set as the elements of the summary's lists, taken straight from the
+    first-line rows, so reports that only count or compare members skip
+    building and unfolding the lists.
+    """
+    keys = [spec.participant, spec.change_date]
+    per_drug = lines.groupBy(*keys, spec.drug).agg(*[F.min(n).alias(n) for n in names])
+    tags = F.array(*[F.when(F.col(n).isNotNull(), F.lit(n)) for n in names])
+    return (
+        per_drug.select(*keys, F.explode(tags).alias("bucket"), spec.drug)
+        .where(F.col("bucket").isNotNull())
+    )
+
+
 def treatment_change_events(
     summary: DataFrame, spec: FormSpec = FormSpec(), names: tuple[str, ...] = BUCKET_NAMES
 ) -> DataFrame:

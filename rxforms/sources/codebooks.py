@@ -93,6 +93,52 @@ def codebook(
     return Codebook(frame=frame, label=label, size=int(stats["n"]), known=known)
 
 
+def codebooks(
+    spark: SparkSession, books: Mapping[str, tuple[DataFrame, Iterable[str]]], code: str = "code"
+) -> dict[str, Codebook]:
+    """Validate several books in one Spark job.
+
+    ``books`` maps a label column name to the book's DataFrame and the codes
+    whose labels to fetch. Fails like ``codebook`` on a null or repeated code.
+    """
+    frames = {
+        label: _code_column(df.select(F.col(code).alias("code"), F.col(label))) for label, (df, _) in books.items()
+    }
+    lookups = {label: sorted(set(codes)) for label, (_, codes) in books.items()}
+    tagged = None
+    for label, frame in frames.items():
+        part = frame.select(F.lit(label).alias("_book"), "code", F.col(label).alias("_label"))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    # Only the looked-up codes of each book are collected: a few rows per book.
+    wanted = F.lit(False)
+    for label, codes in lookups.items():
+        if codes:
+            wanted = wanted | ((F.col("_book") == F.lit(label)) & F.col("code").isin(codes))
+    rows = (
+        tagged.groupBy("_book")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count("code").alias("n_codes"),
+            F.countDistinct("code").alias("n_distinct"),
+            F.collect_list(F.when(wanted, F.struct("code", "_label"))).alias("_known"),
+        )
+        .collect()
+    )
+    stats = {r["_book"]: r for r in rows}
+    out = {}
+    for label, frame in frames.items():
+        r = stats.get(label)
+        n, n_codes, n_distinct = (r["n"], r["n_codes"], r["n_distinct"]) if r else (0, 0, 0)
+        if n_codes != n:
+            raise CodebookError(f"{label} book has {n - n_codes} null code(s)")
+        if n_distinct != n_codes:
+            raise CodebookError(f"{label} book repeats codes: {n_codes} codes but {n_distinct} distinct")
+        found = {e["code"]: e["_label"] for e in (r["_known"] if r else [])}
+        known = {c: found.get(c) for c in lookups[label]}
+        out[label] = Codebook(frame=frame, label=label, size=int(n), known=known)
+    return out
+
+
 def sorted_codebook(book: Codebook) -> DataFrame:
     """The book ordered by code as text (binary, i.e. Unicode code point order)."""
     return book.frame.orderBy(F.col("code").asc_nulls_first())

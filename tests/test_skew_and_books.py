@@ -82,3 +82,17 @@ def test_decoding_is_exact(spark):
     out = {r["c"]: r["status"] for r in decode(rows, "c", book, code_as="code_x").collect()}
     assert out == {" 5": None, "05": None, "": None, "5": "Stopped", None: None}
     assert decode(rows, "c", book, code_as="code_x").where(F.col("code_x").isNotNull()).count() == 1
+
+
+def test_books_validated_together(spark):
+    from rxforms.sources.codebooks import codebooks
+
+    status = spark.createDataFrame([("1", "First"), ("5", "Stopped")], "code string, status string")
+    reason = spark.createDataFrame([("12", "Done "), ("1", "Grade 1")], "code string, reason string")
+    books = codebooks(spark, {"status": (status, ["1", "5", "9"]), "reason": (reason, ["12"])})
+    assert books["status"].known == {"1": "First", "5": "Stopped", "9": None}
+    assert books["reason"].known == {"12": "Done "}
+    assert books["reason"].size == 2
+    repeated = reason.unionByName(reason)
+    with pytest.raises(CodebookError):
+        codebooks(spark, {"status": (status, ["1"]), "reason": (repeated, ["12"])})
