@@ -172,8 +172,15 @@ def treatment_summary_as_written(
 def treatment_summary_current(
     header, detail, status_book, reason_book, labels: BucketLabels, spec: FormSpec = FormSpec()
 ) -> DataFrame:
-    """The summary over the latest saved version of each form only."""
-    return treatment_summary(latest_versions(header, spec), detail, status_book, reason_book, labels, spec)
+    """The summary over the latest saved version of each form only.
+
+    Rows sharing a form key and ``modified`` are copies, so picking the latest
+    version from the few columns the summary reads picks the same version as
+    picking it from whole rows, without carrying free-text columns through the
+    aggregation.
+    """
+    needed = header.select(spec.header_key, spec.modified, spec.participant, spec.gate)
+    return treatment_summary(latest_versions(needed, spec), detail, status_book, reason_book, labels, spec)
 
 
 def named_bucket(
