@@ -24,7 +24,7 @@ from rxforms.functions.predicates import (
 from rxforms.operators import quality
 from rxforms.operators.decode import decode_reason, decode_status
 from rxforms.operators.joins import childless_forms, join_details, orphan_detail_rows
-from rxforms.operators.versions import latest_versions
+from rxforms.operators.versions import gate_edits, latest_versions
 from rxforms.plans import extracts, forms, reports, summary
 from rxforms.plans.upserts import KeyedTable, upsert_latest
 from rxforms.plans.workspace import new_location
@@ -264,6 +264,10 @@ def repeated_detail_rows(spark: SparkSession, location: str) -> DataFrame:
     return quality.detail_duplicates(read_table(spark, FileSource(location), "form_detail"))
 
 
+def forms_with_gate_edits(spark: SparkSession, location: str) -> DataFrame:
+    return gate_edits(read_table(spark, FileSource(location), "form_header"), SPEC)
+
+
 def latest_forms(spark: SparkSession, location: str) -> DataFrame:
     return latest_versions(read_table(spark, FileSource(location), "form_header"), SPEC)
 

@@ -45,6 +45,7 @@ CASES = {
     "undecodable_detail_rows": (catalog.undecodable_rows, quality.UNDECODABLE_DETAIL_ROWS_SQL),
     "participant_spelling_variants": (catalog.participant_spellings, quality.PARTICIPANT_SPELLING_VARIANTS_SQL),
     "latest_form_versions": (catalog.latest_forms, versions.LATEST_VERSIONS_SQL),
+    "gate_edits": (catalog.forms_with_gate_edits, versions.GATE_EDITS_SQL),
     "ordered_dictionary": (catalog.dictionary_in_display_order, extracts.ORDERED_DICTIONARY_SQL),
     "medication_extract": (catalog.medication_extract, extracts.MEDICATIONS_SQL),
     "table_scan": (catalog.medication_table, extracts.MEDICATIONS_SQL),
