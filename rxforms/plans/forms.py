@@ -9,7 +9,6 @@ one row per decoded row that passes a bucket test, so repeats are kept.
 from __future__ import annotations
 
 from functools import reduce
-from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -104,10 +103,6 @@ def unbucketed_changes(
     return rows.select(*change_columns(spec), spec.status_code, spec.status)
 
 
-def hot_detail_keys(detail: DataFrame, spec: FormSpec, policy: SkewPolicy) -> list[tuple[Any, int]]:
-    return hot_keys(detail, spec.detail_key, policy)
-
-
 # Reference SQL (DuckDB dialect) over tables registered under their own names.
 # Tests compare the jobs above with these statements.
 

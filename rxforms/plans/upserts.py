@@ -30,6 +30,11 @@ from rxforms.spec import FormSpec
 BUCKET_COLUMN = "_kb"
 
 
+def _condition(err: AnalysisException) -> str | None:
+    getter = getattr(err, "getCondition", None) or getattr(err, "getErrorClass", None)
+    return getter() if getter else None
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     path: str
@@ -48,9 +53,12 @@ class KeyedTable:
         return df.withColumn(BUCKET_COLUMN, self.bucket_of())
 
     def read_all(self, spark: SparkSession) -> DataFrame:
+        """All stored rows; an empty frame before the first write. Other read errors propagate."""
         try:
             return spark.read.schema(self.stored_schema).parquet(self.path)
-        except AnalysisException:
+        except AnalysisException as err:
+            if _condition(err) != "PATH_NOT_FOUND":
+                raise
             return spark.createDataFrame([], self.stored_schema)
 
     def read_buckets(self, spark: SparkSession, buckets: list[int]) -> DataFrame:

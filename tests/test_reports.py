@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import pytest
 
-from rxforms.plans import catalog, reports, summary
+from rxforms.plans import catalog, reports
 from rxforms.spec import FormSpec
 from tests.conftest import data_root, duck
 

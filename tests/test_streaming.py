@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rxforms import schemas
 from rxforms.functions.predicates import treatment_buckets
 from rxforms.operators.versions import latest_versions
-from rxforms.plans import catalog, forms, summary
+from rxforms.plans import catalog, forms
 from rxforms.plans.upserts import KeyedTable, upsert_decoded_forms, upsert_latest
 from rxforms.streaming import (
     decode_detail_stream,
