@@ -43,14 +43,41 @@ LEFT JOIN {detail} AS d
 """
 
 
+def spark_form_join_sql(header: str, detail: str, detail_schema=schemas.FORM_DETAIL) -> str:
+    """The same result as ``FORM_JOIN_SQL``, phrased for Spark SQL.
+
+    Matched pairs come from an inner join, which adaptive execution can split
+    on either side when one form key holds a large share of the rows. Headers
+    without rows come from an anti join against the distinct detail keys. A
+    left outer join could only split its header side.
+    """
+    nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in detail_schema)
+    return f"""
+SELECT h.*, d.*
+FROM {detail} AS d
+JOIN {header} AS h ON d.QID1X0 = h.Q001X0
+UNION ALL
+SELECT h.*, {nulls}
+FROM {header} AS h
+LEFT ANTI JOIN (SELECT DISTINCT QID1X0 FROM {detail} WHERE QID1X0 IS NOT NULL) AS k
+  ON k.QID1X0 = h.Q001X0
+"""
+
+
 def form_join_query(
     spark: SparkSession,
     source: FileSource | JdbcSource,
     header_table: str = "form_header",
     detail_table: str = "form_detail",
 ) -> DataFrame:
-    """Header joined to detail rows as the result of one statement run at the source."""
-    sql = FORM_JOIN_SQL.format(header=header_table, detail=detail_table)
+    """Header joined to detail rows as the result of one statement run where the tables are stored.
+
+    A database runs the portable ``FORM_JOIN_SQL``; on a file store Spark runs
+    ``spark_form_join_sql`` over the files.
+    """
+    if isinstance(source, JdbcSource):
+        return read_query(spark, source, FORM_JOIN_SQL.format(header=header_table, detail=detail_table))
+    sql = spark_form_join_sql(header_table, detail_table)
     return read_query(spark, source, sql, tables=(header_table, detail_table))
 
 
