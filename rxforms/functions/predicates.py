@@ -138,7 +138,7 @@ def treatment_buckets(spec: FormSpec, labels: BucketLabels) -> list[Bucket]:
 
 
 def as_written_buckets(spec: FormSpec, labels: BucketLabels) -> list[Bucket]:
-    """The summary buckets with the resumed test of the original extract.
+    """The summary buckets with the legacy resumed test.
 
     That test compared the gate with ``1 & is_resumed`` because of operator
     precedence, which also admits every non-resumed change on a form whose gate

@@ -103,7 +103,7 @@ def align(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     return reduce(lambda a, b: a.join(b, on=list(keys), how="full"), frames)
 
 
-# Reference SQL (DuckDB dialect).
+# Equivalent SQL (DuckDB dialect).
 
 # Header rows without any detail row.
 CHILDLESS_FORMS_SQL = """

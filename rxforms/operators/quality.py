@@ -80,7 +80,7 @@ def detail_duplicates(detail: DataFrame, columns: list[str] | None = None) -> Da
     )
 
 
-# Reference SQL (DuckDB dialect).
+# Equivalent SQL (DuckDB dialect).
 
 # Undecodable codes per code column and raw value.
 UNKNOWN_CODE_COUNTS_SQL = """

@@ -25,7 +25,7 @@ def latest_versions(header: DataFrame, spec: FormSpec = FormSpec()) -> DataFrame
     )
 
 
-# Reference SQL (DuckDB dialect): the latest saved version of each form.
+# Equivalent SQL (DuckDB dialect): the latest saved version of each form.
 LATEST_VERSIONS_SQL = """
 SELECT * FROM form_header
 QUALIFY row_number() OVER (PARTITION BY Q001X0 ORDER BY modified DESC) = 1

@@ -81,7 +81,7 @@ def form_join_query(
     return read_query(spark, source, sql, tables=(header_table, detail_table))
 
 
-# Reference SQL (DuckDB dialect).
+# Equivalent SQL (DuckDB dialect).
 
 # The dictionary in display order.
 ORDERED_DICTIONARY_SQL = """

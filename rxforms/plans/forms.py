@@ -103,7 +103,7 @@ def unbucketed_changes(
     return rows.select(*change_columns(spec), spec.status_code, spec.status)
 
 
-# Reference SQL (DuckDB dialect) over tables registered under their own names.
+# Equivalent SQL (DuckDB dialect) over tables registered under their own names.
 # Tests compare the jobs above with these statements.
 
 # Each header with its detail rows and both labels.

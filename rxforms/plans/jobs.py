@@ -31,7 +31,10 @@ def build_decoded_form(
     spec: FormSpec = SPEC,
     policy: SkewPolicy = DEFAULT_POLICY,
 ) -> dict[str, str]:
-    """Write ``decoded_form`` and the quarantine tables under ``target``; returns their paths."""
+    """Write ``decoded_form`` and the quarantine tables under ``target``; returns their paths.
+
+    The tables must not exist yet: this job never replaces earlier output.
+    """
     study = open_study(spark, source, spec)
     hot = hot_keys(study.detail, spec.detail_key, policy)
     decoded_detail = decode_detail(study.detail, study.status_book, study.reason_book, spec)
@@ -40,14 +43,14 @@ def build_decoded_form(
         "orphan_detail_rows": f"{target}/quarantine/orphan_detail_rows",
         "undecodable_detail_rows": f"{target}/quarantine/undecodable_detail_rows",
     }
-    join_details(study.header, decoded_detail, spec, policy, hot).write.mode("overwrite").parquet(
+    join_details(study.header, decoded_detail, spec, policy, hot).write.mode("errorifexists").parquet(
         paths["decoded_form"]
     )
-    orphan_detail_rows(study.header, study.detail, spec, policy, hot).write.mode("overwrite").parquet(
+    orphan_detail_rows(study.header, study.detail, spec, policy, hot).write.mode("errorifexists").parquet(
         paths["orphan_detail_rows"]
     )
     quality.unknown_code_rows(study.detail, study.status_book, study.reason_book, spec).write.mode(
-        "overwrite"
+        "errorifexists"
     ).parquet(paths["undecodable_detail_rows"])
     return paths
 

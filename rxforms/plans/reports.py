@@ -179,7 +179,7 @@ def treatment_episodes(events: DataFrame, spec: FormSpec = FormSpec()) -> DataFr
     )
 
 
-# Reference SQL (DuckDB dialect) for the exact reports.
+# Equivalent SQL (DuckDB dialect) for the exact reports.
 
 # Participants and participant-dates per drug and bucket.
 DRUG_BUCKET_PARTICIPANTS_SQL = f"""

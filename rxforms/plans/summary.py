@@ -165,7 +165,7 @@ def treatment_summary(
 def treatment_summary_as_written(
     header, detail, status_book, reason_book, labels: BucketLabels, spec: FormSpec = FormSpec()
 ) -> DataFrame:
-    """The summary with the original extract's resumed test (also admits gate-0 non-resumptions)."""
+    """The summary with the legacy resumed test (also admits gate-0 non-resumptions)."""
     return drug_lists(header, detail, as_written_buckets(spec, labels), spec, status_book, reason_book)
 
 
@@ -236,7 +236,7 @@ def treatment_change_events(
     )
 
 
-# Reference SQL (DuckDB dialect): each bucket built on its own, then pivoted.
+# Equivalent SQL (DuckDB dialect): each bucket built on its own, then pivoted.
 
 _LATEST_HEADER_SQL = """
 SELECT * FROM form_header
@@ -301,7 +301,7 @@ FROM lists GROUP BY PID, rx_modification_date
 # The five drug lists per participant and change date.
 TREATMENT_SUMMARY_SQL = _lists_sql(_BUCKET_TESTS)
 
-# The same with the original resumed test, which also admits gate-0 non-resumptions.
+# The same with the legacy resumed test, which also admits gate-0 non-resumptions.
 TREATMENT_SUMMARY_AS_WRITTEN_SQL = _lists_sql(
     {
         **_BUCKET_TESTS,

@@ -144,7 +144,7 @@ def sorted_codebook(book: Codebook) -> DataFrame:
     return book.frame.orderBy(F.col("code").asc_nulls_first())
 
 
-# Reference SQL (DuckDB dialect).
+# Equivalent SQL (DuckDB dialect).
 
 # The dose-status book as stored.
 STATUS_BOOK_SQL = "SELECT code, status FROM dose_status_book"

@@ -143,7 +143,7 @@ def _jdbc_split_read(spark, source, dbtable, split, schema=None) -> DataFrame:
     if lower is None or upper is None:
         lo, hi = (
             _jdbc_reader(spark, source)
-            .option("query", f"SELECT MIN({split.column}) AS lo, MAX({split.column}) AS hi FROM {dbtable} b")
+            .option("query", f"SELECT MIN({split.column}) AS lo, MAX({split.column}) AS hi FROM {dbtable}")
             .load()
             .first()
         )

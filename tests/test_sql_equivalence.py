@@ -1,4 +1,4 @@
-"""Every job with an exact answer equals its reference SQL run in DuckDB."""
+"""Every job with an exact answer equals its equivalent SQL run in DuckDB."""
 
 import os
 from collections import Counter
@@ -56,7 +56,7 @@ ORDERED = {"sorted_codebook": (0,), "ordered_dictionary": (1, 2)}
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, name, scale):
+def test_matches_equivalent_sql(spark, name, scale):
     location = os.path.join(data_root(), scale)
     job, sql = CASES[name]
     got = spark_rows(job(spark, location))
