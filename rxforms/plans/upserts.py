@@ -1,7 +1,9 @@
 """Tables updated in place by key, on plain Parquet files.
 
-A ``KeyedTable`` is a Parquet folder partitioned by ``_kb``, a hash of the key
-columns modulo a fixed number of buckets. An upsert reads only the buckets its
+A ``KeyedTable`` is a Parquet folder partitioned by ``_kb``, a bucket number
+computed from the key columns: by default a hash modulo a fixed number of
+buckets, or any expression of the keys (such as the month of a date key) when
+new rows cluster in a few of its values. An upsert reads only the buckets its
 new rows fall in, merges them with those rows, and replaces exactly those
 buckets (dynamic partition overwrite); other buckets are not touched. The
 merged rows are checkpointed to the session's checkpoint folder first, so the
@@ -41,12 +43,15 @@ class KeyedTable:
     keys: tuple[str, ...]
     schema: T.StructType
     buckets: int = 64
+    bucket_expr: str | None = None  # SQL expression of the keys; overrides the hash
 
     @property
     def stored_schema(self) -> T.StructType:
         return T.StructType([*self.schema.fields, T.StructField(BUCKET_COLUMN, T.IntegerType())])
 
     def bucket_of(self) -> "F.Column":
+        if self.bucket_expr is not None:
+            return F.expr(self.bucket_expr).cast("int")
         return F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
 
     def with_bucket(self, df: DataFrame) -> DataFrame:

@@ -105,8 +105,16 @@ class SummaryTables:
 
     ``first_lines`` holds, per (participant, date, drug), the first line number
     in each bucket; ``summary`` holds the published drug lists. Both are
-    bucketed by a hash of (participant, date), so one summary row and all of its
-    drugs always sit in the same bucket.
+    partitioned the same way, by month or day of the change date
+    (``layout="month"`` or ``"day"``) or by a hash of (participant, date)
+    (``layout="hash"``), so one summary row and all of its drugs always sit in
+    the same partition.
+
+    Changes arrive roughly in entry order and only a few are entered late, so
+    with a date layout a batch rewrites the recent dates and the few older
+    ones its late rows fall in, not the whole table (on the sf0.1 extract a
+    batch of 5% of the rows touches about 20 of 85 months). ``day`` keeps the
+    rewritten share small on very large tables at the cost of more files.
     """
 
     first_lines: KeyedTable
@@ -114,8 +122,23 @@ class SummaryTables:
     names: tuple[str, ...]
 
 
-def summary_tables(root: str, buckets: list[Bucket], spec: FormSpec = FormSpec(), num_buckets: int = 64):
+def summary_tables(
+    root: str,
+    buckets: list[Bucket],
+    spec: FormSpec = FormSpec(),
+    num_buckets: int = 64,
+    layout: str = "month",
+) -> SummaryTables:
     keys = (spec.participant, spec.change_date)
+    date = f"`{spec.change_date}`"
+    layouts = {
+        "day": f"year({date}) * 10000 + month({date}) * 100 + day({date})",
+        "month": f"year({date}) * 100 + month({date})",
+        "hash": None,
+    }
+    if layout not in layouts:
+        raise ValueError(f"unknown layout: {layout}")
+    partition_expr = layouts[layout]
     base = [
         T.StructField(spec.participant, T.StringType()),
         T.StructField(spec.change_date, T.DateType()),
@@ -126,8 +149,8 @@ def summary_tables(root: str, buckets: list[Bucket], spec: FormSpec = FormSpec()
     )
     summary_schema = T.StructType([*base, *[T.StructField(n, T.ArrayType(T.StringType())) for n in names]])
     return SummaryTables(
-        first_lines=KeyedTable(f"{root}/first_lines", keys, lines_schema, num_buckets),
-        summary=KeyedTable(f"{root}/summary", keys, summary_schema, num_buckets),
+        first_lines=KeyedTable(f"{root}/first_lines", keys, lines_schema, num_buckets, partition_expr),
+        summary=KeyedTable(f"{root}/summary", keys, summary_schema, num_buckets, partition_expr),
         names=names,
     )
 

@@ -69,10 +69,11 @@ def test_summary_stream_restart_equals_batch(spark, location, work):
     assert rows(tables.summary.table(spark)) == rows(batch)
 
 
-def test_summary_update_replay_changes_nothing(spark, location, work):
+@pytest.mark.parametrize("layout", ["month", "hash"])
+def test_summary_update_replay_changes_nothing(spark, location, work, layout):
     study = catalog.open_study(spark, location)
     buckets = treatment_buckets(SPEC, study.labels)
-    tables = summary_tables(f"{work}/tables", buckets, SPEC, num_buckets=4)
+    tables = summary_tables(f"{work}/tables", buckets, SPEC, num_buckets=4, layout=layout)
     first, second = study.detail.randomSplit([0.5, 0.5], seed=3)
     for part in (first, second, second):
         update_summary(spark, tables, part, study.header, buckets, study.status_book, study.reason_book, SPEC)
