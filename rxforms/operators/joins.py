@@ -25,13 +25,16 @@ def childless_forms(header: DataFrame, detail: DataFrame, spec: FormSpec = FormS
 
     The detail side is reduced to its distinct keys first (partial aggregation per
     task), so a form with very many detail rows costs one row in the shuffle.
+    Headers with a null key cannot match and skip the join.
     """
     keys = (
         detail.select(F.col(spec.detail_key).alias("_detail_key"))
         .where(F.col("_detail_key").isNotNull())
         .distinct()
     )
-    return header.join(keys, F.col(spec.header_key) == F.col("_detail_key"), "left_anti")
+    key = F.col(spec.header_key)
+    unmatched = header.where(key.isNotNull()).join(keys, key == F.col("_detail_key"), "left_anti")
+    return unmatched.unionByName(header.where(key.isNull()))
 
 
 def orphan_detail_rows(
@@ -41,13 +44,19 @@ def orphan_detail_rows(
     policy: SkewPolicy = DEFAULT_POLICY,
     hot: list[tuple[Any, int]] | None = None,
 ) -> DataFrame:
-    """Detail rows whose key is null or matches no header key; copies kept."""
+    """Detail rows whose key is null or matches no header key; copies kept.
+
+    Rows with a null key skip the join (they would all hash to one task), and
+    the hot keys of the rest are salted.
+    """
     keys = (
         header.select(F.col(spec.header_key).alias("_header_key"))
         .where(F.col("_header_key").isNotNull())
         .distinct()
     )
-    return salted_join(detail, keys, spec.detail_key, "_header_key", "left_anti", policy, hot)
+    key = F.col(spec.detail_key)
+    unmatched = salted_join(detail.where(key.isNotNull()), keys, spec.detail_key, "_header_key", "left_anti", policy, hot)
+    return unmatched.unionByName(detail.where(key.isNull()))
 
 
 def matched_details(
