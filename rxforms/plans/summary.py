@@ -26,7 +26,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxforms.functions.predicates import Bucket, BucketLabels, as_written_buckets, treatment_buckets
+from rxforms.functions.predicates import (
+    Bucket,
+    BucketLabels,
+    as_written_buckets,
+    bucket_condition,
+    treatment_buckets,
+)
 from rxforms.operators.aggregates import order_value, ordered_values
 from rxforms.operators.decode import decode_reason, decode_status
 from rxforms.operators.joins import align
@@ -148,6 +154,24 @@ def drug_lists(
     return drug_lists_from(lines, [b.name for b in buckets], spec)
 
 
+def summary_from_decoded(decoded: DataFrame, buckets: list[Bucket], spec: FormSpec = FormSpec()) -> DataFrame:
+    """Drug lists from an already decoded form (header, detail and label columns in one frame).
+
+    For callers that keep the decoded form as a table, such as the one
+    ``upsert_decoded_forms`` maintains. Rows are reduced to one per
+    (participant, date, drug) before the lists are built.
+    """
+    keys = [spec.participant, spec.change_date]
+    conds = {b.name: bucket_condition(b) for b in buckets}
+    rows = decoded.where(
+        F.col(spec.participant).isNotNull() & F.col(spec.change_date).isNotNull() & _any(list(conds.values()))
+    )
+    lines = rows.groupBy(*keys, spec.drug).agg(
+        *[F.min(F.when(c, order_value(spec.order))).alias(n) for n, c in conds.items()]
+    )
+    return drug_lists_from(lines, list(conds), spec)
+
+
 def treatment_summary(
     header: DataFrame,
     detail: DataFrame,

@@ -77,3 +77,12 @@ def test_filters_split_every_gated_stop(golden):
     decoded = forms.decoded_form(header, detail, status, reason, SPEC)
     stops = decoded.where("Q002X0 = 1 AND status = 'Stopped'").count()
     assert (disc, done, stops) == (3, 1, 4)
+
+
+def test_summary_from_decoded_form(golden):
+    header, detail, status, reason, labels = golden
+    decoded = forms.decoded_form(header, detail, status, reason, SPEC)
+    for buckets in (treatment_buckets(SPEC, labels), summary.as_written_buckets(SPEC, labels)):
+        from_decoded = as_map(summary.summary_from_decoded(decoded, buckets, SPEC))
+        direct = as_map(summary.drug_lists(header, detail, buckets, SPEC, status, reason))
+        assert from_decoded == direct

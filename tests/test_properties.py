@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from rxforms import schemas
-from rxforms.functions.predicates import resolve_labels
+from rxforms.functions.predicates import resolve_labels, treatment_buckets
 from rxforms.operators.aggregates import named_bucket
 from rxforms.operators.skew import SkewPolicy
 from rxforms.plans import forms, summary
@@ -90,6 +90,12 @@ def test_summary_matches_definition(spark, header_rows, detail_rows, salted):
     got_map = {(r[0], r[1]): tuple(r[2:]) for r in got.collect()}
     assert got_map == expected_summary(header_rows, detail_rows)
 
+    # The same lists come from the decoded form directly.
+    from_decoded = summary.summary_from_decoded(
+        forms.decoded_form(header, detail, status, reason, SPEC), treatment_buckets(SPEC, labels), SPEC
+    )
+    assert {(r[0], r[1]): tuple(r[2:]) for r in from_decoded.collect()} == got_map
+
     # The decoded form keeps one row per matching pair plus one per childless header.
     policy = SkewPolicy(rows_per_task=1 if salted else 2_000_000)
     decoded = forms.decoded_form(header, detail, status, reason, SPEC, policy)
