@@ -77,7 +77,7 @@ def form_join_query(
     """
     if isinstance(source, JdbcSource):
         return read_query(spark, source, FORM_JOIN_SQL.format(header=header_table, detail=detail_table))
-    sql = spark_form_join_sql(header_table, detail_table)
+    sql = spark_form_join_sql("{" + header_table + "}", "{" + detail_table + "}")
     return read_query(spark, source, sql, tables=(header_table, detail_table))
 
 

@@ -166,8 +166,9 @@ def read_query(
     """Run one SQL statement where the tables are stored and load its result.
 
     On a database the statement runs on the server. On a file store Spark is the
-    engine that runs it: each name in ``tables`` is exposed as a view over its
-    files, read with its declared schema.
+    engine that runs it: each name in ``tables`` is written ``{name}`` in the
+    statement and bound to its files, read with the declared schema. The
+    binding uses private view names, so no session view is created or replaced.
     """
     if isinstance(source, JdbcSource):
         if split is None:
@@ -175,9 +176,8 @@ def read_query(
         # JDBC cannot combine "query" with partitioning; wrap it as a derived table.
         return _jdbc_split_read(spark, source, f"({sql}) q", split)
     if isinstance(source, FileSource):
-        for table in tables:
-            read_table(spark, source, table).createOrReplaceTempView(table)
-        df = spark.sql(sql)
+        frames = {table: read_table(spark, source, table) for table in tables}
+        df = spark.sql(sql, **frames)
         return _split_frame(df, split) if split is not None else df
     raise TypeError(f"unsupported source: {source!r}")
 

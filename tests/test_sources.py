@@ -51,10 +51,11 @@ def test_medication_extract_lands_parquet(spark):
 
 def test_query_scan_runs_one_statement(spark):
     source = FileSource(os.path.join(data_root(), "sf0.001"))
-    df = read_query(spark, source, "SELECT count(*) AS n FROM form_header", tables=("form_header",))
+    df = read_query(spark, source, "SELECT count(*) AS n FROM {form_header}", tables=("form_header",))
     assert df.first()["n"] == read_table(spark, source, "form_header").count()
     joined = extracts.form_join_query(spark, source)
     assert joined.columns[:2] == ["Q001X0", "PID"]
+    assert not spark.catalog.tableExists("form_header")
 
 
 def test_declared_schema_rejects_drift(spark, scratch):
