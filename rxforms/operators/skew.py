@@ -6,9 +6,10 @@ keys of the large side that hold more rows than one task should process, spreads
 each such key's rows over several salt values, and copies the matching rows of
 the small side once per salt. Other keys join as usual.
 
-The hot-key list is the result of one aggregation over the key column, capped at
-``max_hot_keys`` entries (the most frequent keys), so it can be broadcast with a
-known size. Keys outside the list are joined exactly as well; they are only not
+A key is hot when it holds more than about two fair shares of the rows (the
+row count divided by the shuffle partitions). The hot-key list is the result of
+one aggregation over the key column, capped at ``max_hot_keys`` entries (the
+most frequent keys), so it can be broadcast with a known size. Keys outside the list are joined exactly as well; they are only not
 split. Spark's adaptive skew-join handling remains on as a second line for what
 the list misses.
 """
@@ -26,7 +27,18 @@ from pyspark.sql import types as T
 
 @dataclass(frozen=True)
 class SkewPolicy:
-    rows_per_task: int = 2_000_000
+    """When a join key counts as hot, and how far its rows are spread.
+
+    ``rows_per_task`` is the share of rows one task should get. Left as None it
+    is derived from the data: the big side's row count divided by
+    ``spark.sql.shuffle.partitions``, but at least ``min_rows_per_task``. A key
+    is hot when it alone holds more than ``hot_factor`` shares, and its rows are
+    then spread over ``ceil(rows / rows_per_task)`` salts.
+    """
+
+    rows_per_task: int | None = None
+    hot_factor: float = 2.0
+    min_rows_per_task: int = 10_000
     max_hot_keys: int = 10_000
     max_salts: int = 4_096
     seed: int = 7
@@ -36,24 +48,28 @@ DEFAULT_POLICY = SkewPolicy()
 
 
 def hot_keys(df: DataFrame, key: str, policy: SkewPolicy = DEFAULT_POLICY) -> list[tuple[Any, int]]:
-    """Keys of ``df`` with more than ``rows_per_task`` rows, with the number of salts each needs.
+    """Hot keys of ``df`` with the number of salts each needs (see ``SkewPolicy``).
 
-    Runs one aggregation (partial counts per task, then a shuffle of the counts)
-    and fetches at most ``max_hot_keys`` rows.
+    Runs one aggregation (partial counts per task, then a shuffle of the
+    counts) and fetches at most ``max_hot_keys`` rows; deriving the share per
+    task adds a row count of ``df``.
     """
+    keys = df.select(F.col(key).alias("k")).where(F.col("k").isNotNull())
+    share = policy.rows_per_task
+    if share is None:
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        share = max(policy.min_rows_per_task, math.ceil(keys.count() / max(1, partitions)))
+    share = max(1, share)
+    threshold = math.floor(policy.hot_factor * share) if policy.rows_per_task is None else share
     counts = (
-        df.select(F.col(key).alias("k"))
-        .where(F.col("k").isNotNull())
-        .groupBy("k")
+        keys.groupBy("k")
         .count()
-        .where(F.col("count") > policy.rows_per_task)
+        .where(F.col("count") > threshold)
         .orderBy(F.desc("count"))
         .limit(policy.max_hot_keys)
         .collect()
     )
-    return [
-        (r["k"], min(policy.max_salts, math.ceil(r["count"] / max(1, policy.rows_per_task)))) for r in counts
-    ]
+    return [(r["k"], min(policy.max_salts, math.ceil(r["count"] / share))) for r in counts]
 
 
 def salted_join(

@@ -96,3 +96,16 @@ def test_books_validated_together(spark):
     repeated = reason.unionByName(reason)
     with pytest.raises(CodebookError):
         codebooks(spark, {"status": (status, ["1"]), "reason": (repeated, ["12"])})
+
+
+def test_hot_key_rows_spread_over_tasks(spark, sides):
+    big, small = sides
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        salted = salted_join(big, small, "k", "sk", "inner", SkewPolicy(rows_per_task=10))
+        per_task = salted.where("k = 1").groupBy(F.spark_partition_id()).count().collect()
+        plain = big.join(small, big["k"] == small["sk"]).where("k = 1").groupBy(F.spark_partition_id()).count()
+        assert len(per_task) > 1
+        assert plain.count() == 1
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
