@@ -13,6 +13,7 @@ entered months after its date still updates the row of that date.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,18 @@ from rxforms.sources.codebooks import Codebook
 from rxforms.spec import FormSpec
 
 
+HeaderSource = DataFrame | Callable[[], DataFrame]
+
+
+def _current(header: HeaderSource) -> DataFrame:
+    """The header table as of this micro-batch.
+
+    A DataFrame keeps the file listing it was created with; pass a function
+    that reads the table to see headers landed while the stream runs.
+    """
+    return header() if callable(header) else header
+
+
 def _file_stream(
     spark: SparkSession, folder: str, schema: T.StructType, pattern: str, files_per_batch: int | None
 ) -> DataFrame:
@@ -72,7 +85,7 @@ def decoded_batches(spark: SparkSession, target: str) -> DataFrame:
 def decode_detail_stream(
     spark: SparkSession,
     folder: str,
-    header: DataFrame,
+    header: HeaderSource,
     status_book: Codebook,
     reason_book: Codebook,
     target: str,
@@ -85,14 +98,16 @@ def decode_detail_stream(
 ) -> StreamingQuery:
     """Join each arriving drug-change row to its form header(s), decode it, and append it.
 
-    Rows whose form is not in ``header`` are not written. Each micro-batch
+    Rows whose form is not in ``header`` when their batch runs are not written,
+    so headers should land before their drug-change rows. Each micro-batch
     writes the folder ``batch_id=<n>`` under ``target`` in overwrite mode, so a
     re-run batch replaces its own rows.
     """
     stream = _file_stream(spark, folder, schemas.FORM_DETAIL, pattern, files_per_batch)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = matched_details(header, decode_detail(batch, status_book, reason_book, spec), spec, policy)
+        decoded = decode_detail(batch, status_book, reason_book, spec)
+        rows = matched_details(_current(header), decoded, spec, policy)
         rows.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
@@ -193,7 +208,7 @@ def update_summary(
 def summarize_detail_stream(
     spark: SparkSession,
     folder: str,
-    header: DataFrame,
+    header: HeaderSource,
     buckets: list[Bucket],
     status_book: Codebook,
     reason_book: Codebook,
@@ -204,11 +219,15 @@ def summarize_detail_stream(
     files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep the summary tables current as drug-change files arrive."""
+    """Keep the summary tables current as drug-change files arrive.
+
+    As with ``decode_detail_stream``, a row counts with the headers present
+    when its batch runs.
+    """
     stream = _file_stream(spark, folder, schemas.FORM_DETAIL, pattern, files_per_batch)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        update_summary(spark, tables, batch, header, buckets, status_book, reason_book, spec)
+        update_summary(spark, tables, batch, _current(header), buckets, status_book, reason_book, spec)
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _start(writer, available_now)

@@ -26,3 +26,14 @@ def test_summary_job_replaces_previous(spark, scratch):
     build_treatment_summary(spark, os.path.join(data_root(), "odd"), target, num_buckets=8)
     table = build_treatment_summary(spark, small, target, num_buckets=8)
     assert rows(table.table(spark)) == rows(catalog.treatment_summary(spark, small))
+
+
+def test_command_line(spark, scratch, capsys):
+    from rxforms.__main__ import main
+
+    small = os.path.join(data_root(), "sf0.001")
+    main(["treatment-summary", small, os.path.join(scratch, "cli-summary")])
+    out = capsys.readouterr().out
+    assert out.startswith("treatment_summary: ")
+    path = out.split(": ", 1)[1].strip()
+    assert spark.read.parquet(path).count() == catalog.treatment_summary(spark, small).count()

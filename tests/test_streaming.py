@@ -86,7 +86,7 @@ def test_decode_stream_restart(spark, location, work):
     for group in (pieces[:1], pieces[1:]):
         push(spark, group, schemas.FORM_DETAIL, f"{work}/inbox")
         decode_detail_stream(
-            spark, f"{work}/inbox", study.header, study.status_book, study.reason_book,
+            spark, f"{work}/inbox", lambda: study.header, study.status_book, study.reason_book,
             f"{work}/out", f"{work}/ckpt", SPEC, files_per_batch=2,
         ).awaitTermination()
     expected = forms.decoded_form(study.header, study.detail, study.status_book, study.reason_book, SPEC).where(
