@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from rxforms.operators.decode import decode_detail
-from rxforms.operators.joins import join_details
+from rxforms.operators.joins import join_details, restrict_to_keys
 from rxforms.operators.skew import DEFAULT_POLICY, SkewPolicy
 from rxforms.operators.versions import latest_versions
 from rxforms.sources.codebooks import Codebook
@@ -130,7 +130,8 @@ def upsert_decoded_forms(
         .where(F.col("_stored").isNull() | (F.col(spec.modified) > F.col("_stored")))
         .drop("_stored", BUCKET_COLUMN)
     )
-    fresh = join_details(newer, decode_detail(detail, status_book, reason_book, spec), spec, policy)
+    rows = restrict_to_keys(detail, spec.detail_key, newer, spec.header_key)
+    fresh = join_details(newer, decode_detail(rows, status_book, reason_book, spec), spec, policy)
     kept = current.join(newer.select(spec.header_key), spec.header_key, "left_anti")
     merged = kept.unionByName(table.with_bucket(fresh)).checkpoint(eager=True)
     table.replace_buckets(merged)

@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rxforms import schemas
 from rxforms.functions.predicates import Bucket
 from rxforms.operators.decode import decode_detail
-from rxforms.operators.joins import matched_details
+from rxforms.operators.joins import matched_details, restrict_to_keys
 from rxforms.operators.skew import DEFAULT_POLICY, SkewPolicy
 from rxforms.plans.summary import drug_lists_from, first_lines
 from rxforms.plans.upserts import BUCKET_COLUMN, KeyedTable, touched_buckets
@@ -187,8 +187,9 @@ def update_summary(
     re-run batches change nothing.
     """
     names = list(tables.names)
+    forms = restrict_to_keys(header, spec.header_key, detail_rows, spec.detail_key)
     lines = tables.first_lines.with_bucket(
-        first_lines(header, detail_rows, buckets, spec, status_book, reason_book)
+        first_lines(forms, detail_rows, buckets, spec, status_book, reason_book)
     )
     touched = touched_buckets(lines)
     if not touched:
