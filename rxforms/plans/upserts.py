@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -93,12 +94,15 @@ def upsert_latest(
     spark: SparkSession, table: KeyedTable, updates: DataFrame, spec: FormSpec = FormSpec()
 ) -> None:
     """Keep one row per key, the one with the greatest ``modified``, merging ``updates`` in."""
-    incoming = table.with_bucket(latest_versions(updates, spec))
-    buckets = touched_buckets(incoming)
-    if not buckets:
-        return
-    current = table.read_buckets(spark, buckets)
-    merged = latest_versions(current.unionByName(incoming), spec).checkpoint(eager=True)
+    incoming = table.with_bucket(latest_versions(updates, spec)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        buckets = touched_buckets(incoming)
+        if not buckets:
+            return
+        current = table.read_buckets(spark, buckets)
+        merged = latest_versions(current.unionByName(incoming), spec).checkpoint(eager=True)
+    finally:
+        incoming.unpersist()
     table.replace_buckets(merged)
 
 
@@ -119,9 +123,10 @@ def upsert_decoded_forms(
     decoding of the new version against ``detail``. Older or equal versions
     change nothing.
     """
-    incoming = table.with_bucket(latest_versions(header_versions, spec))
+    incoming = table.with_bucket(latest_versions(header_versions, spec)).persist(StorageLevel.MEMORY_AND_DISK)
     buckets = touched_buckets(incoming)
     if not buckets:
+        incoming.unpersist()
         return
     current = table.read_buckets(spark, buckets)
     stored = current.groupBy(spec.header_key).agg(F.max(spec.modified).alias("_stored"))
@@ -133,5 +138,8 @@ def upsert_decoded_forms(
     rows = restrict_to_keys(detail, spec.detail_key, newer, spec.header_key)
     fresh = join_details(newer, decode_detail(rows, status_book, reason_book, spec), spec, policy)
     kept = current.join(newer.select(spec.header_key), spec.header_key, "left_anti")
-    merged = kept.unionByName(table.with_bucket(fresh)).checkpoint(eager=True)
+    try:
+        merged = kept.unionByName(table.with_bucket(fresh)).checkpoint(eager=True)
+    finally:
+        incoming.unpersist()
     table.replace_buckets(merged)

@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -188,19 +189,23 @@ def update_summary(
     """
     names = list(tables.names)
     forms = restrict_to_keys(header, spec.header_key, detail_rows, spec.detail_key)
+    # Used twice (touched buckets, then the merge); lost blocks are recomputed from lineage.
     lines = tables.first_lines.with_bucket(
         first_lines(forms, detail_rows, buckets, spec, status_book, reason_book)
-    )
-    touched = touched_buckets(lines)
-    if not touched:
-        return
-    stored = tables.first_lines.read_buckets(spark, touched)
-    merged = (
-        stored.unionByName(lines)
-        .groupBy(BUCKET_COLUMN, spec.participant, spec.change_date, spec.drug)
-        .agg(*[F.min(n).alias(n) for n in names])
-        .checkpoint(eager=True)
-    )
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        touched = touched_buckets(lines)
+        if not touched:
+            return
+        stored = tables.first_lines.read_buckets(spark, touched)
+        merged = (
+            stored.unionByName(lines)
+            .groupBy(BUCKET_COLUMN, spec.participant, spec.change_date, spec.drug)
+            .agg(*[F.min(n).alias(n) for n in names])
+            .checkpoint(eager=True)
+        )
+    finally:
+        lines.unpersist()
     tables.first_lines.replace_buckets(merged)
     summary = drug_lists_from(merged, names, spec, extra_keys=(BUCKET_COLUMN,))
     tables.summary.replace_buckets(summary)
