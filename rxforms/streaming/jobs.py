@@ -120,7 +120,8 @@ class SummaryTables:
     """The two tables a streaming summary maintains.
 
     ``first_lines`` holds, per (participant, date, drug), the first line number
-    in each bucket; ``summary`` holds the published drug lists. Both are
+    in each bucket; ``summary`` holds the published drug lists; ``waiting``
+    holds drug-change rows whose form header has not landed yet. Both are
     partitioned the same way, by month or day of the change date
     (``layout="month"`` or ``"day"``) or by a hash of (participant, date)
     (``layout="hash"``), so one summary row and all of its drugs always sit in
@@ -136,6 +137,7 @@ class SummaryTables:
     first_lines: KeyedTable
     summary: KeyedTable
     names: tuple[str, ...]
+    waiting: KeyedTable | None = None
 
 
 def summary_tables(
@@ -168,9 +170,38 @@ def summary_tables(
         first_lines=KeyedTable(f"{root}/first_lines", keys, lines_schema, num_buckets, partition_expr),
         summary=KeyedTable(f"{root}/summary", keys, summary_schema, num_buckets, partition_expr),
         names=names,
+        waiting=KeyedTable(f"{root}/waiting", (spec.detail_key,), schemas.FORM_DETAIL, num_buckets),
     )
 
 
+def with_waiting_rows(
+    spark: SparkSession, waiting: KeyedTable, batch: DataFrame, header: DataFrame, spec: FormSpec = FormSpec()
+) -> DataFrame:
+    """The batch plus earlier rows still waiting for their form; rows still without one wait again.
+
+    Rows whose form key is null can never match and are not kept. The waiting
+    rows are read, split and rewritten through a checkpoint, so the table is
+    never read and replaced by the same plan. A re-run batch may leave a row
+    waiting twice, which the minimum merge of the summary absorbs.
+    """
+    rows = batch.select(*schemas.FORM_DETAIL.fieldNames()).unionByName(waiting.table(spark))
+    rows = rows.where(F.col(spec.detail_key).isNotNull())
+    forms = header.select(F.col(spec.header_key).alias("_form")).where(F.col("_form").isNotNull()).distinct()
+    flagged = (
+        rows.join(forms.withColumn("_has_form", F.lit(True)), F.col(spec.detail_key) == F.col("_form"), "left")
+        .drop("_form")
+        .checkpoint(eager=True)
+    )
+    still = flagged.where(F.col("_has_form").isNull()).drop("_has_form")
+    (
+        waiting.with_bucket(still)
+        .write.mode("overwrite")
+        .partitionBy(BUCKET_COLUMN)
+        .parquet(waiting.path)
+    )
+    return flagged.where(F.col("_has_form")).drop("_has_form")
+
+
 def update_summary(
     spark: SparkSession,
     tables: SummaryTables,
@@ -188,6 +219,8 @@ def update_summary(
     re-run batches change nothing.
     """
     names = list(tables.names)
+    if tables.waiting is not None:
+        detail_rows = with_waiting_rows(spark, tables.waiting, detail_rows, header, spec)
     forms = restrict_to_keys(header, spec.header_key, detail_rows, spec.detail_key)
     # Used twice (touched buckets, then the merge); lost blocks are recomputed from lineage.
     lines = tables.first_lines.with_bucket(
@@ -227,8 +260,12 @@ def summarize_detail_stream(
 ) -> StreamingQuery:
     """Keep the summary tables current as drug-change files arrive.
 
-    As with ``decode_detail_stream``, a row counts with the headers present
-    when its batch runs.
+    A row whose form header has not landed yet waits in ``tables.waiting`` and
+    is retried with every later batch; pass ``header`` as a function that reads
+    the header table so that newly landed headers are seen. A row is matched
+    with the versions of its form present at that time, so a later version
+    that changes the gate is picked up by rebuilding (``build_treatment_summary``)
+    or by the summary over the latest versions.
     """
     stream = _file_stream(spark, folder, schemas.FORM_DETAIL, pattern, files_per_batch)
 

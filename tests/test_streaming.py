@@ -127,3 +127,29 @@ def test_decoded_form_upsert_replaces_edited_forms(spark, location, work):
         latest_versions(study.header, SPEC), study.detail, study.status_book, study.reason_book, SPEC
     )
     assert rows(table.table(spark)) == rows(expected)
+
+
+def test_summary_stream_rows_wait_for_late_headers(spark, location, work):
+    study = catalog.open_study(spark, location)
+    buckets = treatment_buckets(SPEC, study.labels)
+    tables = summary_tables(f"{work}/tables", buckets, SPEC, num_buckets=4)
+    pieces = deliver(spark, study.detail, "entered_at", f"{work}/inbox", 2)
+    # all versions of one form land together; forms land in two groups
+    half = F.pmod(F.xxhash64(SPEC.header_key), F.lit(2)) == 0
+    early, late = study.header.where(half), study.header.where(~half)
+    early.write.parquet(f"{work}/headers/part=1")
+
+    def headers():
+        return spark.read.schema(schemas.FORM_HEADER).parquet(f"{work}/headers")
+
+    for step, group in enumerate((pieces, [])):
+        if step == 1:
+            late.write.parquet(f"{work}/headers/part=2")
+            # a batch must arrive for waiting rows to be retried
+            push(spark, pieces[:1], schemas.FORM_DETAIL, f"{work}/inbox")
+        push(spark, group, schemas.FORM_DETAIL, f"{work}/inbox")
+        summarize_detail_stream(
+            spark, f"{work}/inbox", headers, buckets, study.status_book, study.reason_book,
+            tables, f"{work}/ckpt", SPEC, files_per_batch=1,
+        ).awaitTermination()
+    assert rows(tables.summary.table(spark)) == rows(catalog.treatment_summary(spark, location))
