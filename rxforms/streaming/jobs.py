@@ -174,15 +174,14 @@ def summary_tables(
     )
 
 
-def with_waiting_rows(
+def split_waiting_rows(
     spark: SparkSession, waiting: KeyedTable, batch: DataFrame, header: DataFrame, spec: FormSpec = FormSpec()
-) -> DataFrame:
-    """The batch plus earlier rows still waiting for their form; rows still without one wait again.
+) -> tuple[DataFrame, DataFrame]:
+    """The batch plus earlier waiting rows, split into rows whose form has landed and rows still waiting.
 
-    Rows whose form key is null can never match and are not kept. The waiting
-    rows are read, split and rewritten through a checkpoint, so the table is
-    never read and replaced by the same plan. A re-run batch may leave a row
-    waiting twice, which the minimum merge of the summary absorbs.
+    Rows whose form key is null can never match and are not kept. Both parts
+    come from one checkpoint, so the waiting table can be replaced later
+    without reading itself.
     """
     rows = batch.select(*schemas.FORM_DETAIL.fieldNames()).unionByName(waiting.table(spark))
     rows = rows.where(F.col(spec.detail_key).isNotNull())
@@ -192,14 +191,13 @@ def with_waiting_rows(
         .drop("_form")
         .checkpoint(eager=True)
     )
+    matched = flagged.where(F.col("_has_form")).drop("_has_form")
     still = flagged.where(F.col("_has_form").isNull()).drop("_has_form")
-    (
-        waiting.with_bucket(still)
-        .write.mode("overwrite")
-        .partitionBy(BUCKET_COLUMN)
-        .parquet(waiting.path)
-    )
-    return flagged.where(F.col("_has_form")).drop("_has_form")
+    return matched, still
+
+
+def _replace_waiting(waiting: KeyedTable, still: DataFrame) -> None:
+    waiting.with_bucket(still).write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(waiting.path)
 
 
 def update_summary(
@@ -216,11 +214,14 @@ def update_summary(
 
     Only the (participant, date) buckets the batch touches are read and
     rewritten. First line numbers merge by minimum, so repeated rows and
-    re-run batches change nothing.
+    re-run batches change nothing. Rows whose form has not landed are kept in
+    ``tables.waiting``, which is rewritten after the summary, so a stop between
+    the writes retries them instead of losing them.
     """
     names = list(tables.names)
+    still = None
     if tables.waiting is not None:
-        detail_rows = with_waiting_rows(spark, tables.waiting, detail_rows, header, spec)
+        detail_rows, still = split_waiting_rows(spark, tables.waiting, detail_rows, header, spec)
     forms = restrict_to_keys(header, spec.header_key, detail_rows, spec.detail_key)
     # Used twice (touched buckets, then the merge); lost blocks are recomputed from lineage.
     lines = tables.first_lines.with_bucket(
@@ -229,6 +230,8 @@ def update_summary(
     try:
         touched = touched_buckets(lines)
         if not touched:
+            if still is not None:
+                _replace_waiting(tables.waiting, still)
             return
         stored = tables.first_lines.read_buckets(spark, touched)
         merged = (
@@ -242,6 +245,9 @@ def update_summary(
     tables.first_lines.replace_buckets(merged)
     summary = drug_lists_from(merged, names, spec, extra_keys=(BUCKET_COLUMN,))
     tables.summary.replace_buckets(summary)
+    # Last: until this write, the previous waiting rows stay and are retried on a re-run.
+    if still is not None:
+        _replace_waiting(tables.waiting, still)
 
 
 def summarize_detail_stream(
