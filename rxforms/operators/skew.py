@@ -20,7 +20,7 @@ import math
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,26 +50,29 @@ DEFAULT_POLICY = SkewPolicy()
 def hot_keys(df: DataFrame, key: str, policy: SkewPolicy = DEFAULT_POLICY) -> list[tuple[Any, int]]:
     """Hot keys of ``df`` with the number of salts each needs (see ``SkewPolicy``).
 
-    Runs one aggregation (partial counts per task, then a shuffle of the
-    counts) and fetches at most ``max_hot_keys`` rows; deriving the share per
-    task adds a row count of ``df``.
+    One job: partial counts per task, a shuffle of the counts, and the
+    ``max_hot_keys`` most frequent keys fetched with their counts. The total
+    row count that sets the per-task share is observed during the same job.
     """
-    keys = df.select(F.col(key).alias("k")).where(F.col("k").isNotNull())
+    observation = Observation()
+    keys = (
+        df.select(F.col(key).alias("k"))
+        .where(F.col("k").isNotNull())
+        .observe(observation, F.count(F.lit(1)).alias("rows"))
+    )
+    top = keys.groupBy("k").count().orderBy(F.desc("count")).limit(policy.max_hot_keys).collect()
     share = policy.rows_per_task
     if share is None:
         partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-        share = max(policy.min_rows_per_task, math.ceil(keys.count() / max(1, partitions)))
+        total = observation.get.get("rows", 0) if top else 0
+        share = max(policy.min_rows_per_task, math.ceil(total / max(1, partitions)))
+        threshold = math.floor(policy.hot_factor * share)
+    else:
+        threshold = share
     share = max(1, share)
-    threshold = math.floor(policy.hot_factor * share) if policy.rows_per_task is None else share
-    counts = (
-        keys.groupBy("k")
-        .count()
-        .where(F.col("count") > threshold)
-        .orderBy(F.desc("count"))
-        .limit(policy.max_hot_keys)
-        .collect()
-    )
-    return [(r["k"], min(policy.max_salts, math.ceil(r["count"] / share))) for r in counts]
+    return [
+        (r["k"], min(policy.max_salts, math.ceil(r["count"] / share))) for r in top if r["count"] > threshold
+    ]
 
 
 def salted_join(
