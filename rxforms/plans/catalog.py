@@ -183,6 +183,13 @@ def treatment_summary_current(spark: SparkSession, location: str) -> DataFrame:
     return summary.treatment_summary_current(s.header, s.detail, s.status_book, s.reason_book, s.labels, SPEC)
 
 
+def treatment_summary_by_participant_key(spark: SparkSession, location: str) -> DataFrame:
+    s = open_study(spark, location)
+    return summary.treatment_summary_by_participant_key(
+        s.header, s.detail, s.status_book, s.reason_book, s.labels, SPEC
+    )
+
+
 def aligned_buckets(spark: SparkSession, location: str) -> DataFrame:
     s = open_study(spark, location)
     return summary.align_buckets(s.header, s.detail, s.status_book, s.reason_book, s.labels, SPEC)

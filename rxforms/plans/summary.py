@@ -36,6 +36,7 @@ from rxforms.functions.predicates import (
 from rxforms.operators.aggregates import order_value, ordered_values
 from rxforms.operators.decode import decode_reason, decode_status
 from rxforms.operators.joins import align
+from rxforms.operators.quality import participant_key
 from rxforms.operators.versions import latest_versions
 from rxforms.sources.codebooks import Codebook
 from rxforms.spec import FormSpec
@@ -207,6 +208,18 @@ def treatment_summary_current(
     return treatment_summary(latest_versions(needed, spec), detail, status_book, reason_book, labels, spec)
 
 
+def treatment_summary_by_participant_key(
+    header, detail, status_book, reason_book, labels: BucketLabels, spec: FormSpec = FormSpec()
+) -> DataFrame:
+    """The summary keyed by ``pid_key``, the participant id with case, spaces and hyphens ignored.
+
+    Spelling variants of one participant's id fall into one row per date.
+    """
+    normalized = header.withColumn(spec.participant, participant_key(spec.participant))
+    result = treatment_summary(normalized, detail, status_book, reason_book, labels, spec)
+    return result.withColumnRenamed(spec.participant, "pid_key")
+
+
 def named_bucket(
     header, detail, status_book, reason_book, bucket: Bucket, spec: FormSpec = FormSpec()
 ) -> DataFrame:
@@ -355,3 +368,10 @@ SELECT PID, rx_modification_date, bucket, CAST(r.i AS INTEGER) AS position, drug
 FROM u, range(1, len(u.drugs) + 1) AS r(i)
 WHERE drugs IS NOT NULL
 """
+
+# The summary keyed by the normalized participant id.
+TREATMENT_SUMMARY_BY_PARTICIPANT_KEY_SQL = f"""
+SELECT PID AS pid_key, * EXCLUDE (PID) FROM ({
+    _lists_sql(_BUCKET_TESTS, header="(SELECT * REPLACE (upper(replace(trim(PID), '-', '')) AS PID) FROM form_header)")
+}) s
+"""

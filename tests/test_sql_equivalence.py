@@ -33,6 +33,10 @@ CASES = {
     "treatment_summary_as_written": (catalog.treatment_summary_as_written, summary.TREATMENT_SUMMARY_AS_WRITTEN_SQL),
     "treatment_summary_current": (catalog.treatment_summary_current, summary.TREATMENT_SUMMARY_CURRENT_SQL),
     "align_buckets": (catalog.aligned_buckets, summary.TREATMENT_SUMMARY_SQL),
+    "treatment_summary_by_participant_key": (
+        catalog.treatment_summary_by_participant_key,
+        summary.TREATMENT_SUMMARY_BY_PARTICIPANT_KEY_SQL,
+    ),
     "treatment_change_events": (catalog.treatment_change_events, summary.TREATMENT_CHANGE_EVENTS_SQL),
     "drug_bucket_participants": (catalog.drug_bucket_participants, reports.DRUG_BUCKET_PARTICIPANTS_SQL),
     "monthly_change_counts": (catalog.monthly_change_counts, reports.MONTHLY_CHANGE_COUNTS_SQL),
