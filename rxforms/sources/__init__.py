@@ -1,6 +1,6 @@
 """Reading the study's tables and code books."""
 
-from rxforms.sources.codebooks import Codebook, CodebookError, codebook, sorted_codebook
+from rxforms.sources.codebooks import Codebook, CodebookError, codebook, codebooks, sorted_codebook
 from rxforms.sources.tables import (
     FileSource,
     JdbcSource,
@@ -20,6 +20,7 @@ __all__ = [
     "JdbcSource",
     "RangeSplit",
     "codebook",
+    "codebooks",
     "load_form_tables",
     "range_predicates",
     "read_query",
