@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rxforms import schemas
 from rxforms.functions.predicates import treatment_buckets
+from rxforms.operators.joins import orphan_detail_rows
 from rxforms.operators.versions import latest_versions
 from rxforms.plans import catalog, forms
 from rxforms.plans.upserts import KeyedTable, upsert_decoded_forms, upsert_latest
@@ -153,3 +154,34 @@ def test_summary_stream_rows_wait_for_late_headers(spark, location, work):
             tables, f"{work}/ckpt", SPEC, files_per_batch=1,
         ).awaitTermination()
     assert rows(tables.summary.table(spark)) == rows(catalog.treatment_summary(spark, location))
+
+
+def test_stop_before_waiting_rows_are_saved_loses_nothing(spark, location, work, monkeypatch):
+    import rxforms.streaming.jobs as jobs
+
+    study = catalog.open_study(spark, location)
+    buckets = treatment_buckets(SPEC, study.labels)
+    tables = summary_tables(f"{work}/tables", buckets, SPEC, num_buckets=4)
+    half = F.pmod(F.xxhash64(SPEC.header_key), F.lit(2)) == 0
+    early_header = study.header.where(half)
+
+    # First batch: only half of the forms have landed, the other rows wait.
+    update_summary(spark, tables, study.detail, early_header, buckets, study.status_book, study.reason_book, SPEC)
+    assert tables.waiting.table(spark).count() > 0
+
+    # Second batch stops after writing the summary, before saving the waiting rows.
+    second = study.detail.limit(10)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(jobs, "_replace_waiting", stop)
+    with pytest.raises(RuntimeError):
+        update_summary(spark, tables, second, study.header, buckets, study.status_book, study.reason_book, SPEC)
+    monkeypatch.undo()
+
+    # The re-run of that batch finds the old waiting rows again; only rows of no form keep waiting.
+    update_summary(spark, tables, second, study.header, buckets, study.status_book, study.reason_book, SPEC)
+    orphans = orphan_detail_rows(study.header, study.detail, SPEC).where(F.col(SPEC.detail_key).isNotNull())
+    assert set(rows(tables.waiting.table(spark))) == set(rows(orphans))
+    assert rows(tables.summary.table(spark)) == rows(catalog.treatment_summary(spark, location))
