@@ -197,7 +197,8 @@ def split_waiting_rows(
 
 
 def _replace_waiting(waiting: KeyedTable, still: DataFrame) -> None:
-    waiting.with_bucket(still).write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(waiting.path)
+    # Copies of a row add nothing to the summary, so re-runs cannot grow the waiting set.
+    waiting.with_bucket(still.distinct()).write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(waiting.path)
 
 
 def update_summary(
