@@ -27,7 +27,7 @@ from rxforms.operators.versions import gate_edits, latest_versions
 from rxforms.plans import extracts, forms, reports, summary
 from rxforms.plans.upserts import KeyedTable, upsert_latest
 from rxforms.plans.workspace import new_location
-from rxforms.sources.codebooks import Codebook, codebook, codebooks, sorted_codebook
+from rxforms.sources.codebooks import Codebook, codebook, sorted_codebook, validated_codebooks
 from rxforms.sources.tables import FileSource, read_table
 from rxforms.spec import FormSpec
 
@@ -45,7 +45,7 @@ class Study:
 
 def open_study(spark: SparkSession, location: str, spec: FormSpec = SPEC) -> Study:
     source = FileSource(location)
-    books = codebooks(
+    books = validated_codebooks(
         spark,
         {
             "status": (read_table(spark, source, "dose_status_book"), (spec.started_code, spec.held_code, spec.stopped_code)),

@@ -1,6 +1,12 @@
 """Reading the study's tables and code books."""
 
-from rxforms.sources.codebooks import Codebook, CodebookError, codebook, codebooks, sorted_codebook
+from rxforms.sources.codebooks import (
+    Codebook,
+    CodebookError,
+    codebook,
+    sorted_codebook,
+    validated_codebooks,
+)
 from rxforms.sources.tables import (
     FileSource,
     JdbcSource,
@@ -20,10 +26,10 @@ __all__ = [
     "JdbcSource",
     "RangeSplit",
     "codebook",
-    "codebooks",
     "load_form_tables",
     "range_predicates",
     "read_query",
     "read_table",
     "sorted_codebook",
+    "validated_codebooks",
 ]

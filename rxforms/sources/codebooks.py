@@ -93,7 +93,7 @@ def codebook(
     return Codebook(frame=frame, label=label, size=int(stats["n"]), known=known)
 
 
-def codebooks(
+def validated_codebooks(
     spark: SparkSession, books: Mapping[str, tuple[DataFrame, Iterable[str]]], code: str = "code"
 ) -> dict[str, Codebook]:
     """Validate several books in one Spark job.

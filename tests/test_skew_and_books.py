@@ -85,17 +85,17 @@ def test_decoding_is_exact(spark):
 
 
 def test_books_validated_together(spark):
-    from rxforms.sources.codebooks import codebooks
+    from rxforms.sources.codebooks import validated_codebooks
 
     status = spark.createDataFrame([("1", "First"), ("5", "Stopped")], "code string, status string")
     reason = spark.createDataFrame([("12", "Done "), ("1", "Grade 1")], "code string, reason string")
-    books = codebooks(spark, {"status": (status, ["1", "5", "9"]), "reason": (reason, ["12"])})
+    books = validated_codebooks(spark, {"status": (status, ["1", "5", "9"]), "reason": (reason, ["12"])})
     assert books["status"].known == {"1": "First", "5": "Stopped", "9": None}
     assert books["reason"].known == {"12": "Done "}
     assert books["reason"].size == 2
     repeated = reason.unionByName(reason)
     with pytest.raises(CodebookError):
-        codebooks(spark, {"status": (status, ["1"]), "reason": (repeated, ["12"])})
+        validated_codebooks(spark, {"status": (status, ["1"]), "reason": (repeated, ["12"])})
 
 
 def test_hot_key_rows_spread_over_tasks(spark, sides):
