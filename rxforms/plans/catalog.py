@@ -44,11 +44,15 @@ class Study:
 
 
 def open_study(spark: SparkSession, location: str, spec: FormSpec = SPEC) -> Study:
+    """Read the form tables of an extract and validate both books in one job."""
     source = FileSource(location)
     books = validated_codebooks(
         spark,
         {
-            "status": (read_table(spark, source, "dose_status_book"), (spec.started_code, spec.held_code, spec.stopped_code)),
+            "status": (
+                read_table(spark, source, "dose_status_book"),
+                (spec.started_code, spec.held_code, spec.stopped_code),
+            ),
             "reason": (read_table(spark, source, "reason_book"), (spec.completed_code,)),
         },
     )
@@ -70,19 +74,23 @@ def _bucket(study: Study, name: str) -> Bucket:
 
 
 def status_codebook(spark: SparkSession, location: str) -> DataFrame:
+    """The dose-status book as (code, status); fails on a null or repeated code."""
     return codebook(spark, read_table(spark, FileSource(location), "dose_status_book"), "status").frame
 
 
 def reason_codebook(spark: SparkSession, location: str) -> DataFrame:
+    """The reason book as (code, reason); fails on a null or repeated code."""
     return codebook(spark, read_table(spark, FileSource(location), "reason_book"), "reason").frame
 
 
 def status_codebook_by_code(spark: SparkSession, location: str) -> DataFrame:
+    """The dose-status book ordered by code as text."""
     book = codebook(spark, read_table(spark, FileSource(location), "dose_status_book"), "status")
     return sorted_codebook(book)
 
 
 def resumption_labels(spark: SparkSession, location: str) -> DataFrame:
+    """Each dose-status entry with whether its label marks a resumption (case-sensitive)."""
     book = codebook(spark, read_table(spark, FileSource(location), "dose_status_book"), "status")
     return book.frame.select(
         "code", "status", label_contains("status", SPEC.resumed_text).alias("has_resumed")
@@ -93,32 +101,38 @@ def resumption_labels(spark: SparkSession, location: str) -> DataFrame:
 
 
 def detail_with_status(spark: SparkSession, location: str) -> DataFrame:
+    """Every drug-change row with code_x and status from the dose-status book."""
     source = FileSource(location)
     book = codebook(spark, read_table(spark, source, "dose_status_book"), "status")
     return decode_status(read_table(spark, source, "form_detail"), book, SPEC)
 
 
 def detail_with_reason(spark: SparkSession, location: str) -> DataFrame:
+    """Every drug-change row with code_y and reason from the reason book."""
     source = FileSource(location)
     book = codebook(spark, read_table(spark, source, "reason_book"), "reason")
     return decode_reason(read_table(spark, source, "form_detail"), book, SPEC)
 
 
 def forms_with_details(spark: SparkSession, location: str) -> DataFrame:
+    """Each header left-joined to its drug-change rows (copies multiply, orphans dropped)."""
     source = FileSource(location)
     return join_details(read_table(spark, source, "form_header"), read_table(spark, source, "form_detail"), SPEC)
 
 
 def forms_by_source_query(spark: SparkSession, location: str) -> DataFrame:
+    """The same join, obtained as one statement run where the tables are stored."""
     return extracts.form_join_query(spark, FileSource(location))
 
 
 def decoded_form(spark: SparkSession, location: str) -> DataFrame:
+    """Headers with their drug-change rows and both decoded labels."""
     s = open_study(spark, location)
     return forms.decoded_form(s.header, s.detail, s.status_book, s.reason_book, SPEC)
 
 
 def changes_projected(spark: SparkSession, location: str) -> DataFrame:
+    """Participant, visit, drug and change date of every decoded row."""
     return forms.project_changes(decoded_form(spark, location), forms.change_columns(SPEC))
 
 
@@ -129,26 +143,32 @@ def _bucket_rows(spark: SparkSession, location: str, name: str) -> DataFrame:
 
 
 def started_changes(spark: SparkSession, location: str) -> DataFrame:
+    """First doses on counted forms, one row per decoded row."""
     return _bucket_rows(spark, location, "rx_on")
 
 
 def held_changes(spark: SparkSession, location: str) -> DataFrame:
+    """Temporary holds on counted forms, one row per decoded row."""
     return _bucket_rows(spark, location, "rx_held")
 
 
 def resumed_changes(spark: SparkSession, location: str) -> DataFrame:
+    """Resumptions (after a hold or a stop) on counted forms, one row per decoded row."""
     return _bucket_rows(spark, location, "rx_resumed")
 
 
 def discontinued_changes(spark: SparkSession, location: str) -> DataFrame:
+    """Stops on counted forms for any reason but completed follow-up (a missing reason included)."""
     return _bucket_rows(spark, location, "rx_discontinued")
 
 
 def completed_changes(spark: SparkSession, location: str) -> DataFrame:
+    """Stops on counted forms because follow-up was completed."""
     return _bucket_rows(spark, location, "rx_off")
 
 
 def unbucketed_changes(spark: SparkSession, location: str) -> DataFrame:
+    """Changes on counted forms that no summary bucket takes, with their status code and label."""
     s = open_study(spark, location)
     return forms.unbucketed_changes(s.header, s.detail, s.status_book, s.reason_book, s.labels, SPEC)
 
@@ -157,6 +177,7 @@ def unbucketed_changes(spark: SparkSession, location: str) -> DataFrame:
 
 
 def drugs_per_participant_date(spark: SparkSession, location: str) -> DataFrame:
+    """Distinct drugs per participant and change date in first-seen order, gate and status ignored."""
     source = FileSource(location)
     return summary.drugs_per_date(
         read_table(spark, source, "form_header"), read_table(spark, source, "form_detail"), SPEC
@@ -164,26 +185,31 @@ def drugs_per_participant_date(spark: SparkSession, location: str) -> DataFrame:
 
 
 def held_drugs(spark: SparkSession, location: str) -> DataFrame:
+    """The held bucket on its own: held drugs per participant and change date."""
     s = open_study(spark, location)
     return summary.named_bucket(s.header, s.detail, s.status_book, s.reason_book, _bucket(s, "rx_held"), SPEC)
 
 
 def treatment_summary(spark: SparkSession, location: str) -> DataFrame:
+    """The five drug lists per participant and change date."""
     s = open_study(spark, location)
     return summary.treatment_summary(s.header, s.detail, s.status_book, s.reason_book, s.labels, SPEC)
 
 
 def treatment_summary_as_written(spark: SparkSession, location: str) -> DataFrame:
+    """The summary with the legacy resumed test."""
     s = open_study(spark, location)
     return summary.treatment_summary_as_written(s.header, s.detail, s.status_book, s.reason_book, s.labels, SPEC)
 
 
 def treatment_summary_current(spark: SparkSession, location: str) -> DataFrame:
+    """The summary over the latest saved version of each form."""
     s = open_study(spark, location)
     return summary.treatment_summary_current(s.header, s.detail, s.status_book, s.reason_book, s.labels, SPEC)
 
 
 def treatment_summary_by_participant_key(spark: SparkSession, location: str) -> DataFrame:
+    """The summary keyed by the normalized participant id."""
     s = open_study(spark, location)
     return summary.treatment_summary_by_participant_key(
         s.header, s.detail, s.status_book, s.reason_book, s.labels, SPEC
@@ -191,11 +217,13 @@ def treatment_summary_by_participant_key(spark: SparkSession, location: str) ->
 
 
 def aligned_buckets(spark: SparkSession, location: str) -> DataFrame:
+    """The summary assembled from five separately built buckets by full outer joins."""
     s = open_study(spark, location)
     return summary.align_buckets(s.header, s.detail, s.status_book, s.reason_book, s.labels, SPEC)
 
 
 def treatment_change_events(spark: SparkSession, location: str) -> DataFrame:
+    """One row per drug in each bucket list, with its 1-based position."""
     return summary.treatment_change_events(treatment_summary(spark, location), SPEC)
 
 
@@ -208,31 +236,38 @@ def summary_members(spark: SparkSession, location: str) -> DataFrame:
 
 
 def drug_bucket_participants(spark: SparkSession, location: str) -> DataFrame:
+    """Participants and participant-dates per drug and bucket."""
     return reports.drug_bucket_participants(summary_members(spark, location), SPEC)
 
 
 def approx_participants_per_drug(spark: SparkSession, location: str) -> DataFrame:
+    """Estimated distinct participants per drug and bucket (HyperLogLog++, 1% standard error)."""
     return reports.approx_participants_per_drug(summary_members(spark, location), SPEC)
 
 
 def monthly_change_counts(spark: SparkSession, location: str) -> DataFrame:
+    """Summary rows and listed drugs per calendar month and bucket."""
     return reports.monthly_change_counts(treatment_summary(spark, location), SPEC)
 
 
 def stop_reasons_by_drug(spark: SparkSession, location: str) -> DataFrame:
+    """Stops on counted forms per drug and reason label: participant-dates and participants."""
     s = open_study(spark, location)
     return reports.stop_reasons_by_drug(s.header, s.detail, s.status_book, s.reason_book, s.labels, SPEC)
 
 
 def last_change_per_drug(spark: SparkSession, location: str) -> DataFrame:
+    """Per participant and drug, the latest change date and the buckets on it."""
     return reports.last_change_per_drug(summary_members(spark, location), SPEC)
 
 
 def entry_lag_quantiles(spark: SparkSession, location: str) -> DataFrame:
+    """Per change year, row count and approximate median and 90th percentile of entry lag in days."""
     return reports.entry_lag_quantiles(read_table(spark, FileSource(location), "form_detail"), SPEC)
 
 
 def treatment_episodes(spark: SparkSession, location: str) -> DataFrame:
+    """On-treatment intervals per participant and drug, rebuilt from the change events."""
     return reports.treatment_episodes(summary_members(spark, location), SPEC)
 
 
@@ -240,6 +275,7 @@ def treatment_episodes(spark: SparkSession, location: str) -> DataFrame:
 
 
 def orphan_rows(spark: SparkSession, location: str) -> DataFrame:
+    """Drug-change rows of no form (null or unmatched key), to quarantine."""
     source = FileSource(location)
     return orphan_detail_rows(
         read_table(spark, source, "form_header"), read_table(spark, source, "form_detail"), SPEC
@@ -247,11 +283,14 @@ def orphan_rows(spark: SparkSession, location: str) -> DataFrame:
 
 
 def forms_without_details(spark: SparkSession, location: str) -> DataFrame:
+    """Header rows that have no drug-change row."""
     source = FileSource(location)
-    return childless_forms(read_table(spark, source, "form_header"), read_table(spark, source, "form_detail"), SPEC)
+    header = read_table(spark, source, "form_header")
+    return childless_forms(header, read_table(spark, source, "form_detail"), SPEC)
 
 
 def unknown_codes(spark: SparkSession, location: str) -> DataFrame:
+    """Status and reason codes that no book decodes, with their row counts."""
     s = open_study(spark, location)
     return quality.unknown_code_counts(s.detail, s.status_book, s.reason_book, SPEC)
 
@@ -263,18 +302,22 @@ def undecodable_rows(spark: SparkSession, location: str) -> DataFrame:
 
 
 def participant_spellings(spark: SparkSession, location: str) -> DataFrame:
+    """Participant ids typed in more than one way."""
     return quality.participant_spelling_variants(read_table(spark, FileSource(location), "form_header"), SPEC)
 
 
 def repeated_detail_rows(spark: SparkSession, location: str) -> DataFrame:
+    """Drug-change rows that occur more than once, with their number of copies."""
     return quality.detail_duplicates(read_table(spark, FileSource(location), "form_detail"))
 
 
 def forms_with_gate_edits(spark: SparkSession, location: str) -> DataFrame:
+    """Forms whose saved versions disagree on the gate."""
     return gate_edits(read_table(spark, FileSource(location), "form_header"), SPEC)
 
 
 def latest_forms(spark: SparkSession, location: str) -> DataFrame:
+    """The latest saved version of each form header."""
     return latest_versions(read_table(spark, FileSource(location), "form_header"), SPEC)
 
 
@@ -282,6 +325,7 @@ def latest_forms(spark: SparkSession, location: str) -> DataFrame:
 
 
 def dictionary_in_display_order(spark: SparkSession, location: str) -> DataFrame:
+    """The data dictionary ordered by kind, then display position."""
     return extracts.ordered_dictionary(read_table(spark, FileSource(location), "form_dictionary"))
 
 
