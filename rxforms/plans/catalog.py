@@ -329,6 +329,11 @@ def dictionary_in_display_order(spark: SparkSession, location: str) -> DataFrame
     return extracts.ordered_dictionary(read_table(spark, FileSource(location), "form_dictionary"))
 
 
+def dispensing_by_month(spark: SparkSession, location: str) -> DataFrame:
+    """Dispensings, participants, units and days of supply per month and drug."""
+    return reports.monthly_dispensing(read_table(spark, FileSource(location), "medications"))
+
+
 def medication_table(spark: SparkSession, location: str) -> DataFrame:
     """The whole medication table, read with its declared schema."""
     return read_table(spark, FileSource(location), "medications")

@@ -117,6 +117,26 @@ def entry_lag_quantiles(detail: DataFrame, spec: FormSpec = FormSpec(), accuracy
     )
 
 
+def monthly_dispensing(medications: DataFrame) -> DataFrame:
+    """Pharmacy dispensing per calendar month and drug, for supply monitoring.
+
+    One row per month of ``dispensed_at`` and drug code as stored (a missing
+    code is its own group): dispensings, participants, units dispensed net of
+    returns, units returned, and days of supply handed out. A plain grouped
+    aggregation: partial sums per task, so a common drug costs no more than a
+    rare one. Participants are counted exactly, as distinct ids.
+    """
+    month = F.trunc(F.col("dispensed_at").cast("date"), "month").alias("month")
+    quantity = F.col("quantity")
+    return medications.groupBy(month, F.col("rx_code")).agg(
+        F.count(F.lit(1)).alias("n_dispensings"),
+        F.countDistinct("PID").alias("n_participants"),
+        F.sum(quantity).cast("long").alias("units_net"),
+        F.sum(F.when(quantity < 0, -quantity)).cast("long").alias("units_returned"),
+        F.sum("days_supply").cast("long").alias("days_supplied"),
+    )
+
+
 START_BUCKETS = ("rx_on", "rx_resumed")
 END_BUCKETS = ("rx_held", "rx_discontinued", "rx_off")
 
@@ -224,3 +244,13 @@ SELECT m.PID, m.rx_code, m.last_date, list_sort(list_distinct(list(e.bucket))) A
 FROM m JOIN e ON e.PID = m.PID AND e.rx_code = m.rx_code AND e.rx_modification_date = m.last_date
 GROUP BY m.PID, m.rx_code, m.last_date
 """
+
+# Dispensing per month and drug.
+MONTHLY_DISPENSING_SQL = """
+SELECT CAST(date_trunc('month', CAST(dispensed_at AS DATE)) AS DATE) AS month, rx_code,
+       count(*) AS n_dispensings, count(DISTINCT PID) AS n_participants,
+       CAST(sum(quantity) AS BIGINT) AS units_net,
+       CAST(sum(CASE WHEN quantity < 0 THEN -quantity END) AS BIGINT) AS units_returned,
+       CAST(sum(days_supply) AS BIGINT) AS days_supplied
+FROM medications GROUP BY 1, 2
+"""

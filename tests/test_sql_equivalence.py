@@ -53,6 +53,7 @@ CASES = {
     "ordered_dictionary": (catalog.dictionary_in_display_order, extracts.ORDERED_DICTIONARY_SQL),
     "medication_extract": (catalog.medication_extract, extracts.MEDICATIONS_SQL),
     "table_scan": (catalog.medication_table, extracts.MEDICATIONS_SQL),
+    "monthly_dispensing": (catalog.dispensing_by_month, reports.MONTHLY_DISPENSING_SQL),
 }
 
 ORDERED = {"sorted_codebook": (0,), "ordered_dictionary": (1, 2)}
