@@ -25,6 +25,7 @@ from rxforms.operators.decode import decode_reason, decode_status
 from rxforms.operators.joins import childless_forms, join_details, orphan_detail_rows
 from rxforms.operators.versions import gate_edits, latest_versions
 from rxforms.plans import extracts, forms, reports, summary
+from rxforms.plans.dispensing import dispensing_gaps
 from rxforms.plans.upserts import KeyedTable, upsert_latest
 from rxforms.plans.workspace import new_location
 from rxforms.sources.codebooks import Codebook, codebook, sorted_codebook, validated_codebooks
@@ -334,6 +335,11 @@ def dispensing_by_month(spark: SparkSession, location: str) -> DataFrame:
     return reports.monthly_dispensing(read_table(spark, FileSource(location), "medications"))
 
 
+def gaps_between_dispensings(spark: SparkSession, location: str) -> DataFrame:
+    """Per dispensing, the next dispensing of the same drug and the gap after its supply ends."""
+    return dispensing_gaps(read_table(spark, FileSource(location), "medications"))
+
+
 def medication_table(spark: SparkSession, location: str) -> DataFrame:
     """The whole medication table, read with its declared schema."""
     return read_table(spark, FileSource(location), "medications")

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from rxforms.operators import joins, quality, versions
-from rxforms.plans import catalog, extracts, forms, reports, summary
+from rxforms.plans import catalog, dispensing, extracts, forms, reports, summary
 from rxforms.sources import codebooks
 from tests.conftest import data_root, duck, duck_rows, spark_rows
 
@@ -54,6 +54,7 @@ CASES = {
     "medication_extract": (catalog.medication_extract, extracts.MEDICATIONS_SQL),
     "table_scan": (catalog.medication_table, extracts.MEDICATIONS_SQL),
     "monthly_dispensing": (catalog.dispensing_by_month, reports.MONTHLY_DISPENSING_SQL),
+    "dispensing_gaps": (catalog.gaps_between_dispensings, dispensing.DISPENSING_GAPS_SQL),
 }
 
 ORDERED = {"sorted_codebook": (0,), "ordered_dictionary": (1, 2)}
