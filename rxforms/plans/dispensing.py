@@ -9,8 +9,8 @@ dispensing (negative when it came early; null for the last one).
 A window over (participant, drug) would send each participant-drug history
 to one task; one history may hold a large share of all rows. Instead the rows
 are range-partitioned by the full sort key (participant, drug, time, record),
-so a long history spans several tasks of similar size. Each task finds the
-next row within its slice with pandas. A slice's last row looks up the first
+so a long history spans several tasks of similar size. Spark sorts each slice
+(spilling if needed), and each task walks it batch by batch with pandas. A slice's last row looks up the first
 row of the following non-empty slice; those first rows are collected once,
 one per partition.
 """
@@ -39,7 +39,13 @@ GAP_SCHEMA = T.StructType(
 
 
 def _next_in_slice(firsts: dict[int, tuple]):
-    """The per-task step: next dispensing within the slice, then across its boundary."""
+    """The per-task step over a sorted slice, one Arrow batch at a time.
+
+    Each batch is prefixed with the previous batch's last row, whose next row
+    was not known yet, so memory stays at one batch. The slice's last row
+    takes the first row of the following non-empty slice when it continues
+    the same history.
+    """
     later = sorted(firsts)
 
     def following(part: int):
@@ -49,21 +55,23 @@ def _next_in_slice(firsts: dict[int, tuple]):
         return None
 
     def run(batches):
-        frames = [b for b in batches]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        if pdf.empty:
+        carry, part = None, None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            part = int(pdf["_part"].iloc[0])
+            if carry is not None:
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            same_next = (pdf["PID"].shift(-1) == pdf["PID"]) & (pdf["rx_code"].shift(-1) == pdf["rx_code"])
+            pdf["next_dispensed_at"] = pdf["dispensed_at"].shift(-1).where(same_next)
+            carry = pdf.iloc[[-1]].drop(columns=["next_dispensed_at"]).reset_index(drop=True)
+            yield pdf.iloc[:-1].drop(columns=["_part"])
+        if carry is None:
             return
-        part = int(pdf["_part"].iloc[0])
-        pdf = pdf.sort_values(ORDER, kind="mergesort").reset_index(drop=True)
-        same_next = (pdf["PID"].shift(-1) == pdf["PID"]) & (pdf["rx_code"].shift(-1) == pdf["rx_code"])
-        pdf["next_dispensed_at"] = pdf["dispensed_at"].shift(-1).where(same_next)
         nxt = following(part)
-        last = len(pdf) - 1
-        if nxt is not None and pdf.at[last, "PID"] == nxt[0] and pdf.at[last, "rx_code"] == nxt[1]:
-            pdf.at[last, "next_dispensed_at"] = nxt[2]
-        yield pdf.drop(columns=["_part"])
+        continues = nxt is not None and carry.at[0, "PID"] == nxt[0] and carry.at[0, "rx_code"] == nxt[1]
+        carry["next_dispensed_at"] = pd.Series([nxt[2] if continues else None], dtype="datetime64[us]")
+        yield carry.drop(columns=["_part"])
 
     return run
 
@@ -97,7 +105,8 @@ def dispensing_gaps(medications: DataFrame, partitions: int | None = None) -> Da
             T.StructField("next_dispensed_at", T.TimestampNTZType()),
         ]
     )
-    nexts = ranged.mapInPandas(_next_in_slice(firsts), out_schema)
+    ordered = ranged.sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in ORDER])
+    nexts = ordered.mapInPandas(_next_in_slice(firsts), out_schema)
     supply_end = F.date_add(F.col("dispensed_at").cast("date"), F.coalesce(F.col("days_supply"), F.lit(0)))
     return nexts.select(
         "record_id",

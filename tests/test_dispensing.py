@@ -40,6 +40,17 @@ def test_gaps_across_slices(spark):
     rows.append((401, "P9", start, None, 300.0, 30, None, "S1", "u", None))
     rows.append((402, "P9", start, "ZMT", None, None, None, "S1", "u", None))
     meds = spark.createDataFrame(rows, schemas.MEDICATIONS)
-    for partitions in (1, 7, 40):
-        got = {r["record_id"]: (r["next_dispensed_at"], r["gap_days"]) for r in dispensing_gaps(meds, partitions).collect()}
-        assert got == direct(rows)
+    expected = direct(rows)
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    try:
+        for batch in ("10000", "7"):
+            spark.conf.set(key, batch)
+            for partitions in (1, 7, 40):
+                got = {
+                    r["record_id"]: (r["next_dispensed_at"], r["gap_days"])
+                    for r in dispensing_gaps(meds, partitions).collect()
+                }
+                assert got == expected, (batch, partitions)
+    finally:
+        spark.conf.set(key, before)
