@@ -20,6 +20,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from rxforms import schemas
@@ -78,6 +79,57 @@ def land_medication_stream(
     return _start(writer, available_now)
 
 
+_DETAIL_COLUMNS = schemas.FORM_DETAIL.fieldNames()
+
+
+def _row_hash() -> "F.Column":
+    return F.xxhash64(*[F.col(c) for c in _DETAIL_COLUMNS])
+
+
+def _with_waiting_details(
+    spark: SparkSession, root: str, batch: DataFrame, batch_id: int, header: DataFrame, spec: FormSpec
+) -> DataFrame:
+    """The batch plus earlier unmatched rows whose form has now landed; keeps the rest waiting.
+
+    Rows of batch n that find no form are written once to ``waiting/batch_id=n``.
+    A waiting row is identified by (batch it came from, row hash); when a later
+    batch m writes it, the pair goes to ``matched/batch_id=m``. Earlier batches'
+    markers exclude rows already written, and a re-run of batch m overwrites
+    only its own files, so every row is written exactly once. Copies of a row
+    share their identity and are written together.
+    """
+    forms = header.select(F.col(spec.header_key).alias("_form")).where(F.col("_form").isNotNull()).distinct()
+    has_form = F.col(spec.detail_key) == F.col("_form")
+    fresh = batch.select(*_DETAIL_COLUMNS)
+    unmatched = fresh.where(F.col(spec.detail_key).isNotNull()).join(forms, has_form, "left_anti")
+    unmatched.write.mode("overwrite").parquet(f"{root}/waiting/batch_id={batch_id}")
+
+    waiting_schema = T.StructType([*schemas.FORM_DETAIL.fields, T.StructField("batch_id", T.IntegerType())])
+    marker_schema = T.StructType(
+        [
+            T.StructField("_from", T.IntegerType()),
+            T.StructField("_hash", T.LongType()),
+            T.StructField("batch_id", T.IntegerType()),
+        ]
+    )
+    try:
+        earlier = spark.read.schema(waiting_schema).parquet(f"{root}/waiting").where(F.col("batch_id") < batch_id)
+    except AnalysisException:
+        earlier = spark.createDataFrame([], waiting_schema)
+    try:
+        done = spark.read.schema(marker_schema).parquet(f"{root}/matched").where(F.col("batch_id") < batch_id)
+    except AnalysisException:
+        done = spark.createDataFrame([], marker_schema)
+    candidates = (
+        earlier.withColumn("_hash", _row_hash())
+        .withColumnRenamed("batch_id", "_from")
+        .join(done.select("_from", "_hash"), ["_from", "_hash"], "left_anti")
+    )
+    ready = candidates.join(forms, has_form, "left_semi").checkpoint(eager=True)
+    ready.select("_from", "_hash").distinct().write.mode("overwrite").parquet(f"{root}/matched/batch_id={batch_id}")
+    return fresh.unionByName(ready.select(*_DETAIL_COLUMNS))
+
+
 def decoded_batches(spark: SparkSession, target: str) -> DataFrame:
     """The table written by ``decode_detail_stream``, without its batch column."""
     return spark.read.parquet(target).drop("batch_id")
@@ -96,19 +148,25 @@ def decode_detail_stream(
     files_per_batch: int | None = None,
     available_now: bool = True,
     policy: SkewPolicy = DEFAULT_POLICY,
+    waiting_root: str | None = None,
 ) -> StreamingQuery:
     """Join each arriving drug-change row to its form header(s), decode it, and append it.
 
-    Rows whose form is not in ``header`` when their batch runs are not written,
-    so headers should land before their drug-change rows. Each micro-batch
+    Rows whose form is not in ``header`` when their batch runs are not written.
+    With ``waiting_root`` they are kept there and written by the first later
+    batch that finds their form (pass ``header`` as a function that reads the
+    header table); without it, headers should land before their rows. Each micro-batch
     writes the folder ``batch_id=<n>`` under ``target`` in overwrite mode, so a
     re-run batch replaces its own rows.
     """
     stream = _file_stream(spark, folder, schemas.FORM_DETAIL, pattern, files_per_batch)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        headers = _current(header)
+        if waiting_root is not None:
+            batch = _with_waiting_details(spark, waiting_root, batch, batch_id, headers, spec)
         decoded = decode_detail(batch, status_book, reason_book, spec)
-        rows = matched_details(_current(header), decoded, spec, policy)
+        rows = matched_details(headers, decoded, spec, policy)
         rows.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)

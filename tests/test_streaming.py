@@ -185,3 +185,30 @@ def test_stop_before_waiting_rows_are_saved_loses_nothing(spark, location, work,
     orphans = orphan_detail_rows(study.header, study.detail, SPEC).where(F.col(SPEC.detail_key).isNotNull())
     assert set(rows(tables.waiting.table(spark))) == set(rows(orphans))
     assert rows(tables.summary.table(spark)) == rows(catalog.treatment_summary(spark, location))
+
+
+def test_decode_stream_rows_wait_for_late_headers(spark, location, work):
+    study = catalog.open_study(spark, location)
+    pieces = deliver(spark, study.detail, "entered_at", f"{work}/inbox", 2)
+    # all versions of one form land together; forms land in two groups
+    half = F.pmod(F.xxhash64(SPEC.header_key), F.lit(2)) == 0
+    study.header.where(half).write.parquet(f"{work}/headers/part=1")
+
+    def headers():
+        return spark.read.schema(schemas.FORM_HEADER).parquet(f"{work}/headers").drop("part")
+
+    for step in range(2):
+        if step == 1:
+            study.header.where(~half).write.parquet(f"{work}/headers/part=2")
+            # a batch must arrive for waiting rows to be retried: an empty one will do
+            study.detail.limit(0).coalesce(1).write.mode("append").parquet(f"{work}/inbox")
+        else:
+            push(spark, pieces, schemas.FORM_DETAIL, f"{work}/inbox")
+        decode_detail_stream(
+            spark, f"{work}/inbox", headers, study.status_book, study.reason_book,
+            f"{work}/out", f"{work}/ckpt", SPEC, files_per_batch=1, waiting_root=f"{work}/waiting",
+        ).awaitTermination()
+    expected = forms.decoded_form(study.header, study.detail, study.status_book, study.reason_book, SPEC).where(
+        F.col(SPEC.detail_key).isNotNull()
+    )
+    assert rows(decoded_batches(spark, f"{work}/out")) == rows(expected)
