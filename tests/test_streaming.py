@@ -212,3 +212,27 @@ def test_decode_stream_rows_wait_for_late_headers(spark, location, work):
         F.col(SPEC.detail_key).isNotNull()
     )
     assert rows(decoded_batches(spark, f"{work}/out")) == rows(expected)
+
+
+def test_waiting_details_replay_writes_each_row_once(spark, location, work):
+    from rxforms.streaming.jobs import _with_waiting_details
+
+    study = catalog.open_study(spark, location)
+    half = F.pmod(F.xxhash64(SPEC.header_key), F.lit(2)) == 0
+    empty = study.detail.limit(0)
+    # batch 0 sees half of the forms: its other rows wait
+    _with_waiting_details(spark, f"{work}/w", study.detail, 0, study.header.where(half), SPEC).count()
+    waiting = (
+        spark.read.schema(schemas.FORM_DETAIL)
+        .parquet(f"{work}/w/waiting")
+        .select(*schemas.FORM_DETAIL.fieldNames())
+    )
+    assert waiting.count() > 0
+    # batch 1 sees all forms and returns the waiting rows that now have one; a re-run returns the same
+    late = _with_waiting_details(spark, f"{work}/w", empty, 1, study.header, SPEC)
+    replay = _with_waiting_details(spark, f"{work}/w", empty, 1, study.header, SPEC)
+    assert rows(late) == rows(replay)
+    orphans = orphan_detail_rows(study.header, waiting, SPEC)
+    assert rows(late.unionByName(orphans)) == rows(waiting)
+    # batch 2 returns none of them again
+    assert _with_waiting_details(spark, f"{work}/w", empty, 2, study.header, SPEC).count() == 0
