@@ -42,3 +42,13 @@ def test_filter_pushes_gate_to_header_scan(spark, location):
 def test_events_report_prunes_columns(spark, location):
     plan = physical(catalog.drug_bucket_participants(spark, location))
     assert "rx_dose" not in plan and "entered_at" not in plan
+
+
+def test_dispensing_gaps_use_range_slices_not_windows(spark, location):
+    from rxforms.plans.dispensing import dispensing_gaps
+    from rxforms.sources.tables import FileSource, read_table
+
+    df = dispensing_gaps(read_table(spark, FileSource(location), "medications"))
+    plan = physical(df)
+    assert "Window" not in plan
+    assert "MapInPandas" in plan or "PythonMapInArrow" in plan or "MapInArrow" in plan
