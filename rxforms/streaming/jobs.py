@@ -326,8 +326,9 @@ def summarize_detail_stream(
     """Keep the summary tables current as drug-change files arrive.
 
     A row whose form header has not landed yet waits in ``tables.waiting`` and
-    is retried with every later batch; pass ``header`` as a function that reads
-    the header table so that newly landed headers are seen. A row is matched
+    is retried with every later batch (a batch runs when new files arrive);
+    pass ``header`` as a function that reads the header table so that newly
+    landed headers are seen. A row is matched
     with the versions of its form present at that time, so a later version
     that changes the gate is picked up by rebuilding (``build_treatment_summary``)
     or by the summary over the latest versions.
