@@ -37,3 +37,17 @@ def test_command_line(spark, scratch, capsys):
     assert out.startswith("treatment_summary: ")
     path = out.split(": ", 1)[1].strip()
     assert spark.read.parquet(path).count() == catalog.treatment_summary(spark, small).count()
+
+
+def test_decoded_form_job_never_replaces_output(spark, scratch):
+    source = os.path.join(data_root(), "sf0.001")
+    target = os.path.join(scratch, "job-decoded-once")
+    build_decoded_form(spark, source, target)
+    before = rows(spark.read.parquet(os.path.join(target, "decoded_form")))
+    try:
+        build_decoded_form(spark, os.path.join(data_root(), "odd"), target)
+    except Exception as err:
+        assert "already exists" in str(err) or "PATH_ALREADY_EXISTS" in str(err)
+    else:
+        raise AssertionError("existing output was replaced")
+    assert rows(spark.read.parquet(os.path.join(target, "decoded_form"))) == before
