@@ -8,7 +8,8 @@ micro-batch with the batch operators (skew-aware join, broadcast decoding,
 pre-reduced summary) inside ``foreachBatch``. Their writes are keyed by batch
 id or merged idempotently, so a batch that is re-run after a failure replaces
 its own output instead of adding to it. No watermark is used: a drug change
-entered months after its date still updates the row of that date.
+entered months after its date still updates the row of that date. Rows whose
+form header has not landed yet wait and are retried with later batches.
 """
 
 from __future__ import annotations
