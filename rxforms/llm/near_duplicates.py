@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxforms.llm.arrays import SEPARATOR, Texts, mix, run_hashes, shingles, slices
@@ -26,6 +26,8 @@ from rxforms.llm.lineage import settled
 
 SHINGLE_WORDS = 5
 BANDS, ROWS = 24, 6
+#: Components of a signature. The bands use some; four bits of each make up a sketch of ``SIZE / 16`` integers.
+SIZE = 256
 
 
 def weighted_shingles(column: pa.Array, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -88,27 +90,46 @@ def signatures(elements: np.ndarray, weights: np.ndarray, owners: np.ndarray, n:
 
 
 def _band_hashes(times: np.ndarray) -> np.ndarray:
-    bits = np.ascontiguousarray(times).view(np.uint64).reshape(len(times), BANDS, ROWS)
+    bits = np.ascontiguousarray(times[:, : BANDS * ROWS]).view(np.uint64).reshape(len(times), BANDS, ROWS)
     total = np.arange(1, BANDS + 1, dtype=np.uint64)[None, :] * np.uint64(0xD6E8FEB86659FD93)
     for r in range(ROWS):
         total = mix(total + bits[:, :, r])
     return total.view(np.int64)
 
 
+def _sketches(times: np.ndarray) -> np.ndarray:
+    bits = mix(np.ascontiguousarray(times).view(np.uint64)).reshape(len(times), SIZE // 16, 16) & np.uint64(15)
+    return np.bitwise_or.reduce(bits << np.arange(0, 64, 4, dtype=np.uint64), axis=2).view(np.int64)
+
+
+def _differing(left: str, right: str) -> Column:
+    """In how many components two sketches differ; one in 16 differences does not show in four bits."""
+    total = F.lit(0)
+    for i in range(SIZE // 16):
+        x = F.get(left, F.lit(i)).bitwiseXOR(F.get(right, F.lit(i)))
+        x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
+        x = x.bitwiseOR(F.shiftrightunsigned(x, 2))
+        total = total + F.bit_count(x.bitwiseAND(0x1111111111111111))
+    return total
+
+
 def _with_bands(texts: DataFrame) -> DataFrame:
-    """``(node, words, bands)`` for rows of ``(node, text)``; the bands of a text without a word are null."""
+    """``(node, words, bands, sketch)`` for rows of ``(node, text)``; the bands of a text without a word are null."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 elements, weights, owners = weighted_shingles(part.column("text"))
                 total = np.bincount(owners, weights, part.num_rows).astype(np.int64)
-                bands = _band_hashes(signatures(elements, weights, owners, part.num_rows, BANDS * ROWS))
+                times = signatures(elements, weights, owners, part.num_rows, SIZE)
                 offsets = pa.array(np.arange(len(total) + 1) * BANDS, pa.int32(), mask=np.append(total == 0, False))
-                lists = pa.ListArray.from_arrays(offsets, pa.array(bands.ravel()))
-                yield pa.RecordBatch.from_arrays([part.column("node"), pa.array(total), lists], ["node", "words", "bands"])
+                lists = pa.ListArray.from_arrays(offsets, pa.array(_band_hashes(times).ravel()))
+                places = pa.array(np.arange(len(total) + 1) * (SIZE // 16), pa.int32())
+                sketch = pa.ListArray.from_arrays(places, pa.array(_sketches(times).ravel()))
+                columns = [part.column("node"), pa.array(total), lists, sketch]
+                yield pa.RecordBatch.from_arrays(columns, ["node", "words", "bands", "sketch"])
 
-    return texts.mapInArrow(run, "node binary, words long, bands array<long>")
+    return texts.mapInArrow(run, "node binary, words long, bands array<long>, sketch array<long>")
 
 
 def similarities(left: pa.Array, right: pa.Array) -> np.ndarray:
@@ -169,19 +190,30 @@ def _central_pairs(shared: DataFrame) -> DataFrame:
     return best.select(F.col("node").alias("a"), F.col("top.node").alias("b"))
 
 
-def _parted_pairs(shared: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of nodes that share a band but no class, and whose lengths allow the similarity.
+def _parted_pairs(shared: DataFrame, classes: DataFrame, signed: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of nodes that share a band but no class, and whose lengths and sketches allow the similarity.
 
     Only nodes outside their band's largest class look for partners, so a band
-    whose nodes are all connected makes no pair.
+    whose nodes are all connected makes no pair. Sketches may differ by three
+    standard deviations more than expected at the threshold. A pair comes from
+    the least band that it shares.
     """
-    placed = shared.join(classes.withColumnRenamed("id", "node"), "node").select("band", "node", "words", "class")
+    placed = shared.join(classes.withColumnRenamed("id", "node"), "node").select("band", "node", "class")
     sizes = placed.groupBy("band", "class").agg(F.count("*").alias("n"))
     main = sizes.groupBy("band").agg(F.max(F.struct("n", "class")).alias("main"), F.count("*").alias("classes"))
-    placed = placed.join(main.where("classes > 1").select("band", "main.class", "main.n").toDF("band", "main", "n"), "band")
+    placed = placed.join(main.where("classes > 1").select("band", F.col("main.class").alias("main")), "band").join(signed, "node")
     left, right = placed.where("class <> main").alias("l"), placed.alias("r")
-    allowed = F.least("l.words", "r.words") >= threshold * F.greatest("l.words", "r.words")
-    pairs = left.join(right, (F.col("l.band") == F.col("r.band")) & (F.col("l.class") != F.col("r.class")) & allowed)
+    miss = (1 - threshold) * 15 / 16
+    most = SIZE * miss + 3 * (SIZE * miss * (1 - miss)) ** 0.5
+    pairs = left.join(
+        right,
+        (F.col("l.band") == F.col("r.band"))
+        & (F.col("l.class") != F.col("r.class"))
+        & ((F.col("r.class") == F.col("r.main")) | (F.col("l.node") < F.col("r.node")))
+        & (F.least("l.words", "r.words") >= threshold * F.greatest("l.words", "r.words"))
+        & (_differing("l.sketch", "r.sketch") <= most)
+        & (F.array_min(F.array_intersect("l.bands", "r.bands")) == F.col("l.band")),
+    )
     return pairs.select(F.least("l.node", "r.node").alias("a"), F.greatest("l.node", "r.node").alias("b")).distinct()
 
 
@@ -196,8 +228,9 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     """
     full = F.coalesce(F.col(text), F.lit(""))
     rows = docs.select(F.col(key).alias("id"), F.unhex(F.md5(full.cast("binary"))).alias("node"), full.alias("text"))
-    banded = _with_bands(rows.select("node", "text")).groupBy("node").agg(F.first("words").alias("words"), F.first("bands").alias("bands"))
-    banded = settled(banded.select("node", "words", F.explode("bands").alias("band")))
+    signed = _with_bands(rows.select("node", "text")).where("words > 0")
+    signed = settled(signed.groupBy("node").agg(*[F.first(c).alias(c) for c in ("words", "bands", "sketch")]))
+    banded = signed.select("node", F.explode("bands").alias("band"))
     crowded = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     shared = settled(banded.join(crowded, "band"))
     nodes = settled(shared.select(F.col("node").alias("id")).distinct())
@@ -206,7 +239,7 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     first = settled(_central_pairs(shared))
     links = settled(_confirmed(first, texts, threshold))
     tried = first.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    others = _parted_pairs(shared, connected(nodes, links), threshold).join(tried, ["a", "b"], "left_anti")
+    others = _parted_pairs(shared, connected(nodes, links), signed, threshold).join(tried, ["a", "b"], "left_anti")
     classes = connected(nodes, links.union(_confirmed(others, texts, threshold)))
 
     placed = rows.select("id", "node").join(classes.withColumnRenamed("id", "node"), "node", "left")
