@@ -181,37 +181,51 @@ def connected(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return nodes.select("id").join(now, "id", "left").select("id", F.coalesce("class", "id").alias("class"))
 
 
-def _central_pairs(shared: DataFrame) -> DataFrame:
-    """Each node with the most central node of its bands: the one whose bands hold the most nodes in all."""
+def _may_be_similar(left: str, right: str, threshold: float) -> Column:
+    """Whether lengths and sketches of two nodes allow the similarity.
+
+    Sketches may differ by three standard deviations more than expected at the
+    threshold.
+    """
+    miss = (1 - threshold) * 15 / 16
+    most = SIZE * miss + 3 * (SIZE * miss * (1 - miss)) ** 0.5
+    words = F.least(f"{left}.words", f"{right}.words") >= threshold * F.greatest(f"{left}.words", f"{right}.words")
+    return words & (_differing(f"{left}.sketch", f"{right}.sketch") <= most)
+
+
+def _central_pairs(shared: DataFrame, signed: DataFrame, threshold: float) -> DataFrame:
+    """Each node with the most central node of every band that it is in.
+
+    That is the one whose bands hold the most nodes in all. There are at most
+    ``BANDS`` pairs for a node, however many share its bands.
+    """
     central = shared.groupBy("node").agg(F.sum("n").alias("weight"))
     ranked = shared.join(central, "node").select("band", "node", F.struct("weight", "node").alias("rank"))
     top = ranked.groupBy("band").agg(F.max("rank").alias("top"))
-    best = ranked.join(top, "band").where("top.node <> node").groupBy("node").agg(F.max("top").alias("top"))
-    return best.select(F.col("node").alias("a"), F.col("top.node").alias("b"))
+    pairs = ranked.join(top, "band").where("top.node <> node")
+    pairs = pairs.select(F.least("node", "top.node").alias("a"), F.greatest("node", "top.node").alias("b")).distinct()
+    pairs = pairs.join(signed.alias("l"), F.col("a") == F.col("l.node")).join(signed.alias("r"), F.col("b") == F.col("r.node"))
+    return pairs.where(_may_be_similar("l", "r", threshold)).select("a", "b")
 
 
 def _parted_pairs(shared: DataFrame, classes: DataFrame, signed: DataFrame, threshold: float) -> DataFrame:
     """Pairs of nodes that share a band but no class, and whose lengths and sketches allow the similarity.
 
     Only nodes outside their band's largest class look for partners, so a band
-    whose nodes are all connected makes no pair. Sketches may differ by three
-    standard deviations more than expected at the threshold. A pair comes from
-    the least band that it shares.
+    whose nodes are all connected makes no pair. A pair comes from the least
+    band that it shares.
     """
     placed = shared.join(classes.withColumnRenamed("id", "node"), "node").select("band", "node", "class")
     sizes = placed.groupBy("band", "class").agg(F.count("*").alias("n"))
     main = sizes.groupBy("band").agg(F.max(F.struct("n", "class")).alias("main"), F.count("*").alias("classes"))
     placed = placed.join(main.where("classes > 1").select("band", F.col("main.class").alias("main")), "band").join(signed, "node")
     left, right = placed.where("class <> main").alias("l"), placed.alias("r")
-    miss = (1 - threshold) * 15 / 16
-    most = SIZE * miss + 3 * (SIZE * miss * (1 - miss)) ** 0.5
     pairs = left.join(
         right,
         (F.col("l.band") == F.col("r.band"))
         & (F.col("l.class") != F.col("r.class"))
         & ((F.col("r.class") == F.col("r.main")) | (F.col("l.node") < F.col("r.node")))
-        & (F.least("l.words", "r.words") >= threshold * F.greatest("l.words", "r.words"))
-        & (_differing("l.sketch", "r.sketch") <= most)
+        & _may_be_similar("l", "r", threshold)
         & (F.array_min(F.array_intersect("l.bands", "r.bands")) == F.col("l.band")),
     )
     return pairs.select(F.least("l.node", "r.node").alias("a"), F.greatest("l.node", "r.node").alias("b")).distinct()
@@ -236,10 +250,9 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     nodes = settled(shared.select(F.col("node").alias("id")).distinct())
     texts = settled(rows.select("node", "text").join(nodes.toDF("node"), "node", "left_semi").dropDuplicates(["node"]))
 
-    first = settled(_central_pairs(shared))
+    first = settled(_central_pairs(shared, signed, threshold))
     links = settled(_confirmed(first, texts, threshold))
-    tried = first.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    others = _parted_pairs(shared, connected(nodes, links), signed, threshold).join(tried, ["a", "b"], "left_anti")
+    others = _parted_pairs(shared, connected(nodes, links), signed, threshold).join(first, ["a", "b"], "left_anti")
     classes = connected(nodes, links.union(_confirmed(others, texts, threshold)))
 
     placed = rows.select("id", "node").join(classes.withColumnRenamed("id", "node"), "node", "left")
