@@ -121,19 +121,16 @@ def train_toxicity(
         own = [int(h) for h in _words(pa.array(terms))[0]]
         next_term |= dict(zip(own, own[1:] + own[:1], strict=True))
     named = np.array(sorted(next_term), np.uint64)
-    keep = vocabulary[_telling(owner, columns, truth, width) | np.isin(vocabulary, named)]
-    keep = np.union1d(keep, named[np.isin(named, vocabulary)])
-    keep = np.union1d(keep, np.array([next_term[int(h)] for h in keep if int(h) in next_term], np.uint64))
+    keep = np.union1d(vocabulary[_telling(owner, columns, truth, width)], named)
     place = {int(h): i for i, h in enumerate(keep)}
     used = np.isin(vocabulary[columns], keep)
     present = np.zeros((n, len(keep)))
     present[owner[used], np.searchsorted(keep, vocabulary[columns[used]])] = 1
     exchanged = present.copy()
     for old, new in next_term.items():
-        if old in place:
-            has = present[:, place[old]] > 0
-            exchanged[has, place[old]] -= 1
-            exchanged[has, place[new]] += 1
+        has = present[:, place[old]] > 0
+        exchanged[has, place[old]] -= 1
+        exchanged[has, place[new]] += 1
     changes = present - exchanged
     w = _fit(present, truth, changes[np.abs(changes).sum(1) > 0], counterfactual)
     return ToxicityModel(keep, w[:-1], float(w[-1]))
