@@ -8,14 +8,16 @@ labels.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, StructField
 
-from rxforms.llm.arrays import LOWER, SEPARATOR, Texts, run_hashes, with_text_columns
+from rxforms.llm.arrays import LOWER, SEPARATOR, Texts, run_hashes, slices, with_text_columns
 from rxforms.llm.chains import LinearChain, fit_chain
 from rxforms.llm.labelled import labelled_sample
 
@@ -68,13 +70,31 @@ def _line_features(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.hstack([own, before, after]), counts, size
 
 
-def _good_share(chain: LinearChain, texts: Texts) -> np.ndarray:
-    features, counts, size = _line_features(texts)
+def _good_share(chain: LinearChain, features: np.ndarray, counts: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Share of each text's bytes in good lines; 0 for a text without a line."""
+    n = len(counts)
     if not len(features):
-        return np.zeros(len(texts))
+        return np.zeros(n)
     good = chain.marginals(features, counts)[:, 1]
-    text = np.repeat(np.arange(len(texts)), counts)
-    return np.bincount(text, good * size, len(texts)) / np.maximum(1, np.bincount(text, size, len(texts)))
+    text = np.repeat(np.arange(n), counts)
+    return np.bincount(text, good * size, n) / np.maximum(1, np.bincount(text, size, n))
+
+
+def _labelled_lines(sample: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Line features, lines per text and bytes per line of labelled texts, computed in tasks, and the texts' labels."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                features, counts, size = _line_features(Texts(part.column("text")))
+                line = np.concatenate([[0], np.cumsum(counts)])
+                lists = [pa.ListArray.from_arrays(pa.array(line * k, pa.int32()), pa.array(v.astype(float).ravel())) for k, v in ((features.shape[1], features), (1, size))]
+                yield pa.RecordBatch.from_arrays([part.column("label"), *lists], ["label", "features", "size"])
+
+    table = sample.mapInArrow(run, "label int, features array<double>, size array<double>").toArrow()
+    features, size = (table.column(n).combine_chunks().flatten().to_numpy() for n in ("features", "size"))
+    counts = pc.list_value_length(table.column("size")).to_numpy()
+    return features.reshape(len(size), -1) if len(size) else np.zeros((0, 1)), counts, size, table.column("label").to_numpy()
 
 
 @dataclass(frozen=True)
@@ -88,7 +108,7 @@ class LineQuality:
     def score(self, column: pa.Array) -> np.ndarray:
         """Probability that each text is labelled good; 0 for a text without any character but newlines."""
         texts = Texts(column)
-        share = _good_share(self.chain, texts)
+        share = _good_share(self.chain, *_line_features(texts))
         filled = np.bincount(texts.owners(texts.runs(_NEWLINE)[0]), minlength=len(texts)) > 0
         return np.where(filled, 1 / (1 + np.exp(-(self.slope * share + self.offset))), 0.0)
 
@@ -115,14 +135,12 @@ def train_line_quality(
 
     With no labelled document, every text with a line scores one half.
     """
-    rows = labelled_sample(docs, labels, key, text, label, max_documents).toArrow()
-    if not rows.num_rows:
+    features, counts, size, truth = _labelled_lines(labelled_sample(docs, labels, key, text, label, max_documents))
+    if not len(size):
         width = _line_features(Texts(pa.array(["x"])))[0].shape[1]
         return LineQuality(LinearChain(np.zeros((width, 2)), np.zeros((2, 2)), np.zeros(2)), 0.0, 0.0)
-    texts, truth = Texts(rows.column("text").combine_chunks()), rows.column("label").to_numpy()
-    features, counts, _ = _line_features(texts)
     chain = fit_chain(features, np.repeat(truth, counts), counts, 2, steps=150)
-    return LineQuality(chain, *_logistic_curve(_good_share(chain, texts), truth))
+    return LineQuality(chain, *_logistic_curve(_good_share(chain, features, counts, size), truth))
 
 
 def score_line_quality(docs: DataFrame, model: LineQuality, text: str = "text", name: str = "quality") -> DataFrame:

@@ -7,16 +7,18 @@ exchanged for another one, and a change of score costs.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField
 
-from rxforms.llm.arrays import LOWER, Texts, run_hashes, with_text_columns
+from rxforms.llm.arrays import LOWER, Texts, run_hashes, slices, with_text_columns
 from rxforms.llm.labelled import labelled_sample
+from rxforms.llm.lineage import settled
 
 #: Interchangeable names of groups; within a set, any may stand for any other.
 IDENTITY_TERMS = (
@@ -67,12 +69,43 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-z))
 
 
-def _telling(rows: np.ndarray, columns: np.ndarray, truth: np.ndarray, width: int) -> np.ndarray:
-    """Whether each word is in at least 5 texts and tied to the label beyond chance (5 standard deviations)."""
-    texts = np.bincount(columns, minlength=width)
-    toxic = np.bincount(columns, truth[rows], width)
-    rate = truth.mean()
-    return (texts >= 5) & (np.abs(toxic - rate * texts) >= 5 * np.sqrt(texts * rate * (1 - rate) + 1e-9))
+def _telling_words(sample: DataFrame, rate: float) -> np.ndarray:
+    """Hashes of words in at least 5 texts that are tied to the label beyond chance (5 standard deviations)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                words, text, _ = _words(part.column("text"))
+                vocabulary, columns = np.unique(words, return_inverse=True)
+                text, columns = _distinct(text, columns, max(1, len(vocabulary)))
+                labels = part.column("label").to_numpy()[text]
+                counts = [np.bincount(columns, w, len(vocabulary)).astype(np.int64) for w in (None, labels)]
+                yield pa.RecordBatch.from_arrays([pa.array(vocabulary.view(np.int64)), *map(pa.array, counts)], ["word", "texts", "toxic"])
+
+    words = sample.mapInArrow(run, "word long, texts long, toxic long").groupBy("word").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
+    spread = F.sqrt(F.col("texts") * rate * (1 - rate) + 1e-9)
+    found = words.where((F.col("texts") >= 5) & (F.abs(F.col("toxic") - rate * F.col("texts")) >= 5 * spread))
+    return np.array([r["word"] for r in found.select("word").collect()], np.int64).view(np.uint64)
+
+
+def _presence(sample: DataFrame, keep: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the words in ``keep`` each text holds, and the texts' labels."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                words, text, n = _words(part.column("text"))
+                at = np.minimum(np.searchsorted(keep, words), len(keep) - 1)
+                hit = keep[at] == words
+                rows, columns = _distinct(text[hit], at[hit], len(keep))
+                offsets = pa.array(np.searchsorted(rows, np.arange(n + 1)), pa.int32())
+                yield pa.RecordBatch.from_arrays([part.column("label"), pa.ListArray.from_arrays(offsets, pa.array(columns))], ["label", "words"])
+
+    table = sample.mapInArrow(run, "label int, words array<long>").toArrow()
+    present = np.zeros((table.num_rows, len(keep)))
+    for i, words in enumerate(table.column("words").to_pylist()):
+        present[i, words] = 1
+    return present, table.column("label").to_numpy().astype(float)
 
 
 def _fit(
@@ -108,24 +141,18 @@ def train_toxicity(
     way to the next one of its set. With no labelled document, every text
     scores one half.
     """
-    rows = labelled_sample(docs, labels, key, text, label, max_documents).toArrow()
-    truth = rows.column("label").to_numpy().astype(float)
-    if not len(truth):
+    sample = settled(labelled_sample(docs, labels, key, text, label, max_documents))
+    rate = sample.agg(F.avg("label")).first()[0]
+    if rate is None:
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), 0.0)
-    hashes, owner, n = _words(rows.column("text").combine_chunks())
-    vocabulary, columns = np.unique(hashes, return_inverse=True)
-    width = len(vocabulary)
-    owner, columns = _distinct(owner, columns, max(1, width))
     next_term: dict[int, int] = {}
     for terms in identity_terms:
         own = [int(h) for h in _words(pa.array(terms))[0]]
         next_term |= dict(zip(own, own[1:] + own[:1], strict=True))
     named = np.array(sorted(next_term), np.uint64)
-    keep = np.union1d(vocabulary[_telling(owner, columns, truth, width)], named)
+    keep = np.union1d(_telling_words(sample, rate), named)
     place = {int(h): i for i, h in enumerate(keep)}
-    used = np.isin(vocabulary[columns], keep)
-    present = np.zeros((n, len(keep)))
-    present[owner[used], np.searchsorted(keep, vocabulary[columns[used]])] = 1
+    present, truth = _presence(sample, keep)
     exchanged = present.copy()
     for old, new in next_term.items():
         has = present[:, place[old]] > 0
