@@ -55,8 +55,8 @@ class Texts:
         return np.flatnonzero(first), np.flatnonzero(last) + 1
 
     def owners(self, starts: np.ndarray) -> np.ndarray:
-        """Index of the text that holds each position."""
-        return np.searchsorted(self.offsets, starts, "right") - 1
+        """Index of the text that holds each of the ascending positions."""
+        return np.repeat(np.arange(len(self)), np.diff(np.searchsorted(starts, self.offsets)))
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -104,18 +104,21 @@ def shingles(words: np.ndarray, owners: np.ndarray, size: int) -> tuple[np.ndarr
 
     A text with fewer words, but at least one, has one shingle of all its words.
     """
-    n = len(words)
-    if not n:
+    if not len(words):
         return words, owners, np.zeros(0, np.int64)
     factors = [np.uint64(pow(_BASE, 2 * k + 3, 1 << 64)) for k in range(size)]
     lengths = np.bincount(owners)
-    firsts = np.concatenate([[0], np.cumsum(lengths)[:-1]])
-    left = firsts[owners] + lengths[owners] - np.arange(n)
-    whole = (left >= size) | (left == lengths[owners]) & (left < size)
-    total = np.zeros(n, np.uint64)
-    for k, factor in enumerate(factors):
-        term = words[k:] * factor
-        total[: n - k] += np.where(left[: n - k] > k, term, np.uint64(0))
+    ends = np.cumsum(lengths)
+    total = words * factors[0]
+    for k in range(1, min(size, len(words))):
+        total[:-k] += words[k:] * factors[k]
+    whole = np.ones(len(words), bool)
+    for k in range(1, size):
+        whole[ends[lengths >= k] - k] = False
+    for short in np.flatnonzero((lengths > 0) & (lengths < size)):
+        first = ends[short] - lengths[short]
+        whole[first] = True
+        total[first] = sum((words[first + k] * factors[k] for k in range(lengths[short])), np.uint64(0))
     at = np.flatnonzero(whole)
     return mix(total[at]), owners[at], at
 

@@ -33,12 +33,10 @@ _NEAR = np.array([sum(1 << b for b in bits) for n in range(BLOCK_RADIUS + 1) for
 
 
 def _text_shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Shingles of each text in order, repeats included, their texts and first words; ASCII case is ignored."""
+    """Shingles of each text in order, repeats included, their texts and first words among all; ASCII case is ignored."""
     texts = Texts(column)
     starts, ends = texts.runs(SEPARATOR)
-    owners = texts.owners(starts)
-    hashes, owner, at = shingles(run_hashes(texts.bytes, starts, ends, LOWER), owners, SHINGLE_WORDS)
-    return hashes, owner, at - np.searchsorted(owners, owner)
+    return shingles(run_hashes(texts.bytes, starts, ends, LOWER), texts.owners(starts), SHINGLE_WORDS)
 
 
 def fingerprint(shingle_runs: np.ndarray) -> np.ndarray:
@@ -52,7 +50,11 @@ def fingerprint(shingle_runs: np.ndarray) -> np.ndarray:
 
 def _bits(hashes: np.ndarray, length: np.ndarray | int) -> np.ndarray:
     """Place in the bitmap of a shingle of items with ``length`` shingles; length 0 stands for any item."""
-    return (mix(hashes + np.uint64(0x9FB21C651E98DF25) * np.asarray(length, np.uint64)) % np.uint64(BITMAP_BITS)).astype(np.int64)
+    return (mix(hashes + np.uint64(0x9FB21C651E98DF25) * np.asarray(length, np.uint64)) & np.uint64(BITMAP_BITS - 1)).view(np.int64)
+
+
+def _marked(bitmap: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    return (bitmap[bits >> 3] >> (bits & 7).astype(np.uint8) & 1).astype(bool)
 
 
 def _lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
@@ -87,7 +89,7 @@ def _bitmap(items: DataFrame) -> np.ndarray:
     out = np.zeros((BITMAP_BITS // 32768, 4096), np.uint8)
     for row in parts.toLocalIterator():
         out[row["part"] - 1] = np.frombuffer(row["bits"], np.uint8)
-    return np.unpackbits(out.ravel(), bitorder="little").astype(bool)
+    return out.ravel()
 
 
 def _windows(hashes: np.ndarray, bitmap: np.ndarray, sizes: np.ndarray, threshold: float) -> Iterator[tuple[int, int]]:
@@ -98,7 +100,7 @@ def _windows(hashes: np.ndarray, bitmap: np.ndarray, sizes: np.ndarray, threshol
     n = len(hashes)
     for size in sizes[sizes * threshold <= n]:
         width = min(int(size), n)
-        total = np.concatenate([[0], np.cumsum(bitmap[_bits(hashes, size)])])
+        total = np.concatenate([[0], np.cumsum(_marked(bitmap, _bits(hashes, size)))])
         held = total[width:] - total[:-width]
         enough = held >= threshold * (width + size) / (1 + threshold) - 1e-9
         around = np.concatenate([[0], held, [0]])
@@ -114,11 +116,11 @@ def _document_windows(docs: DataFrame, bitmap: np.ndarray, sizes: np.ndarray, th
         for batch in batches:
             for part in slices(batch, "text"):
                 hashes, owner, word = _text_shingles(part.column("text"))
-                hits = np.bincount(owner[bitmap[_bits(hashes, 0)]], minlength=part.num_rows)
+                hits = np.bincount(owner[_marked(bitmap, _bits(hashes, 0))], minlength=part.num_rows)
                 found = []
                 for i in np.flatnonzero((hits > 0) & (hits >= least)):
                     low, high = np.searchsorted(owner, [i, i + 1])
-                    found += [(i, word[low + a], hashes[low + a : low + b]) for a, b in _windows(hashes[low:high], bitmap, sizes, threshold)]
+                    found += [(i, word[low + a] - word[low], hashes[low + a : low + b]) for a, b in _windows(hashes[low:high], bitmap, sizes, threshold)]
                 if found:
                     runs = [f[2] for f in found]
                     order = [mix(r + np.arange(len(r), dtype=np.uint64)).sum(dtype=np.uint64) for r in runs]
