@@ -88,8 +88,8 @@ def _telling_words(sample: DataFrame, rate: float) -> np.ndarray:
     return np.array([r["word"] for r in found.select("word").collect()], np.int64).view(np.uint64)
 
 
-def _presence(sample: DataFrame, keep: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which of the words in ``keep`` each text holds, and the texts' labels."""
+def _presence(sample: DataFrame, keep: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The combinations of words in ``keep`` that texts hold, their labels, and how many texts share both."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -101,26 +101,29 @@ def _presence(sample: DataFrame, keep: np.ndarray) -> tuple[np.ndarray, np.ndarr
                 offsets = pa.array(np.searchsorted(rows, np.arange(n + 1)), pa.int32())
                 yield pa.RecordBatch.from_arrays([part.column("label"), pa.ListArray.from_arrays(offsets, pa.array(columns))], ["label", "words"])
 
-    table = sample.mapInArrow(run, "label int, words array<long>").toArrow()
-    present = np.zeros((table.num_rows, len(keep)))
-    for i, words in enumerate(table.column("words").to_pylist()):
-        present[i, words] = 1
-    return present, table.column("label").to_numpy().astype(float)
+    found = sample.mapInArrow(run, "label int, words array<long>").groupBy("label", "words").count().collect()
+    present = np.zeros((len(found), len(keep)), np.float32)
+    for i, row in enumerate(found):
+        present[i, row["words"]] = 1
+    return present, np.array([r["label"] for r in found], float), np.array([r["count"] for r in found], float)
 
 
 def _fit(
-    present: np.ndarray, truth: np.ndarray, swaps: np.ndarray, counterfactual: float, ridge: float = 1.0
+    present: np.ndarray, truth: np.ndarray, texts: np.ndarray, swaps: np.ndarray, counterfactual: float, ridge: float = 1.0
 ) -> np.ndarray:
-    """Newton's method for the logistic loss, a ridge, and the squared score changes of ``swaps``."""
+    """Newton's method for the logistic loss, a ridge, and the squared score changes in ``swaps``.
+
+    ``swaps`` is the sum of the outer products of the changes of features.
+    """
     n, width = present.shape
-    design = np.column_stack([present, np.ones(n)])
+    design = np.column_stack([present, np.ones(n, np.float32)])
     held = ridge * np.diag([*np.ones(width), 1e-3])
-    held[:width, :width] += 2 * counterfactual * swaps.T @ swaps
+    held[:width, :width] += 2 * counterfactual * swaps
     w = np.zeros(width + 1)
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(design @ w, -30, 30)))
-        slope = design.T @ (truth - p) - held @ w
-        move = np.linalg.solve((design * (p * (1 - p))[:, None]).T @ design + held, slope)
+        slope = design.T @ (texts * (truth - p)) - held @ w
+        move = np.linalg.solve((design * (texts * p * (1 - p)).astype(np.float32)[:, None]).T @ design + held, slope)
         w = w + move * min(1.0, 5 / (np.abs(move).max() + 1e-12))
     return w
 
@@ -152,14 +155,14 @@ def train_toxicity(
     named = np.array(sorted(next_term), np.uint64)
     keep = np.union1d(_telling_words(sample, rate), named)
     place = {int(h): i for i, h in enumerate(keep)}
-    present, truth = _presence(sample, keep)
-    exchanged = present.copy()
-    for old, new in next_term.items():
-        has = present[:, place[old]] > 0
-        exchanged[has, place[old]] -= 1
-        exchanged[has, place[new]] += 1
-    changes = present - exchanged
-    w = _fit(present, truth, changes[np.abs(changes).sum(1) > 0], counterfactual)
+    present, truth, texts = _presence(sample, keep)
+    terms = np.array([place[h] for h in next_term])
+    after = np.array([int(np.flatnonzero(terms == place[n])[0]) for n in next_term.values()])
+    moved = np.eye(len(terms))[after] - np.eye(len(terms))
+    changes = present[:, terms] @ moved
+    swaps = np.zeros((len(keep), len(keep)))
+    swaps[np.ix_(terms, terms)] = (changes * texts[:, None]).T @ changes
+    w = _fit(present, truth, texts, swaps, counterfactual)
     return ToxicityModel(keep, w[:-1], float(w[-1]))
 
 
