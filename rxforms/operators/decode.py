@@ -9,9 +9,6 @@ from pyspark.sql import types as T
 from rxforms.sources.codebooks import Codebook
 from rxforms.spec import FormSpec
 
-# Books up to this many entries are broadcast; larger ones are joined by shuffle.
-BROADCAST_BOOK_ROWS = 1_000_000
-
 
 def _code_key(df: DataFrame, column: str):
     dtype = df.schema[column].dataType
@@ -28,7 +25,6 @@ def decode(
     book: Codebook,
     label_as: str | None = None,
     code_as: str | None = None,
-    broadcast_rows: int = BROADCAST_BOOK_ROWS,
 ) -> DataFrame:
     """Add ``code_as`` and ``label_as`` from the book entry whose code equals ``column``.
 
@@ -42,8 +38,6 @@ def decode(
         if name in df.columns:
             raise ValueError(f"decoding {column} would duplicate column {name}")
     right = book.frame.select(F.col("code").alias(code_as), F.col(book.label).alias(label_as))
-    if book.size <= broadcast_rows:
-        right = F.broadcast(right)
     return df.join(right, _code_key(df, column) == right[code_as], "left")
 
 

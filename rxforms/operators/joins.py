@@ -102,24 +102,10 @@ def join_details(
     return matched.unionByName(childless)
 
 
-# Key sets up to this many rows are broadcast to pre-filter a large table.
-BROADCAST_KEY_ROWS = 1_000_000
-
-
-def restrict_to_keys(
-    df: DataFrame, column: str, keys: DataFrame, key: str, max_keys: int = BROADCAST_KEY_ROWS
-) -> DataFrame:
-    """Rows of ``df`` whose ``column`` is among ``keys[key]``, when that key set is small.
-
-    The distinct keys are counted first; up to ``max_keys`` of them are
-    broadcast and filter ``df`` inside its scan tasks (a semi join without a
-    shuffle). A larger key set would cost as much to shuffle as it saves, so
-    ``df`` is returned unfiltered and the caller's own join does the matching.
-    """
-    distinct = keys.select(F.col(key).alias("_restrict_key")).where(F.col("_restrict_key").isNotNull()).distinct()
-    if distinct.count() > max_keys:
-        return df
-    return df.join(F.broadcast(distinct), F.col(column) == F.col("_restrict_key"), "left_semi")
+def restrict_to_keys(df: DataFrame, column: str, keys: DataFrame, key: str) -> DataFrame:
+    """Rows of ``df`` whose ``column`` is among ``keys[key]``; Spark chooses how to join by the key set's size."""
+    wanted = keys.select(F.col(key).alias("_restrict_key")).where(F.col("_restrict_key").isNotNull()).distinct()
+    return df.join(wanted, F.col(column) == F.col("_restrict_key"), "left_semi")
 
 
 def align(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:

@@ -7,14 +7,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxforms.operators.decode import BROADCAST_BOOK_ROWS, _code_key
+from rxforms.operators.decode import _code_key
 from rxforms.sources.codebooks import Codebook
 from rxforms.spec import FormSpec
 
 
 def _book_codes(book: Codebook) -> DataFrame:
-    codes = book.frame.select(F.col("code").alias("_book_code"))
-    return F.broadcast(codes) if book.size <= BROADCAST_BOOK_ROWS else codes
+    return book.frame.select(F.col("code").alias("_book_code"))
 
 
 def _unknown(detail: DataFrame, column: str, book: Codebook) -> DataFrame:

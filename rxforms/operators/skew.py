@@ -8,7 +8,7 @@ the small side once per salt. Other keys join as usual.
 
 A key is hot when it holds more than about two fair shares of the rows (the
 row count divided by the shuffle partitions). The hot-key list is the result of
-one aggregation over the key column, capped at ``max_hot_keys`` entries (the
+one aggregation over the key column, holding only the hot ones (the
 most frequent keys), so it can be broadcast with a known size. Keys outside the list are joined exactly as well; they are only not
 split. Spark's adaptive skew-join handling remains on as a second line for what
 the list misses.
@@ -20,7 +20,7 @@ import math
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,18 +30,13 @@ class SkewPolicy:
     """When a join key counts as hot, and how far its rows are spread.
 
     ``rows_per_task`` is the share of rows one task should get. Left as None it
-    is derived from the data: the big side's row count divided by
-    ``spark.sql.shuffle.partitions``, but at least ``min_rows_per_task``. A key
-    is hot when it alone holds more than ``hot_factor`` shares, and its rows are
-    then spread over ``ceil(rows / rows_per_task)`` salts.
+    is the big side's row count divided by ``spark.sql.shuffle.partitions``. A
+    key is hot when it alone holds more than ``hot_factor`` shares, and its rows
+    are then spread over ``ceil(rows / share)`` salts.
     """
 
     rows_per_task: int | None = None
     hot_factor: float = 2.0
-    min_rows_per_task: int = 10_000
-    max_hot_keys: int = 10_000
-    max_salts: int = 4_096
-    seed: int = 7
 
 
 DEFAULT_POLICY = SkewPolicy()
@@ -50,29 +45,18 @@ DEFAULT_POLICY = SkewPolicy()
 def hot_keys(df: DataFrame, key: str, policy: SkewPolicy = DEFAULT_POLICY) -> list[tuple[Any, int]]:
     """Hot keys of ``df`` with the number of salts each needs (see ``SkewPolicy``).
 
-    One job: partial counts per task, a shuffle of the counts, and the
-    ``max_hot_keys`` most frequent keys fetched with their counts. The total
-    row count that sets the per-task share is observed during the same job.
+    Keys are counted and compared in Spark; only hot ones reach the driver.
+    Fewer than ``partitions / hot_factor`` keys can hold so many shares, or
+    ``rows / rows_per_task`` when the share is given.
     """
-    observation = Observation()
-    keys = (
-        df.select(F.col(key).alias("k"))
-        .where(F.col("k").isNotNull())
-        .observe(observation, F.count(F.lit(1)).alias("rows"))
-    )
-    top = keys.groupBy("k").count().orderBy(F.desc("count")).limit(policy.max_hot_keys).collect()
-    share = policy.rows_per_task
+    keys = df.select(F.col(key).alias("k")).where(F.col("k").isNotNull())
+    share, factor = policy.rows_per_task, 1.0
     if share is None:
         partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-        total = observation.get.get("rows", 0) if top else 0
-        share = max(policy.min_rows_per_task, math.ceil(total / max(1, partitions)))
-        threshold = math.floor(policy.hot_factor * share)
-    else:
-        threshold = share
+        share, factor = math.ceil(keys.count() / max(1, partitions)), policy.hot_factor
     share = max(1, share)
-    return [
-        (r["k"], min(policy.max_salts, math.ceil(r["count"] / share))) for r in top if r["count"] > threshold
-    ]
+    hot = keys.groupBy("k").count().where(F.col("count") > factor * share).orderBy(F.desc("count"), "k")
+    return [(r["k"], math.ceil(r["count"] / share)) for r in hot.collect()]
 
 
 def salted_join(
@@ -106,7 +90,7 @@ def salted_join(
         hot,
         T.StructType([T.StructField("_hot_key", key_type), T.StructField("_salts", T.IntegerType())]),
     )
-    # At most max_hot_keys rows: a bounded broadcast.
+    # Fewer hot keys than shuffle partitions: a bounded broadcast.
     hot_b = F.broadcast(hot_df)
 
     big_cols = big.columns
@@ -116,7 +100,8 @@ def salted_join(
         .withColumn(
             "_bsalt",
             F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(
-                F.floor(F.rand(policy.seed) * F.col("_salts")).cast("int")
+                # A hash, not a random number: a task that runs again deals its rows alike.
+                F.pmod(F.xxhash64(*[F.col(c) for c in big_cols]), F.col("_salts")).cast("int")
             ),
         )
         .select(*[F.col(c) for c in big_cols], "_bsalt")

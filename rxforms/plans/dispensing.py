@@ -1,113 +1,43 @@
-"""Dispensing gaps: days between the end of one supply and the next dispensing of the same drug.
+"""Gaps between dispensings: when a participant's supply of a drug ends, and when the next one follows.
 
-Each dispensing (a medications row with a positive or unknown quantity; returns
-are not dispensings) covers ``days_supply`` days from its date. For every
-dispensing of a participant's drug, the report gives the next dispensing of
-that drug and the gap in days between the end of the supply and that next
-dispensing (negative when it came early; null for the last one).
-
-A window over (participant, drug) would send each participant-drug history
-to one task; one history may hold a large share of all rows. Instead the rows
-are range-partitioned by the full sort key (participant, drug, time, record),
-so a long history spans several tasks of similar size. Spark sorts each slice
-(spilling if needed), and each task walks it batch by batch with pandas. A slice's last row looks up the first
-row of the following non-empty slice; those first rows are collected once,
-one per partition.
+A long history is never one window. The next dispensing is looked for within
+the month first; a month's last dispensing takes the first one of the next
+month that has any.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-ORDER = ["PID", "rx_code", "dispensed_at", "record_id"]
-
-GAP_SCHEMA = T.StructType(
-    [
-        T.StructField("record_id", T.LongType()),
-        T.StructField("PID", T.StringType()),
-        T.StructField("rx_code", T.StringType()),
-        T.StructField("dispensed_at", T.TimestampNTZType()),
-        T.StructField("days_supply", T.IntegerType()),
-        T.StructField("supply_end", T.DateType()),
-        T.StructField("next_dispensed_at", T.TimestampNTZType()),
-        T.StructField("gap_days", T.IntegerType()),
-    ]
-)
 
 
-def _next_in_slice(firsts: dict[int, tuple]):
-    """The per-task step over a sorted slice, one Arrow batch at a time.
+def dispensing_gaps(medications: DataFrame) -> DataFrame:
+    """One row per dispensing with a known participant, drug and time: next dispensing and gap.
 
-    Each batch is prefixed with the previous batch's last row, whose next row
-    was not known yet, so memory stays at one batch. The slice's last row
-    takes the first row of the following non-empty slice when it continues
-    the same history.
+    Returns (negative or zero quantities) are no dispensings. Drug codes are
+    matched without regard to case and outer spaces, and returned as stored.
     """
-    later = sorted(firsts)
-
-    def following(part: int):
-        for p in later:
-            if p > part:
-                return firsts[p]
-        return None
-
-    def run(batches):
-        carry, part = None, None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            part = int(pdf["_part"].iloc[0])
-            if carry is not None:
-                pdf = pd.concat([carry, pdf], ignore_index=True)
-            same_next = (pdf["PID"].shift(-1) == pdf["PID"]) & (pdf["rx_code"].shift(-1) == pdf["rx_code"])
-            pdf["next_dispensed_at"] = pdf["dispensed_at"].shift(-1).where(same_next)
-            carry = pdf.iloc[[-1]].drop(columns=["next_dispensed_at"]).reset_index(drop=True)
-            yield pdf.iloc[:-1].drop(columns=["_part"])
-        if carry is None:
-            return
-        nxt = following(part)
-        continues = nxt is not None and carry.at[0, "PID"] == nxt[0] and carry.at[0, "rx_code"] == nxt[1]
-        carry["next_dispensed_at"] = pd.Series([nxt[2] if continues else None], dtype="datetime64[us]")
-        yield carry.drop(columns=["_part"])
-
-    return run
-
-
-def dispensing_gaps(medications: DataFrame, partitions: int | None = None) -> DataFrame:
-    """One row per dispensing with a known participant, drug and time: next dispensing and gap."""
-    spark = medications.sparkSession
-    partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     rows = medications.where(
         F.col("PID").isNotNull()
         & F.col("rx_code").isNotNull()
         & F.col("dispensed_at").isNotNull()
         & (F.col("quantity").isNull() | (F.col("quantity") > 0))
-    ).select(*ORDER, "days_supply")
-    # Stable slices for both passes below: the range bounds and contents are cut once.
-    ranged = (
-        rows.repartitionByRange(partitions, *[F.col(c).asc_nulls_first() for c in ORDER])
-        .withColumn("_part", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
-    first_rows = (
-        ranged.groupBy("_part")
-        .agg(F.min(F.struct(*ORDER)).alias("_first"))
-        .select("_part", "_first.PID", "_first.rx_code", "_first.dispensed_at")
-        .collect()
-    )
-    firsts = {r["_part"]: (r["PID"], r["rx_code"], r["dispensed_at"]) for r in first_rows}
-    out_schema = T.StructType(
-        [
-            *[ranged.schema[c] for c in [*ORDER, "days_supply"]],
-            T.StructField("next_dispensed_at", T.TimestampNTZType()),
-        ]
+    ).select(
+        "record_id",
+        "PID",
+        "rx_code",
+        "dispensed_at",
+        "days_supply",
+        F.upper(F.trim("rx_code")).alias("_drug"),
+        F.trunc("dispensed_at", "month").alias("_month"),
     )
-    ordered = ranged.sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in ORDER])
-    nexts = ordered.mapInPandas(_next_in_slice(firsts), out_schema)
+    month = ["PID", "_drug", "_month"]
+    in_month = Window.partitionBy(*month).orderBy("dispensed_at", "record_id")
+    months = rows.groupBy(*month).agg(F.min("dispensed_at").alias("_first"))
+    next_month = F.lead("_first").over(Window.partitionBy("PID", "_drug").orderBy("_month")).alias("_later")
+    nexts = rows.withColumn("_next", F.lead("dispensed_at").over(in_month)).join(months.select(*month, next_month), month)
     supply_end = F.date_add(F.col("dispensed_at").cast("date"), F.coalesce(F.col("days_supply"), F.lit(0)))
+    following = F.coalesce("_next", "_later")
     return nexts.select(
         "record_id",
         "PID",
@@ -115,8 +45,8 @@ def dispensing_gaps(medications: DataFrame, partitions: int | None = None) -> Da
         "dispensed_at",
         "days_supply",
         supply_end.alias("supply_end"),
-        "next_dispensed_at",
-        F.datediff(F.col("next_dispensed_at").cast("date"), supply_end).alias("gap_days"),
+        following.alias("next_dispensed_at"),
+        F.datediff(following.cast("date"), supply_end).alias("gap_days"),
     )
 
 
@@ -125,7 +55,7 @@ DISPENSING_GAPS_SQL = """
 WITH d AS (
   SELECT record_id, PID, rx_code, dispensed_at, days_supply,
          CAST(CAST(dispensed_at AS DATE) + coalesce(days_supply, 0) AS DATE) AS supply_end,
-         lead(dispensed_at) OVER (PARTITION BY PID, rx_code ORDER BY dispensed_at, record_id) AS next_dispensed_at
+         lead(dispensed_at) OVER (PARTITION BY PID, upper(trim(rx_code)) ORDER BY dispensed_at, record_id) AS next_dispensed_at
   FROM medications
   WHERE PID IS NOT NULL AND rx_code IS NOT NULL AND dispensed_at IS NOT NULL
     AND (quantity IS NULL OR quantity > 0)

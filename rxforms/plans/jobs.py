@@ -60,7 +60,7 @@ def build_treatment_summary(
 ) -> KeyedTable:
     """Write the treatment summary to ``target``/summary, keyed by participant and date.
 
-    The previous summary at that location is replaced as a whole. The first
+    The previous summary at that location stays readable until the new one is complete. The first
     line numbers behind it are written to ``target``/first_lines, so a
     streaming job can continue from this table.
     """
@@ -73,8 +73,8 @@ def build_treatment_summary(
     merged = lines.groupBy(BUCKET_COLUMN, spec.participant, spec.change_date, spec.drug).agg(
         *[F.min(n).alias(n) for n in tables.names]
     )
-    merged.write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(tables.first_lines.path)
+    tables.first_lines.replace_buckets(merged, whole=True)
     stored = tables.first_lines.read_all(spark)
     summary = drug_lists_from(stored, list(tables.names), spec, extra_keys=(BUCKET_COLUMN,))
-    summary.write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(tables.summary.path)
+    tables.summary.replace_buckets(summary, whole=True)
     return tables.summary

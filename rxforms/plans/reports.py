@@ -25,17 +25,15 @@ def drug_bucket_participants(events: DataFrame, spec: FormSpec = FormSpec()) ->
     )
 
 
-def approx_participants_per_drug(
-    events: DataFrame, spec: FormSpec = FormSpec(), relative_sd: float = 0.01
-) -> DataFrame:
-    """Per drug and bucket, a HyperLogLog++ estimate of the distinct participants.
+def approx_participants_per_drug(events: DataFrame, spec: FormSpec = FormSpec(), log_buckets: int = 14) -> DataFrame:
+    """Per drug and bucket, an estimate of the distinct participants from a HyperLogLog sketch.
 
     Sketches merge across tasks, so a drug on a large share of rows costs no
-    more than any other. ``relative_sd`` is the sketch's standard error.
+    more than any other. Small groups are kept exactly inside the sketch; with
+    2^14 buckets the standard error of large ones is below 1%.
     """
-    return events.groupBy(spec.drug, "bucket").agg(
-        F.approx_count_distinct(spec.participant, rsd=relative_sd).cast("double").alias("participants_est")
-    )
+    sketch = F.hll_sketch_agg(spec.participant, F.lit(log_buckets))
+    return events.groupBy(spec.drug, "bucket").agg(F.hll_sketch_estimate(sketch).cast("double").alias("participants_est"))
 
 
 def monthly_change_counts(summary: DataFrame, spec: FormSpec = FormSpec(), names=BUCKET_NAMES) -> DataFrame:
@@ -64,12 +62,10 @@ def stop_reasons_by_drug(
     distinct (form, participant) before they are joined, so copies and large
     forms collapse inside each task.
     """
-    if labels.stopped is None:
-        stops = detail.limit(0)
-    else:
-        stops = decode_detail(detail, status_book, reason_book, spec).where(
-            (F.col(spec.status) == F.lit(labels.stopped)) & F.col(spec.change_date).isNotNull()
-        )
+    # A status book without a label for stops has a null one here, which equals nothing.
+    stops = decode_detail(detail, status_book, reason_book, spec).where(
+        (F.col(spec.status) == F.lit(labels.stopped)) & F.col(spec.change_date).isNotNull()
+    )
     stops = stops.select(
         F.col(spec.detail_key).alias("_form"), spec.change_date, spec.drug, spec.reason
     ).distinct()
@@ -152,12 +148,13 @@ def treatment_episodes(events: DataFrame, spec: FormSpec = FormSpec()) -> DataFr
     the history with an episode of unknown start. ``end_kinds`` lists the end
     buckets seen on the end date.
 
-    Events are first reduced to one row per (participant, drug, date), so the
+    Events on the placeholder date, which stands for an unknown one, are left
+    out. The rest are reduced to one row per (participant, drug, date), so the
     window that orders them holds at most one row per change date.
     """
     keys = [spec.participant, spec.drug]
     days = (
-        events.where(F.col(spec.drug).isNotNull())
+        events.where(F.col(spec.drug).isNotNull() & (F.col(spec.change_date) != F.lit(spec.placeholder_date)))
         .groupBy(*keys, spec.change_date)
         .agg(
             F.max(F.col("bucket").isin(*START_BUCKETS)).alias("starts"),

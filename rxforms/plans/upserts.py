@@ -1,13 +1,16 @@
 """Tables updated in place by key, on plain Parquet files.
 
-A ``KeyedTable`` is a Parquet folder partitioned by ``_kb``, a bucket number
-computed from the key columns: by default a hash modulo a fixed number of
-buckets, or any expression of the keys (such as the month of a date key) when
-new rows cluster in a few of its values. An upsert reads only the buckets its
-new rows fall in, merges them with those rows, and replaces exactly those
-buckets (dynamic partition overwrite); other buckets are not touched. The
-merged rows are checkpointed to the session's checkpoint folder first, so the
-files being replaced are no longer part of the plan that writes them.
+A ``KeyedTable`` keeps its rows by ``_kb``, a bucket number computed from the key
+columns: by default a hash modulo a fixed number of buckets, or any expression
+of the keys (such as the month of a date key) when new rows cluster in a few of
+its values. An upsert reads only the buckets its new rows fall in, merges them
+with those rows, and replaces exactly those buckets.
+
+Nothing is overwritten. New buckets go to a version folder of their own below
+``data``, and one row in ``manifest``, written as a single file, then makes them
+current. A stop at any moment leaves the earlier rows or the new ones. Folders
+of versions that the manifest no longer needs can be deleted once no reader
+uses them. A table has one writer at a time.
 
 Every merge here is idempotent: applying the same rows again, or re-running a
 batch after a failure in the middle of its write, leaves the same content.
@@ -15,6 +18,7 @@ batch after a failure in the middle of its write, leaves the same content.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -31,6 +35,8 @@ from rxforms.sources.codebooks import Codebook
 from rxforms.spec import FormSpec
 
 BUCKET_COLUMN = "_kb"
+_VERSION = "_v"
+_MANIFEST = "step long, version string, buckets array<int>, whole boolean"
 
 
 def _condition(err: AnalysisException) -> str | None:
@@ -58,14 +64,26 @@ class KeyedTable:
     def with_bucket(self, df: DataFrame) -> DataFrame:
         return df.withColumn(BUCKET_COLUMN, self.bucket_of())
 
-    def read_all(self, spark: SparkSession) -> DataFrame:
-        """All stored rows; an empty frame before the first write. Other read errors propagate."""
+    def _published(self, spark: SparkSession) -> list:
+        """Manifest rows in order, one per replacement; other read errors than a missing manifest propagate."""
         try:
-            return spark.read.schema(self.stored_schema).parquet(self.path)
+            return sorted(spark.read.schema(_MANIFEST).parquet(f"{self.path}/manifest").collect())
         except AnalysisException as err:
             if _condition(err) != "PATH_NOT_FOUND":
                 raise
+            return []
+
+    def read_all(self, spark: SparkSession) -> DataFrame:
+        """All current rows; an empty frame before the first write."""
+        current: dict[int, str] = {}
+        for row in self._published(spark):
+            current = ({} if row["whole"] else current) | dict.fromkeys(row["buckets"], row["version"])
+        if not current:
             return spark.createDataFrame([], self.stored_schema)
+        schema = T.StructType([*self.stored_schema.fields, T.StructField(_VERSION, T.StringType())])
+        rows = spark.read.schema(schema).parquet(f"{self.path}/data")
+        live = F.concat_ws("/", _VERSION, BUCKET_COLUMN).isin([f"{v}/{b}" for b, v in current.items()])
+        return rows.where(live).select(*self.stored_schema.fieldNames())
 
     def read_buckets(self, spark: SparkSession, buckets: list[int]) -> DataFrame:
         """Rows of the given buckets only; the filter prunes partitions at listing time."""
@@ -74,15 +92,29 @@ class KeyedTable:
     def table(self, spark: SparkSession) -> DataFrame:
         return self.read_all(spark).select(*self.schema.fieldNames())
 
-    def replace_buckets(self, merged: DataFrame) -> None:
-        """Replace every bucket present in ``merged`` with its rows."""
-        (
-            merged.select(*self.stored_schema.fieldNames())
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET_COLUMN)
-            .parquet(self.path)
-        )
+    def replace_buckets(self, merged: DataFrame, whole: bool = False) -> None:
+        """Replace every bucket present in ``merged``, or the ``whole`` table, with its rows.
+
+        Rebalancing gives a bucket few files of a good size, however many
+        shuffle partitions there are, and splits a large bucket.
+        """
+        spark, version = merged.sparkSession, uuid.uuid4().hex
+        folder = f"{self.path}/data/{_VERSION}={version}"
+        rows = merged.select(*self.stored_schema.fieldNames()).hint("rebalance", BUCKET_COLUMN)
+        rows.write.partitionBy(BUCKET_COLUMN).parquet(folder)
+        buckets = touched_buckets(spark.read.schema(self.stored_schema).parquet(folder))
+        self._publish(spark, version, buckets, whole)
+
+    def _publish(self, spark: SparkSession, version: str, buckets: list[int], whole: bool) -> None:
+        step = len(self._published(spark))
+        row = spark.createDataFrame([(step, version, buckets, whole)], _MANIFEST)
+        row.coalesce(1).write.mode("append").parquet(f"{self.path}/manifest")
+
+
+def read_keyed(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of the keyed table at ``path``, with the schema of its files."""
+    fields = spark.read.parquet(f"{path}/data").schema.fields
+    return KeyedTable(path, (), T.StructType([f for f in fields if f.name not in (BUCKET_COLUMN, _VERSION)])).table(spark)
 
 
 def touched_buckets(rows: DataFrame) -> list[int]:

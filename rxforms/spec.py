@@ -6,6 +6,7 @@ column names, or whose code books use other codes, only changes this object.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 
@@ -26,6 +27,8 @@ class FormSpec:
     reason_code: str = "rx_modification_reason"
     change_date: str = "rx_modification_date"
     entered_at: str = "entered_at"
+    # entered when the date of a change is not known
+    placeholder_date: dt.date = dt.date(1900, 1, 1)
     # decoded columns added by the two code-book lookups
     status: str = "status"
     status_code_as: str = "code_x"

@@ -56,6 +56,16 @@ def _file_stream(
     return reader.parquet(folder)
 
 
+def _read_if_there(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The stored rows, or none if nothing was ever written; any other read error propagates."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def _start(writer, available_now: bool) -> StreamingQuery:
     return writer.trigger(availableNow=True).start() if available_now else writer.start()
 
@@ -113,14 +123,8 @@ def _with_waiting_details(
             T.StructField("batch_id", T.IntegerType()),
         ]
     )
-    try:
-        earlier = spark.read.schema(waiting_schema).parquet(f"{root}/waiting").where(F.col("batch_id") < batch_id)
-    except AnalysisException:
-        earlier = spark.createDataFrame([], waiting_schema)
-    try:
-        done = spark.read.schema(marker_schema).parquet(f"{root}/matched").where(F.col("batch_id") < batch_id)
-    except AnalysisException:
-        done = spark.createDataFrame([], marker_schema)
+    earlier = _read_if_there(spark, f"{root}/waiting", waiting_schema).where(F.col("batch_id") < batch_id)
+    done = _read_if_there(spark, f"{root}/matched", marker_schema).where(F.col("batch_id") < batch_id)
     candidates = (
         earlier.withColumn("_hash", _row_hash())
         .withColumnRenamed("batch_id", "_from")
@@ -257,7 +261,7 @@ def split_waiting_rows(
 
 def _replace_waiting(waiting: KeyedTable, still: DataFrame) -> None:
     # Copies of a row add nothing to the summary, so re-runs cannot grow the waiting set.
-    waiting.with_bucket(still.distinct()).write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(waiting.path)
+    waiting.replace_buckets(waiting.with_bucket(still.distinct()), whole=True)
 
 
 def update_summary(

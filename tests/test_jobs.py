@@ -5,6 +5,7 @@ from collections import Counter
 
 from rxforms.plans import catalog
 from rxforms.plans.jobs import build_decoded_form, build_treatment_summary
+from rxforms.plans.upserts import read_keyed
 from tests.conftest import data_root
 
 
@@ -36,7 +37,7 @@ def test_command_line(spark, scratch, capsys):
     out = capsys.readouterr().out
     assert out.startswith("treatment_summary: ")
     path = out.split(": ", 1)[1].strip()
-    assert spark.read.parquet(path).count() == catalog.treatment_summary(spark, small).count()
+    assert read_keyed(spark, path).count() == catalog.treatment_summary(spark, small).count()
 
 
 def test_decoded_form_job_never_replaces_output(spark, scratch):

@@ -44,11 +44,10 @@ def test_events_report_prunes_columns(spark, location):
     assert "rx_dose" not in plan and "entered_at" not in plan
 
 
-def test_dispensing_gaps_use_range_slices_not_windows(spark, location):
+def test_dispensing_gaps_window_months_not_histories(spark, location):
     from rxforms.plans.dispensing import dispensing_gaps
     from rxforms.sources.tables import FileSource, read_table
 
-    df = dispensing_gaps(read_table(spark, FileSource(location), "medications"))
-    plan = physical(df)
-    assert "Window" not in plan
-    assert "MapInPandas" in plan or "PythonMapInArrow" in plan or "MapInArrow" in plan
+    plan = physical(dispensing_gaps(read_table(spark, FileSource(location), "medications")))
+    assert "Python" not in plan and "Pandas" not in plan
+    assert "_month" in plan.split("Window [lead(dispensed_at")[1].split("\n")[0]

@@ -91,11 +91,14 @@ def test_episodes_small_history(spark):
         ("P1", d(2020, 4, 1), "rx_discontinued", 1, "A"),
         ("P1", d(2020, 5, 1), "rx_discontinued", 1, "A"),
         ("P2", d(2020, 1, 1), "rx_discontinued", 1, "B"),
+        ("P3", d(2020, 6, 1), "rx_on", 1, "C"),
         ("P2", d(2020, 2, 1), "rx_on", 1, "B"),
         ("P2", d(2020, 2, 1), "rx_on", 2, None),
     ]
+    # An unknown date is no start of treatment.
+    unknown = [("P3", d(1900, 1, 1), "rx_on", 1, "C")]
     events = spark.createDataFrame(
-        rows, "PID string, rx_modification_date date, bucket string, position int, rx_code string"
+        rows + unknown, "PID string, rx_modification_date date, bucket string, position int, rx_code string"
     )
     got = {tuple(r[:5]) + (tuple(r[5]) if r[5] is not None else None,) for r in reports.treatment_episodes(events).collect()}
     assert got == direct_episodes(rows)
@@ -103,12 +106,13 @@ def test_episodes_small_history(spark):
     assert ("P1", "A", 2, d(2020, 3, 1), d(2020, 4, 1), ("rx_discontinued", "rx_off")) in got
     assert ("P2", "B", 1, None, d(2020, 1, 1), ("rx_discontinued",)) in got
     assert ("P2", "B", 2, d(2020, 2, 1), None, None) in got
+    assert ("P3", "C", 1, d(2020, 6, 1), None, None) in got
 
 
 def test_episodes_on_extract(spark):
     location = os.path.join(data_root(), "sf0.001")
     events_df = catalog.treatment_change_events(spark, location)
-    events = [tuple(r) for r in events_df.collect()]
+    events = [tuple(r) for r in events_df.collect() if r["rx_modification_date"] != dt.date(1900, 1, 1)]
     got = {
         tuple(r[:5]) + (tuple(r[5]) if r[5] is not None else None,)
         for r in reports.treatment_episodes(events_df).collect()

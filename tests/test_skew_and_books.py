@@ -30,9 +30,10 @@ def test_salted_equals_plain(spark, sides, how):
     assert Counter(map(tuple, salted.collect())) == Counter(map(tuple, plain.collect()))
 
 
-def test_hot_key_list_is_capped(spark, sides):
-    big, _ = sides
-    assert len(hot_keys(big, "k", SkewPolicy(rows_per_task=0, max_hot_keys=2))) == 2
+def test_every_hot_key_is_split_as_far_as_needed(spark):
+    big = spark.range(60_000).selectExpr("id % 12000 as k").union(spark.range(50_000).selectExpr("0L as k"))
+    hot = hot_keys(big, "k", SkewPolicy(rows_per_task=4))
+    assert len(hot) == 12_000 and hot[0] == (0, 12_502)
 
 
 def test_salted_plan_spreads_hot_key(spark, sides):

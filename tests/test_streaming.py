@@ -1,5 +1,6 @@
 """Incremental jobs: a stop and restart loses and repeats nothing; replays change nothing."""
 
+import datetime as dt
 import os
 import uuid
 from collections import Counter
@@ -236,3 +237,23 @@ def test_waiting_details_replay_writes_each_row_once(spark, location, work):
     assert rows(late.unionByName(orphans)) == rows(waiting)
     # batch 2 returns none of them again
     assert _with_waiting_details(spark, f"{work}/w", empty, 2, study.header, SPEC).count() == 0
+
+
+def test_a_stop_before_publishing_keeps_the_earlier_rows(spark, work, monkeypatch):
+    table = KeyedTable(f"{work}/kept", ("Q001X0",), schemas.FORM_HEADER, 4)
+    when = dt.datetime(2020, 1, 1)
+    row = lambda key, later: (key, "P1", 1000, 1, when, when, when + dt.timedelta(days=later), "clerk", None)
+    upsert_latest(spark, table, spark.createDataFrame([row(1, 0), row(2, 0)], schemas.FORM_HEADER))
+    before = sorted(table.table(spark).collect())
+    newer = spark.createDataFrame([row(1, 1), row(3, 1)], schemas.FORM_HEADER)
+
+    def stopped(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(KeyedTable, "_publish", stopped)
+        with pytest.raises(RuntimeError):
+            upsert_latest(spark, table, newer)
+    assert sorted(table.table(spark).collect()) == before
+    upsert_latest(spark, table, newer)
+    assert {r["Q001X0"]: r["modified"].day for r in table.table(spark).collect()} == {1: 2, 2: 1, 3: 2}

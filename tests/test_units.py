@@ -46,10 +46,9 @@ def test_align_keeps_every_key_once(spark):
     assert got == {("P", 1): (["x"], ["z"]), ("Q", 1): (["y"], None), ("R", 2): (None, None)}
 
 
-def test_restrict_to_keys_filters_only_small_key_sets(spark):
+def test_restrict_to_keys(spark):
     from rxforms.operators.joins import restrict_to_keys
 
     df = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], "k long, v string")
     keys = spark.createDataFrame([(2,), (2,), (None,)], "key long")
     assert [r["v"] for r in restrict_to_keys(df, "k", keys, "key").collect()] == ["b"]
-    assert restrict_to_keys(df, "k", keys, "key", max_keys=0).count() == 3
