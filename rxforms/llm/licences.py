@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Spellings that licence texts use for the same word; the second form is the canonical one.
+#: Spellings that licence texts use for the same words, without punctuation; the second form is the canonical one.
 EQUIVALENT_WORDS = (
     ("licence", "license"),
     ("licenced", "licensed"),
@@ -22,13 +22,12 @@ EQUIVALENT_WORDS = (
     ("analogue", "analog"),
     ("authorisation", "authorization"),
     ("favour", "favor"),
-    ("merchantability", "merchantability"),
-    ("non-infringement", "noninfringement"),
+    ("non infringement", "noninfringement"),
     ("organisation", "organization"),
     ("recognised", "recognized"),
     ("whilst", "while"),
     ("wilful", "willful"),
-    ("sub-license", "sublicense"),
+    ("sub license", "sublicense"),
     ("copyright holder", "copyright owner"),
     ("copyright holders", "copyright owners"),
 )
@@ -84,9 +83,10 @@ KNOWN_TEXTS = (
 def canonical_text(text: Column) -> Column:
     """The text without case, punctuation, copyright lines and differences of spelling."""
     text = F.regexp_replace(F.lower(text), r"(?m)^\W*(?:copyright|\(c\)|©)\s*(?:\(c\)|©|\d).*$", " ")
+    text = F.regexp_replace(text, r"[^\p{L}\p{N}]+", " ")
     for old, new in EQUIVALENT_WORDS:
         text = F.replace(text, F.lit(old), F.lit(new))
-    return F.btrim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
+    return F.btrim(text)
 
 
 def _digest(text: Column) -> Column:

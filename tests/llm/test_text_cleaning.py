@@ -58,7 +58,7 @@ def test_cleaned_text_loses_only_bad_lines(spark):
 
 def test_licence_variants_share_a_digest(spark):
     mit = licences.KNOWN_TEXTS[0][1]
-    varied = "Copyright (c) 2021 A Person\n" + mit.upper().replace("SUBLICENSE", "sub-license").replace(", ", " ,\n ")
+    varied = "Copyright (c) 2021 A Person\n" + mit.upper().replace("SUBLICENSE", "sub-license").replace(", ", " ,\n ").replace("COPYRIGHT HOLDERS", "Copyright\nowners")
     rows = [(1, varied), (2, "intro\nReleased under the MIT licence!"), (3, None), (4, ""), (5, "MIT"), (5, "All rights reserved."), (None, "x")]
     out = licences.scan_licences(spark.createDataFrame(rows, "doc_id int, text string"), licences.known_licences(spark))
     got = sorted((r["doc_id"] or 0, r["text_licence"], tuple(r["line_licences"])) for r in out.collect())
