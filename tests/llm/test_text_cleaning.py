@@ -23,6 +23,7 @@ TEXTS = [
     "buy now!! " * 40,
     "é ü\x0bß x #*$%&|<>",
     "word " * 5000,
+    "home | news | sport | about | contact | help | login\n" + PROSE,
 ]
 
 
@@ -46,7 +47,9 @@ def test_measures_equal_plain_python(spark):
         got = tuple(row[n] for n in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"))
         assert got == plain_measures(row["text"]), row["text"]
     kept = {r["doc_id"]: r["kept"] for r in out}
-    assert kept[4] and kept[6] is False and not any(kept[i] for i in (0, 1, 2, 7, 9))
+    assert not any(kept[i] for i in (0, 1, 2, 7, 9))
+    # Menus take a quarter of text 6 and 31 % of text 12; the limit is 30 %.
+    assert kept[4] and kept[6] and not kept[12]
 
 
 def test_cleaned_text_loses_only_bad_lines(spark):
@@ -109,6 +112,10 @@ def test_pattern_cases(text):
     assert personal_data.pattern_spans(text) == plain_spans(text)
 
 
+def test_address_part_of_many_zeros():
+    assert personal_data.pattern_spans("0" * 5000 + "7.1.1.1") == [(0, 5007, "ip")]
+
+
 def test_random_field_adds_to_patterns_and_leaves_clean_text(spark):
     # Invented data: none of these numbers, addresses or tokens is real.
     rows = [
