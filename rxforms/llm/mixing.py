@@ -10,11 +10,14 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxforms.llm.lineage import settled
 
+CELLS_PER_TASK = 1_000_000
+ROUNDS_PER_STEP = 4
+
 
 def tempered_shares(cells: DataFrame, trait: str, power: float) -> DataFrame:
     """Target shares ``(value, share)`` in proportion to each value's tokens to a power; under 1, rare values gain."""
@@ -32,18 +35,26 @@ def raked_weights(cells: DataFrame, targets: Mapping[str, DataFrame], rounds: in
     """``cells`` with the ``weight`` by which to multiply their tokens.
 
     Each round scales every trait's values to their target shares in turn. A
-    value without a target gets weight 0. Lineage is cut after each round.
+    value without a target gets weight 0. Cells are few beside documents: a
+    task takes up to ``CELLS_PER_TASK``, and one task needs no shuffle between
+    steps. Lineage is cut every few rounds.
     """
-    weighted = settled(cells.where(F.col("tokens") > 0).withColumn("weight", F.lit(1.0)))
-    for _ in range(rounds):
-        for trait, shares in targets.items():
-            mass = weighted.groupBy(F.col(trait).alias("value")).agg(F.sum(F.col("tokens") * F.col("weight")).alias("mass"))
-            factor = mass.alias("m").join(shares.alias("s"), F.expr("m.value <=> s.value"), "left")
-            factor = factor.select(F.col("m.value"), F.coalesce(F.col("share") / F.nullif("mass", F.lit(0.0)), F.lit(0.0)).alias("factor"))
-            weighted = weighted.join(factor, F.col(trait).eqNullSafe(F.col("value")))
-            weighted = weighted.withColumn("weight", F.col("weight") * F.col("factor")).drop("value", "factor")
+    weighted = cells.where(F.col("tokens") > 0).withColumn("weight", F.lit(1.0))
+    shares = {trait: f"_share_{i}" for i, trait in enumerate(targets)}
+    for trait, share in shares.items():
+        target = targets[trait].select(F.col("value").alias("_value"), F.col("share").alias(share))
+        weighted = weighted.join(target, F.col(trait).eqNullSafe(F.col("_value")), "left").drop("_value")
+    weighted = settled(weighted)
+    tasks = weighted.count() // CELLS_PER_TASK + 1
+    for done in range(0, rounds, ROUNDS_PER_STEP):
+        weighted = weighted.coalesce(tasks)
+        for _ in range(done, min(rounds, done + ROUNDS_PER_STEP)):
+            for trait, share in shares.items():
+                mass = F.sum(F.col("tokens") * F.col("weight")).over(Window.partitionBy(trait))
+                scaled = F.col("weight") * F.col(share) / F.nullif(mass, F.lit(0.0))
+                weighted = weighted.withColumn("weight", F.coalesce(scaled, F.lit(0.0)))
         weighted = settled(weighted)
-    return weighted
+    return weighted.drop(*shares.values())
 
 
 def draw_mix(docs: DataFrame, traits: Mapping[str, Column], weighted: DataFrame, key: str = "doc_id", seed: int = 0) -> DataFrame:
@@ -96,6 +107,6 @@ def mix_documents(docs: DataFrame, powers: Mapping[str, float], text: str = "tex
     traits = {n: columns[n] for n in powers}
     words = F.regexp_count(F.col(text), F.lit(r"[^\x20\x09-\x0D]+")).cast("double")
     cells = settled(token_cells(docs, traits, words))
-    targets = {n: settled(tempered_shares(cells, n, p)) for n, p in powers.items()}
+    targets = {n: tempered_shares(cells, n, p) for n, p in powers.items()}
     drawn = draw_mix(docs, traits, raked_weights(cells, targets), key)
     return drawn.where(F.btrim(F.col(text), F.lit(" \t\n\x0b\f\r")) != "")
