@@ -132,7 +132,9 @@ def pack_conversations(conversations: DataFrame, pack_chars: int = PACK_CHARS) -
     chars = F.aggregate("turns", F.lit(0).cast("long"), lambda a, t: a + F.length(t["text"]) + F.length(t["role"]))
     sized = distinct.select("content", "turns", F.xxhash64(F.get("turns", F.lit(0))).alias("first"), chars.alias("chars"))
     packs = sized.groupBy("first").agg((F.sum("chars") / pack_chars + 1).cast("long").alias("packs"))
-    dealt = sized.join(packs, "first").withColumn("pack", F.pmod(F.xxhash64("content"), F.col("packs")))
+    # One column names a pack, so that a common first turn is dealt by pack and not by turn.
+    pack = F.xxhash64("first", F.pmod(F.xxhash64("content"), F.col("packs")))
+    dealt = sized.join(packs, "first").select(pack.alias("pack"), "content", "turns")
 
     def write(table: pa.Table) -> pa.Table:
         names, turns = table.column("content").to_pylist(), table.column("turns").to_pylist()
@@ -143,7 +145,7 @@ def pack_conversations(conversations: DataFrame, pack_chars: int = PACK_CHARS) -
         )
         return pa.table([pa.array([text]), pa.array([nodes], pa.list_(node))], ["text", "nodes"])
 
-    return dealt.select("first", "pack", "content", "turns").groupBy("first", "pack").applyInArrow(write, f"text string, nodes array<{_NODE}>")
+    return dealt.groupBy("pack").applyInArrow(write, f"text string, nodes array<{_NODE}>")
 
 
 def unpack_conversations(packs: DataFrame) -> DataFrame:
