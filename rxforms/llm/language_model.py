@@ -1,36 +1,36 @@
 """Score texts with an n-gram model run as a weighted automaton.
 
-States are the frequent n-grams of the training texts. An arc reads a word and
-adds its log probability; where a state has no arc for a word, its failure arc
-adds the backoff weight and leads to the n-gram without its first word. One
-pass from left to right scores a text.
-
-The word table grows with the corpus, so no task holds it. Documents are dealt
-into batches of bounded size, and every batch gets the counts of just its own
-words. The states are n-grams with at least a fixed share of all tokens, whose
-number has a bound whatever the corpus.
+States are the n-grams that occur at least ``LEAST_COUNT`` times in the
+training texts. An arc reads a word and gives its probability after the state;
+where a state has no arc for a word, its failure arc gives what the arcs leave
+over and leads to the n-gram without its first word.
+
+The model grows with the corpus, so no task holds it. Documents are dealt into
+batches of bounded size. Every batch sends its n-grams to buckets, which add up
+their counts, and gets back the states and arcs that its own texts can reach.
+N-grams travel as arrays, one row for each batch and bucket.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxforms.llm.arrays import LOWER, SEPARATOR, Texts, run_hashes, slices
-from rxforms.llm.lineage import settled
+from rxforms.llm.arrays import LOWER, SEPARATOR, Texts, mix, run_hashes, slices
 
 #: Stands for the end of a text, which is a token like any word.
 END = np.uint64(0xE17A1465DD5F1E2D)
 #: Taken from the count of every n-gram and given to the words that its history has no arc for.
 DISCOUNT = 0.75
-#: Least share of all tokens for a word or n-gram to be a state, and for an n-gram to be an arc.
-STATE_SHARE, ARC_SHARE = 1e-4, 1e-5
+#: How often an n-gram of two or more words must occur to count; single words always do.
+LEAST_COUNT = 2
 BATCH_BYTES = 16 << 20
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -54,136 +54,150 @@ def _place(table: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.where(table[at] == values, at, -1)
 
 
-@dataclass
+def _ids(history: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Hash of each n-gram from that of its history and its last word; word 0 marks a single word, named by itself."""
+    return np.where(word == 0, history, mix(history * _FACTOR + word))
+
+
+def _longer(stream: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each length from 2 to ``order``: whether such an n-gram ends at each token, its history, last word and hash.
+
+    A text starts after the end of another one. The last word is cut to 32
+    bits, which tell the followers of one history apart.
+    """
+    word = stream.astype(np.uint32) | np.uint32(1)
+    inner = np.concatenate([[False], stream[:-1] != END])
+    whole, ids = np.ones(len(stream), bool), stream
+    for length in range(2, order + 1):
+        if length > 2:
+            whole = inner & np.concatenate([[False], whole[:-1]])
+        history = np.concatenate([[END], ids[:-1]])
+        ids = _ids(history, word)
+        yield whole, history, word, ids
+
+
+@dataclass(frozen=True)
 class Automaton:
-    """States, arcs and failure arcs above the single words.
+    """States by ascending hash, with their counts and how much of these their arcs take.
 
-    State 0 is the empty history; states 1 to n are the frequent ``words``, in
-    order of their hashes, and later ones are longer n-grams. An arc's key is
-    ``state * (n + 1) + word``, where a word is named by its own state.
+    ``size`` is the number of tokens and distinct words, plus one for a word never seen.
     """
 
-    words: np.ndarray
-    counts: dict[int, int]
-    single: np.ndarray
-    failure: dict[int, int] = field(default_factory=dict)
-    backoff: dict[int, float] = field(default_factory=dict)
-    longer: dict[int, int] = field(default_factory=dict)
-    arcs: dict[int, float] = field(default_factory=dict)
-
-    @property
-    def width(self) -> int:
-        return len(self.words) + 1
-
-    def start(self) -> int:
-        """The state before a text: the end of another one."""
-        return int(_place(self.words, np.array([END]))[0]) + 1
-
-    def after(self, state: int, word: int) -> int:
-        """The longest state that ends the history once a frequent word is read."""
-        while state:
-            if longer := self.longer.get(state * self.width + word):
-                return longer
-            state = self.failure[state]
-        return word
-
-    def log_probability(self, state: int, word: int, alone: float) -> float:
-        """Log10 probability of a word after a state; ``alone`` is that of the word without history."""
-        total = 0.0
-        while state:
-            arc = self.arcs.get(state * self.width + word) if word else None
-            if arc is not None:
-                return total + arc
-            total += self.backoff[state]
-            state = self.failure[state]
-        return total + alone
-
-    def score(self, words: list[int], alone: list[float]) -> float:
-        """Log10 probability of a text, in one pass over its words; word 0 is any that is not frequent."""
-        state, total = self.start(), 0.0
-        for word, own in zip(words, alone, strict=True):
-            total += self.log_probability(state, word, own) if state else own
-            state = self.after(state, word) if word else 0
-        return total
-
-    def learn(self, grams: dict[int, int], states: set[int]) -> None:
-        """Add arcs for counted n-grams of one length, and states for those in ``states``.
-
-        A history's counts less the discount, with what is left given to its
-        failure arc, add up to 1 over all words.
-        """
-        by_state: dict[int, list[tuple[int, int]]] = {}
-        for key, n in grams.items():
-            by_state.setdefault(key // self.width, []).append((key % self.width, n))
-        shares = {}
-        for state, words in by_state.items():
-            left = 1 - sum(n - DISCOUNT for _, n in words) / self.counts[state]
-            self.backoff[state] = float(np.log10(left))
-            for word, n in words:
-                lower = self.log_probability(self.failure[state], word, self.single[word])
-                shares[state * self.width + word] = np.log10((n - DISCOUNT) / self.counts[state] + left * 10**lower)
-        self.arcs |= {key: float(share) for key, share in shares.items()}
-        for key in sorted(states):
-            new = max(self.failure) + 1
-            self.failure[new] = self.after(self.failure[key // self.width], key % self.width)
-            self.longer[key], self.counts[new], self.backoff[new] = new, grams[key], 0.0
-
-
-def _counted(docs: DataFrame, name: str, keys) -> DataFrame:
-    """``(name, n)``: how often each key that ``keys`` makes of the tokens of some texts occurs in all."""
+    states: np.ndarray
+    counts: np.ndarray
+    taken: np.ndarray
+    size: int
+    order: int = 3
+
+    def probabilities(self, stream: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How often each token occurs in the training texts, and its log10 probability after those before it."""
+        counts, taken = np.append(self.counts, 0), np.append(self.taken, 0.0)
+        at = _place(self.states, stream)
+        single = counts[at]
+        chance = (single + 1) / self.size
+        start = _place(self.states, np.array([END]))
+        for whole, _, _, ids in _longer(stream, self.order):
+            state = np.where(whole, np.concatenate([start, at[:-1]]), -1)
+            at = np.where(whole, _place(self.states, ids), -1)
+            total = np.maximum(counts[state], 1)
+            arc = np.maximum(counts[at] - DISCOUNT, 0) / total
+            chance = arc + (1 - taken[state] / total) * chance
+            start = np.array([-1])
+        return single, np.log10(chance)
+
+
+def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
+def _packed(places: np.ndarray, n: int, columns: list[np.ndarray]) -> tuple[np.ndarray, list[pa.Array]]:
+    """The columns cut by place (0 to ``n`` - 1), as one binary value for each place that has any."""
+    by_place = np.argsort(places, kind="stable")
+    cuts = np.searchsorted(places[by_place], np.arange(n + 1))
+    used = np.flatnonzero(np.diff(cuts))
+    sorted_ = [c[by_place] for c in columns]
+    return used, [pa.array([c[cuts[i] : cuts[i + 1]].tobytes() for i in used], pa.binary()) for c in sorted_]
+
+
+def reachable_states(dealt: DataFrame, batches: int, order: int = 3) -> DataFrame:
+    """``(batch, states, counts, taken)``: what each batch of texts needs of the model, as arrays in binary columns.
+
+    ``dealt`` holds ``(batch, text, learn)``; the model learns from the rows
+    where ``learn`` is true. A batch may have several rows.
+    """
+
+    def asked(texts: pa.Table) -> pa.Table:
+        texts = texts.combine_chunks()
+        stream, offsets = _tokens(texts.column("text").combine_chunks())
+        learn = np.repeat(texts.column("learn").to_numpy(), np.diff(offsets)).astype(bool)
+        none = np.zeros(len(stream), np.uint32)
+        parts = []
+        for whole, history, word, ids in [(~none.astype(bool), stream, none, stream), *_longer(stream, order)]:
+            found, first, which = np.unique(ids[whole], return_index=True, return_inverse=True)
+            n = np.bincount(which[learn[whole]], minlength=len(found)).astype(np.uint32)
+            parts.append((found, history[whole][first], word[whole][first], n))
+        found, *columns = [np.concatenate(c) for c in zip(*parts, strict=True)]
+        used, packed = _packed((found % np.uint64(batches)).astype(np.int64), batches, columns)
+        batch = pa.array(np.full(len(used), texts.column("batch")[0].as_py()))
+        return pa.table([pa.array(used), batch, *packed], ["bucket", "batch", "history", "word", "n"])
+
+    def counted(asked: pa.Table) -> pa.Table:
+        history, word, n = (_joined(asked.column(c), k) for c, k in (("history", np.uint64), ("word", np.uint32), ("n", np.uint32)))
+        found, first, which = np.unique(_ids(history, word), return_index=True, return_inverse=True)
+        total = np.bincount(which, n, len(found)).astype(np.int64)
+        single = word[first] == 0
+        kept = total >= np.where(single, 1, LEAST_COUNT)
+        owner = np.repeat(np.arange(asked.num_rows), [len(x) // 4 for x in asked.column("n").to_pylist()])
+        told = kept[which]
+        rows, answers = _packed(owner[told], asked.num_rows, [found[which[told]], total[which[told]]])
+        # An arc's count goes to the bucket of the state that it leaves.
+        arcs = kept & ~single
+        states, of = np.unique(history[first[arcs]], return_inverse=True)
+        taken = np.bincount(of, total[arcs] - DISCOUNT, len(states))
+        buckets, sums = _packed((states % np.uint64(batches)).astype(np.int64), batches, [states, taken])
+        here = np.full(len(rows), asked.column("bucket")[0].as_py())
+        return pa.table(
+            [
+                pa.array(np.concatenate([here, buckets])),
+                pa.array([*asked.column("batch").to_numpy()[rows].tolist(), *[None] * len(buckets)], pa.int64()),
+                pa.concat_arrays([answers[0], sums[0]]),
+                pa.concat_arrays([answers[1], sums[1]]),
+            ],
+            ["bucket", "batch", "states", "value"],
+        )
+
+    def completed(answers: pa.Table) -> pa.Table:
+        sums, told = answers.filter(answers.column("batch").is_null()), answers.filter(answers.column("batch").is_valid())
+        states, of = np.unique(_joined(sums.column("states"), np.uint64), return_inverse=True)
+        taken = np.append(np.bincount(of, _joined(sums.column("value"), np.float64), len(states)), 0.0)
+        own = [taken[_place(states, np.frombuffer(s, np.uint64))].tobytes() for s in told.column("states").to_pylist()]
+        return pa.table([told.column("batch"), told.column("states"), told.column("value"), pa.array(own, pa.binary())], ["batch", "states", "counts", "taken"])
+
+    grams = dealt.groupBy("batch").applyInArrow(asked, "bucket long, batch long, history binary, word binary, n binary")
+    answers = grams.groupBy("bucket").applyInArrow(counted, "bucket long, batch long, states binary, value binary")
+    return answers.groupBy("bucket").applyInArrow(completed, "batch long, states binary, counts binary, taken binary")
+
+
+def automaton(reachable: pa.Table, size: int, order: int = 3) -> Automaton:
+    """The automaton of one batch, from its rows of :func:`reachable_states`."""
+    kinds = {"states": np.uint64, "counts": np.int64, "taken": np.float64}
+    states, counts, taken = (_joined(reachable.column(c), k) for c, k in kinds.items())
+    by_hash = np.argsort(states)
+    return Automaton(states[by_hash], counts[by_hash], taken[by_hash], size, order)
+
+
+def _training_size(learn: DataFrame) -> tuple[int, int]:
+    """Number of tokens and of distinct ones."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", BATCH_BYTES):
-                values, counts = np.unique(keys(_tokens(part.column("text"))[0]), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts)], [name, "n"])
-
-    return docs.select("text").mapInArrow(run, f"{name} long, n long").groupBy(name).agg(F.sum("n").alias("n"))
-
+                values, counts = np.unique(_tokens(part.column("text"))[0], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts)], ["word", "n"])
 
-def _histories(model: Automaton, tokens: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The state of exactly ``length`` words before each token, or 0, and the token's own state, or 0."""
-    words = _place(model.words, tokens) + 1
-    state = np.concatenate([[model.start()], words[:-1]])
-    if length > 1:
-        keys = np.array(sorted(model.longer), np.int64)
-        before = np.concatenate([[0], state[:-1]])
-        ended = np.concatenate([[True], tokens[:-1] == END])
-        at = _place(keys, before * model.width + state)
-        states = np.array([model.longer[int(k)] for k in keys] + [0], np.int64)
-        state = np.where(ended, 0, states[at])
-    return state, words
-
-
-def train_automaton(docs: DataFrame, words: DataFrame, tokens: int, distinct: int, order: int = 3) -> Automaton:
-    """The automaton of the n-grams up to ``order`` (2 or 3) words in the texts of ``docs``.
-
-    ``words`` holds the count of every word. At most ``1 / STATE_SHARE`` words
-    and ``1 / ARC_SHARE`` n-grams of a length can have their share of all
-    tokens, which bounds what reaches the driver and the tasks.
-    """
-    rows = words.where(F.col("n") >= STATE_SHARE * tokens).toArrow() if tokens else None
-    hashes = rows.column("word").to_numpy().view(np.uint64) if tokens else np.zeros(0, np.uint64)
-    counts = rows.column("n").to_numpy() if tokens else np.zeros(0, np.int64)
-    by_hash = np.argsort(hashes)
-    hashes, counts = hashes[by_hash], counts[by_hash]
-    single = np.concatenate([[0.0], np.log10((counts + 1) / (tokens + distinct + 1))])
-    model = Automaton(hashes, dict(enumerate(counts.tolist(), 1)), single)
-    for state in range(len(hashes) + 1):
-        model.failure[state], model.backoff[state] = 0, 0.0
-    for length in range(1, order if len(hashes) else 1):
-
-        def keys(stream: np.ndarray, model: Automaton = model, length: int = length) -> np.ndarray:
-            state, word = _histories(model, stream, length)
-            both = (state > 0) & (word > 0)
-            return state[both] * model.width + word[both]
-
-        found = _counted(docs, "gram", keys).where(F.col("n") >= max(2, ARC_SHARE * tokens)).collect()
-        grams = {r["gram"]: r["n"] for r in found}
-        end = model.start()
-        frequent = {k for k, n in grams.items() if n >= STATE_SHARE * tokens and k % model.width != end}
-        model.learn(grams, frequent if length < order - 1 else set())
-    return model
+    words = learn.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    size = words.agg(F.sum("n").alias("tokens"), F.count("*").alias("distinct")).first()
+    return size["tokens"] or 0, size["distinct"]
 
 
 def score_language(docs: DataFrame, training, key: str = "doc_id", text: str = "text", order: int = 3) -> DataFrame:
@@ -191,53 +205,33 @@ def score_language(docs: DataFrame, training, key: str = "doc_id", text: str = "
 
     Returns ``(key, n_tokens, n_known, train_tokens, base_score, score)``, one
     row per row of ``docs``. ``base_score`` is the log10 probability under
-    single words with add-one smoothing, ``score`` that of the automaton. A null
-    or empty text is its end alone. Without training rows every token is equally
-    likely.
+    single words with add-one smoothing, ``score`` that of the automaton of
+    n-grams up to ``order`` words. A null or empty text is its end alone.
+    Without training rows every token is equally likely.
     """
-    full = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"), training.alias("learn"))
-    learn = full.where("learn")
-    words = settled(_counted(learn, "word", lambda tokens: tokens))
-    size = words.agg(F.sum("n").alias("tokens"), F.count("*").alias("distinct")).first()
-    tokens, distinct = size["tokens"] or 0, size["distinct"]
-    model = train_automaton(learn, words, tokens, distinct, order)
-
+    learn = F.coalesce(training, F.lit(False)).alias("learn")
+    full = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"), learn)
+    tokens, distinct = _training_size(full.where("learn"))
+    size = tokens + distinct + 1
     total = full.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     batches = total // BATCH_BYTES + 1
-    dealt = full.select("id", "text", F.pmod(F.xxhash64("id"), F.lit(batches)).alias("batch")).repartition(batches, "batch")
-
-    def needed(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts:
-            batch = part.column("batch").to_numpy()
-            for b in np.unique(batch):
-                own = part.filter(pa.array(batch == b))
-                for piece in slices(own, "text", BATCH_BYTES):
-                    values = np.unique(_tokens(piece.column("text"))[0]).view(np.int64)
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(values), b)), pa.array(values)], ["batch", "word"])
-
-    counts = dealt.mapInArrow(needed, "batch long, word long").join(words, "word").select("batch", "word", "n")
-
-    def scored(texts: pa.Table, known: pa.Table) -> pa.Table:
-        table = known.column("word").to_numpy().view(np.uint64)
-        order_ = np.argsort(table)
-        table, seen = table[order_], np.append(known.column("n").to_numpy()[order_], 0)
-        columns: list[list] = [[], [], [], []]
+    dealt = full.withColumn("batch", F.pmod(F.xxhash64("id"), F.lit(batches))).repartition(batches, "batch")
+
+    def scored(texts: pa.Table, reachable: pa.Table) -> pa.Table:
+        model = automaton(reachable, size, order)
+        columns: list[list[np.ndarray]] = [[], [], [], []]
         for batch in texts.to_batches():
             for part in slices(batch, "text"):
                 stream, offsets = _tokens(part.column("text"))
-                count = seen[_place(table, stream)]
-                alone = np.log10((count + 1) / (tokens + distinct + 1))
-                states = _place(model.words, stream) + 1
-                for a, b in zip(offsets[:-1], offsets[1:], strict=True):
-                    row = (b - a, np.count_nonzero(count[a:b]), alone[a:b].sum(), model.score(states[a:b].tolist(), alone[a:b].tolist()))
-                    for column, value in zip(columns, row, strict=True):
-                        column.append(value)
-        types = [pa.int64(), pa.int64(), pa.float64(), pa.float64()]
-        made = [pa.array(c, t) for c, t in zip(columns, types, strict=True)]
+                count, chance = model.probabilities(stream)
+                sums = [np.add.reduceat(x, offsets[:-1]) for x in ((count > 0).astype(np.int64), np.log10((count + 1) / size), chance)]
+                for column, values in zip(columns, [np.diff(offsets), *sums], strict=True):
+                    column.append(values)
+        made = [pa.array(np.concatenate(c)) for c in columns]
         return pa.table([texts.column("id"), *made], ["id", "n_tokens", "n_known", "base_score", "score"])
 
     kind = full.schema["id"].dataType.simpleString()
-    out = dealt.groupBy("batch").cogroup(counts.groupBy("batch")).applyInArrow(
+    out = dealt.groupBy("batch").cogroup(reachable_states(dealt, batches, order).groupBy("batch")).applyInArrow(
         scored, f"id {kind}, n_tokens long, n_known long, base_score double, score double"
     )
     return out.select(F.col("id").alias(key), "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")

@@ -1,5 +1,6 @@
 """The trained models: exact recursions, accuracy on held-out made-up rows, and odd rows."""
 
+from collections import Counter
 from itertools import product
 
 import numpy as np
@@ -95,12 +96,51 @@ def test_language_scores(spark):
 
 def test_word_probabilities_after_a_state_add_up(spark):
     rng = np.random.default_rng(5)
-    docs = spark.createDataFrame([(sentence(rng, 30).lower(),) for _ in range(80)], "text string")
-    words = language_model._counted(docs, "word", lambda t: t)
-    total, distinct = words.agg(F.sum("n"), F.count("*")).first()
-    model = language_model.train_automaton(docs, words, total, distinct)
-    assert model.longer
-    for state in [0, 1, 5, max(model.failure)]:
-        known = sum(10 ** model.log_probability(state, w, model.single[w]) for w in range(1, model.width))
-        unseen = 10 ** model.log_probability(state, 0, -np.log10(total + distinct + 1))
-        assert known + unseen == pytest.approx(1)
+    learnt = [sentence(rng, 30).lower() for _ in range(80)]
+    words = sorted({w for t in learnt for w in t.split()})
+    histories = [learnt[0].split()[:2], learnt[1].split()[4:6], ["unseen", words[0]], ["unseen", "either"]]
+    tried = [" ".join([*h, w]) for h in histories for w in [*words, "new"]]
+    rows = [(0, t, True) for t in learnt] + [(0, t, False) for t in tried]
+    found = language_model.reachable_states(spark.createDataFrame(rows, "batch long, text string, learn boolean"), 1).toArrow()
+    tokens = sum(len(t.split()) + 1 for t in learnt)
+    model = language_model.automaton(found, tokens + len(words) + 1 + 1)
+    chance = 10 ** model.probabilities(language_model._tokens(pa.array(tried))[0])[1].reshape(len(histories), -1, 4)
+    ends = 10 ** model.probabilities(language_model._tokens(pa.array([" ".join(h) for h in histories]))[0])[1].reshape(-1, 3)
+    assert chance[:, :, 2].sum(1) + ends[:, 2] == pytest.approx(np.ones(len(histories)))
+
+
+def test_language_scores_equal_a_plain_model_however_rare_the_pairs(spark, monkeypatch):
+    # A pair of words that stands twice in 60,000 tokens counts, also if the texts lie in many batches.
+    monkeypatch.setattr(language_model, "BATCH_BYTES", 40_000)
+    rng = np.random.default_rng(6)
+    texts = [" ".join(rng.choice(WORDS, 100)) for _ in range(600)]
+    texts[3] += " quartz lantern glows"
+    texts[400] += " quartz lantern glows"
+    texts += ["a quartz lantern glows", "quartz river", "river stone garden", ""]
+    counts: Counter = Counter()
+    for t in texts[:600]:
+        w = ["", *t.split(), ""]
+        counts.update((x,) for x in w[1:])
+        counts.update(zip(w, w[1:]))
+        counts.update(zip(w, w[1:], w[2:]))
+    singles = [g for g in counts if len(g) == 1]
+    size = sum(counts[g] for g in singles) + len(singles) + 1
+    taken: Counter = Counter()
+    for g, n in counts.items():
+        if len(g) > 1 and n > 1:
+            taken[g[:-1]] += n - 0.75
+
+    def chance(gram):
+        if len(gram) == 1:
+            return (counts[gram] + 1) / size
+        n, total = counts[gram], counts[gram[:-1]]
+        lower = chance(gram[1:])
+        return (n - 0.75 if n > 1 else 0) / total + (1 - taken[gram[:-1]] / total) * lower if total else lower
+
+    docs = spark.createDataFrame([(i, t, i < 600) for i, t in enumerate(texts)], "doc_id int, text string, learn boolean")
+    out = {r["doc_id"]: r for r in language_model.score_language(docs, F.col("learn")).collect()}
+    assert len(out) == len(texts)
+    for i, t in enumerate(texts):
+        w = ["", *t.split(), ""]
+        assert out[i]["score"] == pytest.approx(sum(np.log10(chance(tuple(w[max(0, j - 2) : j + 1]))) for j in range(1, len(w))))
+    assert out[600]["score"] > out[600]["base_score"] + 4
