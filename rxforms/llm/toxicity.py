@@ -1,6 +1,7 @@
 """Toxicity scores that do not hang on which group a text mentions.
 
-A logistic model on the words of a text, trained with a counterfactual
+A logistic model on the words of a text and their beginnings, which stand for
+all forms of a stem. It is trained with a counterfactual
 penalty: each labelled text that names a group is also read with that name
 exchanged for another one, and a change of score costs.
 """
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField
 
-from rxforms.llm.arrays import LOWER, Texts, run_hashes, slices, with_text_columns
+from rxforms.llm.arrays import LOWER, Texts, mix, run_hashes, slices, with_text_columns
 from rxforms.llm.labelled import labelled_sample
 from rxforms.llm.lineage import settled
 
@@ -34,16 +35,33 @@ IDENTITY_TERMS = (
     ("disabled", "blind", "deaf"),
 )
 
+#: Lengths, in letters, of the word beginnings that count as features.
+BEGINNINGS = (5, 6, 7)
+
 _NOT_LETTER = np.ones(256, bool)
 _NOT_LETTER[65:91] = _NOT_LETTER[97:123] = False
 _NOT_LETTER[128:] = False
 
 
-def _words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, int]:
-    """Hash and text of each word: a run of letters, ASCII capitals read as small ones."""
+def _features(column: pa.Array, named: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    """Hash and text of each word and word beginning.
+
+    A word is a run of letters, ASCII capitals read as small ones; the words in ``named`` count
+    only whole.
+    """
     texts = Texts(column)
     starts, ends = texts.runs(_NOT_LETTER)
-    return run_hashes(texts.bytes, starts, ends, LOWER), texts.owners(starts), len(texts)
+    words, owners = run_hashes(texts.bytes, starts, ends, LOWER), texts.owners(starts)
+    letters = np.append(np.flatnonzero((texts.bytes & 0xC0) != 0x80), len(texts.bytes))
+    first, after = np.searchsorted(letters, starts), np.searchsorted(letters, ends)
+    free = ~np.isin(words, named)
+    found, of = [words], [owners]
+    for length in BEGINNINGS:
+        long = free & (after - first >= length)
+        cut = run_hashes(texts.bytes, starts[long], letters[first[long] + length], LOWER)
+        found.append(mix(cut + np.uint64(length)))
+        of.append(owners[long])
+    return np.concatenate(found), np.concatenate(of), len(texts)
 
 
 def _distinct(rows: np.ndarray, columns: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -52,14 +70,18 @@ def _distinct(rows: np.ndarray, columns: np.ndarray, width: int) -> tuple[np.nda
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Weights of the words that matter, by ascending word hash, and the score of a text without any."""
+    """Weights of the words and beginnings that matter, by ascending hash, and the score of a text without any.
+
+    ``named`` holds the hashes of the group names.
+    """
 
     words: np.ndarray
     weights: np.ndarray
     offset: float
+    named: np.ndarray
 
     def score(self, column: pa.Array) -> np.ndarray:
-        words, text, n = _words(column)
+        words, text, n = _features(column, self.named)
         z = np.full(n, self.offset)
         if len(self.words) and len(words):
             at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
@@ -69,13 +91,13 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-z))
 
 
-def _telling_words(sample: DataFrame, rate: float) -> np.ndarray:
-    """Hashes of words in at least 5 texts that are tied to the label beyond chance (5 standard deviations)."""
+def _telling_words(sample: DataFrame, rate: float, named: np.ndarray) -> np.ndarray:
+    """Hashes of words and beginnings in at least 5 texts that are tied to the label beyond chance (5 standard deviations)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                words, text, _ = _words(part.column("text"))
+                words, text, _ = _features(part.column("text"), named)
                 vocabulary, columns = np.unique(words, return_inverse=True)
                 text, columns = _distinct(text, columns, max(1, len(vocabulary)))
                 labels = part.column("label").to_numpy()[text]
@@ -88,13 +110,13 @@ def _telling_words(sample: DataFrame, rate: float) -> np.ndarray:
     return np.array([r["word"] for r in found.select("word").collect()], np.int64).view(np.uint64)
 
 
-def _presence(sample: DataFrame, keep: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _presence(sample: DataFrame, keep: np.ndarray, named: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The combinations of words in ``keep`` that texts hold, their labels, and how many texts share both."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                words, text, n = _words(part.column("text"))
+                words, text, n = _features(part.column("text"), named)
                 at = np.minimum(np.searchsorted(keep, words), len(keep) - 1)
                 hit = keep[at] == words
                 rows, columns = _distinct(text[hit], at[hit], len(keep))
@@ -147,15 +169,15 @@ def train_toxicity(
     sample = settled(labelled_sample(docs, labels, key, text, label, max_documents))
     rate = sample.agg(F.avg("label")).first()[0]
     if rate is None:
-        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), 0.0)
+        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), 0.0, np.zeros(0, np.uint64))
     next_term: dict[int, int] = {}
     for terms in identity_terms:
-        own = [int(h) for h in _words(pa.array(terms))[0]]
+        own = [int(h) for h in _features(pa.array(terms), np.zeros(0, np.uint64))[0][: len(terms)]]
         next_term |= dict(zip(own, own[1:] + own[:1], strict=True))
     named = np.array(sorted(next_term), np.uint64)
-    keep = np.union1d(_telling_words(sample, rate), named)
+    keep = np.union1d(_telling_words(sample, rate, named), named)
     place = {int(h): i for i, h in enumerate(keep)}
-    present, truth, texts = _presence(sample, keep)
+    present, truth, texts = _presence(sample, keep, named)
     terms = np.array([place[h] for h in next_term])
     after = np.array([int(np.flatnonzero(terms == place[n])[0]) for n in next_term.values()])
     moved = np.eye(len(terms))[after] - np.eye(len(terms))
@@ -163,7 +185,7 @@ def train_toxicity(
     swaps = np.zeros((len(keep), len(keep)))
     swaps[np.ix_(terms, terms)] = (changes * texts[:, None]).T @ changes
     w = _fit(present, truth, texts, swaps, counterfactual)
-    return ToxicityModel(keep, w[:-1], float(w[-1]))
+    return ToxicityModel(keep, w[:-1], float(w[-1]), named)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", name: str = "toxicity") -> DataFrame:

@@ -72,6 +72,17 @@ def test_toxicity_does_not_hang_on_the_group_named(spark):
     assert toxicity.train_toxicity(docs, labels.where("false"), "toxic").score(pa.array(["x"]))[0] == 0.5
 
 
+def test_toxicity_knows_a_stem_by_forms_it_never_saw(spark):
+    # Made-up words: every toxic text has its own form of one stem.
+    rng = np.random.default_rng(7)
+    forms = ["".join(rng.choice(list("aeioulmnrst"), 4)) for _ in range(60)]
+    rows = [(i, f"{sentence(rng)} Réeux{forms[i // 4]} {sentence(rng)}" if i % 4 == 0 else sentence(rng), int(i % 4 == 0)) for i in range(240)]
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id int, text string")
+    labels = spark.createDataFrame([(i, y) for i, _, y in rows], "doc_id int, toxic int")
+    score = toxicity.train_toxicity(docs, labels, "toxic").score(pa.array(["The réeuxwxyz came.", "The river came.", "réeu"]))
+    assert score[0] > 0.5 > score[1] == score[2]
+
+
 def test_language_scores(spark):
     rng = np.random.default_rng(4)
     texts = ["The River of " + " ".join(np.repeat(rng.choice(WORDS, 10), 2)) for _ in range(60)]
