@@ -8,7 +8,9 @@ looked up, as short notices stand on a line of their own.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Iterator
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +52,30 @@ _AUTHOR_DISCLAIMER = (
     "PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION "
     "WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."
 )
+
+
+def _usual_forms(text: str) -> Iterator[str]:
+    """A licence text as published, and as often shortened: without the advice on how to apply it or its line for a name.
+
+    BSD texts also go without their title, with points for numbers, and with rights reserved.
+    """
+    yield text
+    yield re.sub(r"(?m)^\s*Copyright \[yyyy\].*$", "", text)
+    yield re.split(r"(?<=END OF TERMS AND CONDITIONS)", text)[0]
+    if text.startswith("BSD"):
+        title, body = text.split("\n", 1)
+        for heading in ("", title, "All rights reserved.", f"{title}\nAll rights reserved."):
+            yield f"{heading}\n{body}"
+            yield f"{heading}\n" + re.sub(r"(?m)^\d\.", "*", body)
+
+
+def _full_texts() -> Iterator[tuple[str, str]]:
+    """The texts in ``licence_texts``, where a file's name is the licence's identifier."""
+    for file in sorted(resources.files("rxforms.llm").joinpath("licence_texts").iterdir(), key=lambda f: f.name):
+        for form in _usual_forms(file.read_text(encoding="utf-8")):
+            yield file.name.removesuffix(".txt"), form
+
+
 #: Licence texts and common notices, by SPDX identifier.
 KNOWN_TEXTS = (
     (
@@ -77,12 +103,16 @@ KNOWN_TEXTS = (
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC0-1.0", "Released under CC0 1.0."),
     ("LicenseRef-all-rights-reserved", "All rights reserved."),
+    *_full_texts(),
 )
+_COPYRIGHT_LINE = r"^\W*(?:copyright|\(c\)|©)\s*(?:\(c\)|©|\d).*$"
+#: Notices that follow the names on a copyright line; a point within a version number does not end one.
+_NOTICE = r"(?i)\b(?:all rights reserved|(?:this work is )?(?:licen[sc]ed|released) under (?:[^.]|\.\d)*)"
 
 
 def canonical_text(text: Column) -> Column:
     """The text without case, punctuation, copyright lines and differences of spelling."""
-    text = F.regexp_replace(F.lower(text), r"(?m)^\W*(?:copyright|\(c\)|©)\s*(?:\(c\)|©|\d).*$", " ")
+    text = F.regexp_replace(F.lower(text), f"(?m){_COPYRIGHT_LINE}", " ")
     text = F.regexp_replace(text, r"[^\p{L}\p{N}]+", " ")
     for old, new in EQUIVALENT_WORDS:
         text = F.replace(text, F.lit(old), F.lit(new))
@@ -104,11 +134,14 @@ def scan_licences(docs: DataFrame, known: DataFrame, key: str = "doc_id", text:
 
     ``text_licence`` names the licence whose text the whole document is, else
     null; ``line_licences`` lists, sorted and once each, those that stand on a
-    line of their own. A null or empty text has neither. Rows that share a key
+    line of their own or after the names on a copyright line. A null or empty text has neither. Rows that share a key
     share their findings.
     """
     whole = F.array(F.struct(F.lit(True).alias("whole"), F.col(text).alias("part")))
-    lines = F.transform(F.array_distinct(F.split(text, "\n")), lambda x: F.struct(F.lit(False).alias("whole"), x.alias("part")))
+    every = F.split(text, "\n")
+    owned = F.filter(every, lambda x: F.lower(x).rlike(_COPYRIGHT_LINE))
+    notices = F.flatten(F.transform(owned, lambda x: F.regexp_extract_all(x, F.lit(_NOTICE), F.lit(0))))
+    lines = F.transform(F.array_distinct(F.concat(every, notices)), lambda x: F.struct(F.lit(False).alias("whole"), x.alias("part")))
     parts = docs.select(F.col(key), F.inline(F.concat(whole, lines)))
     parts = parts.where(F.btrim("part") != "").select(key, "whole", _digest(F.col("part")).alias("digest"))
     hits = parts.join(known, "digest").groupBy(F.col(key).alias("_key")).agg(

@@ -69,6 +69,18 @@ def test_licence_variants_share_a_digest(spark):
     assert got == [(0, None, ()), (1, "MIT", ()), (2, None, ("MIT",)), (3, None, ()), (4, None, ())] + [(5, reserved, (reserved,))] * 2
 
 
+def test_full_texts_and_notices_on_copyright_lines(spark):
+    texts = dict(licences._full_texts())
+    rows = [(name, f"Copyright (c) 2020 A Person\n\n{text}") for name, text in texts.items()]
+    rows += [("reserved", "Copyright (c) 2020 A Person. All rights reserved."), ("both", "(c) 2020 A Person, all rights reserved. Licensed under the Apache License, Version 2.0.")]
+    out = licences.scan_licences(spark.createDataFrame(rows, "doc_id string, text string"), licences.known_licences(spark))
+    got = {r["doc_id"]: r for r in out.collect()}
+    assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0"} <= set(texts)
+    assert all(got[name]["text_licence"] == name for name in texts)
+    assert got["reserved"]["line_licences"] == ["LicenseRef-all-rights-reserved"]
+    assert got["both"]["line_licences"] == ["Apache-2.0", "LicenseRef-all-rights-reserved"]
+
+
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
