@@ -29,6 +29,9 @@ BOILERPLATE = (
     "share on facebook",
     "skip to content",
 )
+_PHRASES = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(BOILERPLATE)})(?![\p{{L}}\p{{N}}])"
+#: Up to this many characters, one phrase marks the whole line.
+SHORT_LINE = 80
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -83,15 +86,18 @@ def bad_line(line: Column) -> Column:
     Punctuation: over a tenth of its letters and signs are symbols or
     exclamation marks, or most of its letters are capitals in a line of more
     than 20. Menus: three or more bars. Repetition: in a line of ten or more
-    words, under a third are distinct. Boilerplate: it holds one of the
-    phrases of ``BOILERPLATE``.
+    words, under a third are distinct. Boilerplate: a line of up to
+    ``SHORT_LINE`` characters holds one of the phrases of ``BOILERPLATE``, or
+    these make up a fifth or more of a longer one.
     """
     solid = F.length(_drop(line, SPACES))
     marks = solid - F.length(_drop(line, SPACES + SYMBOLS + "!?"))
     letters = F.length(F.translate(line, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", ""))
     shouted = F.length(line) - letters
     bars = F.length(line) - F.length(_drop(line, "|"))
-    phrase = F.lower(line).rlike("|".join(BOILERPLATE))
+    lower = F.lower(line)
+    rest = F.length(F.regexp_replace(lower, _PHRASES, ""))
+    phrase = lower.rlike(_PHRASES) & ((F.length(line) <= SHORT_LINE) | (5 * (F.length(lower) - rest) >= F.length(lower)))
     dull = _let(
         F.split(line, r"[\x20\x09-\x0D]+"), lambda w: (F.size(w) >= 10) & (3 * F.size(F.array_distinct(w)) < F.size(w))
     )

@@ -59,6 +59,13 @@ def test_cleaned_text_loses_only_bad_lines(spark):
     assert row["lost_chars"] == len("home|news|sport|about")
 
 
+def test_boilerplate_phrases_are_whole_words_in_lines_about_them(spark):
+    good = ["A new design in the old catalog in the hall.", f"{PROSE} Then they had to sign in at the door. {PROSE}"]
+    bad = ["Please log in to comment.", "Sign in", "Privacy policy, terms of use, cookie policy and terms of service of this site and of all of its partners"]
+    row = line_cleaning.clean_lines(spark.createDataFrame([("\n".join([*good, *bad]),)], "text string")).first()
+    assert row["cleaned_text"] == "\n".join(good)
+
+
 def test_licence_variants_share_a_digest(spark):
     mit = licences.KNOWN_TEXTS[0][1]
     varied = "Copyright (c) 2021 A Person\n" + mit.upper().replace("SUBLICENSE", "sub-license").replace(", ", " ,\n ").replace("COPYRIGHT HOLDERS", "Copyright\nowners")
