@@ -8,6 +8,7 @@ before any result is produced.
 
 from __future__ import annotations
 
+import secrets
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,8 +25,9 @@ from rxforms.operators import quality
 from rxforms.operators.decode import decode_reason, decode_status
 from rxforms.operators.joins import childless_forms, join_details, orphan_detail_rows
 from rxforms.operators.versions import gate_edits, latest_versions
-from rxforms.plans import extracts, forms, reports, summary
+from rxforms.plans import doses, entry, extracts, forms, histories, landing, release, reports, summary, supply, survival
 from rxforms.plans.dispensing import dispensing_gaps
+from rxforms.plans.summary_history import summary_history
 from rxforms.plans.upserts import KeyedTable, upsert_latest
 from rxforms.plans.workspace import new_location
 from rxforms.sources.codebooks import Codebook, codebook, sorted_codebook, validated_codebooks
@@ -267,9 +269,69 @@ def entry_lag_quantiles(spark: SparkSession, location: str) -> DataFrame:
     return reports.entry_lag_quantiles(read_table(spark, FileSource(location), "form_detail"), SPEC)
 
 
+# --- treatment histories ----------------------------------------------------------------------
+
+
+def _bucket_changes(s: Study) -> DataFrame:
+    return histories.bucket_changes(s.header, s.detail, s.status_book, s.reason_book, s.labels, SPEC)
+
+
 def treatment_episodes(spark: SparkSession, location: str) -> DataFrame:
-    """On-treatment intervals per participant and drug, rebuilt from the change events."""
-    return reports.treatment_episodes(summary_members(spark, location), SPEC)
+    """On-treatment intervals per participant and drug, rebuilt from the changes."""
+    return histories.treatment_episodes(histories.change_days(_bucket_changes(open_study(spark, location))))
+
+
+def regimen_timeline(spark: SparkSession, location: str) -> DataFrame:
+    """The combination of drugs each participant was on, one row per period."""
+    return histories.regimen_timeline(histories.change_days(_bucket_changes(open_study(spark, location))))
+
+
+def _observed_spells(s: Study) -> DataFrame:
+    return histories.observed_spells(histories.change_days(_bucket_changes(s)), s.header, SPEC)
+
+
+def drugs_on_by_day(spark: SparkSession, location: str) -> DataFrame:
+    """Participants on each drug on each day."""
+    return histories.drugs_on_by_day(_observed_spells(open_study(spark, location)))
+
+
+def treatment_adherence(spark: SparkSession, location: str) -> DataFrame:
+    """Days on each drug and the share of them that dispensed supplies cover."""
+    medications = read_table(spark, FileSource(location), "medications")
+    return supply.treatment_adherence(_observed_spells(open_study(spark, location)), medications)
+
+
+def dispensing_last_change(spark: SparkSession, location: str) -> DataFrame:
+    """Every dispensing with the latest change of that drug before it."""
+    medications = read_table(spark, FileSource(location), "medications")
+    return supply.last_changes(medications, _bucket_changes(open_study(spark, location)))
+
+
+def discontinuation_curve(spark: SparkSession, location: str) -> DataFrame:
+    """Per drug, the estimated share of participants still on it after each day."""
+    s = open_study(spark, location)
+    return survival.discontinuation_curve(survival.time_to_stop(histories.change_days(_bucket_changes(s)), s.header, SPEC))
+
+
+def interruption_rates(spark: SparkSession, location: str) -> DataFrame:
+    """Per drug and reason, how often it interrupts treatment."""
+    s = open_study(spark, location)
+    return histories.interruption_rates(s.header, s.detail, s.status_book, s.reason_book, s.labels, SPEC)
+
+
+def dose_adjustments(spark: SparkSession, location: str) -> DataFrame:
+    """Recorded dose changes with the dose before and after."""
+    source = FileSource(location)
+    return doses.dose_adjustments(read_table(spark, source, "form_header"), read_table(spark, source, "form_detail"), SPEC)
+
+
+def summary_as_of(spark: SparkSession, location: str) -> DataFrame:
+    """Write the summary's history as a table below the checkpoint folder and return it."""
+    s = open_study(spark, location)
+    target = new_location(spark, "summary_history")
+    history = summary_history(s.header, s.detail, s.status_book, s.reason_book, s.labels, SPEC)
+    history.write.parquet(target)
+    return spark.read.schema(history.schema).parquet(target)
 
 
 # --- data quality ----------------------------------------------------------------------------
@@ -307,6 +369,17 @@ def participant_spellings(spark: SparkSession, location: str) -> DataFrame:
     return quality.participant_spelling_variants(read_table(spark, FileSource(location), "form_header"), SPEC)
 
 
+def status_conflicts(spark: SparkSession, location: str) -> DataFrame:
+    """Drug changes that contradict the change before them."""
+    source = FileSource(location)
+    return entry.status_conflicts(read_table(spark, source, "form_header"), read_table(spark, source, "form_detail"), SPEC)
+
+
+def entry_sessions(spark: SparkSession, location: str) -> DataFrame:
+    """Each clerk's form entries, grouped into sessions."""
+    return entry.entry_sessions(read_table(spark, FileSource(location), "form_header"), SPEC)
+
+
 def repeated_detail_rows(spark: SparkSession, location: str) -> DataFrame:
     """Drug-change rows that occur more than once, with their number of copies."""
     return quality.detail_duplicates(read_table(spark, FileSource(location), "form_detail"))
@@ -355,6 +428,28 @@ def medication_extract(spark: SparkSession, location: str) -> DataFrame:
     return extracts.land_medications(spark, FileSource(location), target)
 
 
+def deidentified_release(spark: SparkSession, location: str, secret: bytes | None = None) -> DataFrame:
+    """Write drug changes and dispensings under pseudonyms below the checkpoint folder and return them.
+
+    Releases made with one ``secret`` can be linked with each other. Without
+    one, a new secret is drawn and forgotten, so nobody can link the release.
+    """
+    s = open_study(spark, location)
+    medications = read_table(spark, FileSource(location), "medications")
+    target = new_location(spark, "release")
+    rows = release.deidentified_release(
+        s.header, s.detail, medications, s.status_book, s.reason_book, secret or secrets.token_bytes(32), SPEC
+    )
+    rows.write.parquet(target)
+    return spark.read.schema(rows.schema).parquet(target)
+
+
+def study_landing(spark: SparkSession, location: str) -> DataFrame:
+    """Land all study tables below the checkpoint folder and count what the copies hold."""
+    copy = landing.land_study(spark, FileSource(location), new_location(spark, "landed"))
+    return landing.column_counts(spark, copy)
+
+
 def current_forms(spark: SparkSession, location: str) -> DataFrame:
     """Upsert the header extract into a fresh current-forms table and return the table."""
     table = KeyedTable(new_location(spark, "current_forms"), (SPEC.header_key,), schemas.FORM_HEADER, 16)

@@ -19,6 +19,9 @@ class FormSpec:
     gate: str = "Q002X0"
     gate_open: int = 1
     modified: str = "modified"
+    reported_at: str = "report_datetime"
+    created: str = "created"
+    created_by: str = "user_created"
     # repeating group (one row per drug change)
     detail_key: str = "QID1X0"
     order: str = "line_no"
@@ -26,6 +29,7 @@ class FormSpec:
     status_code: str = "Q001A2"
     reason_code: str = "rx_modification_reason"
     change_date: str = "rx_modification_date"
+    dose: str = "rx_dose"
     entered_at: str = "entered_at"
     # entered when the date of a change is not known
     placeholder_date: dt.date = dt.date(1900, 1, 1)
@@ -36,6 +40,7 @@ class FormSpec:
     reason_code_as: str = "code_y"
     # codes whose labels define the summary buckets
     started_code: str = "1"
+    dose_changed_code: str = "2"
     held_code: str = "3"
     stopped_code: str = "5"
     completed_code: str = "12"

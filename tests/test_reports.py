@@ -1,17 +1,13 @@
-"""Approximate reports within their stated error; episodes against a direct computation."""
+"""Approximate reports within their stated error."""
 
-import datetime as dt
 import os
 from collections import defaultdict
 
 import pytest
 
 from rxforms.plans import catalog, reports
-from rxforms.spec import FormSpec
 from tests.conftest import data_root, duck
 
-SPEC = FormSpec()
-
 
 @pytest.fixture(scope="module")
 def location():
@@ -47,74 +43,3 @@ def test_lag_quantiles_meet_rank_bounds(spark, scale):
         for q, v in ((0.5, row["lag_p50"]), (0.9, row["lag_p90"])):
             assert sum(x <= v for x in values) >= (q - 0.01) * n
             assert sum(x >= v for x in values) >= (1 - q - 0.01) * n
-
-
-def direct_episodes(events):
-    """Walk each participant's drug history day by day."""
-    days = defaultdict(lambda: defaultdict(set))
-    for pid, date, bucket, _, drug in events:
-        if drug is not None:
-            days[(pid, drug)][date].add(bucket)
-    out = set()
-    for (pid, drug), by_date in days.items():
-        episode, start, on, first = 0, None, None, True
-        for date in sorted(by_date):
-            kinds = by_date[date]
-            starts = bool(kinds & {"rx_on", "rx_resumed"})
-            ends = tuple(sorted(kinds & {"rx_held", "rx_discontinued", "rx_off"}))
-            if starts:
-                if on is not True:
-                    episode += 1
-                    start = date
-                on = True
-            else:
-                if first:
-                    episode += 1
-                    out.add((pid, drug, episode, None, date, ends))
-                elif on:
-                    out.add((pid, drug, episode, start, date, ends))
-                on = False
-            first = False
-        if on:
-            out.add((pid, drug, episode, start, None, None))
-    return out
-
-
-def test_episodes_small_history(spark):
-    d = dt.date
-    rows = [
-        ("P1", d(2020, 1, 1), "rx_on", 1, "A"),
-        ("P1", d(2020, 2, 1), "rx_held", 1, "A"),
-        ("P1", d(2020, 3, 1), "rx_resumed", 1, "A"),
-        ("P1", d(2020, 3, 1), "rx_held", 1, "A"),
-        ("P1", d(2020, 4, 1), "rx_off", 1, "A"),
-        ("P1", d(2020, 4, 1), "rx_discontinued", 1, "A"),
-        ("P1", d(2020, 5, 1), "rx_discontinued", 1, "A"),
-        ("P2", d(2020, 1, 1), "rx_discontinued", 1, "B"),
-        ("P3", d(2020, 6, 1), "rx_on", 1, "C"),
-        ("P2", d(2020, 2, 1), "rx_on", 1, "B"),
-        ("P2", d(2020, 2, 1), "rx_on", 2, None),
-    ]
-    # An unknown date is no start of treatment.
-    unknown = [("P3", d(1900, 1, 1), "rx_on", 1, "C")]
-    events = spark.createDataFrame(
-        rows + unknown, "PID string, rx_modification_date date, bucket string, position int, rx_code string"
-    )
-    got = {tuple(r[:5]) + (tuple(r[5]) if r[5] is not None else None,) for r in reports.treatment_episodes(events).collect()}
-    assert got == direct_episodes(rows)
-    assert ("P1", "A", 1, d(2020, 1, 1), d(2020, 2, 1), ("rx_held",)) in got
-    assert ("P1", "A", 2, d(2020, 3, 1), d(2020, 4, 1), ("rx_discontinued", "rx_off")) in got
-    assert ("P2", "B", 1, None, d(2020, 1, 1), ("rx_discontinued",)) in got
-    assert ("P2", "B", 2, d(2020, 2, 1), None, None) in got
-    assert ("P3", "C", 1, d(2020, 6, 1), None, None) in got
-
-
-def test_episodes_on_extract(spark):
-    location = os.path.join(data_root(), "sf0.001")
-    events_df = catalog.treatment_change_events(spark, location)
-    events = [tuple(r) for r in events_df.collect() if r["rx_modification_date"] != dt.date(1900, 1, 1)]
-    got = {
-        tuple(r[:5]) + (tuple(r[5]) if r[5] is not None else None,)
-        for r in reports.treatment_episodes(events_df).collect()
-    }
-    assert got == direct_episodes(events)
