@@ -9,11 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxforms.llm import decontamination, labelled, language_model, licences, line_cleaning, line_quality, mixing, near_duplicates, personal_data, toxicity
+from rxforms.llm import collocations, decontamination, labelled, language_model, licences, line_cleaning, line_quality, mixing, near_duplicates, personal_data, toxicity, url_rules
 
 #: How far the mix keeps the size differences between values of each trait: 1 fully, 0 not at all.
 MIX_POWERS = {"source": 0.7, "lang": 0.8, "topic": 0.9}
 
+#: Hosts and beginnings of paths to keep or leave out of a crawl.
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -79,3 +82,14 @@ def document_language_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs, held_out = _table(spark, folder, "documents"), labelled.in_fold("doc_id", 7, 2)
     scored = language_model.score_language(docs, ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Host, path, rule and verdict of every page, one row per page."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_rules.judge_urls(_table(spark, folder, "pages"), rules)
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language that stand out most, one row per phrase."""
+    return collocations.mine_collocations(_table(spark, folder, "documents"))
