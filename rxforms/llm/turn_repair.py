@@ -23,6 +23,7 @@ turns and never begin with each other, so their ranks tell the order of products
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -34,7 +35,7 @@ from rxforms.llm.lineage import settled
 
 RENAME, DELETE, INSERT, CUT_SHORT = 3, 4, 3, 3
 #: Pairs that make up less of all pairs of neighbours get no symbol of their own.
-PAIR_SHARE = 0.001
+PAIR_SHARE = 0.01
 
 START, SYSTEM, USER, ASSISTANT = range(4)
 _AFTER = {(START, "s"): SYSTEM, (START, "u"): USER, (SYSTEM, "u"): USER, (USER, "a"): ASSISTANT, (ASSISTANT, "u"): USER}
@@ -111,10 +112,8 @@ class Grammar:
 
     def cheapest_edits(self, marks: str) -> tuple[int, str]:
         """Price and initials of the cheapest edits of a conversation."""
-        for pair, symbol in self.rules:
-            marks = marks.replace(pair, symbol)
         way = [[(0, 0, ""), None, None, None]]
-        for symbol in marks:
+        for symbol in _packed(marks, self.rules):
             way = product(way, self.matrices[symbol])
         ends = []
         for state, entry in enumerate(way[0]):
@@ -125,43 +124,48 @@ class Grammar:
         return price, rope_text(rope) + "I" * missing
 
 
+def _packed(marks: str, rules: list[tuple[str, str]]) -> str:
+    for pair, symbol in rules:
+        marks = marks.replace(pair, symbol)
+    return marks
+
+
 def learn_grammar(sequences: DataFrame) -> Grammar:
     """Symbols for the pairs that are frequent in the column ``marks``.
 
     Every round counts the pairs of neighbours in all sequences and replaces
     the frequent ones that can't overlap. Equal sequences are counted once. The
-    driver gets one count per pair: each symbol stands for a thousandth of all
+    driver gets one count per pair: each symbol stands for a hundredth of all
     pairs at least, so they stay few however many conversations there are.
     """
     distinct = settled(sequences.groupBy("marks").agg(F.count(F.lit(1)).alias("n")))
     rules: list[tuple[str, str]] = []
-    column = F.col("marks")
+
+    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts: Counter[str] = Counter()
+            for marks, n in zip(batch.column("marks").to_pylist(), batch.column("n").to_pylist()):
+                packed = _packed(marks, rules)
+                for pair in zip(packed, packed[1:]):
+                    counts["".join(pair)] += n
+            yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], ["pair", "n"])
+
     while True:
-        places = F.sequence(F.lit(1), F.length("marks") - 1)
-        pairs = (
-            distinct.select(column.alias("marks"), "n")
-            .where(F.length("marks") > 1)
-            .select("n", F.explode(F.transform(places, lambda i: F.substring("marks", i, F.lit(2)))).alias("pair"))
-            .groupBy("pair")
-            .agg(F.sum("n").alias("n"))
-            .orderBy(F.desc("n"), "pair")
-            .collect()
-        )
+        pairs = distinct.mapInArrow(count_pairs, "pair string, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect()
         least = max(2, PAIR_SHARE * sum(row["n"] for row in pairs))
         firsts: set[str] = set()
         seconds: set[str] = set()
-        found = len(rules)
-        for pair, n in pairs:
+        found = []
+        for pair, n in sorted(pairs, key=lambda row: (-row["n"], row["pair"])):
             first, second = pair
-            overlaps = first in seconds or second in firsts or (first == second and first in firsts | seconds)
+            overlaps = first in seconds or second in firsts or (first == second and first in firsts)
             if n >= least and not overlaps:
-                symbol = chr(0x4E00 + len(rules))
-                rules.append((pair, symbol))
+                found.append((pair, chr(0x4E00 + len(rules) + len(found))))
                 firsts.add(first)
                 seconds.add(second)
-                column = F.replace(column, F.lit(pair), F.lit(symbol))
-        if len(rules) == found:
+        if not found:
             return Grammar(rules)
+        rules = rules + found
 
 
 def _marks(turns: list[dict]) -> tuple[str, dict[str, int]]:
