@@ -7,17 +7,17 @@ edge is a run of five. Only edges are counted, and the runs at the end of a piec
 that are too short for one. A shorter phrase begins as many runs as it has
 occurrences: its count is the flow out of its node, plus the pieces that end there.
 
-Few word pairs are frequent, and a frequent phrase holds no other. So pairs are
-counted by their hashes first. A run ends before a rare pair as if the piece
-ended there, which leaves little to count by words. Where all of a phrase's flow
-goes on to, or comes from, one longer phrase, the path has no branches and
-only the longer phrase is kept.
+A frequent phrase holds no rare words, pairs or triples. So words are counted by
+their hashes first, then pairs and triples of frequent words. A run ends before a
+rare pair or triple as if the piece ended there, which leaves little to count
+by its text. Where all of a phrase's flow goes on to, or comes from, one longer
+phrase, the path has no branches and only the longer phrase is kept.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +37,7 @@ _BREAKS = np.zeros(256, bool)
 _BREAKS[[*b".,;:!?", 0x0A, 0x0B, 0x0C, 0x0D]] = True
 _FIRST, _SECOND = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 SLICE_BYTES = 8 << 20
+_KEPT = np.uint64((1 << 64) - (1 << 24))
 
 
 class _Pieces:
@@ -56,6 +57,7 @@ class _Pieces:
         piece = np.searchsorted(marks, self.starts) + texts.owners(self.starts)
         self.joined = piece[1:] == piece[:-1]
         self.pairs = mix(self.words[:-1] * _FIRST + self.words[1:] * _SECOND)
+        self.triples = mix(self.pairs[:-1] * _FIRST + self.words[2:] * _SECOND)
         self.bytes, self.outside = texts.bytes, outside
 
     def text(self) -> pa.Array:
@@ -66,38 +68,52 @@ class _Pieces:
         return pa.LargeStringArray.from_buffers(len(self.starts), pa.py_buffer(offsets), pa.py_buffer(letters))
 
 
-def _hash_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words and pairs of neighbours by their hashes, with their numbers in each slice."""
-    for batch in batches:
-        for part in slices(batch, "text", SLICE_BYTES):
-            pieces = _Pieces(part)
-            found, n = np.unique(np.concatenate([mix(pieces.words), pieces.pairs[pieces.joined]]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["hash", "n"])
+def _hash_counts(frequent) -> Callable:
+    """Counts of words by their hashes; given the frequent ones, of pairs and triples of those.
 
+    The last three bytes of a hash are left out, which a shuffle needn't carry then.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text", SLICE_BYTES):
+                pieces = _Pieces(part)
+                if frequent is None:
+                    hashes = mix(pieces.words)
+                else:
+                    often = frequent.value.may_hold(mix(pieces.words))
+                    pairs = pieces.joined & often[1:] & often[:-1]
+                    hashes = np.concatenate([pieces.pairs[pairs], pieces.triples[pairs[1:] & pairs[:-1]]])
+                found, n = np.unique(hashes & _KEPT, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["hash", "n"])
 
-def _runs(pieces: _Pieces, frequent: HashFilter) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return run
+
+
+def _runs(pieces: _Pieces, words: HashFilter, groups: HashFilter) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First word, length and number of the distinct runs; rare words begin none."""
-    linked = np.zeros(len(pieces.words), bool)
-    linked[:-1] = pieces.joined & frequent.may_hold(pieces.pairs)
-    begins = np.flatnonzero(frequent.may_hold(mix(pieces.words)))
+    pairs, triples = np.zeros(len(pieces.words), bool), np.zeros(len(pieces.words), bool)
+    pairs[:-1] = pieces.joined & groups.may_hold(pieces.pairs)
+    triples[:-2] = pairs[:-2] & pairs[1:-1] & groups.may_hold(pieces.triples)
+    begins = np.flatnonzero(words.may_hold(mix(pieces.words)))
     size = np.ones(len(begins), np.int64)
     total = pieces.words[begins] * _FIRST
     going = np.arange(len(begins))
     for k in range(1, LONGEST):
-        going = going[linked[begins[going] + k - 1]]
+        going = going[pairs[begins[going]] if k == 1 else triples[begins[going] + k - 2]]
         size[going] += 1
         total[going] = mix(total[going]) + pieces.words[begins[going] + k] * _SECOND
     _, at, n = np.unique(mix(total), return_index=True, return_counts=True)
     return begins[at], size[at], n
 
 
-def _count_runs(frequent) -> callable:
+def _count_runs(frequent) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", SLICE_BYTES):
                 pieces = _Pieces(part)
                 words, names = pieces.text(), pieces.names.cast(pa.string())
-                first, size, n = _runs(pieces, frequent.value)
+                first, size, n = _runs(pieces, *frequent.value)
                 for k in range(1, LONGEST + 1):
                     at = first[size == k]
                     columns = [words.take(pa.array(at + i)) for i in range(k)]
@@ -117,9 +133,15 @@ def phrase_counts(docs: DataFrame, least: int, text: str = "text", lang: str = "
     Single words are among them; the empty phrase has the number of all words.
     """
     read = docs.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    often = read.mapInArrow(_hash_counts, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    frequent = docs.sparkSession.sparkContext.broadcast(HashFilter(often, "hash"))
-    runs = read.mapInArrow(_count_runs(frequent), "lang string, run string, n long").groupBy("lang", "run").agg(F.sum("n").alias("n"))
+    share = docs.sparkSession.sparkContext.broadcast
+
+    def frequent(words) -> HashFilter:
+        counts = read.mapInArrow(_hash_counts(words), "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+        return HashFilter(counts.where(F.col("n") >= least), "hash")
+
+    words = frequent(None)
+    filters = share((words, frequent(share(words))))
+    runs = read.mapInArrow(_count_runs(filters), "lang string, run string, n long").groupBy("lang", "run").agg(F.sum("n").alias("n"))
     size = F.length("run") - F.length(F.replace("run", F.lit(" "))) + 1
     beginnings = runs.select("lang", "run", "n", F.explode(F.sequence(F.lit(1), size)).alias("size"))
     phrase = F.expr("substring_index(run, ' ', size)").alias("phrase")
