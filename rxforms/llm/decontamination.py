@@ -203,5 +203,5 @@ def find_benchmark_items(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without the documents that hold a benchmark item. Rows without a key stay."""
-    held = find_benchmark_items(docs, benchmark, key, text).select(F.col(key).alias("_key")).distinct()
-    return docs.join(held, F.col(key) == F.col("_key"), "left_anti")
+    held = find_benchmark_items(docs, benchmark, key, text).select(key).distinct()
+    return docs.join(held, key, "left_anti").select(*docs.columns)

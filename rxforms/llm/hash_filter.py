@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.core.broadcast import Broadcast
 
 FILTER_BITS = 27
 
@@ -31,3 +32,8 @@ class HashFilter:
         """Whether each hash may be in the set; never false for one that is."""
         place = hashes >> np.uint64(64 - self.bits)
         return (self.words[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
+
+
+def shared_filter(hashes: DataFrame, column: str) -> Broadcast[HashFilter]:
+    """A set of hashes for use in tasks."""
+    return hashes.sparkSession.sparkContext.broadcast(HashFilter(hashes, column))

@@ -20,9 +20,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, key: str, text: str, lab
         .orderBy(F.xxhash64("_key"), "_key")
         .limit(limit)
     )
-    return docs.join(F.broadcast(chosen), F.col(key) == F.col("_key")).select(
-        F.coalesce(F.col(text), F.lit("")).alias("text"), F.col("_label").alias("label")
-    )
+    texts = docs.select(F.col(key).alias("_key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    return texts.join(F.broadcast(chosen), "_key").select("text", F.col("_label").alias("label"))
 
 
 def in_fold(key: str, folds: int, fold: int):

@@ -105,7 +105,8 @@ KNOWN_TEXTS = (
     ("LicenseRef-all-rights-reserved", "All rights reserved."),
     *_full_texts(),
 )
-_COPYRIGHT_LINE = r"^\W*(?:copyright|\(c\)|©)\s*(?:\(c\)|©|\d).*$"
+#: All within one line: a pattern that ran on over blank lines would try each of them as its start.
+_COPYRIGHT_LINE = r"^[^\w\n]*(?:copyright|\(c\)|©)[^\S\n]*(?:\(c\)|©|\d).*$"
 #: Notices that follow the names on a copyright line; a point within a version number does not end one.
 _NOTICE = r"(?i)\b(?:all rights reserved|(?:this work is )?(?:licen[sc]ed|released) under (?:[^.]|\.\d)*)"
 

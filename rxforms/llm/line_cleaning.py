@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 SPACES = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
-#: Words that only machine-made lines contain.
+#: Phrases of machine-made lines in English, German, French and Spanish.
 BOILERPLATE = (
     "cookie policy",
     "privacy policy",
@@ -28,8 +28,28 @@ BOILERPLATE = (
     "subscribe to our newsletter",
     "share on facebook",
     "skip to content",
+    "datenschutzerklärung",
+    "nutzungsbedingungen",
+    "javascript aktivieren",
+    "hier klicken",
+    "newsletter abonnieren",
+    "zum inhalt springen",
+    "politique de confidentialité",
+    "conditions d'utilisation",
+    "activer javascript",
+    "cliquez ici",
+    "se connecter",
+    "aller au contenu",
+    "política de privacidad",
+    "términos de uso",
+    "activar javascript",
+    "haga clic aquí",
+    "iniciar sesión",
+    "saltar al contenido",
 )
 _PHRASES = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(BOILERPLATE)})(?![\p{{L}}\p{{N}}])"
+#: Repeated marks, or three separators as between the entries of a menu or a path of pages.
+_LOUD_OR_MENU = r"[!?]{3}|^(?:[^|»›•>]*+[|»›•>]){3}"
 #: Up to this many characters, one phrase marks the whole line.
 SHORT_LINE = 80
 
@@ -83,25 +103,25 @@ def _repeated_words(words: Column, size: int = 8) -> Column:
 def bad_line(line: Column) -> Column:
     """Whether a line with a word fails a rule.
 
-    Punctuation: over a tenth of its letters and signs are symbols or
-    exclamation marks, or most of its letters are capitals in a line of more
-    than 20. Menus: three or more bars. Repetition: in a line of ten or more
+    Punctuation: over a tenth of its letters and signs are symbols, three
+    exclamation or question marks stand together, or most of its letters are
+    capitals in a line of more than 20. Menus: three or more bars, or other
+    separators of a menu's entries. Repetition: in a line of ten or more
     words, under a third are distinct. Boilerplate: a line of up to
     ``SHORT_LINE`` characters holds one of the phrases of ``BOILERPLATE``, or
     these make up a fifth or more of a longer one.
     """
     solid = F.length(_drop(line, SPACES))
-    marks = solid - F.length(_drop(line, SPACES + SYMBOLS + "!?"))
+    marks = solid - F.length(_drop(line, SPACES + SYMBOLS))
     letters = F.length(F.translate(line, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", ""))
     shouted = F.length(line) - letters
-    bars = F.length(line) - F.length(_drop(line, "|"))
     lower = F.lower(line)
     rest = F.length(F.regexp_replace(lower, _PHRASES, ""))
     phrase = lower.rlike(_PHRASES) & ((F.length(line) <= SHORT_LINE) | (5 * (F.length(lower) - rest) >= F.length(lower)))
     dull = _let(
         F.split(line, r"[\x20\x09-\x0D]+"), lambda w: (F.size(w) >= 10) & (3 * F.size(F.array_distinct(w)) < F.size(w))
     )
-    return (10 * marks > solid) | (solid > 20) & (2 * shouted > solid) | (bars >= 3) | phrase | dull
+    return (10 * marks > solid) | (solid > 20) & (2 * shouted > solid) | line.rlike(_LOUD_OR_MENU) | phrase | dull
 
 
 def clean_lines(docs: DataFrame, text: str = "text", max_lost: float = 0.3) -> DataFrame:

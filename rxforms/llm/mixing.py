@@ -2,7 +2,8 @@
 
 Tokens are summed by the combinations of the traits' values, and those sums
 are raked (iterative proportional fitting) until each trait has its target
-shares. Documents are then drawn with the probabilities this gives.
+shares. Documents are then drawn with the probabilities that this gives for a
+sample of the wanted size.
 """
 
 from __future__ import annotations
@@ -57,20 +58,58 @@ def raked_weights(cells: DataFrame, targets: Mapping[str, DataFrame], rounds: in
     return weighted.drop(*shares.values())
 
 
-def draw_mix(docs: DataFrame, traits: Mapping[str, Column], weighted: DataFrame, key: str = "doc_id", seed: int = 0) -> DataFrame:
+def draw_probabilities(weighted: DataFrame, share: float) -> DataFrame:
+    """``weighted`` with the ``probability`` that draws about ``share`` of all tokens.
+
+    Probabilities are the weights times one factor, and 1 at most. A value so
+    rare that even all of its documents miss its target has them all drawn, and
+    the rest make up for it; :func:`missed_targets` says by how much. The factor
+    comes from sums over weights that differ by under 1 %, a few thousand at
+    most, however many cells there are.
+    """
+    step = F.floor(F.log("weight") * 100)
+    sums = weighted.where("weight > 0").groupBy(step.alias("step")).agg(
+        F.max("weight").alias("weight"), F.sum("tokens").alias("tokens"), F.sum(F.col("weight") * F.col("tokens")).alias("mass")
+    )
+    factor = 0.0
+    rows = sorted(sums.collect(), key=lambda row: -row["weight"])
+    left, wanted = sum(row["mass"] for row in rows), share * sum(row["tokens"] for row in rows)
+    for row in rows:
+        factor = wanted / left
+        if factor * row["weight"] <= 1:
+            break
+        left, wanted = left - row["mass"], wanted - row["tokens"]
+        if left <= 0 or wanted <= 0:
+            factor = 1 / row["weight"]
+            break
+    return weighted.withColumn("probability", F.least(F.lit(1.0), F.col("weight") * factor))
+
+
+def missed_targets(drawn: DataFrame, targets: Mapping[str, DataFrame]) -> DataFrame:
+    """Per trait and value, its ``target`` share of the tokens and the ``expected`` share of the sample.
+
+    ``drawn`` is the result of :func:`draw_probabilities`.
+    """
+    reports = []
+    for trait, target in targets.items():
+        sums = drawn.groupBy(F.col(trait).alias("_value")).agg(F.sum(F.col("tokens") * F.col("probability")).alias("mass"))
+        whole = sums.agg(F.sum("mass").alias("whole"))
+        found = target.join(sums, F.col("value").eqNullSafe(F.col("_value")), "left").join(F.broadcast(whole))
+        expected = F.coalesce(F.col("mass") / F.nullif("whole", F.lit(0.0)), F.lit(0.0))
+        reports.append(found.select(F.lit(trait).alias("trait"), F.col("value").cast("string").alias("value"), F.col("share").alias("target"), expected.alias("expected")))
+    return reduce(DataFrame.unionByName, reports)
+
+
+def draw_mix(docs: DataFrame, traits: Mapping[str, Column], drawn: DataFrame, key: str = "doc_id", seed: int = 0) -> DataFrame:
     """The drawn documents, with the ``probability`` that each had.
 
-    Probabilities are the raked weights over the largest of them, which gives
-    the largest expected sample that meets the targets without repeating a
-    document. The draw is a hash of the key and ``seed``: a rerun draws the same
-    rows, and rows with one key are drawn together. An existing column called
+    The draw is a hash of the key and ``seed``: a rerun draws the same rows, and
+    rows with one key are drawn together. An existing column called
     ``probability`` is replaced.
     """
     docs = docs.drop("probability")
-    highest = weighted.agg(F.max("weight").alias("_highest"))
     names = {n: f"_trait_{i}" for i, n in enumerate(traits)}
-    scaled = weighted.join(F.broadcast(highest)).where(F.col("weight") > 0)
-    scaled = scaled.select(*[F.col(n).alias(a) for n, a in names.items()], (F.col("weight") / F.col("_highest")).alias("probability"))
+    scaled = drawn.where("probability > 0").select(*[F.col(n).alias(a) for n, a in names.items()], "probability")
     # Generated columns keep the planner from weighing every case of a trait's expression in the join.
     docs = docs.select("*", F.inline(F.array(F.struct(*[traits[n].alias(f"{a}_own") for n, a in names.items()]))))
     matches = reduce(lambda a, b: a & b, [F.col(f"{a}_own").eqNullSafe(F.col(a)) for a in names.values()])
@@ -96,8 +135,8 @@ def phrase_topic(text: Column, topics: Mapping[str, tuple[str, ...]] = TOPIC_PHR
     return topic
 
 
-def mix_documents(docs: DataFrame, powers: Mapping[str, float], text: str = "text", key: str = "doc_id") -> DataFrame:
-    """Draw documents so that sources, languages and topics have tempered shares of the words.
+def mix_documents(docs: DataFrame, powers: Mapping[str, float], share: float = 0.5, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """Draw ``share`` of all words so that sources, languages and topics have tempered shares of them.
 
     ``powers`` maps ``source``, ``lang`` or ``topic`` to the power for
     :func:`tempered_shares`. Documents without a word are never drawn. A null
@@ -108,5 +147,5 @@ def mix_documents(docs: DataFrame, powers: Mapping[str, float], text: str = "tex
     words = F.regexp_count(F.col(text), F.lit(r"[^\x20\x09-\x0D]+")).cast("double")
     cells = settled(token_cells(docs, traits, words))
     targets = {n: tempered_shares(cells, n, p) for n, p in powers.items()}
-    drawn = draw_mix(docs, traits, raked_weights(cells, targets), key)
+    drawn = draw_mix(docs, traits, draw_probabilities(raked_weights(cells, targets), share), key)
     return drawn.where(F.btrim(F.col(text), F.lit(" \t\n\x0b\f\r")) != "")

@@ -9,7 +9,9 @@ pairs, which the texts themselves confirm.
 
 Groups of copies may be huge. Equal texts are one candidate, and documents that
 share a band are first compared with the most central of them only; the other
-pairs are needed only between those that are not connected by then.
+pairs are needed only between those that are not connected by then. These get
+much longer sketches, which leave out most pairs that are not alike enough before
+any text is read again.
 """
 
 from __future__ import annotations
@@ -22,12 +24,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxforms.llm.arrays import SEPARATOR, Texts, mix, run_hashes, shingles, slices
+from rxforms.llm.hash_filter import shared_filter
 from rxforms.llm.lineage import settled
 
 SHINGLE_WORDS = 5
 BANDS, ROWS = 24, 6
 #: Components of a signature. The bands use some; four bits of each make up a sketch of ``SIZE / 16`` integers.
 SIZE = 256
+#: Components of the sketches of documents that are not connected by then, one bit each.
+LONG_SIZE = 2048
 
 
 def weighted_shingles(column: pa.Array, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -132,6 +137,61 @@ def _with_bands(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "node binary, words long, bands array<long>, sketch array<long>")
 
 
+def _crowded(signed: DataFrame) -> DataFrame:
+    """``(node, band, n)`` for the bands that several nodes are in.
+
+    Most bands have a single node. A filter drops these before anything but the
+    bands themselves is shuffled.
+    """
+    counts = signed.select(F.explode("bands").alias("band")).groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    counts = settled(counts)
+    crowded = shared_filter(counts, "band")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bands = batch.column("bands").flatten()
+            at = np.flatnonzero(crowded.value.may_hold(bands.to_numpy().view(np.uint64)))
+            yield pa.RecordBatch.from_arrays([batch.column("node").take(pa.array(at // BANDS)), bands.take(pa.array(at))], ["node", "band"])
+
+    return signed.select("node", "bands").mapInArrow(run, "node binary, band long").join(counts, "band")
+
+
+def _texts_of(nodes: DataFrame, rows: DataFrame) -> DataFrame:
+    """``(node, text)`` once for each of the nodes. Few texts are wanted, and a filter drops most others unshuffled."""
+    first_bytes = F.conv(F.hex(F.substring("id", 1, 8)), 16, -10).cast("long")
+    wanted = shared_filter(nodes.select(first_bytes.alias("hash")), "hash")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            starts = np.frombuffer(b"".join(n[:8] for n in batch.column("node").to_pylist()), ">u8").astype(np.uint64)
+            yield batch.filter(pa.array(wanted.value.may_hold(starts)))
+
+    near = rows.select("node", "text").mapInArrow(run, "node binary, text string")
+    return near.join(nodes.withColumnRenamed("id", "node"), "node", "left_semi").dropDuplicates(["node"])
+
+
+def _long_sketches(texts: DataFrame) -> DataFrame:
+    """``(node, long_sketch)``: one bit of each of ``LONG_SIZE`` components."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                times = signatures(*weighted_shingles(part.column("text")), part.num_rows, LONG_SIZE)
+                bits = mix(times.view(np.uint64)).astype(np.uint8) & 1
+                packed = np.packbits(bits, axis=1).view(np.int64)
+                places = pa.array(np.arange(part.num_rows + 1) * (LONG_SIZE // 64), pa.int32())
+                yield pa.RecordBatch.from_arrays([part.column("node"), pa.ListArray.from_arrays(places, pa.array(packed.ravel()))], ["node", "long_sketch"])
+
+    return texts.select("node", "text").mapInArrow(run, "node binary, long_sketch array<long>")
+
+
+def _alike_at_length(left: str, right: str, threshold: float) -> Column:
+    """Whether long sketches allow the similarity: they differ by three standard deviations too many at most."""
+    differing = F.aggregate(F.zip_with(left, right, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
+    miss = (1 - threshold) / 2
+    return differing <= LONG_SIZE * miss + 3 * (LONG_SIZE * miss * (1 - miss)) ** 0.5
+
+
 def similarities(left: pa.Array, right: pa.Array) -> np.ndarray:
     """Weighted Jaccard similarity of each pair of texts; 0 where a text has no word."""
     n = len(left)
@@ -146,17 +206,18 @@ def similarities(left: pa.Array, right: pa.Array) -> np.ndarray:
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """The ``pairs`` of nodes ``(a, b)`` whose texts are similar enough."""
+    """The ``pairs`` of nodes ``(a, b)``, with their other columns, whose texts are similar enough."""
+    names = pairs.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 close = similarities(part.column("text"), part.column("other")) >= threshold
-                yield part.select(["a", "b"]).filter(pa.array(close))
+                yield part.select(names).filter(pa.array(close))
 
     both = pairs.join(texts.select(F.col("node").alias("a"), "text"), "a")
     both = both.join(texts.select(F.col("node").alias("b"), F.col("text").alias("other")), "b")
-    return both.select("a", "b", "text", "other").mapInArrow(run, "a binary, b binary")
+    return both.select(*names, "text", "other").mapInArrow(run, ", ".join(f"{name} binary" for name in names))
 
 
 def connected(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -208,8 +269,8 @@ def _central_pairs(shared: DataFrame, signed: DataFrame, threshold: float) -> Da
     return pairs.where(_may_be_similar("l", "r", threshold)).select("a", "b")
 
 
-def _parted_pairs(shared: DataFrame, classes: DataFrame, signed: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of nodes that share a band but no class, and whose lengths and sketches allow the similarity.
+def _parted_pairs(shared: DataFrame, classes: DataFrame, signed: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of nodes that share a band but no class, with their classes, if lengths and sketches allow the similarity.
 
     Only nodes outside their band's largest class look for partners, so a band
     whose nodes are all connected makes no pair. A pair comes from the least
@@ -218,7 +279,9 @@ def _parted_pairs(shared: DataFrame, classes: DataFrame, signed: DataFrame, thre
     placed = shared.join(classes.withColumnRenamed("id", "node"), "node").select("band", "node", "class")
     sizes = placed.groupBy("band", "class").agg(F.count("*").alias("n"))
     main = sizes.groupBy("band").agg(F.max(F.struct("n", "class")).alias("main"), F.count("*").alias("classes"))
-    placed = placed.join(main.where("classes > 1").select("band", F.col("main.class").alias("main")), "band").join(signed, "node")
+    placed = settled(placed.join(main.where("classes > 1").select("band", F.col("main.class").alias("main")), "band"))
+    parted = settled(_long_sketches(texts.join(placed.select("node").distinct(), "node", "left_semi")).join(signed, "node"))
+    placed = placed.join(parted, "node")
     left, right = placed.where("class <> main").alias("l"), placed.alias("r")
     pairs = left.join(
         right,
@@ -226,9 +289,44 @@ def _parted_pairs(shared: DataFrame, classes: DataFrame, signed: DataFrame, thre
         & (F.col("l.class") != F.col("r.class"))
         & ((F.col("r.class") == F.col("r.main")) | (F.col("l.node") < F.col("r.node")))
         & _may_be_similar("l", "r", threshold)
+        & _alike_at_length("l.long_sketch", "r.long_sketch", threshold)
         & (F.array_min(F.array_intersect("l.bands", "r.bands")) == F.col("l.band")),
     )
-    return pairs.select(F.least("l.node", "r.node").alias("a"), F.greatest("l.node", "r.node").alias("b")).distinct()
+    ordered = F.col("l.node") < F.col("r.node")
+    sides = [(F.col("l.node"), F.col("l.class")), (F.col("r.node"), F.col("r.class"))]
+    return pairs.select(
+        *[F.when(ordered, x).otherwise(y).alias(name) for name, x, y in (
+            ("a", sides[0][0], sides[1][0]), ("b", sides[1][0], sides[0][0]),
+            ("class_a", sides[0][1], sides[1][1]), ("class_b", sides[1][1], sides[0][1]),
+        )]
+    ).distinct()
+
+
+def _groups(docs: DataFrame, key: str, text: str, threshold: float) -> DataFrame:
+    """``(id, node, group)`` for every row: its key, the digest of its text, and the node that names its class."""
+    full = F.coalesce(F.col(text), F.lit(""))
+    rows = docs.select(F.col(key).alias("id"), _node(text).alias("node"), full.alias("text"))
+    signed = _with_bands(rows.select("node", "text")).where("words > 0")
+    signed = settled(signed.groupBy("node").agg(*[F.first(c).alias(c) for c in ("words", "bands", "sketch")]))
+    shared = settled(_crowded(signed))
+    nodes = settled(shared.select(F.col("node").alias("id")).distinct())
+    texts = settled(_texts_of(nodes, rows))
+
+    first = settled(_central_pairs(shared, signed, threshold))
+    classes = settled(connected(nodes, _confirmed(first, texts, threshold)))
+    others = _parted_pairs(shared, classes, signed, texts, threshold).join(first, ["a", "b"], "left_anti")
+    # Of all links between two classes one is enough.
+    links = _confirmed(others, texts, threshold).select(F.col("class_a").alias("a"), F.col("class_b").alias("b")).distinct()
+    joined = connected(classes.select(F.col("class").alias("id")).distinct(), links).toDF("class", "group")
+    groups = classes.join(joined, "class").select(F.col("id").alias("node"), "group")
+
+    placed = rows.select("id", "node").join(groups, "node", "left")
+    return placed.select("id", "node", F.coalesce("group", "node").alias("group"))
+
+
+def _node(text: str) -> Column:
+    """The digest that stands for a text; a null text is an empty one."""
+    return F.unhex(F.md5(F.coalesce(F.col(text), F.lit("")).cast("binary")))
 
 
 def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = 0.8) -> DataFrame:
@@ -240,23 +338,7 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     texts count as empty, and texts without a word are linked to equal texts
     only. A missing key stays missing, and its row still links others.
     """
-    full = F.coalesce(F.col(text), F.lit(""))
-    rows = docs.select(F.col(key).alias("id"), F.unhex(F.md5(full.cast("binary"))).alias("node"), full.alias("text"))
-    signed = _with_bands(rows.select("node", "text")).where("words > 0")
-    signed = settled(signed.groupBy("node").agg(*[F.first(c).alias(c) for c in ("words", "bands", "sketch")]))
-    banded = signed.select("node", F.explode("bands").alias("band"))
-    crowded = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    shared = settled(banded.join(crowded, "band"))
-    nodes = settled(shared.select(F.col("node").alias("id")).distinct())
-    texts = settled(rows.select("node", "text").join(nodes.toDF("node"), "node", "left_semi").dropDuplicates(["node"]))
-
-    first = settled(_central_pairs(shared, signed, threshold))
-    links = settled(_confirmed(first, texts, threshold))
-    others = _parted_pairs(shared, connected(nodes, links), signed, threshold).join(first, ["a", "b"], "left_anti")
-    classes = connected(nodes, links.union(_confirmed(others, texts, threshold)))
-
-    placed = rows.select("id", "node").join(classes.withColumnRenamed("id", "node"), "node", "left")
-    placed = placed.select("id", F.coalesce("class", "node").alias("group"))
+    placed = _groups(docs, key, text, threshold)
     least = placed.groupBy("group").agg(F.min("id").alias("class"))
     return placed.join(least, "group").select(F.col("id").alias(key), "class")
 
@@ -264,9 +346,17 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one document, that of the least key, of each near-duplicate class.
 
-    Equal rows under one key count as one. Rows without a key have no class
-    and stay.
+    Rows with one key and one text count as one document, rows with one key and
+    different texts as several. Rows without a key stay.
     """
-    classes = near_duplicate_classes(docs, key, text).withColumnRenamed(key, "_key")
-    copies = classes.where("_key <> class").select("_key").distinct()
-    return docs.join(copies, F.col(key) == F.col("_key"), "left_anti").dropDuplicates()
+    placed = settled(_groups(docs, key, text, 0.8))
+    kept = placed.where("id IS NOT NULL").groupBy("group").agg(F.min(F.struct("id", "node")).alias("kept"))
+    copies = placed.join(kept, "group").where("struct(id, node) <> kept").select("id", "node").distinct()
+    names = [f"column_{i}" for i in range(len(docs.columns))]
+    own = dict(zip(docs.columns, names, strict=True))
+    plain = docs.toDF(*names)
+    marked = plain.select("*", F.col(own[key]).alias("id"), _node(own[text]).alias("node"))
+    # A row without a key has a number of its own here, so that it equals no other.
+    alone = F.when(F.col("id").isNull(), F.monotonically_increasing_id()).alias("alone")
+    left = marked.join(copies, ["id", "node"], "left_anti").select("*", alone)
+    return left.dropDuplicates(["id", "node", "alone"]).select(*names).toDF(*docs.columns)

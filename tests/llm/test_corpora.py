@@ -108,7 +108,8 @@ def test_mix_of_odd_rows(spark):
     rows = [(i, "some words here", "s1" if i % 10 else "s2", "en" if i % 3 else None) for i in range(3000)]
     rows += [(5000, None, "s1", "en"), (5001, " ", None, "en")]
     docs = spark.createDataFrame(rows, "doc_id int, text string, source string, lang string").withColumn("probability", F.lit("old"))
-    drawn = mixing.mix_documents(docs, {"source": 0.0, "lang": 1.0, "topic": 1.0}).toPandas()
+    # The rare source has a tenth of the words, so a sample of 15 % can be half of it.
+    drawn = mixing.mix_documents(docs, {"source": 0.0, "lang": 1.0, "topic": 1.0}, share=0.15).toPandas()
     assert drawn.doc_id.max() < 5000 and drawn.doc_id.is_unique
     assert (drawn.source == "s2").mean() == pytest.approx(0.5, abs=0.06)
     assert mixing.mix_documents(docs.limit(0), {"source": 0.5, "lang": 1.0, "topic": 1.0}).count() == 0
@@ -142,3 +143,47 @@ def test_packs_hold_every_conversation(spark):
         back = conversations.unpack_conversations(packs).join(whole.withColumnRenamed("turns", "before"), "content")
         assert back.where("turns = before").count() == whole.count() == 43
     assert conversations.conversation_digests(turns).count() == 43
+
+
+def test_copies_go_by_key_and_text(spark):
+    text = " ".join(VOCABULARY)
+    rows = [(1, text, "a"), (2, text, "b"), (2, "a text of its own", "c"), (1, text, "d"), (None, text, "e"), (None, text, "e"), (3, None, "f"), (4, "", "g")]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, _key string").selectExpr("*", "1 as id", "2 as node", "3 as alone")
+    kept = near_duplicates.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    got = sorted((r["doc_id"] or 0, r["_key"]) for r in kept.collect())
+    assert [k for k, _ in got] == [0, 0, 1, 2, 3] and got[3] == (2, "c")
+
+
+def test_long_sketches_keep_similar_texts(spark):
+    rng = np.random.default_rng(13)
+    base = " ".join(rng.choice(VOCABULARY, 400))
+    texts = [base, *(edited(rng, base, n) for n in (2, 5, 8, 8, 9, 40, 60))]
+    table = spark.createDataFrame([(bytes([i]), t) for i, t in enumerate(texts)], "node binary, text string")
+    sketches = near_duplicates._long_sketches(table)
+    one = sketches.where(F.col("node") == F.lit(b"\x00")).select(F.col("long_sketch").alias("first"))
+    alike = sketches.crossJoin(one).where(near_duplicates._alike_at_length("first", "long_sketch", 0.8)).collect()
+    want = {i for i, t in enumerate(texts) if similarity(base, t) >= 0.8}
+    assert want <= {r["node"][0] for r in alike} and len(alike) < len(texts)
+
+
+def test_one_stray_source_does_not_change_the_sample(spark):
+    rows = [(i, "five words in this text", f"s{i % 3}" if i % 7 else "s0", "en") for i in range(4000)]
+    schema, powers = "doc_id int, text string, source string, lang string", {"source": 0.5, "lang": 1.0, "topic": 1.0}
+    for share in (0.25, 0.5):
+        sizes = []
+        for more in ([], [(9999, "one stray text", "rare", "en")]):
+            docs = spark.createDataFrame(rows + more, schema)
+            sizes.append(mixing.mix_documents(docs, powers, share).count())
+        assert abs(sizes[0] - sizes[1]) <= 0.01 * sizes[0] + 1 and sizes[0] == pytest.approx(4000 * share, rel=0.08)
+
+
+def test_sample_size_and_missed_targets(spark):
+    cells = spark.createDataFrame([("a", 900.0, 0.1), ("b", 90.0, 1.0), ("c", 10.0, 20.0), ("d", 5.0, 0.0)], "source string, tokens double, weight double")
+    drawn = mixing.draw_probabilities(cells, 0.2)
+    chances = {r["source"]: r["probability"] for r in drawn.collect()}
+    assert chances["c"] == 1 and chances["d"] == 0
+    assert sum(r["tokens"] * chances[r["source"]] for r in cells.collect()) == pytest.approx(0.2 * 1000, rel=0.02)
+    targets = {"source": spark.createDataFrame([("a", 0.3), ("c", 0.6), ("gone", 0.1)], "value string, share double")}
+    report = {r["value"]: (r["target"], r["expected"]) for r in mixing.missed_targets(drawn, targets).collect()}
+    assert report["c"] == (0.6, pytest.approx(0.05, rel=0.03)) and report["gone"] == (0.1, 0)

@@ -1,6 +1,7 @@
 """Line cleaning, licences and personal data against plain Python versions on small made-up rows."""
 
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -150,3 +151,19 @@ def test_random_field_adds_to_patterns_and_leaves_clean_text(spark):
     assert out[1]["masked_text"] == 'mail <EMAIL> or use token = "<SECRET>" now'
     assert [out[i]["spans"] for i in (2, 3, 4, 5)] == [""] * 4
     assert [out[i]["masked_text"] for i in (2, 3, 4)] == [PROSE, None, ""]
+
+
+def test_dialogue_and_menus_in_four_languages(spark):
+    good = ["Why not?", "Hello!", "What is it?", "- Wirklich? - Ja!", "¿Qué pasa? ¡Nada!", "Er las die Erklärung > 3 mal."]
+    bad = ["BUY NOW!!!", "Start » Hilfe » Kontakt » Impressum", "Datenschutzerklärung", "Cliquez ici", "Iniciar sesión", "a | b | c | d"]
+    row = line_cleaning.clean_lines(spark.createDataFrame([("\n".join([*good, *bad]),)], "text string")).first()
+    assert row["cleaned_text"] == "\n".join(good)
+
+
+def test_a_megabyte_of_blank_lines_takes_no_time(spark):
+    known = licences.known_licences(spark).cache()
+    known.count()
+    docs = spark.createDataFrame([(1, "\n" * 1_000_000 + "Released under the MIT License."), (2, "(" * 200_000)], "doc_id int, text string")
+    start = time.monotonic()
+    got = {r["doc_id"]: r["line_licences"] for r in licences.scan_licences(docs, known).collect()}
+    assert got == {1: ["MIT"], 2: []} and time.monotonic() - start < 20
