@@ -47,6 +47,15 @@ def _current(header: HeaderSource) -> DataFrame:
     return header() if callable(header) else header
 
 
+def table_files(path: str) -> str:
+    """A path for the streaming jobs that reads one stored table, be it a file or a folder of part files.
+
+    Spark streams a folder, or whatever a pattern matches, but no single file
+    by its name; this is a pattern that matches ``path`` only.
+    """
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def _file_stream(
     spark: SparkSession, folder: str, schema: T.StructType, pattern: str, files_per_batch: int | None
 ) -> DataFrame:

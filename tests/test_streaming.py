@@ -21,8 +21,8 @@ from rxforms.streaming import (
     summary_tables,
     update_summary,
 )
-from rxforms.streaming.jobs import decoded_batches
-from tests.conftest import data_root
+from rxforms.streaming.jobs import decoded_batches, table_files
+from tests.conftest import data_root, spark_rows
 
 SPEC = catalog.SPEC
 
@@ -257,3 +257,15 @@ def test_a_stop_before_publishing_keeps_the_earlier_rows(spark, work, monkeypatc
     assert sorted(table.table(spark).collect()) == before
     upsert_latest(spark, table, newer)
     assert {r["Q001X0"]: r["modified"].day for r in table.table(spark).collect()} == {1: 2, 2: 1, 3: 2}
+
+
+@pytest.mark.parametrize("stored_as", ["file", "folder"])
+def test_stream_of_a_stored_table(spark, scratch, stored_as):
+    table = os.path.join(data_root(), "sf0.001", "medications.parquet")
+    if stored_as == "folder":
+        parts = os.path.join(scratch, "in_parts", "medications.parquet")
+        spark.read.parquet(table).repartition(3).write.parquet(parts)
+        table = parts
+    target, checkpoint = (os.path.join(scratch, f"{name}_{stored_as}") for name in ("landed_table", "landed_checkpoint"))
+    land_medication_stream(spark, table_files(table), target, checkpoint).awaitTermination()
+    assert Counter(spark_rows(spark.read.parquet(target))) == Counter(spark_rows(spark.read.parquet(table)))
