@@ -36,7 +36,7 @@ _SPACES[[0x20, 0x09]] = True
 _BREAKS = np.zeros(256, bool)
 _BREAKS[[*b".,;:!?", 0x0A, 0x0B, 0x0C, 0x0D]] = True
 _FIRST, _SECOND = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 _KEPT = np.uint64((1 << 64) - (1 << 24))
 
 
@@ -136,7 +136,8 @@ def phrase_counts(docs: DataFrame, least: int, text: str = "text", lang: str = "
     share = docs.sparkSession.sparkContext.broadcast
 
     def frequent(words) -> HashFilter:
-        counts = read.mapInArrow(_hash_counts(words), "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+        # Most hashes are rare, so adding them up once more before the shuffle would take memory and save little.
+        counts = read.mapInArrow(_hash_counts(words), "hash long, n long").repartition("hash").groupBy("hash").agg(F.sum("n").alias("n"))
         return HashFilter(counts.where(F.col("n") >= least), "hash")
 
     words = frequent(None)
