@@ -8,6 +8,7 @@ Everything here is a Spark expression on one row, so there is no shuffle.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -115,9 +116,14 @@ def bad_line(line: Column) -> Column:
     marks = solid - F.length(_drop(line, SPACES + SYMBOLS))
     letters = F.length(F.translate(line, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", ""))
     shouted = F.length(line) - letters
-    lower = F.lower(line)
-    rest = F.length(F.regexp_replace(lower, _PHRASES, ""))
-    phrase = lower.rlike(_PHRASES) & ((F.length(line) <= SHORT_LINE) | (5 * (F.length(lower) - rest) >= F.length(lower)))
+
+    def about_phrases(lower: Column) -> Column:
+        # Few lines hold a phrase at all, and a plain search tells these sooner than a pattern.
+        held = reduce(Column.__or__, [F.contains(lower, F.lit(p)) for p in BOILERPLATE])
+        rest = F.length(F.regexp_replace(lower, _PHRASES, ""))
+        return held & lower.rlike(_PHRASES) & ((F.length(lower) <= SHORT_LINE) | (5 * (F.length(lower) - rest) >= F.length(lower)))
+
+    phrase = _let(F.lower(line), about_phrases)
     dull = _let(
         F.split(line, r"[\x20\x09-\x0D]+"), lambda w: (F.size(w) >= 10) & (3 * F.size(F.array_distinct(w)) < F.size(w))
     )
