@@ -49,8 +49,9 @@ BOILERPLATE = (
     "saltar al contenido",
 )
 _PHRASES = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(BOILERPLATE)})(?![\p{{L}}\p{{N}}])"
-#: Repeated marks, or three separators as between the entries of a menu or a path of pages.
-_LOUD_OR_MENU = r"[!?]{3}|^(?:[^|»›•>]*+[|»›•>]){3}"
+#: What stands between the entries of a menu or of a path of pages.
+SEPARATORS = "|»›•>"
+LOUD = ("!!!", "???")
 #: Up to this many characters, one phrase marks the whole line.
 SHORT_LINE = 80
 
@@ -105,7 +106,7 @@ def bad_line(line: Column) -> Column:
     """Whether a line with a word fails a rule.
 
     Punctuation: over a tenth of its letters and signs are symbols, three
-    exclamation or question marks stand together, or most of its letters are
+    exclamation marks or question marks stand together, or most of its letters are
     capitals in a line of more than 20. Menus: three or more bars, or other
     separators of a menu's entries. Repetition: in a line of ten or more
     words, under a third are distinct. Boilerplate: a line of up to
@@ -114,6 +115,8 @@ def bad_line(line: Column) -> Column:
     """
     solid = F.length(_drop(line, SPACES))
     marks = solid - F.length(_drop(line, SPACES + SYMBOLS))
+    loud = reduce(Column.__or__, [F.contains(line, F.lit(m)) for m in LOUD])
+    separators = F.length(line) - F.length(_drop(line, SEPARATORS))
     letters = F.length(F.translate(line, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", ""))
     shouted = F.length(line) - letters
 
@@ -127,7 +130,7 @@ def bad_line(line: Column) -> Column:
     dull = _let(
         F.split(line, r"[\x20\x09-\x0D]+"), lambda w: (F.size(w) >= 10) & (3 * F.size(F.array_distinct(w)) < F.size(w))
     )
-    return (10 * marks > solid) | (solid > 20) & (2 * shouted > solid) | line.rlike(_LOUD_OR_MENU) | phrase | dull
+    return (10 * marks > solid) | (solid > 20) & (2 * shouted > solid) | loud | (separators >= 3) | phrase | dull
 
 
 def clean_lines(docs: DataFrame, text: str = "text", max_lost: float = 0.3) -> DataFrame:
