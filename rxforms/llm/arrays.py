@@ -66,6 +66,24 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def pack(numbers: np.ndarray) -> bytes:
+    """Non-negative whole numbers as bytes: all lowest bytes, then all next ones, as far as the greatest number needs.
+
+    High bytes are mostly zero then and stand together, so they take little room once compressed.
+    """
+    width = max(1, (int(numbers.max(initial=0)).bit_length() + 7) // 8)
+    planes = np.ascontiguousarray(numbers, "<u8").view(np.uint8).reshape(-1, 8).T[:width]
+    return bytes([width]) + planes.tobytes()
+
+
+def unpack(data: bytes) -> np.ndarray:
+    """The numbers that :func:`pack` was given."""
+    planes = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
+    out = np.zeros((planes.shape[1], 8), np.uint8)
+    out[:, : data[0]] = planes.T
+    return out.view("<u8").reshape(-1)
+
+
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     if len(_powers.get("up", ())) < n:
         size = max(n, 2 * SLICE_BYTES)

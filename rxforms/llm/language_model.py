@@ -1,35 +1,38 @@
 """Score texts with an n-gram model run as a weighted automaton.
 
-States are the n-grams that occur at least ``LEAST_COUNT`` times in the
-training texts. An arc reads a word and gives its probability after the state;
-where a state has no arc for a word, its failure arc gives what the arcs leave
-over and leads to the n-gram without its first word.
+The states are the runs of words that the training texts hold, up to one word
+shorter than the longest n-grams. An arc reads a word: it weighs ``count`` of the
+n-gram against that of its state. Each state also has a failure arc of weight
+``STRENGTH``, which leads to the state without its first word, so the
+probabilities after any state add up to 1. The state after a word depends on the
+last few words only. One pass over a text thus takes one arc for each word.
 
 The model grows with the corpus, so no task holds it. Documents are dealt into
-batches of bounded size. Every batch sends its n-grams to buckets, which add up
-their counts, and gets back the states and arcs that its own texts can reach.
-N-grams travel as arrays, one row for each batch and bucket.
+batches of bounded size. Each batch asks for the counts of its own n-grams, which
+are added up over all batches by ranges of their hashes. It asks with ascending
+hashes and is answered in the same order, so that only differences between
+neighbours, and what the other batches have counted, go through the shuffles.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxforms.llm.arrays import LOWER, SEPARATOR, Texts, mix, run_hashes, slices
+from rxforms.llm.arrays import LOWER, SEPARATOR, Texts, mix, pack, run_hashes, slices, unpack
 
-#: Stands for the end of a text, which is a token like any word.
+#: Stands for the end of a text, which is a token like any word, and for what comes before its first word.
 END = np.uint64(0xE17A1465DD5F1E2D)
-#: Taken from the count of every n-gram and given to the words that its history has no arc for.
-DISCOUNT = 0.75
-#: How often an n-gram of two or more words must occur to count; single words always do.
-LEAST_COUNT = 2
+#: As many occurrences of a state count as evidence for the shorter one, whatever was seen after it.
+STRENGTH = 4.0
 BATCH_BYTES = 16 << 20
+#: Bits by which n-grams of two or more words are told apart: of 10^12 different ones, a thousandth share theirs.
+GRAM_BITS = 50
+WORD_BITS = 63
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -46,144 +49,89 @@ def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return out, offsets
 
 
-def _place(table: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Index of each value in a sorted table, or -1."""
-    if not len(table):
-        return np.full(len(values), -1)
-    at = np.minimum(np.searchsorted(table, values), len(table) - 1)
-    return np.where(table[at] == values, at, -1)
+def _grams(stream: np.ndarray, order: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each length up to ``order``: the tokens that such an n-gram ends at, and its hash there.
 
-
-def _ids(history: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """Hash of each n-gram from that of its history and its last word; word 0 marks a single word, named by itself."""
-    return np.where(word == 0, history, mix(history * _FACTOR + word))
-
-
-def _longer(stream: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each length from 2 to ``order``: whether such an n-gram ends at each token, its history, last word and hash.
-
-    A text starts after the end of another one. The last word is cut to 32
-    bits, which tell the followers of one history apart.
+    The end of the text before stands for the start of a text, and no n-gram goes further back.
     """
-    word = stream.astype(np.uint32) | np.uint32(1)
-    inner = np.concatenate([[False], stream[:-1] != END])
-    whole, ids = np.ones(len(stream), bool), stream
+    ids, whole = stream, np.ones(len(stream), bool)
+    yield 1, whole, ids >> np.uint64(64 - WORD_BITS)
+    inner = np.roll(stream, 1) != END
     for length in range(2, order + 1):
+        ids = mix(np.roll(ids, 1) * _FACTOR + stream)
         if length > 2:
-            whole = inner & np.concatenate([[False], whole[:-1]])
-        history = np.concatenate([[END], ids[:-1]])
-        ids = _ids(history, word)
-        yield whole, history, word, ids
+            whole = inner & np.roll(whole, 1)
+        yield length, whole, ids[whole] >> np.uint64(64 - GRAM_BITS)
 
 
-@dataclass(frozen=True)
-class Automaton:
-    """States by ascending hash, with their counts and how much of these their arcs take.
+def _stream(texts: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Tokens and offsets of a batch, and which tokens the model learns from."""
+    stream, offsets = _tokens(texts.column("text").combine_chunks())
+    return stream, offsets, np.repeat(texts.column("learn").to_numpy(), np.diff(offsets)).astype(bool)
 
-    ``size`` is the number of tokens and distinct words, plus one for a word never seen.
-    """
 
-    states: np.ndarray
-    counts: np.ndarray
-    taken: np.ndarray
-    size: int
-    order: int = 3
-
-    def probabilities(self, stream: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """How often each token occurs in the training texts, and its log10 probability after those before it."""
-        counts, taken = np.append(self.counts, 0), np.append(self.taken, 0.0)
-        at = _place(self.states, stream)
-        single = counts[at]
-        chance = (single + 1) / self.size
-        start = _place(self.states, np.array([END]))
-        for whole, _, _, ids in _longer(stream, self.order):
-            state = np.where(whole, np.concatenate([start, at[:-1]]), -1)
-            at = np.where(whole, _place(self.states, ids), -1)
-            total = np.maximum(counts[state], 1)
-            arc = np.maximum(counts[at] - DISCOUNT, 0) / total
-            chance = arc + (1 - taken[state] / total) * chance
-            start = np.array([-1])
-        return single, np.log10(chance)
-
-
-def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind)
-
-
-def _packed(places: np.ndarray, n: int, columns: list[np.ndarray]) -> tuple[np.ndarray, list[pa.Array]]:
-    """The columns cut by place (0 to ``n`` - 1), as one binary value for each place that has any."""
-    by_place = np.argsort(places, kind="stable")
-    cuts = np.searchsorted(places[by_place], np.arange(n + 1))
-    used = np.flatnonzero(np.diff(cuts))
-    sorted_ = [c[by_place] for c in columns]
-    return used, [pa.array([c[cuts[i] : cuts[i + 1]].tobytes() for i in used], pa.binary()) for c in sorted_]
-
-
-def reachable_states(dealt: DataFrame, batches: int, order: int = 3) -> DataFrame:
-    """``(batch, states, counts, taken)``: what each batch of texts needs of the model, as arrays in binary columns.
-
-    ``dealt`` holds ``(batch, text, learn)``; the model learns from the rows
-    where ``learn`` is true. A batch may have several rows.
+def _distinct(ids: np.ndarray, learn: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ascending hashes, which of them stands at each place, and how often the model learns each here."""
+    found, which = np.unique(ids, return_inverse=True)
+    return found, which, np.bincount(which[learn], minlength=len(found))
+
+
+def counted_elsewhere(dealt: DataFrame, batches: int, order: int = 3) -> DataFrame:
+    """``(batch, length, part, more)``: how often other batches have each n-gram of a batch.
+
+    ``dealt`` holds ``(batch, text, learn)``; only rows where ``learn`` is true
+    are counted. The numbers are packed, in the order of the n-grams' hashes.
     """
 
     def asked(texts: pa.Table) -> pa.Table:
-        texts = texts.combine_chunks()
-        stream, offsets = _tokens(texts.column("text").combine_chunks())
-        learn = np.repeat(texts.column("learn").to_numpy(), np.diff(offsets)).astype(bool)
-        none = np.zeros(len(stream), np.uint32)
-        parts = []
-        for whole, history, word, ids in [(~none.astype(bool), stream, none, stream), *_longer(stream, order)]:
-            found, first, which = np.unique(ids[whole], return_index=True, return_inverse=True)
-            n = np.bincount(which[learn[whole]], minlength=len(found)).astype(np.uint32)
-            parts.append((found, history[whole][first], word[whole][first], n))
-        found, *columns = [np.concatenate(c) for c in zip(*parts, strict=True)]
-        used, packed = _packed((found % np.uint64(batches)).astype(np.int64), batches, columns)
-        batch = pa.array(np.full(len(used), texts.column("batch")[0].as_py()))
-        return pa.table([pa.array(used), batch, *packed], ["bucket", "batch", "history", "word", "n"])
-
-    def counted(asked: pa.Table) -> pa.Table:
-        history, word, n = (_joined(asked.column(c), k) for c, k in (("history", np.uint64), ("word", np.uint32), ("n", np.uint32)))
-        found, first, which = np.unique(_ids(history, word), return_index=True, return_inverse=True)
-        total = np.bincount(which, n, len(found)).astype(np.int64)
-        single = word[first] == 0
-        kept = total >= np.where(single, 1, LEAST_COUNT)
-        owner = np.repeat(np.arange(asked.num_rows), [len(x) // 4 for x in asked.column("n").to_pylist()])
-        told = kept[which]
-        rows, answers = _packed(owner[told], asked.num_rows, [found[which[told]], total[which[told]]])
-        # An arc's count goes to the bucket of the state that it leaves.
-        arcs = kept & ~single
-        states, of = np.unique(history[first[arcs]], return_inverse=True)
-        taken = np.bincount(of, total[arcs] - DISCOUNT, len(states))
-        buckets, sums = _packed((states % np.uint64(batches)).astype(np.int64), batches, [states, taken])
-        here = np.full(len(rows), asked.column("bucket")[0].as_py())
-        return pa.table(
-            [
-                pa.array(np.concatenate([here, buckets])),
-                pa.array([*asked.column("batch").to_numpy()[rows].tolist(), *[None] * len(buckets)], pa.int64()),
-                pa.concat_arrays([answers[0], sums[0]]),
-                pa.concat_arrays([answers[1], sums[1]]),
-            ],
-            ["bucket", "batch", "states", "value"],
-        )
-
-    def completed(answers: pa.Table) -> pa.Table:
-        sums, told = answers.filter(answers.column("batch").is_null()), answers.filter(answers.column("batch").is_valid())
-        states, of = np.unique(_joined(sums.column("states"), np.uint64), return_inverse=True)
-        taken = np.append(np.bincount(of, _joined(sums.column("value"), np.float64), len(states)), 0.0)
-        own = [taken[_place(states, np.frombuffer(s, np.uint64))].tobytes() for s in told.column("states").to_pylist()]
-        return pa.table([told.column("batch"), told.column("states"), told.column("value"), pa.array(own, pa.binary())], ["batch", "states", "counts", "taken"])
-
-    grams = dealt.groupBy("batch").applyInArrow(asked, "bucket long, batch long, history binary, word binary, n binary")
-    answers = grams.groupBy("bucket").applyInArrow(counted, "bucket long, batch long, states binary, value binary")
-    return answers.groupBy("bucket").applyInArrow(completed, "batch long, states binary, counts binary, taken binary")
-
-
-def automaton(reachable: pa.Table, size: int, order: int = 3) -> Automaton:
-    """The automaton of one batch, from its rows of :func:`reachable_states`."""
-    kinds = {"states": np.uint64, "counts": np.int64, "taken": np.float64}
-    states, counts, taken = (_joined(reachable.column(c), k) for c, k in kinds.items())
-    by_hash = np.argsort(states)
-    return Automaton(states[by_hash], counts[by_hash], taken[by_hash], size, order)
+        stream, _, learn = _stream(texts)
+        rows = []
+        for length, whole, ids in _grams(stream, order):
+            found, _, n = _distinct(ids, learn[whole])
+            step = (1 << (WORD_BITS if length == 1 else GRAM_BITS)) // batches + 1
+            cuts = np.searchsorted(found, np.arange(batches + 1, dtype=np.uint64) * np.uint64(step))
+            rows += [(length, i, pack(np.diff(found[a:b], prepend=np.uint64(0))), pack(n[a:b])) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+        batch = pa.array(np.full(len(rows), texts.column("batch")[0].as_py()))
+        kinds = {"length": pa.int64(), "part": pa.int64(), "hashes": pa.binary(), "n": pa.binary()}
+        return pa.table([batch, *[pa.array(c, k) for c, k in zip(zip(*rows), kinds.values())]], ["batch", *kinds])
+
+    def added(asked: pa.Table) -> pa.Table:
+        hashes = [np.cumsum(unpack(x)) for x in asked.column("hashes").to_pylist()]
+        own = np.concatenate([unpack(x) for x in asked.column("n").to_pylist()])
+        found, which = np.unique(np.concatenate(hashes), return_inverse=True)
+        more = np.bincount(which, own, len(found)).astype(np.uint64)[which] - own
+        answers = np.split(more, np.cumsum([len(h) for h in hashes])[:-1])
+        return asked.select(["batch", "length", "part"]).append_column("more", pa.array([pack(a) for a in answers], pa.binary()))
+
+    rows = dealt.groupBy("batch").applyInArrow(asked, "batch long, length long, part long, hashes binary, n binary")
+    return rows.groupBy("length", "part").applyInArrow(added, "batch long, length long, part long, more binary")
+
+
+def _counts(stream: np.ndarray, learn: np.ndarray, elsewhere: pa.Table, order: int) -> list[np.ndarray]:
+    """For each length: how often the training texts hold the n-gram that ends at each token; 0 where there is none."""
+    answers = sorted(zip(*[elsewhere.column(c).to_pylist() for c in ("length", "part", "more")]))
+    counts = []
+    for length, whole, ids in _grams(stream, order):
+        _, which, n = _distinct(ids, learn[whole])
+        here = np.zeros(len(stream))
+        here[whole] = (n + np.concatenate([unpack(more) for size, _, more in answers if size == length] or [n[:0]]))[which]
+        counts.append(here)
+    return counts
+
+
+def probabilities(counts: list[np.ndarray], inner: np.ndarray, size: int) -> np.ndarray:
+    """Probability of each token after those before it.
+
+    ``inner`` marks all but the first tokens of texts. ``size`` is the number of
+    training tokens and distinct words, plus one for a word never seen.
+    """
+    chance = (counts[0] + 1) / size
+    reached = np.ones(len(inner), bool)
+    for length, (state, arc) in enumerate(zip(counts, counts[1:]), 2):
+        if length > 2:
+            reached = inner & np.roll(reached, 1)
+        chance = np.where(reached, (arc + STRENGTH * chance) / (np.roll(state, 1) + STRENGTH), chance)
+    return chance
 
 
 def _training_size(learn: DataFrame) -> tuple[int, int]:
@@ -207,7 +155,7 @@ def score_language(docs: DataFrame, training, key: str = "doc_id", text: str = "
     row per row of ``docs``. ``base_score`` is the log10 probability under
     single words with add-one smoothing, ``score`` that of the automaton of
     n-grams up to ``order`` words. A null or empty text is its end alone.
-    Without training rows every token is equally likely.
+    Without training rows every token is equally likely. An empty table gives no rows.
     """
     learn = F.coalesce(training, F.lit(False)).alias("learn")
     full = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"), learn)
@@ -215,23 +163,19 @@ def score_language(docs: DataFrame, training, key: str = "doc_id", text: str = "
     size = tokens + distinct + 1
     total = full.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     batches = total // BATCH_BYTES + 1
-    dealt = full.withColumn("batch", F.pmod(F.xxhash64("id"), F.lit(batches))).repartition(batches, "batch")
-
-    def scored(texts: pa.Table, reachable: pa.Table) -> pa.Table:
-        model = automaton(reachable, size, order)
-        columns: list[list[np.ndarray]] = [[], [], [], []]
-        for batch in texts.to_batches():
-            for part in slices(batch, "text"):
-                stream, offsets = _tokens(part.column("text"))
-                count, chance = model.probabilities(stream)
-                sums = [np.add.reduceat(x, offsets[:-1]) for x in ((count > 0).astype(np.int64), np.log10((count + 1) / size), chance)]
-                for column, values in zip(columns, [np.diff(offsets), *sums], strict=True):
-                    column.append(values)
-        made = [pa.array(np.concatenate(c)) for c in columns]
-        return pa.table([texts.column("id"), *made], ["id", "n_tokens", "n_known", "base_score", "score"])
+    # Rows without a key, or with the same one, are spread by their texts.
+    dealt = full.withColumn("batch", F.pmod(F.xxhash64("id", "text"), F.lit(batches))).repartition("batch")
+
+    def scored(texts: pa.Table, elsewhere: pa.Table) -> pa.Table:
+        stream, offsets, learn = _stream(texts)
+        counts = _counts(stream, learn, elsewhere, order)
+        chance = probabilities(counts, np.roll(stream, 1) != END, size)
+        parts = [(counts[0] > 0).astype(np.int64), np.log10((counts[0] + 1) / size), np.log10(chance)]
+        sums = [pa.array(np.add.reduceat(x, offsets[:-1])) for x in parts]
+        return pa.table([texts.column("id"), pa.array(np.diff(offsets)), *sums], ["id", "n_tokens", "n_known", "base_score", "score"])
 
     kind = full.schema["id"].dataType.simpleString()
-    out = dealt.groupBy("batch").cogroup(reachable_states(dealt, batches, order).groupBy("batch")).applyInArrow(
+    out = dealt.groupBy("batch").cogroup(counted_elsewhere(dealt, batches, order).groupBy("batch")).applyInArrow(
         scored, f"id {kind}, n_tokens long, n_known long, base_score double, score double"
     )
     return out.select(F.col("id").alias(key), "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")

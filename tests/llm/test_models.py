@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from pyspark.sql import functions as F
-from rxforms.llm import chains, language_model, line_quality, toxicity
+from rxforms.llm import arrays, chains, language_model, line_quality, toxicity
 
 WORDS = "river stone garden window letter market bridge silver morning winter paper candle table forest harbour".split()
 
@@ -17,6 +17,11 @@ def sentence(rng, n=12):
     return " ".join(rng.choice(WORDS, n)).capitalize() + "."
 
 
+def test_packed_numbers_come_back():
+    for numbers in ([], [0], [0, 0, 3], [255, 256, 1], [(1 << 63) + 5, 0, 7]):
+        assert arrays.unpack(arrays.pack(np.array(numbers, np.uint64))).tolist() == numbers
+
+
 def test_chain_recursions_equal_enumeration():
     rng = np.random.default_rng(1)
     chain = chains.LinearChain(rng.normal(size=(3, 2)), rng.normal(size=(2, 2)), rng.normal(size=2))
@@ -105,21 +110,6 @@ def test_language_scores(spark):
     assert {r["score"] for r in empty} == {0.0} and len(empty) == len(rows)
 
 
-def test_word_probabilities_after_a_state_add_up(spark):
-    rng = np.random.default_rng(5)
-    learnt = [sentence(rng, 30).lower() for _ in range(80)]
-    words = sorted({w for t in learnt for w in t.split()})
-    histories = [learnt[0].split()[:2], learnt[1].split()[4:6], ["unseen", words[0]], ["unseen", "either"]]
-    tried = [" ".join([*h, w]) for h in histories for w in [*words, "new"]]
-    rows = [(0, t, True) for t in learnt] + [(0, t, False) for t in tried]
-    found = language_model.reachable_states(spark.createDataFrame(rows, "batch long, text string, learn boolean"), 1).toArrow()
-    tokens = sum(len(t.split()) + 1 for t in learnt)
-    model = language_model.automaton(found, tokens + len(words) + 1 + 1)
-    chance = 10 ** model.probabilities(language_model._tokens(pa.array(tried))[0])[1].reshape(len(histories), -1, 4)
-    ends = 10 ** model.probabilities(language_model._tokens(pa.array([" ".join(h) for h in histories]))[0])[1].reshape(-1, 3)
-    assert chance[:, :, 2].sum(1) + ends[:, 2] == pytest.approx(np.ones(len(histories)))
-
-
 def test_language_scores_equal_a_plain_model_however_rare_the_pairs(spark, monkeypatch):
     # A pair of words that stands twice in 60,000 tokens counts, also if the texts lie in many batches.
     monkeypatch.setattr(language_model, "BATCH_BYTES", 40_000)
@@ -136,17 +126,15 @@ def test_language_scores_equal_a_plain_model_however_rare_the_pairs(spark, monke
         counts.update(zip(w, w[1:], w[2:]))
     singles = [g for g in counts if len(g) == 1]
     size = sum(counts[g] for g in singles) + len(singles) + 1
-    taken: Counter = Counter()
-    for g, n in counts.items():
-        if len(g) > 1 and n > 1:
-            taken[g[:-1]] += n - 0.75
 
     def chance(gram):
         if len(gram) == 1:
             return (counts[gram] + 1) / size
-        n, total = counts[gram], counts[gram[:-1]]
-        lower = chance(gram[1:])
-        return (n - 0.75 if n > 1 else 0) / total + (1 - taken[gram[:-1]] / total) * lower if total else lower
+        return (counts[gram] + 4 * chance(gram[1:])) / (counts[gram[:-1]] + 4)
+
+    # After any state, the probabilities of all words, the end and one unseen word add up to 1.
+    for state in [("river", "stone"), ("", "quartz"), ("quartz", "lantern"), ("unseen", "river"), ("unseen", "either"), ("",)]:
+        assert sum(chance((*state, *g)) for g in [*singles, ("new",)]) == pytest.approx(1)
 
     docs = spark.createDataFrame([(i, t, i < 600) for i, t in enumerate(texts)], "doc_id int, text string, learn boolean")
     out = {r["doc_id"]: r for r in language_model.score_language(docs, F.col("learn")).collect()}
