@@ -2,8 +2,8 @@
 
 The states are the runs of words that the training texts hold, up to one word
 shorter than the longest n-grams. An arc reads a word: it weighs ``count`` of the
-n-gram against that of its state. Each state also has a failure arc of weight
-``STRENGTH``, which leads to the state without its first word, so the
+n-gram against that of its state. Each state also has a failure arc of fixed
+weight (``STRENGTHS``), which leads to the state without its first word, so the
 probabilities after any state add up to 1. The state after a word depends on the
 last few words only. One pass over a text thus takes one arc for each word.
 
@@ -27,8 +27,8 @@ from rxforms.llm.arrays import LOWER, SEPARATOR, Texts, mix, pack, run_hashes, s
 
 #: Stands for the end of a text, which is a token like any word, and for what comes before its first word.
 END = np.uint64(0xE17A1465DD5F1E2D)
-#: As many occurrences of a state count as evidence for the shorter one, whatever was seen after it.
-STRENGTH = 4.0
+#: Weight of the failure arc from a state of one word, and from longer ones: a word seen alone says little about the next.
+STRENGTHS = (1000.0, 8.0)
 BATCH_BYTES = 16 << 20
 #: Bits by which n-grams of two or more words are told apart: of 10^12 different ones, a thousandth share theirs.
 GRAM_BITS = 50
@@ -130,7 +130,8 @@ def probabilities(counts: list[np.ndarray], inner: np.ndarray, size: int) -> np.
     for length, (state, arc) in enumerate(zip(counts, counts[1:]), 2):
         if length > 2:
             reached = inner & np.roll(reached, 1)
-        chance = np.where(reached, (arc + STRENGTH * chance) / (np.roll(state, 1) + STRENGTH), chance)
+        failure = STRENGTHS[min(length, 3) - 2]
+        chance = np.where(reached, (arc + failure * chance) / (np.roll(state, 1) + failure), chance)
     return chance
 
 

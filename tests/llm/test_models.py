@@ -130,7 +130,8 @@ def test_language_scores_equal_a_plain_model_however_rare_the_pairs(spark, monke
     def chance(gram):
         if len(gram) == 1:
             return (counts[gram] + 1) / size
-        return (counts[gram] + 4 * chance(gram[1:])) / (counts[gram[:-1]] + 4)
+        failure = 1000 if len(gram) == 2 else 8
+        return (counts[gram] + failure * chance(gram[1:])) / (counts[gram[:-1]] + failure)
 
     # After any state, the probabilities of all words, the end and one unseen word add up to 1.
     for state in [("river", "stone"), ("", "quartz"), ("quartz", "lantern"), ("unseen", "river"), ("unseen", "either"), ("",)]:
