@@ -24,7 +24,7 @@ def main(argv: list[str] | None = None) -> None:
         for name, path in build_decoded_form(spark, args.source, args.target).items():
             print(f"{name}: {path}")
     else:
-        print(f"treatment_summary: {build_treatment_summary(spark, args.source, args.target).path}")
+        print(f"treatment_summary: {build_treatment_summary(spark, args.source, args.target)[1]}")
 
 
 if __name__ == "__main__":

@@ -28,7 +28,7 @@ from rxforms.operators.versions import gate_edits, latest_versions
 from rxforms.plans import doses, entry, extracts, forms, histories, landing, release, reports, summary, supply, survival
 from rxforms.plans.dispensing import dispensing_gaps
 from rxforms.plans.summary_history import summary_history
-from rxforms.plans.upserts import KeyedTable, upsert_latest
+from rxforms.plans.upserts import CatalogTable, upsert_latest
 from rxforms.plans.workspace import new_location
 from rxforms.sources.codebooks import Codebook, codebook, sorted_codebook, validated_codebooks
 from rxforms.sources.tables import FileSource, read_table
@@ -452,6 +452,6 @@ def study_landing(spark: SparkSession, location: str) -> DataFrame:
 
 def current_forms(spark: SparkSession, location: str) -> DataFrame:
     """Upsert the header extract into a fresh current-forms table and return the table."""
-    table = KeyedTable(new_location(spark, "current_forms"), (SPEC.header_key,), schemas.FORM_HEADER, 16)
+    table = CatalogTable(new_location(spark, "current_forms"), (SPEC.header_key,), schemas.FORM_HEADER, 16)
     upsert_latest(spark, table, read_table(spark, FileSource(location), "form_header"), SPEC)
     return table.table(spark)

@@ -3,8 +3,8 @@
 ``build_decoded_form`` writes the decoded form and, alongside it, the rows
 that cannot enter it: drug-change rows of no known form and rows whose codes
 the books cannot decode. ``build_treatment_summary`` writes the summary,
-replacing the previous one, in the key-bucketed layout that the streaming
-summary keeps current (``rxforms.plans.upserts.KeyedTable``).
+replacing the previous one, in the partitioned table that the streaming
+summary keeps current (``rxforms.plans.upserts.CatalogTable``).
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from rxforms.operators.joins import join_details, orphan_detail_rows
 from rxforms.operators.skew import DEFAULT_POLICY, SkewPolicy, hot_keys
 from rxforms.plans.catalog import SPEC, open_study
 from rxforms.plans.summary import drug_lists_from, first_lines
-from rxforms.plans.upserts import BUCKET_COLUMN, KeyedTable
+from rxforms.plans.upserts import BUCKET_COLUMN, CatalogTable
 from rxforms.spec import FormSpec
 from rxforms.streaming.jobs import summary_tables
 
@@ -57,10 +57,10 @@ def build_decoded_form(
 
 def build_treatment_summary(
     spark: SparkSession, source: str, target: str, spec: FormSpec = SPEC, num_buckets: int = 64
-) -> KeyedTable:
-    """Write the treatment summary to ``target``/summary, keyed by participant and date.
+) -> tuple[CatalogTable, str]:
+    """Write the treatment summary below ``target``, keyed by participant and date; returns the table and its folder.
 
-    The previous summary at that location stays readable until the new one is complete. The first
+    The previous summary stays readable until the new one is complete. The first
     line numbers behind it are written to ``target``/first_lines, so a
     streaming job can continue from this table.
     """
@@ -76,5 +76,4 @@ def build_treatment_summary(
     tables.first_lines.replace_buckets(merged, whole=True)
     stored = tables.first_lines.read_all(spark)
     summary = drug_lists_from(stored, list(tables.names), spec, extra_keys=(BUCKET_COLUMN,))
-    tables.summary.replace_buckets(summary, whole=True)
-    return tables.summary
+    return tables.summary, tables.summary.replace_buckets(summary, whole=True)

@@ -1,24 +1,28 @@
-"""Tables updated in place by key, on plain Parquet files.
+"""Tables updated in place by key: partitioned Parquet tables in Spark's catalog.
 
-A ``KeyedTable`` keeps its rows by ``_kb``, a bucket number computed from the key
+A ``CatalogTable`` is partitioned by ``_kb``, a bucket number computed from the key
 columns: by default a hash modulo a fixed number of buckets, or any expression
 of the keys (such as the month of a date key) when new rows cluster in a few of
-its values. An upsert reads only the buckets its new rows fall in, merges them
-with those rows, and replaces exactly those buckets.
+its values. An upsert reads only the partitions its new rows fall in, merges them
+with those rows, and replaces exactly those partitions.
 
-Nothing is overwritten. New buckets go to a version folder of their own below
-``data``, and one row in ``manifest``, written as a single file, then makes them
-current. A stop at any moment leaves the earlier rows or the new ones. Folders
-of versions that the manifest no longer needs can be deleted once no reader
-uses them. A table has one writer at a time.
+Nothing is overwritten. The merged rows are written to a new folder, then the
+partitions are pointed at it. A stop before that leaves the earlier rows; a stop
+in between leaves each partition with either its earlier or its new rows, and
+running the same batch again completes them. Folders that no partition uses can
+be deleted once no reader needs them. A table has one writer at a time.
 
 Every merge here is idempotent: applying the same rows again, or re-running a
 batch after a failure in the middle of its write, leaves the same content.
+
+Tables that outlive a session need a catalog that does, such as a metastore.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
+import zlib
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -35,22 +39,22 @@ from rxforms.sources.codebooks import Codebook
 from rxforms.spec import FormSpec
 
 BUCKET_COLUMN = "_kb"
-_VERSION = "_v"
-_MANIFEST = "step long, version string, buckets array<int>, whole boolean"
-
-
-def _condition(err: AnalysisException) -> str | None:
-    getter = getattr(err, "getCondition", None) or getattr(err, "getErrorClass", None)
-    return getter() if getter else None
 
 
 @dataclass(frozen=True)
-class KeyedTable:
+class CatalogTable:
     path: str
     keys: tuple[str, ...]
     schema: T.StructType
     buckets: int = 64
     bucket_expr: str | None = None  # SQL expression of the keys; overrides the hash
+    catalog_name: str | None = None
+
+    @property
+    def name(self) -> str:
+        """Name in Spark's catalog; unless one was given, it is made from the path."""
+        folder = re.sub(r"\W", "_", self.path.rstrip("/").rsplit("/", 1)[-1])
+        return self.catalog_name or f"{folder}_{zlib.crc32(self.path.encode()):08x}"
 
     @property
     def stored_schema(self) -> T.StructType:
@@ -64,26 +68,20 @@ class KeyedTable:
     def with_bucket(self, df: DataFrame) -> DataFrame:
         return df.withColumn(BUCKET_COLUMN, self.bucket_of())
 
-    def _published(self, spark: SparkSession) -> list:
-        """Manifest rows in order, one per replacement; other read errors than a missing manifest propagate."""
+    def read_all(self, spark: SparkSession) -> DataFrame:
+        """All current rows; an empty frame before the first write.
+
+        Fails if rows were written under ``path`` that this catalog knows nothing of.
+        """
+        if spark.catalog.tableExists(self.name):
+            return spark.table(self.name)
         try:
-            return sorted(spark.read.schema(_MANIFEST).parquet(f"{self.path}/manifest").collect())
+            spark.read.schema(self.schema).option("recursiveFileLookup", "true").parquet(self.path)
         except AnalysisException as err:
-            if _condition(err) != "PATH_NOT_FOUND":
+            if err.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return []
-
-    def read_all(self, spark: SparkSession) -> DataFrame:
-        """All current rows; an empty frame before the first write."""
-        current: dict[int, str] = {}
-        for row in self._published(spark):
-            current = ({} if row["whole"] else current) | dict.fromkeys(row["buckets"], row["version"])
-        if not current:
             return spark.createDataFrame([], self.stored_schema)
-        schema = T.StructType([*self.stored_schema.fields, T.StructField(_VERSION, T.StringType())])
-        rows = spark.read.schema(schema).parquet(f"{self.path}/data")
-        live = F.concat_ws("/", _VERSION, BUCKET_COLUMN).isin([f"{v}/{b}" for b, v in current.items()])
-        return rows.where(live).select(*self.stored_schema.fieldNames())
+        raise RuntimeError(f"{self.path} holds rows, but the catalog has no table {self.name}: use the catalog it was written with")
 
     def read_buckets(self, spark: SparkSession, buckets: list[int]) -> DataFrame:
         """Rows of the given buckets only; the filter prunes partitions at listing time."""
@@ -92,29 +90,29 @@ class KeyedTable:
     def table(self, spark: SparkSession) -> DataFrame:
         return self.read_all(spark).select(*self.schema.fieldNames())
 
-    def replace_buckets(self, merged: DataFrame, whole: bool = False) -> None:
-        """Replace every bucket present in ``merged``, or the ``whole`` table, with its rows.
+    def replace_buckets(self, merged: DataFrame, whole: bool = False) -> str:
+        """Replace every bucket present in ``merged``, or the ``whole`` table, with its rows; returns their folder.
 
         Rebalancing gives a bucket few files of a good size, however many
         shuffle partitions there are, and splits a large bucket.
         """
-        spark, version = merged.sparkSession, uuid.uuid4().hex
-        folder = f"{self.path}/data/{_VERSION}={version}"
+        spark, folder = merged.sparkSession, f"{self.path}/{uuid.uuid4().hex}"
         rows = merged.select(*self.stored_schema.fieldNames()).hint("rebalance", BUCKET_COLUMN)
         rows.write.partitionBy(BUCKET_COLUMN).parquet(folder)
-        buckets = touched_buckets(spark.read.schema(self.stored_schema).parquet(folder))
-        self._publish(spark, version, buckets, whole)
-
-    def _publish(self, spark: SparkSession, version: str, buckets: list[int], whole: bool) -> None:
-        step = len(self._published(spark))
-        row = spark.createDataFrame([(step, version, buckets, whole)], _MANIFEST)
-        row.coalesce(1).write.mode("append").parquet(f"{self.path}/manifest")
-
-
-def read_keyed(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of the keyed table at ``path``, with the schema of its files."""
-    fields = spark.read.parquet(f"{path}/data").schema.fields
-    return KeyedTable(path, (), T.StructType([f for f in fields if f.name not in (BUCKET_COLUMN, _VERSION)])).table(spark)
+        self._point_to(spark, folder, touched_buckets(spark.read.schema(self.stored_schema).parquet(folder)), whole)
+        return folder
+
+    def _point_to(self, spark: SparkSession, folder: str, buckets: list[int], whole: bool) -> None:
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.stored_schema)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet PARTITIONED BY ({BUCKET_COLUMN}) LOCATION '{self.path}'")
+        known = {int(r[0].split("=")[1]) for r in spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
+        place = {b: (f"PARTITION ({BUCKET_COLUMN} = {b})", f"LOCATION '{folder}/{BUCKET_COLUMN}={b}'") for b in buckets}
+        for b in known.intersection(buckets):
+            spark.sql(f"ALTER TABLE {self.name} {place[b][0]} SET {place[b][1]}")
+        if new := [" ".join(place[b]) for b in buckets if b not in known]:
+            spark.sql(f"ALTER TABLE {self.name} ADD {' '.join(new)}")
+        if gone := [f"PARTITION ({BUCKET_COLUMN} = {b})" for b in known.difference(buckets) if whole]:
+            spark.sql(f"ALTER TABLE {self.name} DROP {', '.join(gone)}")
 
 
 def touched_buckets(rows: DataFrame) -> list[int]:
@@ -123,7 +121,7 @@ def touched_buckets(rows: DataFrame) -> list[int]:
 
 
 def upsert_latest(
-    spark: SparkSession, table: KeyedTable, updates: DataFrame, spec: FormSpec = FormSpec()
+    spark: SparkSession, table: CatalogTable, updates: DataFrame, spec: FormSpec = FormSpec()
 ) -> None:
     """Keep one row per key, the one with the greatest ``modified``, merging ``updates`` in."""
     incoming = table.with_bucket(latest_versions(updates, spec)).persist(StorageLevel.MEMORY_AND_DISK)
@@ -140,7 +138,7 @@ def upsert_latest(
 
 def upsert_decoded_forms(
     spark: SparkSession,
-    table: KeyedTable,
+    table: CatalogTable,
     header_versions: DataFrame,
     detail: DataFrame,
     status_book: Codebook,

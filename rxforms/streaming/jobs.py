@@ -30,7 +30,7 @@ from rxforms.operators.decode import decode_detail
 from rxforms.operators.joins import matched_details, restrict_to_keys
 from rxforms.operators.skew import DEFAULT_POLICY, SkewPolicy
 from rxforms.plans.summary import drug_lists_from, first_lines
-from rxforms.plans.upserts import BUCKET_COLUMN, KeyedTable, touched_buckets
+from rxforms.plans.upserts import BUCKET_COLUMN, CatalogTable, touched_buckets
 from rxforms.sources.codebooks import Codebook
 from rxforms.spec import FormSpec
 
@@ -206,10 +206,10 @@ class SummaryTables:
     rewritten share small on very large tables at the cost of more files.
     """
 
-    first_lines: KeyedTable
-    summary: KeyedTable
+    first_lines: CatalogTable
+    summary: CatalogTable
     names: tuple[str, ...]
-    waiting: KeyedTable | None = None
+    waiting: CatalogTable | None = None
 
 
 def summary_tables(
@@ -239,15 +239,15 @@ def summary_tables(
     )
     summary_schema = T.StructType([*base, *[T.StructField(n, T.ArrayType(T.StringType())) for n in names]])
     return SummaryTables(
-        first_lines=KeyedTable(f"{root}/first_lines", keys, lines_schema, num_buckets, partition_expr),
-        summary=KeyedTable(f"{root}/summary", keys, summary_schema, num_buckets, partition_expr),
+        first_lines=CatalogTable(f"{root}/first_lines", keys, lines_schema, num_buckets, partition_expr),
+        summary=CatalogTable(f"{root}/summary", keys, summary_schema, num_buckets, partition_expr),
         names=names,
-        waiting=KeyedTable(f"{root}/waiting", (spec.detail_key,), schemas.FORM_DETAIL, num_buckets),
+        waiting=CatalogTable(f"{root}/waiting", (spec.detail_key,), schemas.FORM_DETAIL, num_buckets),
     )
 
 
 def split_waiting_rows(
-    spark: SparkSession, waiting: KeyedTable, batch: DataFrame, header: DataFrame, spec: FormSpec = FormSpec()
+    spark: SparkSession, waiting: CatalogTable, batch: DataFrame, header: DataFrame, spec: FormSpec = FormSpec()
 ) -> tuple[DataFrame, DataFrame]:
     """The batch plus earlier waiting rows, split into rows whose form has landed and rows still waiting.
 
@@ -268,7 +268,7 @@ def split_waiting_rows(
     return matched, still
 
 
-def _replace_waiting(waiting: KeyedTable, still: DataFrame) -> None:
+def _replace_waiting(waiting: CatalogTable, still: DataFrame) -> None:
     # Copies of a row add nothing to the summary, so re-runs cannot grow the waiting set.
     waiting.replace_buckets(waiting.with_bucket(still.distinct()), whole=True)
 

@@ -5,7 +5,6 @@ from collections import Counter
 
 from rxforms.plans import catalog
 from rxforms.plans.jobs import build_decoded_form, build_treatment_summary
-from rxforms.plans.upserts import read_keyed
 from tests.conftest import data_root
 
 
@@ -25,8 +24,10 @@ def test_summary_job_replaces_previous(spark, scratch):
     target = os.path.join(scratch, "job-summary")
     small = os.path.join(data_root(), "sf0.001")
     build_treatment_summary(spark, os.path.join(data_root(), "odd"), target, num_buckets=8)
-    table = build_treatment_summary(spark, small, target, num_buckets=8)
-    assert rows(table.table(spark)) == rows(catalog.treatment_summary(spark, small))
+    table, folder = build_treatment_summary(spark, small, target, num_buckets=8)
+    expected = catalog.treatment_summary(spark, small)
+    assert rows(table.table(spark)) == rows(expected)
+    assert rows(spark.read.parquet(folder).select(*expected.columns)) == rows(expected)
 
 
 def test_command_line(spark, scratch, capsys):
@@ -37,7 +38,7 @@ def test_command_line(spark, scratch, capsys):
     out = capsys.readouterr().out
     assert out.startswith("treatment_summary: ")
     path = out.split(": ", 1)[1].strip()
-    assert read_keyed(spark, path).count() == catalog.treatment_summary(spark, small).count()
+    assert spark.read.parquet(path).count() == catalog.treatment_summary(spark, small).count()
 
 
 def test_decoded_form_job_never_replaces_output(spark, scratch):

@@ -13,7 +13,7 @@ from rxforms.functions.predicates import treatment_buckets
 from rxforms.operators.joins import orphan_detail_rows
 from rxforms.operators.versions import latest_versions
 from rxforms.plans import catalog, forms
-from rxforms.plans.upserts import KeyedTable, upsert_decoded_forms, upsert_latest
+from rxforms.plans.upserts import CatalogTable, upsert_decoded_forms, upsert_latest
 from rxforms.streaming import (
     decode_detail_stream,
     land_medication_stream,
@@ -109,7 +109,7 @@ def test_medication_landing_exactly_once(spark, location, work):
 
 def test_current_forms_upsert_is_idempotent(spark, location, work):
     header = spark.read.schema(schemas.FORM_HEADER).parquet(f"{location}/form_header.parquet")
-    table = KeyedTable(f"{work}/current", (SPEC.header_key,), schemas.FORM_HEADER, 4)
+    table = CatalogTable(f"{work}/current", (SPEC.header_key,), schemas.FORM_HEADER, 4)
     old, new = header.randomSplit([0.5, 0.5], seed=5)
     for part in (new, old, new):
         upsert_latest(spark, table, part, SPEC)
@@ -119,7 +119,7 @@ def test_current_forms_upsert_is_idempotent(spark, location, work):
 def test_decoded_form_upsert_replaces_edited_forms(spark, location, work):
     study = catalog.open_study(spark, location)
     schema = forms.decoded_schema(schemas.FORM_HEADER, schemas.FORM_DETAIL, SPEC)
-    table = KeyedTable(f"{work}/decoded", (SPEC.header_key,), schema, 4)
+    table = CatalogTable(f"{work}/decoded", (SPEC.header_key,), schema, 4)
     ranked = study.header.withColumn("_late", F.col("modified") > F.lit("2019-01-01").cast("timestamp_ntz"))
     early = ranked.where(~F.col("_late")).drop("_late")
     late = ranked.where(F.col("_late")).drop("_late")
@@ -239,24 +239,30 @@ def test_waiting_details_replay_writes_each_row_once(spark, location, work):
     assert _with_waiting_details(spark, f"{work}/w", empty, 2, study.header, SPEC).count() == 0
 
 
-def test_a_stop_before_publishing_keeps_the_earlier_rows(spark, work, monkeypatch):
-    table = KeyedTable(f"{work}/kept", ("Q001X0",), schemas.FORM_HEADER, 4)
+@pytest.mark.parametrize("switched", [0, 1])
+def test_a_stop_while_partitions_are_switched_leaves_complete_rows(spark, work, monkeypatch, switched):
+    table = CatalogTable(f"{work}/kept", ("Q001X0",), schemas.FORM_HEADER, bucket_expr="Q001X0")
     when = dt.datetime(2020, 1, 1)
     row = lambda key, later: (key, "P1", 1000, 1, when, when, when + dt.timedelta(days=later), "clerk", None)
+    days = lambda: {r["Q001X0"]: r["modified"].day for r in table.table(spark).collect()}
     upsert_latest(spark, table, spark.createDataFrame([row(1, 0), row(2, 0)], schemas.FORM_HEADER))
-    before = sorted(table.table(spark).collect())
-    newer = spark.createDataFrame([row(1, 1), row(3, 1)], schemas.FORM_HEADER)
+    newer = spark.createDataFrame([row(1, 1), row(2, 1), row(3, 1)], schemas.FORM_HEADER)
+    point_to = CatalogTable._point_to
 
-    def stopped(*_):
+    def stopped(table, spark, folder, buckets, whole):
+        point_to(table, spark, folder, buckets[:switched], whole)
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as m:
-        m.setattr(KeyedTable, "_publish", stopped)
+        m.setattr(CatalogTable, "_point_to", stopped)
         with pytest.raises(RuntimeError):
             upsert_latest(spark, table, newer)
-    assert sorted(table.table(spark).collect()) == before
+    assert days() == {1: 1 + switched, 2: 1}
     upsert_latest(spark, table, newer)
-    assert {r["Q001X0"]: r["modified"].day for r in table.table(spark).collect()} == {1: 2, 2: 1, 3: 2}
+    assert days() == {1: 2, 2: 2, 3: 2}
+    spark.sql(f"DROP TABLE {table.name}")
+    with pytest.raises(RuntimeError, match="catalog"):
+        table.table(spark)
 
 
 @pytest.mark.parametrize("stored_as", ["file", "folder"])
