@@ -49,14 +49,16 @@ def hot_keys(df: DataFrame, key: str, policy: SkewPolicy = DEFAULT_POLICY) -> li
     Fewer than ``partitions / hot_factor`` keys can hold so many shares, or
     ``rows / rows_per_task`` when the share is given.
     """
-    keys = df.select(F.col(key).alias("k")).where(F.col("k").isNotNull())
-    share, factor = policy.rows_per_task, 1.0
-    if share is None:
+    counts = df.select(F.col(key).alias("k")).where(F.col("k").isNotNull()).groupBy("k").count()
+    share, factor = F.lit(policy.rows_per_task), 1.0
+    if policy.rows_per_task is None:
+        # Both uses of the counts read one shuffle, so the rows are scanned once.
         partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-        share, factor = math.ceil(keys.count() / max(1, partitions)), policy.hot_factor
-    share = max(1, share)
-    hot = keys.groupBy("k").count().where(F.col("count") > factor * share).orderBy(F.desc("count"), "k")
-    return [(r["k"], math.ceil(r["count"] / share)) for r in hot.collect()]
+        counts = counts.crossJoin(F.broadcast(counts.agg(F.sum("count").alias("rows"))))
+        share, factor = F.ceil(F.col("rows") / max(1, partitions)), policy.hot_factor
+    shared = counts.withColumn("share", F.greatest(F.lit(1), share))
+    hot = shared.where(F.col("count") > factor * F.col("share")).orderBy(F.desc("count"), "k")
+    return [(r["k"], math.ceil(r["count"] / r["share"])) for r in hot.collect()]
 
 
 def salted_join(

@@ -180,7 +180,9 @@ def decode_detail_stream(
         if waiting_root is not None:
             batch = _with_waiting_details(spark, waiting_root, batch, batch_id, headers, spec)
         decoded = decode_detail(batch, status_book, reason_book, spec)
-        rows = matched_details(headers, decoded, spec, policy)
+        # Few forms of a large table occur in a batch; only those are dealt out for the join.
+        forms = restrict_to_keys(headers, spec.header_key, batch, spec.detail_key)
+        rows = matched_details(forms, decoded, spec, policy)
         rows.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
