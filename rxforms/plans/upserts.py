@@ -32,8 +32,8 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from rxforms.operators.decode import decode_detail
-from rxforms.operators.joins import join_details, restrict_to_keys
-from rxforms.operators.skew import DEFAULT_POLICY, SkewPolicy
+from rxforms.operators.joins import join_details
+from rxforms.operators.skew import DEFAULT_POLICY, SkewPolicy, hot_keys
 from rxforms.operators.versions import latest_versions
 from rxforms.sources.codebooks import Codebook
 from rxforms.spec import FormSpec
@@ -90,14 +90,17 @@ class CatalogTable:
     def table(self, spark: SparkSession) -> DataFrame:
         return self.read_all(spark).select(*self.schema.fieldNames())
 
-    def replace_buckets(self, merged: DataFrame, whole: bool = False) -> str:
+    def replace_buckets(self, merged: DataFrame, whole: bool = False, kept: DataFrame | None = None) -> str:
         """Replace every bucket present in ``merged``, or the ``whole`` table, with its rows; returns their folder.
 
         Rebalancing gives a bucket few files of a good size, however many
-        shuffle partitions there are, and splits a large bucket.
+        shuffle partitions there are, and splits a large bucket. Stored rows of
+        these buckets that stay, ``kept``, come from such files and are written as they are read.
         """
         spark, folder = merged.sparkSession, f"{self.path}/{uuid.uuid4().hex}"
         rows = merged.select(*self.stored_schema.fieldNames()).hint("rebalance", BUCKET_COLUMN)
+        if kept is not None:
+            rows = rows.unionByName(kept)
         rows.write.partitionBy(BUCKET_COLUMN).parquet(folder)
         self._point_to(spark, folder, touched_buckets(spark.read.schema(self.stored_schema).parquet(folder)), whole)
         return folder
@@ -130,10 +133,9 @@ def upsert_latest(
         if not buckets:
             return
         current = table.read_buckets(spark, buckets)
-        merged = latest_versions(current.unionByName(incoming), spec).checkpoint(eager=True)
+        table.replace_buckets(latest_versions(current.unionByName(incoming), spec))
     finally:
         incoming.unpersist()
-    table.replace_buckets(merged)
 
 
 def upsert_decoded_forms(
@@ -151,25 +153,32 @@ def upsert_decoded_forms(
     For every form whose incoming latest version is newer than the stored one
     (or that is not stored yet), all of its decoded rows are replaced by the
     decoding of the new version against ``detail``. Older or equal versions
-    change nothing.
+    change nothing, and buckets without a newer version are not written again.
+
+    Few of the arriving forms are stored already. Their keys are a small table of
+    known size, so the stored rows need no shuffle to leave out the replaced ones.
     """
+    key = spec.header_key
     incoming = table.with_bucket(latest_versions(header_versions, spec)).persist(StorageLevel.MEMORY_AND_DISK)
-    buckets = touched_buckets(incoming)
-    if not buckets:
-        incoming.unpersist()
-        return
-    current = table.read_buckets(spark, buckets)
-    stored = current.groupBy(spec.header_key).agg(F.max(spec.modified).alias("_stored"))
-    newer = (
-        incoming.join(stored, spec.header_key, "left")
-        .where(F.col("_stored").isNull() | (F.col(spec.modified) > F.col("_stored")))
-        .drop("_stored", BUCKET_COLUMN)
-    )
-    rows = restrict_to_keys(detail, spec.detail_key, newer, spec.header_key)
-    fresh = join_details(newer, decode_detail(rows, status_book, reason_book, spec), spec, policy)
-    kept = current.join(newer.select(spec.header_key), spec.header_key, "left_anti")
+    held = [incoming]
     try:
-        merged = kept.unionByName(table.with_bucket(fresh)).checkpoint(eager=True)
+        current = table.read_buckets(spark, touched_buckets(incoming))
+        stored = current.groupBy(key).agg(F.max(spec.modified).alias("_stored"))
+        newer = incoming.join(stored, key, "left").where(F.col("_stored").isNull() | (F.col(spec.modified) > F.col("_stored")))
+        newer = newer.persist(StorageLevel.MEMORY_AND_DISK)
+        held.append(newer)
+        buckets = touched_buckets(newer)
+        if not buckets:
+            return
+        replaced = newer.where(F.col("_stored").isNotNull()).select(key).persist(StorageLevel.MEMORY_AND_DISK)
+        held.append(replaced)
+        replaced.count()  # From here on Spark knows its size.
+        forms = newer.drop("_stored", BUCKET_COLUMN)
+        hot = hot_keys(detail, spec.detail_key, policy)
+        # Labels are added after the join, which then moves codes only.
+        fresh = decode_detail(join_details(forms, detail, spec, policy, hot), status_book, reason_book, spec)
+        kept = table.read_buckets(spark, buckets).join(replaced, key, "left_anti")
+        table.replace_buckets(table.with_bucket(fresh), kept=kept)
     finally:
-        incoming.unpersist()
-    table.replace_buckets(merged)
+        for rows in held:
+            rows.unpersist()

@@ -131,6 +131,22 @@ def test_decoded_form_upsert_replaces_edited_forms(spark, location, work):
     assert rows(table.table(spark)) == rows(expected)
 
 
+def test_decoded_form_upsert_writes_only_newer_forms(spark, location, work):
+    study = catalog.open_study(spark, location)
+    schema = forms.decoded_schema(schemas.FORM_HEADER, schemas.FORM_DETAIL, SPEC)
+    table = CatalogTable(f"{work}/decoded", (SPEC.header_key,), schema, 4)
+    current = latest_versions(study.header, SPEC)
+    upsert_decoded_forms(spark, table, current, study.detail, study.status_book, study.reason_book, SPEC)
+    before, written = rows(table.table(spark)), os.listdir(table.path)
+    upsert_decoded_forms(spark, table, current, study.detail, study.status_book, study.reason_book, SPEC)
+    assert os.listdir(table.path) == written
+    edited = current.orderBy(SPEC.header_key).limit(1).withColumn("modified", F.lit("2030-01-01").cast("timestamp_ntz"))
+    upsert_decoded_forms(spark, table, edited, study.detail, study.status_book, study.reason_book, SPEC)
+    (newest,) = set(os.listdir(table.path)) - set(written)
+    assert len([name for name in os.listdir(f"{table.path}/{newest}") if name.startswith("_kb=")]) == 1
+    assert sum(rows(table.table(spark)).values()) == sum(before.values())
+
+
 def test_summary_stream_rows_wait_for_late_headers(spark, location, work):
     study = catalog.open_study(spark, location)
     buckets = treatment_buckets(SPEC, study.labels)
