@@ -75,12 +75,12 @@ def summary_history(
         .groupBy("form_key", spec.change_date, "bucket", spec.drug, "entered")
         .agg(F.min("line").alias("line"))
     )
-    known = rows.join(counted_intervals(header, spec), "form_key").select(
+    known = _first_lines(rows, ["form_key", spec.change_date, "bucket", spec.drug]).join(counted_intervals(header, spec), "form_key").select(
         F.col("participant").alias(spec.participant),
         spec.change_date,
         F.struct("bucket", "line", F.col(spec.drug).alias("drug")).alias("entry"),
         F.greatest("entered", "valid_from").alias("start_date"),
-        F.col("valid_until").alias("end_date"),
+        F.least("valid_until", "replaced").alias("end_date"),
     )
     keys = list(spec.summary_keys)
     lasting = known.where(F.col("end_date").isNull() | (F.col("start_date") < F.col("end_date")))
@@ -89,6 +89,18 @@ def summary_history(
     return _merged(lists, keys)
 
 
+def _first_lines(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows that lower the least line of their keys on the day they are entered, and the day each is ``replaced``.
+
+    A drug's place depends on its first line alone. However many rows a form
+    gets, day by day, only one for each drug and bucket is then in force at a time.
+    """
+    order = Window.partitionBy(*keys).orderBy("entered")
+    before = F.min("line").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    lower = rows.withColumn("_before", before).where(F.col("_before").isNull() | (F.col("line") < F.col("_before")))
+    return lower.drop("_before").withColumn("replaced", F.lead("entered").over(order))
+
+
 def _drugs(bucket: int) -> Column:
     """The distinct drugs of one bucket by first line, ties by drug with nulls first; null if there are none."""
     entries = F.array_sort(F.filter("items", lambda e: e["bucket"] == bucket))

@@ -280,6 +280,25 @@ def test_summary_history_rows(spark, books):
     ]
 
 
+def test_summary_history_holds_one_line_of_a_drug_at_a_time(spark, books, monkeypatch):
+    forms = header(spark, (1, "P", 1, "2020-01-01"))
+    lines = [5, 7, 3, 9, 3, 1, 8]
+    changes = detail(spark, *[(1, n, "A", "1", "2019-12-01", None, None, f"2020-01-0{i}") for i, n in enumerate(lines, 1)])
+    seen = []
+
+    def periods(intervals, *others):
+        seen.extend(spark_rows(intervals.select("entry.line", "start_date", "end_date")))
+        return cut(intervals, *others)
+
+    cut = summary_history.periods
+    monkeypatch.setattr(summary_history, "periods", periods)
+    history = summary_history.summary_history(forms, changes, *books, SPEC)
+    assert sorted(seen, reverse=True) == [
+        (5, day("2020-01-01"), day("2020-01-03")), (3, day("2020-01-03"), day("2020-01-06")), (1, day("2020-01-06"), None),
+    ]
+    assert spark_rows(history) == [("P", day("2019-12-01"), day("2020-01-01"), None, ("A",), *(None,) * 4)]
+
+
 def test_summary_history_reproduces_past_days(spark):
     location = os.path.join(data_root(), "sf0.001")
     s = catalog.open_study(spark, location)
