@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
-from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxforms.operators.skew import DEFAULT_POLICY, SkewPolicy, salted_join
+from rxforms.operators.skew import DEFAULT_POLICY, HotKeys, SkewPolicy, dealt, hot_keys, salted_join
 from rxforms.spec import FormSpec
 
 
@@ -20,12 +19,15 @@ def _detail_without_collisions(header: DataFrame, detail: DataFrame) -> DataFram
     return detail.withColumnsRenamed(renames) if renames else detail
 
 
-def childless_forms(header: DataFrame, detail: DataFrame, spec: FormSpec = FormSpec()) -> DataFrame:
+def childless_forms(
+    header: DataFrame, detail: DataFrame, spec: FormSpec = FormSpec(), partitions: int | None = None
+) -> DataFrame:
     """Header rows whose key matches no non-null detail key; copies and versions kept.
 
     The detail side is reduced to its distinct keys first (partial aggregation per
     task), so a form with very many detail rows costs one row in the shuffle.
-    Headers with a null key cannot match and skip the join.
+    Headers with a null key cannot match and skip the join. ``partitions`` is how
+    many the join uses; left as None, Spark chooses.
     """
     keys = (
         detail.select(F.col(spec.detail_key).alias("_detail_key"))
@@ -33,7 +35,9 @@ def childless_forms(header: DataFrame, detail: DataFrame, spec: FormSpec = FormS
         .distinct()
     )
     key = F.col(spec.header_key)
-    unmatched = header.where(key.isNotNull()).join(keys, key == F.col("_detail_key"), "left_anti")
+    known = header.where(key.isNotNull())
+    known = known if partitions is None else dealt(known, partitions, spec.header_key)
+    unmatched = known.join(keys, key == F.col("_detail_key"), "left_anti")
     return unmatched.unionByName(header.where(key.isNull()))
 
 
@@ -42,7 +46,7 @@ def orphan_detail_rows(
     detail: DataFrame,
     spec: FormSpec = FormSpec(),
     policy: SkewPolicy = DEFAULT_POLICY,
-    hot: list[tuple[Any, int]] | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Detail rows whose key is null or matches no header key; copies kept.
 
@@ -64,7 +68,7 @@ def matched_details(
     detail: DataFrame,
     spec: FormSpec = FormSpec(),
     policy: SkewPolicy = DEFAULT_POLICY,
-    hot: list[tuple[Any, int]] | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Inner join of header rows to detail rows: header columns, then detail columns.
 
@@ -80,7 +84,7 @@ def join_details(
     detail: DataFrame,
     spec: FormSpec = FormSpec(),
     policy: SkewPolicy = DEFAULT_POLICY,
-    hot: list[tuple[Any, int]] | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Left join of each header row to its detail rows (``header_key = detail_key``).
 
@@ -94,8 +98,9 @@ def join_details(
     skewed, and here the skew is on the detail side.
     """
     detail = _detail_without_collisions(header, detail)
+    hot = hot_keys(detail, spec.detail_key, policy) if hot is None else hot
     matched = matched_details(header, detail, spec, policy, hot)
-    childless = childless_forms(header, detail, spec).select(
+    childless = childless_forms(header, detail, spec, hot.partitions).select(
         *header.columns,
         *[F.lit(None).cast(f.dataType).alias(f.name) for f in detail.schema.fields],
     )

@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from rxforms.operators import skew
 from rxforms.operators.skew import SkewPolicy, hot_keys, salted_join
 from rxforms.sources.codebooks import CodebookError, codebook
 
@@ -43,6 +44,16 @@ def test_salted_plan_spreads_hot_key(spark, sides):
     assert "_bsalt" in plan and "_ssalt" in plan
 
 
+@pytest.mark.parametrize("hot_rows", [0, 1000])
+def test_a_task_gets_no_more_rows_when_tables_grow(spark, monkeypatch, hot_rows):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 100)
+    big = spark.range(4000).selectExpr("id AS k", "id AS v").union(spark.range(hot_rows).selectExpr("7L AS k", "id AS v"))
+    small = spark.range(4000).selectExpr("id AS sk", "id AS w")
+    joined = salted_join(big, small, "k", "sk")
+    assert joined.count() == 4000 + hot_rows
+    assert max(r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()) < 400
+
+
 def test_book_rejects_null_code(spark):
     df = spark.createDataFrame([("1", "a"), (None, "b")], "code string, status string")
     with pytest.raises(CodebookError):
