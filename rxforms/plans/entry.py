@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rxforms.operators.skew import dealt, hot_keys, salted_join
 from rxforms.plans.histories import KEYS, counted_forms, dated_rows
 from rxforms.spec import FormSpec
 
@@ -73,19 +74,22 @@ def status_conflicts(header: DataFrame, detail: DataFrame, spec: FormSpec = Form
     A drug's changes follow each other by date, line number, form and code.
     The order within a date is settled first; a date's first change then looks
     back to the last one of the date before, so no task orders more than one
-    day's rows or one row per day.
+    day's rows or one row per day. The rows are dealt over as many tasks as they
+    need (see ``hot_keys``), and copies are dropped where a date's rows meet.
     """
-    rows = (
+    changes = (
         dated_rows(detail, spec)
         .where(F.col(spec.status_code).isin(*ALLOWED_BEFORE))
         .select("form_key", "drug", "change_date", F.col(spec.order).alias("line_no"), F.col(spec.status_code).alias("status_code"))
-        .distinct()
-        .join(counted_forms(header, spec), "form_key")
     )
+    hot = hot_keys(changes, "form_key")
+    forms = counted_forms(header, spec).withColumnRenamed("form_key", "_form")
+    rows = salted_join(changes, forms, "form_key", "_form", hot=hot).drop("_form")
+    rows = dealt(rows, hot.partitions, *KEYS, "change_date").distinct()
     place = ["line_no", "form_key", "status_code"]
     in_day = Window.partitionBy(*KEYS, "change_date").orderBy(*place)
     last_of_day = rows.groupBy(*KEYS, "change_date").agg(F.max(F.struct(*place)).alias("_last"))
-    days = last_of_day.select(
+    days = dealt(last_of_day, hot.partitions, *KEYS).select(
         *KEYS, "change_date", F.lag("_last.status_code").over(Window.partitionBy(*KEYS).orderBy("change_date")).alias("_earlier")
     )
     ordered = rows.withColumn("_before", F.lag("status_code").over(in_day)).join(days, [*KEYS, "change_date"])

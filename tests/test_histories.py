@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from rxforms import schemas
 from rxforms.functions.predicates import resolve_labels
+from rxforms.operators import skew
 from rxforms.plans import catalog, doses, entry, histories, history_sql, landing, release, summary, summary_history, supply, survival
 from rxforms.sources.codebooks import codebook
 from rxforms.sources.tables import FileSource, RangeSplit, read_table
@@ -252,6 +253,16 @@ def test_status_conflicts(spark):
     ]
 
 
+def test_status_conflicts_are_dealt_by_the_number_of_changes(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 20)
+    forms = header(spark, (1, "P", 1, "2020-01-01"))
+    changes = detail(spark, *[(1, i, f"D{i}", "2", "2020-01-01") for i in range(800)])
+    found = entry.status_conflicts(forms, changes, SPEC)
+    tasks = found.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in tasks) == 800
+    assert max(r["count"] for r in tasks) < 60
+
+
 def test_sessions_go_on_over_midnight(spark):
     times = ["2020-01-01 23:20:00", "2020-01-01 23:49:59", "2020-01-02 00:10:00", "2020-01-02 00:40:00", "2020-01-02 00:40:00"]
     rows = [(i, "P", 1, 1, dt.datetime(2020, 1, 1), dt.datetime.fromisoformat(t), dt.datetime.fromisoformat(t), "u", None) for i, t in enumerate(times)]
