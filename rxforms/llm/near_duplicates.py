@@ -33,6 +33,8 @@ BANDS, ROWS = 24, 6
 SIZE = 256
 #: Components of the sketches of documents that are not connected by then, one bit each.
 LONG_SIZE = 2048
+#: So many texts get long sketches at a time: short ones take far more room as components than as text.
+SKETCHED_TEXTS = 4096
 
 
 def weighted_shingles(column: pa.Array, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -170,17 +172,26 @@ def _texts_of(nodes: DataFrame, rows: DataFrame) -> DataFrame:
     return near.join(nodes.withColumnRenamed("id", "node"), "node", "left_semi").dropDuplicates(["node"])
 
 
+def _long_bits(column: pa.Array) -> np.ndarray:
+    """One bit of each of ``LONG_SIZE`` components of each text, in rows of 64-bit numbers."""
+    out = np.empty((len(column), LONG_SIZE // 64), np.int64)
+    for start in range(0, len(column), SKETCHED_TEXTS):
+        few = column.slice(start, SKETCHED_TEXTS)
+        times = signatures(*weighted_shingles(few), len(few), LONG_SIZE)
+        bits = mix(times.view(np.uint64)).astype(np.uint8) & 1
+        out[start : start + len(few)] = np.packbits(bits, axis=1).view(np.int64)
+    return out
+
+
 def _long_sketches(texts: DataFrame) -> DataFrame:
-    """``(node, long_sketch)``: one bit of each of ``LONG_SIZE`` components."""
+    """``(node, long_sketch)`` of each text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                times = signatures(*weighted_shingles(part.column("text")), part.num_rows, LONG_SIZE)
-                bits = mix(times.view(np.uint64)).astype(np.uint8) & 1
-                packed = np.packbits(bits, axis=1).view(np.int64)
                 places = pa.array(np.arange(part.num_rows + 1) * (LONG_SIZE // 64), pa.int32())
-                yield pa.RecordBatch.from_arrays([part.column("node"), pa.ListArray.from_arrays(places, pa.array(packed.ravel()))], ["node", "long_sketch"])
+                sketches = pa.ListArray.from_arrays(places, pa.array(_long_bits(part.column("text")).ravel()))
+                yield pa.RecordBatch.from_arrays([part.column("node"), sketches], ["node", "long_sketch"])
 
     return texts.select("node", "text").mapInArrow(run, "node binary, long_sketch array<long>")
 

@@ -58,6 +58,16 @@ def test_signatures_estimate_weighted_similarity():
     assert np.mean(a == b) == pytest.approx(truth, abs=0.04)
 
 
+def test_long_sketches_hold_components_of_few_texts_at_a_time(monkeypatch):
+    sizes, signatures = [], near_duplicates.signatures
+    monkeypatch.setattr(near_duplicates, "LONG_SIZE", 64)
+    monkeypatch.setattr(near_duplicates, "signatures", lambda *args: sizes.append(args[3]) or signatures(*args))
+    texts = pa.array([f"one two three four number {i}" for i in range(5000)])
+    bits = near_duplicates._long_bits(texts)
+    assert sum(sizes) == 5000 and max(sizes) <= near_duplicates.SKETCHED_TEXTS
+    assert (bits[1000:1100] == near_duplicates._long_bits(texts[1000:1100])).all()
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id int, text string")
     assert near_duplicates.near_duplicate_classes(docs).count() == 0
