@@ -8,7 +8,8 @@ that are too short for one. A shorter phrase begins as many runs as it has
 occurrences: its count is the flow out of its node, plus the pieces that end there.
 
 A frequent phrase holds no rare words, pairs or triples. So words are counted by
-their hashes first, then pairs and triples of frequent words. A run ends before a
+their hashes first, then pairs and triples of frequent words. These counts travel
+packed, as gaps between ascending hashes, in a few bytes each. A run ends before a
 rare pair or triple as if the piece ended there, which leaves little to count
 by its text. Where all of a phrase's flow goes on to, or comes from, one longer
 phrase, the path has no branches and only the longer phrase is kept.
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from rxforms.llm.arrays import LOWER, Texts, mix, run_hashes, slices
+from rxforms.llm.arrays import LOWER, Texts, mix, pack, run_hashes, slices, unpack
 from rxforms.llm.hash_filter import HashFilter
 from rxforms.llm.lineage import settled
 
@@ -37,7 +38,11 @@ _BREAKS = np.zeros(256, bool)
 _BREAKS[[*b".,;:!?", 0x0A, 0x0B, 0x0C, 0x0D]] = True
 _FIRST, _SECOND = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 SLICE_BYTES = 4 << 20
-_KEPT = np.uint64((1 << 64) - (1 << 24))
+#: Hashes are counted by their first 32 bits, in ranges that share the first nine.
+PLACE_BITS, RANGE_BITS = 32, 9
+_RANGE = 1 << (PLACE_BITS - RANGE_BITS)
+#: A task adds up its runs until they take so much room.
+HELD_BYTES = 32 << 20
 
 
 class _Pieces:
@@ -68,10 +73,10 @@ class _Pieces:
         return pa.LargeStringArray.from_buffers(len(self.starts), pa.py_buffer(offsets), pa.py_buffer(letters))
 
 
-def _hash_counts(frequent) -> Callable:
+def _hash_counts(frequent=None, groups=None) -> Callable:
     """Counts of words by their hashes; given the frequent ones, of pairs and triples of those.
 
-    The last three bytes of a hash are left out, which a shuffle needn't carry then.
+    Given the frequent pairs too, counts of the words in them. A row has those of one slice of text in one range of hashes.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,18 +85,53 @@ def _hash_counts(frequent) -> Callable:
                 pieces = _Pieces(part)
                 if frequent is None:
                     hashes = mix(pieces.words)
+                elif groups is not None:
+                    pairs = pieces.joined & groups.value.may_hold(pieces.pairs)
+                    within = np.zeros(len(pieces.words), bool)
+                    within[:-1] |= pairs
+                    within[1:] |= pairs
+                    hashes = mix(pieces.words[within])
                 else:
                     often = frequent.value.may_hold(mix(pieces.words))
                     pairs = pieces.joined & often[1:] & often[:-1]
                     hashes = np.concatenate([pieces.pairs[pairs], pieces.triples[pairs[1:] & pairs[:-1]]])
-                found, n = np.unique(hashes & _KEPT, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["hash", "n"])
+                places, n = np.unique((hashes >> np.uint64(64 - PLACE_BITS)).astype(np.uint32), return_counts=True)
+                places = places.astype(np.int64)
+                cuts = np.searchsorted(places, np.arange((1 << RANGE_BITS) + 1) * _RANGE)
+                held = np.flatnonzero(np.diff(cuts))
+                gaps = [pack(np.diff(places[cuts[r] : cuts[r + 1]], prepend=r * _RANGE)) for r in held]
+                counts = [pack(n[cuts[r] : cuts[r + 1]]) for r in held]
+                columns = [pa.array(held, pa.int32()), pa.array(gaps, pa.binary()), pa.array(counts, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["range", "gaps", "counts"])
+
+    return run
+
+
+def _frequent_hashes(least: int) -> Callable:
+    """The hashes counted ``least`` times or more, with zeros for the bits not counted by; rows come in order of range."""
+
+    def found(at: int, total: np.ndarray) -> pa.RecordBatch:
+        hashes = (np.flatnonzero(total >= least) + at * _RANGE).astype(np.uint64) << np.uint64(64 - PLACE_BITS)
+        return pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64))], ["hash"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, total = None, np.zeros(_RANGE, np.int64)
+        for batch in batches:
+            for at, gaps, counts in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                if at != now:
+                    if now is not None:
+                        yield found(now, total)
+                    now = at
+                    total[:] = 0
+                total[np.cumsum(unpack(gaps).astype(np.int64))] += unpack(counts).astype(np.int64)
+        if now is not None:
+            yield found(now, total)
 
     return run
 
 
 def _runs(pieces: _Pieces, words: HashFilter, groups: HashFilter) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First word, length and number of the distinct runs; rare words begin none."""
+    """First word, length and number of the distinct runs; other words than ``words`` begin none."""
     pairs, triples = np.zeros(len(pieces.words), bool), np.zeros(len(pieces.words), bool)
     pairs[:-1] = pieces.joined & groups.may_hold(pieces.pairs)
     triples[:-2] = pairs[:-2] & pairs[1:-1] & groups.may_hold(pieces.triples)
@@ -108,21 +148,33 @@ def _runs(pieces: _Pieces, words: HashFilter, groups: HashFilter) -> tuple[np.nd
 
 
 def _count_runs(frequent) -> Callable:
+    """Counts of runs by their text. A task adds up those of all its slices, as far as they fit into ``HELD_BYTES``."""
+    names = ["lang", "run", "n"]
+
+    def counted(part: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        pieces = _Pieces(part)
+        words, languages = pieces.text(), pieces.names.cast(pa.string())
+        first, size, n = _runs(pieces, *frequent.value)
+        for k in range(1, LONGEST + 1):
+            at = first[size == k]
+            columns = [words.take(pa.array(at + i)) for i in range(k)]
+            phrases = pc.binary_join_element_wise(*columns, pa.scalar(" ", pa.large_string())).cast(pa.string())
+            language = languages.take(pa.array(pieces.language[at]))
+            yield pa.RecordBatch.from_arrays([language, phrases, pa.array(n[size == k])], names)
+        # All words of a language count under the empty phrase.
+        total = np.bincount(pieces.language, minlength=len(languages))
+        yield pa.RecordBatch.from_arrays([languages, pa.array([""] * len(languages), pa.string()), pa.array(total)], names)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
         for batch in batches:
             for part in slices(batch, "text", SLICE_BYTES):
-                pieces = _Pieces(part)
-                words, names = pieces.text(), pieces.names.cast(pa.string())
-                first, size, n = _runs(pieces, *frequent.value)
-                for k in range(1, LONGEST + 1):
-                    at = first[size == k]
-                    columns = [words.take(pa.array(at + i)) for i in range(k)]
-                    phrases = pc.binary_join_element_wise(*columns, pa.scalar(" ", pa.large_string())).cast(pa.string())
-                    language = names.take(pa.array(pieces.language[at]))
-                    yield pa.RecordBatch.from_arrays([language, phrases, pa.array(n[size == k])], ["lang", "run", "n"])
-                # All words of a language count under the empty phrase.
-                total = np.bincount(pieces.language, minlength=len(names))
-                yield pa.RecordBatch.from_arrays([names, pa.array([""] * len(names), pa.string()), pa.array(total)], ["lang", "run", "n"])
+                runs = pa.Table.from_batches([*held, *counted(part)]).group_by(names[:2], use_threads=False).aggregate([("n", "sum")])
+                held = runs.select(["lang", "run", "n_sum"]).rename_columns(names).to_batches()
+                if runs.nbytes > HELD_BYTES:
+                    yield from held
+                    held = []
+        yield from held
 
     return run
 
@@ -130,18 +182,20 @@ def _count_runs(frequent) -> Callable:
 def phrase_counts(docs: DataFrame, least: int, text: str = "text", lang: str = "lang") -> DataFrame:
     """``lang``, ``phrase``, its number of words ``size`` and count ``a``, for all that occur ``least`` times or more.
 
-    Single words are among them; the empty phrase has the number of all words.
+    Single words are among them if they are part of a longer one; the empty phrase has the number of all words.
     """
     read = docs.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     share = docs.sparkSession.sparkContext.broadcast
 
-    def frequent(words) -> HashFilter:
-        # Most hashes are rare, so adding them up once more before the shuffle would take memory and save little.
-        counts = read.mapInArrow(_hash_counts(words), "hash long, n long").repartition("hash").groupBy("hash").agg(F.sum("n").alias("n"))
-        return HashFilter(counts.where(F.col("n") >= least), "hash")
+    def frequent(*known) -> HashFilter:
+        counts = read.mapInArrow(_hash_counts(*known), "range int, gaps binary, counts binary")
+        together = counts.repartition("range").sortWithinPartitions("range")
+        return HashFilter(together.mapInArrow(_frequent_hashes(least), "hash long"), "hash")
 
-    words = frequent(None)
-    filters = share((words, frequent(share(words))))
+    words = share(frequent())
+    groups = share(frequent(words))
+    # Most frequent words are in no frequent pair, so no phrase needs their counts.
+    filters = share((frequent(words, groups), groups.value))
     runs = read.mapInArrow(_count_runs(filters), "lang string, run string, n long").groupBy("lang", "run").agg(F.sum("n").alias("n"))
     size = F.length("run") - F.length(F.replace("run", F.lit(" "))) + 1
     beginnings = runs.select("lang", "run", "n", F.explode(F.sequence(F.lit(1), size)).alias("size"))

@@ -2,8 +2,10 @@
 
 import re
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 
 from pyspark.sql import functions as F
 from rxforms.llm import collocations
@@ -63,3 +65,29 @@ def test_hash_filter_never_misses(spark):
     held = HashFilter(table, "hash", bits=20)
     assert held.may_hold(hashes[:2000]).all() and held.may_hold(hashes[2000:]).mean() < 0.02
     assert not HashFilter(table.where(F.lit(False)), "hash", bits=20).may_hold(hashes).any()
+
+
+def test_counts_of_rare_words_travel_packed_and_frequent_ones_are_found():
+    said = [f"w{i}" for i in range(100_000)]
+    text = " ".join(said + said[:500] * 4)
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"], "text": [text]})
+    rows = list(collocations._hash_counts()(iter([batch] * 2)))
+    assert sum(r.nbytes for r in rows) < 6 * 2 * len(said)
+    table = pa.Table.from_batches(rows).sort_by("range").to_batches()
+    found = np.concatenate([b.column(0).to_numpy() for b in collocations._frequent_hashes(10)(iter(table))]).view(np.uint64)
+    words = collocations._Pieces(batch).words[:500]
+    assert set(found) == set(collocations.mix(words) >> np.uint64(32) << np.uint64(32))
+
+
+def test_a_task_gives_each_run_once(monkeypatch):
+    monkeypatch.setattr(collocations, "SLICE_BYTES", 100)
+    every = SimpleNamespace(may_hold=lambda hashes: np.ones(len(hashes), bool))
+    batch = pa.RecordBatch.from_pydict({"lang": ["en", "de"] * 50, "text": ["one two. three", "eins. zwei drei"] * 50})
+    rows = pa.Table.from_batches(collocations._count_runs(SimpleNamespace(value=(every, every)))(iter([batch] * 3))).to_pylist()
+    assert len({(r["lang"], r["run"]) for r in rows}) == len(rows)
+    assert {r["run"]: r["n"] for r in rows if r["lang"] == "en"} == {"": 450, "one two": 150, "two": 150, "three": 150}
+
+
+def test_words_outside_frequent_phrases_are_not_counted_by_text(spark):
+    docs = spark.createDataFrame([("en", "new york. alone. apart")] * 20, "lang string, text string")
+    assert {r["phrase"] for r in collocations.phrase_counts(docs, 10).collect()} == {"", "new", "york", "new york"}
