@@ -1,24 +1,24 @@
 """Find phrases whose words stand together more often than chance would have it.
 
 Texts are cut into pieces at punctuation and line ends, and phrases of two to
-five words are counted within pieces. The counts come from a weighted graph: a
-node is a run of four words, and an edge joins two nodes that overlap, so an
-edge is a run of five. Only edges are counted, and the runs at the end of a piece
-that are too short for one. A shorter phrase begins as many runs as it has
-occurrences: its count is the flow out of its node, plus the pieces that end there.
+five words are counted within pieces.
 
 A frequent phrase holds no rare words, pairs or triples. So words are counted by
-their hashes first, then pairs and triples of frequent words. These counts travel
-packed, as gaps between ascending hashes, in a few bytes each. A run ends before a
-rare pair or triple as if the piece ended there, which leaves little to count
-by its text. Where all of a phrase's flow goes on to, or comes from, one longer
-phrase, the path has no branches and only the longer phrase is kept.
+their hashes first, then pairs and triples of frequent words, then all phrases that
+hold no rare ones. Counts travel packed, as gaps between ascending hashes, in a few
+bytes each. Only then are the frequent phrases spelled out. Each is taken from one
+text, or a few: those with the lowest draw, which depends on phrase and text alone.
+So the rows with text follow the number of frequent phrases, not the number of tasks
+that meet them. Where all occurrences of a phrase stand in one longer phrase, only the
+longer one is kept.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +41,7 @@ SLICE_BYTES = 4 << 20
 #: Hashes are counted by their first 32 bits, in ranges that share the first nine.
 PLACE_BITS, RANGE_BITS = 32, 9
 _RANGE = 1 << (PLACE_BITS - RANGE_BITS)
-#: A task adds up its runs until they take so much room.
+#: A task adds up its phrases until they take so much room.
 HELD_BYTES = 32 << 20
 
 
@@ -64,6 +64,10 @@ class _Pieces:
         self.pairs = mix(self.words[:-1] * _FIRST + self.words[1:] * _SECOND)
         self.triples = mix(self.pairs[:-1] * _FIRST + self.words[2:] * _SECOND)
         self.bytes, self.outside = texts.bytes, outside
+        # A text is told from others by the sum over its pairs of words, whatever texts stand around it.
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(self.pairs)])
+        ends = np.searchsorted(self.starts, texts.offsets)
+        self.origin = np.repeat(sums[ends[1:] - 1] - sums[np.minimum(ends[:-1], len(sums) - 1)], np.diff(ends))
 
     def text(self) -> pa.Array:
         """The words in lower case."""
@@ -73,6 +77,15 @@ class _Pieces:
         return pa.LargeStringArray.from_buffers(len(self.starts), pa.py_buffer(offsets), pa.py_buffer(letters))
 
 
+def _by_range(hashes: np.ndarray, bits: int, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[bytes], list[bytes]]:
+    """Ascending hashes of so many bits and their counts, packed by range: the ranges, where they are cut, gaps and counts."""
+    starts = np.arange(1 << RANGE_BITS, dtype=np.uint64) << np.uint64(bits - RANGE_BITS)
+    cuts = np.append(np.searchsorted(hashes, starts), len(hashes))
+    held = np.flatnonzero(np.diff(cuts))
+    gaps = [pack(np.diff(hashes[cuts[r] : cuts[r + 1]], prepend=starts[r])) for r in held]
+    return held, cuts, gaps, [pack(counts[cuts[r] : cuts[r + 1]]) for r in held]
+
+
 def _hash_counts(frequent=None, groups=None) -> Callable:
     """Counts of words by their hashes; given the frequent ones, of pairs and triples of those.
 
@@ -95,12 +108,8 @@ def _hash_counts(frequent=None, groups=None) -> Callable:
                     often = frequent.value.may_hold(mix(pieces.words))
                     pairs = pieces.joined & often[1:] & often[:-1]
                     hashes = np.concatenate([pieces.pairs[pairs], pieces.triples[pairs[1:] & pairs[:-1]]])
-                places, n = np.unique((hashes >> np.uint64(64 - PLACE_BITS)).astype(np.uint32), return_counts=True)
-                places = places.astype(np.int64)
-                cuts = np.searchsorted(places, np.arange((1 << RANGE_BITS) + 1) * _RANGE)
-                held = np.flatnonzero(np.diff(cuts))
-                gaps = [pack(np.diff(places[cuts[r] : cuts[r + 1]], prepend=r * _RANGE)) for r in held]
-                counts = [pack(n[cuts[r] : cuts[r + 1]]) for r in held]
+                places, n = np.unique(hashes >> np.uint64(64 - PLACE_BITS), return_counts=True)
+                held, _, gaps, counts = _by_range(places, PLACE_BITS, n)
                 columns = [pa.array(held, pa.int32()), pa.array(gaps, pa.binary()), pa.array(counts, pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, ["range", "gaps", "counts"])
 
@@ -110,68 +119,121 @@ def _hash_counts(frequent=None, groups=None) -> Callable:
 def _frequent_hashes(least: int) -> Callable:
     """The hashes counted ``least`` times or more, with zeros for the bits not counted by; rows come in order of range."""
 
-    def found(at: int, total: np.ndarray) -> pa.RecordBatch:
-        hashes = (np.flatnonzero(total >= least) + at * _RANGE).astype(np.uint64) << np.uint64(64 - PLACE_BITS)
-        return pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64))], ["hash"])
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, total = None, np.zeros(_RANGE, np.int64)
-        for batch in batches:
-            for at, gaps, counts in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                if at != now:
-                    if now is not None:
-                        yield found(now, total)
-                    now = at
-                    total[:] = 0
-                total[np.cumsum(unpack(gaps).astype(np.int64))] += unpack(counts).astype(np.int64)
-        if now is not None:
-            yield found(now, total)
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns), strict=True))
+        for at, same in groupby(rows, itemgetter(0)):
+            # Fresh zeros take no time or memory where nothing is counted.
+            total, often = np.zeros(_RANGE, np.int64), []
+            for _, gaps, counts in same:
+                places, n = np.cumsum(unpack(gaps).astype(np.int64)), unpack(counts).astype(np.int64)
+                before = total[places]
+                total[places] = before + n
+                often.append(places[(before < least) & (before + n >= least)])
+            hashes = (np.concatenate(often) + at * _RANGE).astype(np.uint64) << np.uint64(64 - PLACE_BITS)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64))], ["hash"])
 
     return run
 
 
-def _runs(pieces: _Pieces, words: HashFilter, groups: HashFilter) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First word, length and number of the distinct runs; other words than ``words`` begin none."""
+def _phrases(pieces: _Pieces, words: HashFilter, groups: HashFilter) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """First words, hashes and draws of the phrases of one word, of two and so on that hold nothing rare."""
     pairs, triples = np.zeros(len(pieces.words), bool), np.zeros(len(pieces.words), bool)
     pairs[:-1] = pieces.joined & groups.may_hold(pieces.pairs)
     triples[:-2] = pairs[:-2] & pairs[1:-1] & groups.may_hold(pieces.triples)
-    begins = np.flatnonzero(words.may_hold(mix(pieces.words)))
-    size = np.ones(len(begins), np.int64)
-    total = pieces.words[begins] * _FIRST
-    going = np.arange(len(begins))
-    for k in range(1, LONGEST):
-        going = going[pairs[begins[going]] if k == 1 else triples[begins[going] + k - 2]]
-        size[going] += 1
-        total[going] = mix(total[going]) + pieces.words[begins[going] + k] * _SECOND
-    _, at, n = np.unique(mix(total), return_index=True, return_counts=True)
-    return begins[at], size[at], n
-
-
-def _count_runs(frequent) -> Callable:
-    """Counts of runs by their text. A task adds up those of all its slices, as far as they fit into ``HELD_BYTES``."""
-    names = ["lang", "run", "n"]
-
-    def counted(part: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    first = np.flatnonzero(words.may_hold(mix(pieces.words)))
+    hashes = mix(pieces.words[first] * _FIRST)
+    for k in range(1, LONGEST + 1):
+        # The length in bits of a random number: half of the texts have the greatest, a quarter the next one.
+        draws = np.frexp((mix(hashes ^ pieces.origin[first]) >> np.uint64(11)).astype(float))[1].astype(np.uint8)
+        yield first, hashes, draws
+        if k < LONGEST:
+            going = pairs[first] if k == 1 else triples[first + k - 2]
+            first = first[going]
+            hashes = mix(hashes[going] + pieces.words[first + k] * _SECOND)
+
+
+def _added(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ascending hashes with the sum of their counts and their lowest draw."""
+    hashes, counts, draws = (np.concatenate(column) for column in zip(*parts, strict=True))
+    order = np.argsort(hashes)
+    hashes = hashes[order]
+    at = np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]))
+    return hashes[at], np.add.reduceat(counts[order], at), np.minimum.reduceat(draws[order], at)
+
+
+def _count_phrases(frequent) -> Callable:
+    """Counts and lowest draws of phrases by their hashes. A task adds up those of all its slices, as far as they fit into ``HELD_BYTES``."""
+
+    def packed(hashes: np.ndarray, counts: np.ndarray, draws: np.ndarray) -> pa.RecordBatch:
+        held, cuts, gaps, sums = _by_range(hashes, 64, counts)
+        lowest = [draws[cuts[r] : cuts[r + 1]].tobytes() for r in held]
+        columns = [pa.array(held, pa.int32()), *(pa.array(column, pa.binary()) for column in (gaps, sums, lowest))]
+        return pa.RecordBatch.from_arrays(columns, ["range", "gaps", "counts", "draws"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            for part in slices(batch, "text", SLICE_BYTES):
+                found = _phrases(_Pieces(part), *frequent.value)
+                held = [_added([*held, *((hashes, np.ones(len(hashes), np.int64), draws) for _, hashes, draws in found)])]
+                if sum(column.nbytes for column in held[0]) > HELD_BYTES:
+                    yield packed(*held.pop())
+        for sums in held:
+            yield packed(*sums)
+
+    return run
+
+
+def _mark(hashes: np.ndarray, draws: np.ndarray) -> np.ndarray:
+    return mix(hashes + draws * _FIRST)
+
+
+def _frequent_phrases(least: int) -> Callable:
+    """Hash and count of the phrases counted ``least`` times or more, and a mark of their lowest draw; rows come in order of range."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns), strict=True))
+        for at, same in groupby(rows, itemgetter(0)):
+            start, parts = np.uint64(at << (64 - RANGE_BITS)), []
+            for _, gaps, counts, draws in same:
+                parts.append((np.cumsum(unpack(gaps)) + start, unpack(counts).astype(np.int64), np.frombuffer(draws, np.uint8)))
+                if len(parts) > 1000:
+                    parts = [_added(parts)]
+            hashes, counts, draws = _added(parts)
+            often = counts >= least
+            columns = [hashes[often].view(np.int64), counts[often], _mark(hashes, draws)[often].view(np.int64)]
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["hash", "a", "mark"])
+
+    return run
+
+
+def _spell(frequent) -> Callable:
+    """Texts of the phrases with a known mark, once for each task, and the number of all words of a language under the empty phrase."""
+    names = ["lang", "phrase", "hash", "n"]
+
+    def spelled(part: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        words, groups, marks = frequent.value
         pieces = _Pieces(part)
-        words, languages = pieces.text(), pieces.names.cast(pa.string())
-        first, size, n = _runs(pieces, *frequent.value)
-        for k in range(1, LONGEST + 1):
-            at = first[size == k]
-            columns = [words.take(pa.array(at + i)) for i in range(k)]
+        text, languages = pieces.text(), pieces.names.cast(pa.string())
+        for k, (first, hashes, draws) in enumerate(_phrases(pieces, words, groups), 1):
+            mark = _mark(hashes, draws)
+            known = marks.may_hold(mark) & marks.may_hold(mark << np.uint64(32))
+            hashes, at = np.unique(hashes[known], return_index=True)
+            first = first[known][at]
+            columns = [text.take(pa.array(first + i)) for i in range(k)]
             phrases = pc.binary_join_element_wise(*columns, pa.scalar(" ", pa.large_string())).cast(pa.string())
-            language = languages.take(pa.array(pieces.language[at]))
-            yield pa.RecordBatch.from_arrays([language, phrases, pa.array(n[size == k])], names)
-        # All words of a language count under the empty phrase.
-        total = np.bincount(pieces.language, minlength=len(languages))
-        yield pa.RecordBatch.from_arrays([languages, pa.array([""] * len(languages), pa.string()), pa.array(total)], names)
+            language = languages.take(pa.array(pieces.language[first]))
+            yield pa.RecordBatch.from_arrays([language, phrases, pa.array(hashes.view(np.int64)), pa.nulls(len(first), pa.int64())], names)
+        total = pa.array(np.bincount(pieces.language, minlength=len(languages)))
+        yield pa.RecordBatch.from_arrays([languages, pa.array([""] * len(languages), pa.string()), pa.nulls(len(languages), pa.int64()), total], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for batch in batches:
             for part in slices(batch, "text", SLICE_BYTES):
-                runs = pa.Table.from_batches([*held, *counted(part)]).group_by(names[:2], use_threads=False).aggregate([("n", "sum")])
-                held = runs.select(["lang", "run", "n_sum"]).rename_columns(names).to_batches()
-                if runs.nbytes > HELD_BYTES:
+                rows = pa.Table.from_batches([*held, *spelled(part)]).group_by(names[:3], use_threads=False).aggregate([("n", "sum")])
+                held = rows.select([*names[:3], "n_sum"]).rename_columns(names).to_batches()
+                if rows.nbytes > HELD_BYTES:
                     yield from held
                     held = []
         yield from held
@@ -187,21 +249,25 @@ def phrase_counts(docs: DataFrame, least: int, text: str = "text", lang: str = "
     read = docs.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     share = docs.sparkSession.sparkContext.broadcast
 
+    def added(counts: DataFrame, add: Callable, columns: str) -> DataFrame:
+        return counts.repartition("range").sortWithinPartitions("range").mapInArrow(add, columns)
+
     def frequent(*known) -> HashFilter:
         counts = read.mapInArrow(_hash_counts(*known), "range int, gaps binary, counts binary")
-        together = counts.repartition("range").sortWithinPartitions("range")
-        return HashFilter(together.mapInArrow(_frequent_hashes(least), "hash long"), "hash")
+        return HashFilter(added(counts, _frequent_hashes(least), "hash long"), "hash")
 
     words = share(frequent())
     groups = share(frequent(words))
     # Most frequent words are in no frequent pair, so no phrase needs their counts.
-    filters = share((frequent(words, groups), groups.value))
-    runs = read.mapInArrow(_count_runs(filters), "lang string, run string, n long").groupBy("lang", "run").agg(F.sum("n").alias("n"))
-    size = F.length("run") - F.length(F.replace("run", F.lit(" "))) + 1
-    beginnings = runs.select("lang", "run", "n", F.explode(F.sequence(F.lit(1), size)).alias("size"))
-    phrase = F.expr("substring_index(run, ' ', size)").alias("phrase")
-    counts = beginnings.select("lang", phrase, "size", "n").groupBy("lang", "phrase", "size").agg(F.sum("n").alias("a"))
-    return counts.where((F.col("a") >= least) | (F.col("phrase") == ""))
+    filters = frequent(words, groups), groups.value
+    counts = read.mapInArrow(_count_phrases(share(filters)), "range int, gaps binary, counts binary, draws binary")
+    counted = settled(added(counts, _frequent_phrases(least), "hash long, a long, mark long"))
+    # Both halves of a mark are looked up, so that hardly any other passes.
+    marks = HashFilter(counted.select(F.explode(F.array("mark", F.shiftleft("mark", 32))).alias("mark")), "mark")
+    texts = read.mapInArrow(_spell(share((*filters, marks))), "lang string, phrase string, hash long, n long")
+    spelled = texts.groupBy("lang", "phrase", "hash").agg(F.sum("n").alias("n")).join(counted, "hash", "left")
+    size = F.length("phrase") - F.length(F.replace("phrase", F.lit(" "))) + 1
+    return spelled.select("lang", "phrase", size.alias("size"), F.coalesce("a", "n").alias("a")).where("a IS NOT NULL")
 
 
 def mine_collocations(docs: DataFrame, least: int = 100, top: int = 2000, text: str = "text", lang: str = "lang") -> DataFrame:

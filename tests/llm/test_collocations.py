@@ -83,9 +83,28 @@ def test_a_task_gives_each_run_once(monkeypatch):
     monkeypatch.setattr(collocations, "SLICE_BYTES", 100)
     every = SimpleNamespace(may_hold=lambda hashes: np.ones(len(hashes), bool))
     batch = pa.RecordBatch.from_pydict({"lang": ["en", "de"] * 50, "text": ["one two. three", "eins. zwei drei"] * 50})
-    rows = pa.Table.from_batches(collocations._count_runs(SimpleNamespace(value=(every, every)))(iter([batch] * 3))).to_pylist()
-    assert len({(r["lang"], r["run"]) for r in rows}) == len(rows)
-    assert {r["run"]: r["n"] for r in rows if r["lang"] == "en"} == {"": 450, "one two": 150, "two": 150, "three": 150}
+    rows = pa.Table.from_batches(collocations._spell(SimpleNamespace(value=(every, every, every)))(iter([batch] * 3))).to_pylist()
+    assert len({(r["lang"], r["phrase"]) for r in rows}) == len(rows)
+    packed = pa.Table.from_batches(collocations._count_phrases(SimpleNamespace(value=(every, every)))(iter([batch] * 3))).sort_by("range")
+    assert packed["range"].to_pylist() == sorted(set(packed["range"].to_pylist()))
+    counts = {r["hash"]: r["a"] for b in collocations._frequent_phrases(1)(iter(packed.to_batches())) for r in b.to_pylist()}
+    found = {r["phrase"]: counts.get(r["hash"], r["n"]) for r in rows if r["lang"] == "en"}
+    assert found == {"": 450, "one": 150, "one two": 150, "two": 150, "three": 150}
+
+
+def test_texts_of_phrases_do_not_grow_with_the_number_of_tasks():
+    rng = np.random.default_rng(13)
+    every = SimpleNamespace(may_hold=lambda hashes: np.ones(len(hashes), bool))
+    tasks = [pa.RecordBatch.from_pydict({"lang": ["en"] * 50, "text": [" ".join(rng.permutation([f"w{i}" for i in range(40)])) for _ in range(50)]}) for _ in range(20)]
+    counts = pa.concat_tables(pa.Table.from_batches(collocations._count_phrases(SimpleNamespace(value=(every, every)))(iter([t]))) for t in tasks)
+    often = pa.Table.from_batches(collocations._frequent_phrases(500)(iter(counts.sort_by("range").to_batches())))
+    assert often["a"].to_pylist() == [1000] * 40
+    marks = often["mark"].to_numpy().view(np.uint64)
+    # Looks up whole marks where the filter takes their halves in turn.
+    known = SimpleNamespace(may_hold=lambda hashes: np.isin(hashes, np.concatenate([marks, marks << np.uint64(32)])))
+    spelled = [r for t in tasks for b in collocations._spell(SimpleNamespace(value=(every, every, known)))(iter([t])) for r in b.to_pylist() if r["phrase"]]
+    assert {r["phrase"] for r in spelled} == {f"w{i}" for i in range(40)}
+    assert len(spelled) < 3 * 40
 
 
 def test_words_outside_frequent_phrases_are_not_counted_by_text(spark):
