decoded_form_upsert: a task writes its buckets side by side

Symptom: Upserts spill to disk while they write the merged table, more with every batch.
Evidence: Spark writes one partition's file at a time, so it sorts all wide rows of a task by bucket first. On 0.38 GB of form tables (12 shuffle partitions, 6 cores, 2.4 GB heap) these sorts made 1,340 of 1,469 MB spilled.
Fix: During the write, a task may have up to 32 files open, so its rows go straight to their bucket's file. Only rows of further buckets are sorted.
Effect: at 1 GB of input CPU 2324 -> 1708 s, shuffle 8.33 -> 8.33 GB, spill 0.16 -> 0.00 GB, read 9.77 -> 9.77 GB, longest task 31 -> 19 s, peak JVM execution memory of a task 873 -> 338 MB; at 6 GB of input CPU 7662 -> 6824 s, shuffle 50.11 -> 50.11 GB, spill 14.22 -> 0.00 GB, read 58.66 -> 58.58 GB, longest task 38 -> 30 s, peak JVM execution memory of a task 778 -> 405 MB; with hot keys, at 1 GB of input CPU 1834 -> 1680 s, shuffle 8.18 -> 8.18 GB, spill 0.18 -> 0.00 GB, read 9.61 -> 9.61 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 1041 -> 338 MB.

@@ -23,6 +23,8 @@ from __future__ import annotations
 import re
 import uuid
 import zlib
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -40,6 +42,9 @@ from rxforms.spec import FormSpec
 
 BUCKET_COLUMN = "_kb"
 
+#: Files of different buckets that a task writes at once. Rows of further buckets are sorted first.
+OPEN_FILES = 32
+
 
 @dataclass(frozen=True)
 class CatalogTable:
@@ -96,12 +101,16 @@ class CatalogTable:
         Rebalancing gives a bucket few files of a good size, however many
         shuffle partitions there are, and splits a large bucket. Stored rows of
         these buckets that stay, ``kept``, come from such files and are written as they are read.
+
+        A task writes its buckets side by side. With one file open at a time,
+        Spark would sort all rows of the task by bucket, and spill them.
         """
         spark, folder = merged.sparkSession, f"{self.path}/{uuid.uuid4().hex}"
         rows = merged.select(*self.stored_schema.fieldNames()).hint("rebalance", BUCKET_COLUMN)
         if kept is not None:
             rows = rows.unionByName(kept)
-        rows.write.partitionBy(BUCKET_COLUMN).parquet(folder)
+        with open_files(spark, OPEN_FILES):
+            rows.write.partitionBy(BUCKET_COLUMN).parquet(folder)
         self._point_to(spark, folder, touched_buckets(spark.read.schema(self.stored_schema).parquet(folder)), whole)
         return folder
 
@@ -118,6 +127,18 @@ class CatalogTable:
             spark.sql(f"ALTER TABLE {self.name} DROP {', '.join(gone)}")
 
 
+@contextmanager
+def open_files(spark: SparkSession, number: int) -> Iterator[None]:
+    """Let each task of a partitioned write have at least so many files open, for the time being."""
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(max(number, int(before))))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def touched_buckets(rows: DataFrame) -> list[int]:
     """Bucket numbers present in ``rows``: at most the table's bucket count."""
     return sorted(r[0] for r in rows.select(BUCKET_COLUMN).distinct().collect())

@@ -6,13 +6,14 @@ import uuid
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from rxforms import schemas
 from rxforms.functions.predicates import treatment_buckets
 from rxforms.operators.joins import orphan_detail_rows
 from rxforms.operators.versions import latest_versions
-from rxforms.plans import catalog, forms
+from rxforms.plans import catalog, forms, upserts
 from rxforms.plans.upserts import CatalogTable, upsert_decoded_forms, upsert_latest
 from rxforms.streaming import (
     decode_detail_stream,
@@ -255,6 +256,28 @@ def test_waiting_details_replay_writes_each_row_once(spark, location, work):
     assert _with_waiting_details(spark, f"{work}/w", empty, 2, study.header, SPEC).count() == 0
 
 
+def test_buckets_are_written_without_sorting_them(spark, work, monkeypatch):
+    table = CatalogTable(f"{work}/kept", ("Q001X0",), schemas.FORM_HEADER, bucket_expr="Q001X0")
+    when = dt.datetime(2020, 1, 1)
+    row = lambda key, day: (key, None, 1000, None, when, when, when + dt.timedelta(days=day), "clerk", None)
+    forms_of = lambda day, *keys: spark.createDataFrame([row(k, day) for k in keys], schemas.FORM_HEADER).coalesce(1)
+    spark.sql(f"CREATE TABLE by_bucket (n INT) USING parquet PARTITIONED BY (b INT) LOCATION '{work}/by_bucket'")
+    setting, write, plans = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
+    before = spark.conf.get(setting)
+
+    def parquet(writer, path, *others, **more):
+        plans.append(spark.sql("EXPLAIN INSERT INTO by_bucket SELECT 1, CAST(id AS INT) FROM range(9)").first()[0])
+        write(writer, path, *others, **more)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    upsert_latest(spark, table, forms_of(0, *range(upserts.OPEN_FILES + 9)))  # more buckets than a task has files open
+    upsert_latest(spark, table, forms_of(1, 0, 1))
+    spark.sql("DROP TABLE by_bucket")
+    assert len(plans) == 2 and all("WriteFiles" in p and "Sort" not in p for p in plans)
+    assert spark.conf.get(setting) == before
+    assert rows(table.table(spark)) == Counter(row(k, int(k < 2)) for k in range(upserts.OPEN_FILES + 9))
+
+
 @pytest.mark.parametrize("switched", [0, 1])
 def test_a_stop_while_partitions_are_switched_leaves_complete_rows(spark, work, monkeypatch, switched):
     table = CatalogTable(f"{work}/kept", ("Q001X0",), schemas.FORM_HEADER, bucket_expr="Q001X0")
