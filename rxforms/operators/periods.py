summary_as_of: more and smaller tasks cut the periods, with fewer sorts

Symptom: The history of the summary spills several times its input to disk.
Evidence: One stage cuts the periods and joins equal neighbours. Spark gave it 7 tasks by the small size of what is shuffled, but a row takes about a kilobyte there, in six sorts. On 0.38 GB of form tables (12 shuffle partitions, 6 cores, 2.4 GB heap) that stage spilled 1,836 of 1,871 MB.
Fix: Above one task per core, the number of tasks follows the number of drug changes, 250,000 each. Neighbouring periods are joined in the order they already have, without another sort and aggregation.
Effect: at 1 GB of input CPU 833 -> 933 s, shuffle 2.61 -> 2.61 GB, spill 0.17 -> 0.00 GB, read 0.69 -> 0.73 GB, longest task 38 -> 12 s, peak JVM execution memory of a task 1745 -> 302 MB; at 6 GB of input CPU 4369 -> 3607 s, shuffle 15.60 -> 15.64 GB, spill 7.95 -> 0.00 GB, read 4.25 -> 4.42 GB, longest task 78 -> 16 s, peak JVM execution memory of a task 2617 -> 554 MB; with hot keys, at 1 GB of input CPU 3008 -> 1982 s, shuffle 2.32 -> 2.32 GB, spill 12.49 -> 0.38 GB, read 0.64 -> 0.67 GB, longest task 232 -> 49 s, peak JVM execution memory of a task 2216 -> 302 MB.

@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rxforms.operators.skew import dealt
 
-def periods(intervals: DataFrame, keys: Sequence[str], item: Column) -> DataFrame:
+
+def periods(intervals: DataFrame, keys: Sequence[str], item: Column, partitions: int | None = None) -> DataFrame:
     """One row per key and period in which the same intervals are in force.
 
     ``intervals`` has the keys and two dates, ``start_date`` (included) and
@@ -20,10 +22,12 @@ def periods(intervals: DataFrame, keys: Sequence[str], item: Column) -> DataFram
     The dates of a key are numbered, so that an interval covers a run of
     numbers. Nothing is joined, and the rows in between are as many as the
     result has items. A key's rows are in one task; reduce them first.
+    ``partitions`` is how many tasks share the keys; left as None, Spark chooses
+    by the size of the intervals, which take far more room once they are cut.
     """
     keys = list(keys)
     spans = intervals.select(*keys, item.alias("_item"), "start_date", "end_date")
-    dates = spans.repartition(*keys).select("*", F.explode(F.array("start_date", "end_date")).alias("_date"))
+    dates = dealt(spans, partitions, *keys).select("*", F.explode(F.array("start_date", "end_date")).alias("_date"))
     number = F.dense_rank().over(Window.partitionBy(*keys).orderBy("_date")).alias("_number")
     numbered = dates.where(F.col("_date").isNotNull()).select("*", number)
     last = F.max("_number").over(Window.partitionBy(*keys)).alias("_last")
@@ -46,5 +50,5 @@ def periods(intervals: DataFrame, keys: Sequence[str], item: Column) -> DataFram
     by_number = entries.groupBy(*keys, "number").agg(
         F.max("date").alias("start_date"), F.flatten(F.collect_list("items")).alias("items")
     )
-    following = F.lead("start_date").over(Window.partitionBy(*keys).orderBy("number"))
+    following = F.lead("start_date").over(Window.partitionBy(*keys).orderBy("start_date"))
     return by_number.select(*keys, "start_date", following.alias("end_date"), "items")

@@ -13,6 +13,7 @@ date) overlap, ``periods`` cuts them; each period then has one set of lists.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,6 +26,9 @@ from rxforms.plans.summary import BUCKET_NAMES
 from rxforms.sources.codebooks import Codebook
 from rxforms.spec import FormSpec
 
+#: Drug changes for each task that cuts periods. One takes about a kilobyte there, in several sorts.
+CHANGES_PER_TASK = 250_000
+
 
 def counted_intervals(header: DataFrame, spec: FormSpec = FormSpec()) -> DataFrame:
     """When each form counted, and for which participant: ``valid_from``, and ``valid_until`` (null: still).
@@ -84,11 +88,19 @@ def summary_history(
     )
     keys = list(spec.summary_keys)
     lasting = known.where(F.col("end_date").isNull() | (F.col("start_date") < F.col("end_date")))
-    pieces = periods(lasting, keys, F.col("entry"))
-    lists = pieces.select(*keys, "start_date", "end_date", *[_drugs(i).alias(name) for i, name in enumerate(BUCKET_NAMES)])
+    pieces = periods(lasting, keys, F.col("entry"), _tasks(detail))
+    lists = pieces.select(*keys, "start_date", *[_drugs(i).alias(name) for i, name in enumerate(BUCKET_NAMES)])
     return _merged(lists, keys)
 
 
+def _tasks(detail: DataFrame) -> int | None:
+    """How many tasks should cut the periods; None if they need no more than Spark makes anyway, one for each core."""
+    spark = detail.sparkSession
+    made = min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    needed = math.ceil(detail.count() / CHANGES_PER_TASK)
+    return needed if needed > made else None
+
+
 def _first_lines(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The rows that lower the least line of their keys on the day they are entered, and the day each is ``replaced``.
 
@@ -109,19 +121,17 @@ def _drugs(bucket: int) -> Column:
 
 
 def _merged(lists: DataFrame, keys: list[str]) -> DataFrame:
-    """Join neighbouring periods with equal lists and drop those without any."""
+    """Join neighbouring periods with equal lists and drop those without any.
+
+    The periods of a key follow each other without a gap, so one with new lists lasts until the next such one.
+    """
     order = Window.partitionBy(*keys).orderBy("start_date")
     content = F.struct(*BUCKET_NAMES)
-    changed = F.row_number().over(order) == 1
-    changed = changed | ~F.lag(content).over(order).eqNullSafe(content)
-    runs = lists.withColumn("_new", changed.cast("int")).withColumn("_run", F.sum("_new").over(order))
-    merged = runs.groupBy(*keys, "_run").agg(
-        F.min("start_date").alias("known_from"),
-        F.max(F.struct("start_date", "end_date")).alias("_last"),
-        *[F.first(b).alias(b) for b in BUCKET_NAMES],
-    )
-    return merged.where(F.coalesce(*BUCKET_NAMES).isNotNull()).select(
-        *keys, "known_from", F.col("_last.end_date").alias("known_until"), *BUCKET_NAMES
+    changed = (F.row_number().over(order) == 1) | ~F.lag(content).over(order).eqNullSafe(content)
+    until = F.lead("start_date").over(order)
+    runs = lists.withColumn("_new", changed).where("_new").withColumn("known_until", until)
+    return runs.where(F.coalesce(*BUCKET_NAMES).isNotNull()).select(
+        *keys, F.col("start_date").alias("known_from"), "known_until", *BUCKET_NAMES
     )
 
 

@@ -310,6 +310,18 @@ def test_summary_history_holds_one_line_of_a_drug_at_a_time(spark, books, monkey
     assert spark_rows(history) == [("P", day("2019-12-01"), day("2020-01-01"), None, ("A",), *(None,) * 4)]
 
 
+def test_summary_history_is_dealt_by_the_number_of_changes(spark, books, monkeypatch):
+    monkeypatch.setattr(summary_history, "CHANGES_PER_TASK", 20)
+    forms = header(spark, *[(i, f"P{i}" if i else None, 1, "2020-01-01") for i in range(401)])
+    changes = [(i, 1, None if i == 1 else "A", "1", "2019-12-01", None, None, "2020-01-02") for i in range(401)]
+    odd = (None, 1, "A", "1", "2019-12-01", None, None, "2020-01-02")
+    history = summary_history.summary_history(forms, detail(spark, *changes, *changes, odd), *books, SPEC)
+    tasks = [r["count"] for r in history.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 400 and max(tasks) < 40
+    stands = (day("2019-12-01"), day("2020-01-02"), None)
+    assert sorted(spark_rows(history)) == sorted((f"P{i}", *stands, (None if i == 1 else "A",), *(None,) * 4) for i in range(1, 401))
+
+
 def test_summary_history_reproduces_past_days(spark):
     location = os.path.join(data_root(), "sf0.001")
     s = catalog.open_study(spark, location)
