interruption_rates: the change days are made and shuffled once

Symptom: The report shuffles about four times what it reads.
Evidence: It uses each participant's change days twice, for the interruptions and for the time on a drug. Spark derived a null filter from the later joins for one use only, so the two plans differed and everything below them ran twice.
Fix: The keys' null filter is stated where the days are made. It removes no row, both uses are alike, and Spark reuses the shuffle.
Effect: at 1 GB of input CPU 960 -> 684 s, shuffle 4.20 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.61 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 3593 -> 2570 s, shuffle 25.77 -> 15.39 GB, spill 0.00 -> 0.00 GB, read 4.86 -> 3.64 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 812 -> 606 s, shuffle 3.42 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.59 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -220,6 +220,9 @@ def interruption_rates(
     unknown reason is a reason of its own.
     """
     days = change_days(bucket_changes(header, detail, status_book, reason_book, labels, spec))
+    # No key is null. Spark derives this filter from the joins below, but not for both uses of the
+    # days; with it in both, the uses are alike, and the days are made and shuffled once.
+    days = days.where(" AND ".join(f"{k} IS NOT NULL" for k in KEYS))
     in_bucket = {b.name: b.terms[0][1] for b in treatment_buckets(spec, labels)}
     reasons = (
         dated_rows(decode_detail(detail, status_book, reason_book, spec), spec)

@@ -44,6 +44,18 @@ def test_events_report_prunes_columns(spark, location):
     assert "rx_dose" not in plan and "entered_at" not in plan
 
 
+def test_interruption_rates_shuffle_the_days_once(spark, location):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = physical(catalog.interruption_rates(spark, location))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    days = [line for line in plan.splitlines() if "REPARTITION_BY_COL" in line]
+    assert sum("ReusedExchange" in line for line in days) == len(days) - 1 == 1
+    # once for the days, once for the reasons
+    assert plan.count("Scan parquet [QID1X0") == 2
+
+
 def test_dispensing_gaps_window_months_not_histories(spark, location):
     from rxforms.plans.dispensing import dispensing_gaps
     from rxforms.sources.tables import FileSource, read_table
